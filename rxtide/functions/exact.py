@@ -13,6 +13,12 @@ def exact(value: ColumnLike, places: int = 0) -> Column:
     return column(value).cast(f"decimal({20 + places}, {places})")
 
 
+def round_double(value: Column, places: int) -> Column:
+    """Round the exact binary value of a double half to even. ``bround`` would round its shortest decimal text."""
+    text = F.call_function("format_number", value, F.lit("0." + "0" * places))
+    return F.coalesce(text.try_cast("double"), value)
+
+
 class Ratio:
     """The quotient of two integer or decimal columns. It is null where the denominator is 0."""
 

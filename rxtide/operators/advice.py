@@ -22,6 +22,7 @@ from rxtide.domain import (
 from rxtide.functions.core import ColumnLike, all_matches, constant, first_match, or_default, record, translate
 from rxtide.functions.dates import calendar_days
 from rxtide.functions.demand import density_code, income_code
+from rxtide.functions.exact import round_double
 from rxtide.functions.seasons import drug_category, season_of
 from rxtide.operators.cleaning import complete
 from rxtide.operators.series import latest_values
@@ -75,7 +76,7 @@ def pricing_analysis() -> Column:
     }
     advice = {"premium": (value > 2) & ~modest, "reduce": (value < 1) & modest, "tier": (price > 40) & modest}
     return record(
-        value_score=F.bround(value, 2),
+        value_score=round_double(value, 2),
         price_position=first_match({"High": price > 40, "Medium": price > 20}, "Low"),
         affordability=first_match(affordability, "Moderate"),
         advice=first_match(advice, "keep"),

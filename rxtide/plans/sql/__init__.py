@@ -1,7 +1,7 @@
 """The results of the jobs, stated a second time in DuckDB SQL over views named after the input tables.
 
-The tests compare each job with the statement of the same name. In a statement, ``{{name}}`` stands for another one
-as a subquery, and ``{{name(x)}}`` for an expression from ``expressions`` with ``x`` in place of ``$1``.
+The tests compare each job with the statement of the same name. In a statement, ``{{name}}`` stands for another
+statement or a fragment from ``shared``, and ``{{name(x; y)}}`` for a fragment with ``$1`` and ``$2`` filled in.
 """
 
 import re
@@ -11,25 +11,14 @@ INCLUDE = re.compile(r"\{\{(\w+)(?:\((.*?)\))?\}\}")
 
 
 def names() -> list[str]:
+    """The jobs that have a statement."""
     return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    return _expand(_read(f"{name}.sql"))
-
-
-def _read(path: str) -> str:
-    return files(__name__).joinpath(path).read_text(encoding="utf-8").strip()
-
-
-def _expand(text: str) -> str:
-    def included(match: re.Match) -> str:
-        name, arguments = match.groups()
-        if arguments is None:
-            return f"(\n{statement(name)}\n)"
-        expression = _read(f"expressions/{name}.sql")
-        for number, argument in enumerate(arguments.split(";"), start=1):
-            expression = expression.replace(f"${number}", f"({argument.strip()})")
-        return f"({_expand(expression)})"
-
-    return INCLUDE.sub(included, text)
+def statement(name: str, *arguments: str) -> str:
+    """A statement or fragment with everything that it includes written out."""
+    path = f"{name}.sql" if name in names() else f"shared/{name}.sql"
+    text = files(__name__).joinpath(path).read_text(encoding="utf-8").strip()
+    for number, argument in enumerate(arguments, start=1):
+        text = text.replace(f"${number}", f"({argument.strip()})")
+    return INCLUDE.sub(lambda match: f"({statement(match[1], *(match[2] or '').split(';'))})", text)

@@ -1,0 +1,2 @@
+CASE WHEN $1 IN ('M01AB', 'M01AE', 'N02BA') THEN coalesce([11, 9, 12, 10][{{season_number($2)}}], 10)
+     ELSE {{training_tenths($1; $2)}} END

@@ -1,0 +1,3 @@
+coalesce((CASE WHEN $1 IN ('M01AE', 'N02BA', 'N02BE', 'N02BB') THEN [13, 8, 14, 11]
+               WHEN $1 IN ('R03', 'R06') THEN [15, 7, 16, 11]
+               WHEN $1 IN ('N05B', 'N05C') THEN [10, 10, 10, 12] END)[{{season_number($2)}}], 10)
