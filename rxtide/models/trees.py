@@ -19,12 +19,12 @@ from rxtide.workspace import materialize
 
 FOREST_TREES = 100
 FOREST_DEPTH = 10
-BOOSTED_TREES = 30
-BOOSTED_DEPTH = 5
-LEARNING_RATE = 0.2
+BOOSTED_TREES = 20
+BOOSTED_DEPTH = 4
+LEARNING_RATE = 0.3
 
 # Every task builds and ships a histogram for every open node, so tasks should be neither tiny nor too few.
-MIN_TASK_ROWS = 6_000
+MIN_TASK_ROWS = 3_000
 MAX_TASK_ROWS = 500_000
 HISTOGRAM_MEGABYTES = 64
 
@@ -44,10 +44,15 @@ class TreeModel(Stage):
         return np.add.reduceat(self.pipeline.stages[-1].featureImportances.toArray(), starts).tolist()
 
 
-def fit_forest(design: DataFrame, inputs: Inputs, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> TreeModel:
-    """A random forest in which every input is eligible at every split."""
+def fit_forest(
+    design: DataFrame, inputs: Inputs, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, side_by_side: int = 1
+) -> TreeModel:
+    """A random forest in which every input is eligible at every split.
+
+    ``side_by_side`` is the number of fits that share the cluster's cores, as the folds of a cross-validation do.
+    """
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", cacheNodeIds=True)
-    return _fit(forest, design, inputs)
+    return _fit(forest, design, inputs, side_by_side)
 
 
 def fit_boosted(
@@ -57,18 +62,27 @@ def fit_boosted(
     return _fit(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared"), design, inputs)
 
 
-def _fit(estimator: Estimator, design: DataFrame, inputs: Inputs) -> TreeModel:
+def _fit(estimator: Estimator, design: DataFrame, inputs: Inputs, side_by_side: int = 1) -> TreeModel:
     estimator.setParams(labelCol=LABEL, predictionCol=PREDICTION, seed=SEED, maxMemoryInMB=HISTOGRAM_MEGABYTES)
     slots, vectors = ([f"{code}_{suffix}" for code in inputs.categorical] for suffix in ("slot", "vector"))
     one_hot = [OneHotEncoder(inputCols=slots, outputCols=vectors, handleInvalid="keep")] if slots else []
     assembler = VectorAssembler(inputCols=[*inputs.numeric, *vectors], outputCol="features")
+    arranged = _with_slots(_arranged(design, inputs, side_by_side), inputs)
+    training = materialize(arranged.select(F.col(LABEL).cast("double"), *inputs.numeric, *slots))
+    return TreeModel(inputs, Pipeline(stages=[*one_hot, assembler, estimator]).fit(training))
 
-    count, cores = design.count(), design.sparkSession.sparkContext.defaultParallelism
+
+def _arranged(design: DataFrame, inputs: Inputs, side_by_side: int) -> DataFrame:
+    """The rows in evenly sized tasks and a fixed order, which the bootstrap draws follow.
+
+    They are sorted by the input that tracks the label best. Neighbours then take the same branches and update the same
+    histograms, which is markedly faster than a random order.
+    """
+    links = [F.abs(F.covar_pop(name, LABEL)) for name in inputs.numeric]
+    count, *strengths = design.agg(F.count("*"), *[or_default(link, 0.0) for link in links]).first()
+    cores = math.ceil(design.sparkSession.sparkContext.defaultParallelism / side_by_side)
     tasks = max(1, min(cores, math.ceil(count / MIN_TASK_ROWS)), math.ceil(count / MAX_TASK_ROWS))
-    # Bootstrap draws follow the row order. A fixed one keeps them the same when a lost partition is rebuilt.
-    ordered = design.repartition(tasks, ROW_ID).sortWithinPartitions(LABEL, ROW_ID)
-    training = materialize(_with_slots(ordered, inputs).select(F.col(LABEL).cast("double"), *inputs.numeric, *slots))
-    return TreeModel(inputs, Pipeline(stages=[*one_hot, assembler, estimator]).fit(training))
+    return design.repartition(tasks, ROW_ID).sortWithinPartitions(inputs.numeric[np.argmax(strengths)], ROW_ID)
 
 
 def _with_slots(rows: DataFrame, inputs: Inputs) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxtide.functions.demand import rule_based_demand
 from rxtide.models import datasets, evaluation, importance, kernel, linear, training, trees
 from rxtide.models.base import PREDICTION, Learner
-from rxtide.models.evaluation import with_contiguous_folds, with_random_folds, with_test_split
+from rxtide.models.evaluation import FOLDS, with_contiguous_folds, with_random_folds, with_test_split
 from rxtide.models.moments import moments_of
 from rxtide.models.store import ModelStore
 from rxtide.models.training import FOLD_NUMBERS, Experiment, LinearFolds
@@ -22,7 +22,11 @@ from rxtide.sources.reports import write_report
 from rxtide.sources.tables import read_sales, small_table
 from rxtide.workspace import join_path, output_folder
 
-LEARNERS = {"linear": linear.fit_linear, "forest": trees.fit_forest, "kernel": kernel.fit_kernel}
+LEARNERS = {
+    "linear": linear.fit_linear,
+    "forest": partial(trees.fit_forest, side_by_side=FOLDS + 1),
+    "kernel": kernel.fit_kernel,
+}
 BASIC_FOREST_DEPTH = 6
 RIDGE_PENALTIES = (1, 100, 10_000)
 FOREST_DEPTHS = (5, 10)
@@ -63,7 +67,7 @@ def train_basic_models(
     """
     table, profile = features.basic_features(check_columns(read_sales(spark, source)))
     rows = with_contiguous_folds(with_test_split(datasets.basic_rows(table)), features.SEQUENCE)
-    learners = LEARNERS | {"forest": partial(trees.fit_forest, depth=forest_depth)}
+    learners = LEARNERS | {"forest": partial(LEARNERS["forest"], depth=forest_depth)}
     leaderboard, trials = training.compare(rows, datasets.BASIC, learners)
     leaderboard = leaderboard.select("model", "total_rows", "test_rows", "mse", "r2", "cv_r2_mean", "cv_r2_std")
     tables = {
@@ -124,7 +128,8 @@ def tune_model(spark: SparkSession, source: str, out_dir: str | None = None) ->
     learners = {("ridge", penalty): partial(linear.fit_ridge, penalty=penalty) for penalty in RIDGE_PENALTIES}
     scores = {(model, penalty): training.spread(folds.scores(penalty)) for model, penalty in learners}
     for depth in FOREST_DEPTHS:
-        learner = learners["forest", depth] = partial(trees.fit_forest, trees=TUNING_TREES, depth=depth)
+        learners["forest", depth] = partial(trees.fit_forest, trees=TUNING_TREES, depth=depth)
+        learner = partial(learners["forest", depth], side_by_side=FOLDS)
         trials = concurrently(spark, [partial(experiment.holding_out(fold).trial, learner) for fold in FOLD_NUMBERS])
         scores["forest", depth] = training.spread([trial.metrics.r2 for trial in trials])
 

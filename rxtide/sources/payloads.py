@@ -53,8 +53,10 @@ def _with_json(payloads: DataFrame) -> DataFrame:
     """Add the parsed body as ``json``, null unless the body is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores any text that follows. Parsed as the first item of an
-    array that ends in a mark, the body has to be well-formed up to its last character.
+    array that ends in a mark, the body has to be well-formed up to its last character. A repeated key is valid JSON,
+    but the parser accepts it, keeping the last value, only under a session setting.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     items = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
     is_whole = F.try_variant_get("items", "$[1]", "string") == END_MARK
     return payloads.withColumn("items", items).withColumn("json", F.when(is_whole, F.try_variant_get("items", "$[0]", "variant")))

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rxtide.plans import sql
 from rxtide.schema import TABLE_TYPES
 from rxtide.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_INDICATORS
 
@@ -106,6 +107,12 @@ def run_sql(source: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_frame(source: str, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements or fragments, in order of its first column."""
+    frame = run_sql(source, sql.statement(name)).to_pandas()
+    return frame.sort_values(frame.columns[0], ignore_index=True)
+
+
 def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     """The rows as plain tuples, or as single values for one column; sorted by the column ``by`` if given."""
     found = (rows.orderBy(by) if by else rows).select(*columns).collect()
@@ -124,18 +131,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not wrong, f"{wrong} in {got}"
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
