@@ -31,6 +31,15 @@ def constant(value: Any, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
 
 
+def once(value: Column) -> Column:
+    """``value`` as a column that is computed once per row, however it is used later.
+
+    The optimizer copies a plain column's expression into every filter and lambda that reads it, which repeats costly
+    work such as parsing. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))
+
+
 def or_default(value: ColumnLike, default: Any) -> Column:
     return F.coalesce(value, F.lit(default))
 

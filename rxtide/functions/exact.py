@@ -13,6 +13,15 @@ def exact(value: ColumnLike, places: int = 0) -> Column:
     return column(value).cast(f"decimal({20 + places}, {places})")
 
 
+def round_quotient(numerator: Column, denominator: Column, places: int) -> Column:
+    """The quotient of two whole numbers, rounded half to even; null if the denominator is 0.
+
+    One floating-point division cannot cross or invent a half as long as the scaled numerator stays below 2**52.
+    ``Ratio`` has no such bound, at the price of decimal arithmetic.
+    """
+    return F.rint(F.try_divide(numerator * 10**places, denominator)) / 10**places
+
+
 def round_double(value: Column, places: int) -> Column:
     """Round the exact binary value of a double half to even. ``bround`` would round its shortest decimal text."""
     text = F.call_function("format_number", value, F.lit("0." + "0" * places))
@@ -20,7 +29,7 @@ def round_double(value: Column, places: int) -> Column:
 
 
 class Ratio:
-    """The quotient of two integer or decimal columns. It is null where the denominator is 0."""
+    """The quotient of two decimal columns. It is null where the denominator is 0."""
 
     def __init__(self, numerator: Column, denominator: Column) -> None:
         self.numerator = F.when(denominator < 0, -numerator).otherwise(numerator)

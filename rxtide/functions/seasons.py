@@ -6,23 +6,19 @@ from pyspark.sql import functions as F
 from rxtide.domain import DEFAULT_SEASON, SEASON_CODES, SEASON_MONTHS, SEASONS, Profile
 from rxtide.functions.core import ColumnLike, clamp, constant, or_default, record, translate
 
+SEASON_BY_MONTH = [season for month in range(1, 13) for season in SEASONS if month in SEASON_MONTHS[season]]
 # First day and length of the three fixed-length seasons in a year that starts on March 1.
 FIXED_SEASON_SPANS = ((0, 92), (92, 92), (184, 91))
 
 
 def season_index(day: ColumnLike) -> Column:
     """The 0-based place in ``SEASONS`` of the season that ``day`` falls in."""
-    by_month = {month: index for index, months in enumerate(SEASON_MONTHS.values()) for month in months}
-    return F.get(constant([by_month[month] for month in sorted(by_month)], "array<int>"), F.month(day) - 1)
-
-
-def season_name(index: Column) -> Column:
-    return F.get(constant(SEASONS, "array<string>"), index)
+    return F.get(constant([SEASONS.index(season) for season in SEASON_BY_MONTH], "array<int>"), F.month(day) - 1)
 
 
 def season_of(day: ColumnLike) -> Column:
     """The season that ``day`` falls in."""
-    return season_name(season_index(day))
+    return F.get(constant(SEASON_BY_MONTH, "array<string>"), F.month(day) - 1)
 
 
 def season_code(season: ColumnLike) -> Column:

@@ -1,7 +1,9 @@
-"""Statistical expressions: correlation, bands, repeatable randomness and the F distribution."""
+"""Expressions for correlation, bands and repeatable randomness, and the tail of the F distribution."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rxtide.schema import ROW_ID
 
 SEED = 42
 TAIL_WIDTHS = 50
-SIMPSON_STEPS = 2000
+TAIL_POINTS = 100_000
 
 
 def varies(value: ColumnLike) -> Column:
@@ -45,27 +47,20 @@ def random_share(purpose: str, seed: int = SEED) -> Column:
     return random_key(purpose, seed) / 2.0**64 + 0.5
 
 
-def f_upper_tail(statistic: Column, between: Column, within: Column) -> Column:
+def f_upper_tail(statistic: float, between: int, within: int) -> float:
     """The chance that an F variable with the given degrees of freedom exceeds ``statistic``.
 
     The density of log F is smooth and peaks at 0 for all degrees of freedom. Integrating it on both sides of the
     statistic and taking the upper share needs no gamma functions, which lose their precision at billions of rows.
     """
-    between, within = between.cast("double"), within.cast("double")
-    reach = F.sqrt(2 / between + 2 / within) * TAIL_WIDTHS
-    cut = F.least(F.greatest(F.log(statistic), -reach), reach)
+    if statistic <= 0:
+        return 1.0
+    reach = TAIL_WIDTHS * math.sqrt(2 / between + 2 / within)
+    cut = min(max(math.log(statistic), -reach), reach)
 
-    def density(z: Column) -> Column:
-        return F.exp((between * z - (between + within) * F.log1p(between * F.expm1(z) / (between + within))) / 2)
+    def mass(start: float, stop: float) -> float:
+        z, total = np.linspace(start, stop, TAIL_POINTS), between + within
+        return float(np.trapezoid(np.exp((between * z - total * np.log1p(between / total * np.expm1(z))) / 2), z))
 
-    def simpson(start: Column, stop: Column) -> Column:
-        step = (stop - start) / SIMPSON_STEPS
-
-        def add_point(total: Column, index: Column) -> Column:
-            weight = first_match({1: index.isin(0, SIMPSON_STEPS), 4: index % 2 == 1}, 2)
-            return total + weight * density(start + step * index)
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(SIMPSON_STEPS)), F.lit(0.0), add_point) * step
-
-    upper = simpson(cut, reach)
-    return F.when(statistic.isNotNull(), upper / (upper + simpson(-reach, cut)))
+    upper = mass(cut, reach)
+    return upper / (upper + mass(-reach, cut))

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import ColumnLike, column, finite
 
 ASCII_SPACE = " \t\n\r\f\v"
-NUMBER_TEXT = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
-DIGITS_TEXT = r"^[+-]?\d{1,18}\z"
-DATE_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
+
+# Spark's casts skip surrounding white space, but accept more forms than these and are slow to refuse the rest.
+NUMBER_TEXT = r"^\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+PLAIN_NUMBER_TEXT = r"^\s*+\d{1,18}+\.?+\d*+\s*+\z"
+PLAIN_WHOLE_TEXT = r"^\s*+\d{1,18}+\s*+\z"
+DATE_TEXT = r"^\s*+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\s*+\z"
 
 # CSV fields that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL")
@@ -30,23 +33,24 @@ def is_blank(text: ColumnLike) -> Column:
 
 def parse_number(text: ColumnLike) -> Column:
     """A finite decimal number with optional sign, fraction and exponent, as a double."""
-    text = trim(text)
-    return F.when(text.rlike(NUMBER_TEXT), finite(text.try_cast("double")))
+    text = column(text)
+    number = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_NUMBER_TEXT), number).when(text.rlike(NUMBER_TEXT), finite(number))
 
 
 def parse_whole(text: ColumnLike, kind: str = "bigint") -> Column:
     """A whole number that fits the integer type ``kind``: 12 and 12.0 do, 12.5 does not."""
-    text = trim(text)
+    text = column(text)
     rough, precise = text.try_cast("double"), text.try_cast("decimal(38, 19)")
     with_fraction = F.when(rough == 0, 0).when(
         F.abs(rough).between(1, 1e19) & (precise % 1 == 0), precise.try_cast(kind)
     )
-    return F.when(text.rlike(DIGITS_TEXT), text.try_cast(kind)).when(text.rlike(NUMBER_TEXT), with_fraction)
+    return F.when(text.rlike(PLAIN_WHOLE_TEXT), text.try_cast(kind)).when(text.rlike(NUMBER_TEXT), with_fraction)
 
 
 def parse_moment(text: ColumnLike) -> Column:
     """A real YYYY-MM-DD date with an optional HH:MM:SS time, as a timestamp without zone."""
-    text = trim(text)
+    text = column(text)
     return F.when(text.rlike(DATE_TEXT), text.try_cast("timestamp_ntz"))
 
 
@@ -81,5 +85,5 @@ def split_csv(line: ColumnLike) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    body = F.regexp_replace(field, rf'^"({QUOTED_BODY})"', "$1")
-    return F.when(field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
+    body, rest = (F.regexp_extract(field, rf'(?s)^"({QUOTED_BODY})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), rest)).otherwise(field)

@@ -109,6 +109,11 @@ class Encoder(Stage):
         sizes = self.vocabulary.sizes if self.vocabulary and self.encoding == "onehot" else {}
         return Inputs([f"scaled_{name}" for name in self.scaler.means], {code_column(name): sizes[name] for name in sizes})
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether ``look_up`` has to shuffle the rows, because one of its tables is too large to broadcast."""
+        return not all(lookup.is_small for lookup in [*self.means, *(self.vocabulary.lookups() if self.vocabulary else ())])
+
     def look_up(self, rows: DataFrame) -> DataFrame:
         keys = {*self.features.text, *(key for means in self.means for key in means.keys)}
         rows = rows.withColumns({key: F.lit(None).cast("string") for key in keys - set(rows.columns)})

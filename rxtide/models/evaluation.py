@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import at_least_zero, clamp, first_match, named, or_default
@@ -14,6 +14,7 @@ from rxtide.operators.cleaning import require_rows
 from rxtide.operators.ordering import numbered
 from rxtide.operators.statistics import histogram
 from rxtide.schema import LABEL, ROW_ID
+from rxtide.session import shuffle_partitions
 
 IS_TEST = "is_test"
 FOLD = "fold"
@@ -21,7 +22,7 @@ FOLDS = 5
 TEST_SHARE = 0.2
 MIN_ROWS_TO_SPLIT = 10
 SHUFFLES = 5
-SHUFFLE_GROUP_ROWS = 2000
+RING_ROWS = 1000
 
 # The R2 that a model must exceed for each grade.
 GRADES = {"EXCELLENT": 0.8, "GOOD": 0.6, "MODERATE": 0.4}
@@ -87,27 +88,32 @@ def residual_summary(scored: DataFrame) -> DataFrame:
 def permutation_importances(
     design: DataFrame, regressor: Stage, columns: Sequence[str], shuffles: int = SHUFFLES, seed: int = SEED
 ) -> list[float]:
-    """For each input column, the mean fall in R2 when its values are shuffled among the rows.
+    """For each numeric input, the mean fall in R2 when its values are shuffled among the rows.
 
-    Rows are dealt at random into small groups, whatever their pharmacy, drug or date. Each shuffle lines a group up
-    in a new random ring and hands every row its neighbour's values, so the data moves only once.
+    Rows are dealt at random into small rings, whatever their pharmacy, drug or date. Each shuffle hands every row the
+    values from one more place along its ring, so the data moves only once for all shuffles and inputs.
     """
-    groups = math.ceil(require_rows(design.count()) / SHUFFLE_GROUP_ROWS)
-    ring = Window.partitionBy("group", "shuffle").orderBy(random_key(F.col("shuffle"), seed), ROW_ID)
-    own = F.col("own")
-    neighbour = F.coalesce(F.lead(own).over(ring), F.first(own).over(ring.rowsBetween(Window.unboundedPreceding, 0)))
+    count, variance = design.agg(F.count("*"), F.when(varies(LABEL), F.var_pop(LABEL))).first()
+    if variance is None:
+        return [0.0] * len(columns)
+    ring = F.pmod(random_key("ring", seed), math.ceil(count / RING_ROWS))
+    member = F.array(random_share("place", seed), LABEL, *columns)
+    own, other, members = F.col("own"), F.col("other"), F.col("members")
     swaps = {
-        name: F.when(F.col("swapped") == index, F.col("neighbour")[name]).otherwise(own[name])
+        name: F.when(F.col("swapped") == index, other[index + 2]).otherwise(own[index + 2])
         for index, name in enumerate(columns)
     }
-    tasks = int(design.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    along = [members[(F.col("place") + step) % F.size(members)] for step in range(1, shuffles + 1)]
     variants = (
-        design.select(ROW_ID, LABEL, F.struct(*columns).alias("own"), F.pmod(random_key("deal", seed), groups).alias("group"))
-        .repartition(tasks, "group")
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(shuffles))))
-        .withColumn("neighbour", neighbour)
+        design.select(ring.alias("ring"), member.alias("member"))
+        .repartition(shuffle_partitions(design.sparkSession), "ring")
+        .groupBy("ring")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .select(members, F.posexplode(members).alias("place", "own"))
+        .select(own, F.explode(F.array(*along)).alias("other"))
         .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(columns) - 1))))
-        .select("swapped", LABEL, *named(swaps))
+        .select("swapped", own[1].alias(LABEL), *named(swaps))
     )
-    scores = dict(regression_metrics(regressor.transform(variants), "swapped").select("swapped", "r2").collect())
-    return [scores[-1] - scores[index] for index in range(len(columns))]
+    errors = regressor.transform(variants).select("swapped", (F.col(LABEL) - F.col(PREDICTION)).alias("error"))
+    mse = dict(errors.groupBy("swapped").agg(F.avg(F.col("error") * F.col("error"))).collect())
+    return [(mse[index] - mse[-1]) / variance for index in range(len(columns))]

@@ -51,11 +51,13 @@ def fit_kernel(design: DataFrame, inputs: Inputs, landmarks: int = LANDMARKS, co
     gamma = 1 / (WIDTH_PER_INPUT * len(inputs.columns))
     similarities = _similarities(inputs, chosen, gamma)
 
-    def expand(batch: pa.RecordBatch) -> np.ndarray:
+    def products(batch: pa.RecordBatch) -> np.ndarray:
         *coordinates, label = batch.columns
-        return np.column_stack([np.ones(batch.num_rows), similarities(np.column_stack(coordinates)), label])
+        block = np.column_stack([np.ones(batch.num_rows), similarities(np.column_stack(coordinates)), label])
+        return block.T @ block
 
-    moments = sum_products(design.select(F.lit(0).alias(PART), *_coordinates(inputs), LABEL), len(chosen) + 2, expand)[0]
+    rows = design.select(F.lit(0).alias(PART), *_coordinates(inputs), LABEL)
+    moments = sum_products(rows, len(chosen) + 2, products)[0]
     penalty = similarities(np.array(chosen)) / (2 * cost)
     weights = np.linalg.lstsq(moments.scatter[:-1, :-1] + penalty, moments.scatter[:-1, -1])[0]
     return KernelModel(inputs, chosen, gamma, moments.intercept(weights), weights.tolist())

@@ -7,21 +7,21 @@ indicator per level (Frisch, Waugh and Lovell). Its own effects then follow as a
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, or_default
 from rxtide.models.base import PREDICTION, Inputs, Stage
-from rxtide.models.moments import PART, Moments, moments_of, sum_products
+from rxtide.models.moments import PART, Moments, indicator_slots, moments_of, sum_products
 from rxtide.operators.cleaning import complete
 from rxtide.operators.joins import Lookup
 from rxtide.schema import LABEL
-from rxtide.session import MAX_INDICATORS
+from rxtide.session import MAX_INDICATORS, concurrently
 from rxtide.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -44,8 +44,10 @@ class LinearModel(Stage):
     absorbed: Mapping[str, Lookup] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, moments: Moments, columns: Sequence[str], weights: np.ndarray) -> "LinearModel":
-        return cls(moments.intercept(weights), dict(zip(columns, weights.tolist())))
+    def of(cls, moments: Moments, inputs: Inputs, weights: np.ndarray) -> "LinearModel":
+        """The model with these weights, in the order of the moments, that passes through the moments' means."""
+        numeric, *by_category = (part.tolist() for part in np.split(weights, [slot - 1 for slot in indicator_slots(inputs)]))
+        return cls(moments.intercept(weights), dict(zip(inputs.numeric, numeric)), dict(zip(inputs.categorical, by_category)))
 
     def effect(self, code: str) -> Column:
         """What a row's level of one category adds, after ``look_up``. A null or unseen level adds nothing."""
@@ -66,90 +68,85 @@ class LinearModel(Stage):
         return rows.withColumn(PREDICTION, self.score())
 
 
-def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
-    """Ordinary least squares. With several large categories they are absorbed in turn until the error settles."""
-    if not inputs.categorical:
-        return fit_ridge(design, inputs, penalty=0.0)
+def large_categories(spark: SparkSession, inputs: Inputs) -> list[str]:
+    """The categories that find no room in the normal equations, which take the smallest ones first."""
     by_size = sorted(inputs.categorical, key=inputs.categorical.get)
-    room = MAX_INDICATORS.of(design.sparkSession)
-    listed = [code for code, total in zip(by_size, accumulate(map(inputs.categorical.get, by_size))) if total <= room]
-    equations = Inputs(inputs.numeric, {code: inputs.categorical[code] for code in listed})
-    large = by_size[len(listed) :]
-    if len(large) <= 1:
-        return _fit_absorbing(design, equations, large[0] if large else None, {})[0]
+    totals = accumulate(inputs.categorical[code] for code in by_size)
+    return [code for code, total in zip(by_size, totals) if total > MAX_INDICATORS.of(spark)]
+
 
+def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
+    """Ordinary least squares. Several large categories are absorbed in turn until the error settles."""
+    large = large_categories(design.sparkSession, inputs)
+    if not large:
+        return fit_ridge(design, inputs, penalty=0.0)
+    small = Inputs(inputs.numeric, {code: size for code, size in inputs.categorical.items() if code not in large})
     model, error = LinearModel(0.0, {}), np.inf
     for _ in range(MAX_SWEEPS):
         before = error
         for code in large:
             others = {name: effects for name, effects in model.absorbed.items() if name != code}
-            model, error = _fit_absorbing(design, equations, code, others)
-        if before - error <= SWEEP_TOLERANCE * max(error, 1.0):
+            model, error = _fit_absorbing(design, small, code, others)
+        if len(large) == 1 or before - error <= SWEEP_TOLERANCE * max(error, 1.0):
             return model
     log.warning("The effects of %s were still improving after %d sweeps", ", ".join(large), MAX_SWEEPS)
     return model
 
 
 def fit_ridge(design: DataFrame, inputs: Inputs, penalty: float = 1.0) -> LinearModel:
-    """Least squares on numeric inputs, plus ``penalty`` times the squared standardized weights."""
-    moments = moments_of(design, inputs.numeric)
-    return LinearModel.of(moments, inputs.numeric, moments.least_squares(penalty))
+    """Least squares plus ``penalty`` times the squared standardized weights, for inputs without large categories."""
+    moments = moments_of(design, inputs)
+    return LinearModel.of(moments, inputs, moments.least_squares(penalty))
 
 
 def _fit_absorbing(
-    design: DataFrame, inputs: Inputs, code: str | None, known: Mapping[str, Lookup]
+    design: DataFrame, inputs: Inputs, code: str, known: Mapping[str, Lookup]
 ) -> tuple[LinearModel, float]:
     """The best model, and its squared error, with the category ``code`` absorbed and the ``known`` effects fixed."""
     offsets = LinearModel(0.0, {}, absorbed=known)
-    *starts, label_slot = accumulate(inputs.categorical.values(), initial=1 + len(inputs.numeric))
-    first_slots = {name: start for name, start in zip(inputs.categorical, starts) if inputs.categorical[name]}
-    entries = [
-        *((F.lit(slot), value) for slot, value in enumerate([F.lit(1.0), *map(F.col, inputs.numeric)])),
-        *((or_default(name, 0) + start, F.col(name).isNotNull().cast("double")) for name, start in first_slots.items()),
-        (F.lit(label_slot), F.col(LABEL) - offsets.score()),
-    ]
-    slots, amounts = (F.array(*side) for side in zip(*entries))
-    sparse = offsets.look_up(design).withColumns({"slots": slots, "amounts": amounts})
-    parts = sparse.select(F.lit(0).alias(PART), "slots", "amounts")
-    if code is not None:
-        groups = _group_sums(sparse, code)
-        shrunk = F.transform("amounts", lambda total: total / F.sqrt("size"))
-        parts = parts.union(groups.select(F.lit(1), "slots", shrunk))
-
-    def expand(batch: pa.RecordBatch) -> np.ndarray:
-        places, values = batch.columns
-        dense = np.zeros((batch.num_rows, label_slot + 1))
-        dense[places.value_parent_indices().to_numpy(), places.flatten().to_numpy()] = values.flatten().to_numpy()
-        return dense
-
-    moments = sum_products(parts, label_slot + 1, expand)
-    overall, within = moments[0], moments[0] - moments[1]
+    rows = offsets.look_up(design).withColumn(LABEL, F.col(LABEL) - offsets.score())
+    overall, levels = concurrently(
+        design.sparkSession, [lambda: moments_of(rows, inputs), lambda: _level_sums(rows, inputs, code)]
+    )
+    within = overall - _between_levels(levels, len(overall.products))
     weights = within.least_squares(scales=overall.scales)
     # Rows without a level fix the intercept. If there are none, the effects are centred on 0 instead.
-    intercept = (within if within.count else overall).intercept(weights)
-    absorbed = dict(known)
-    if code is not None:
-        residual = constant([-intercept, *(-weights).tolist(), 1.0], "array<double>")
-        terms = F.zip_with("slots", "amounts", lambda slot, total: residual[slot] * total)
-        effect = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.col("size")
-        absorbed[code] = Lookup.of(groups.select(code, effect.alias(effect_column(code))), [code])
-    numeric, *by_category = np.split(weights, [start - 1 for start in starts])
-    listed = {name: effects.tolist() for name, effects in zip(inputs.categorical, by_category)}
-    model = LinearModel(intercept, dict(zip(inputs.numeric, numeric.tolist())), listed, absorbed)
-    return model, within.squared_error(intercept, weights)
-
-
-def _group_sums(sparse: DataFrame, code: str) -> DataFrame:
-    """Per level, its ``size`` and the sum of its sparse rows, which has at most one entry per slot."""
-    return materialize(
-        complete(sparse, code)
-        .select(code, "amounts", F.posexplode("slots").alias("entry", "slot"))
-        .groupBy(code, "slot")
-        .agg(F.sum(F.col("amounts")[F.col("entry")]).alias("total"))
-        .groupBy(code)
-        .agg(
-            F.max(F.when(F.col("slot") == 0, F.col("total"))).alias("size"),
-            F.collect_list(F.struct("slot", "total")).alias("entries"),
-        )
-        .select(code, "size", F.col("entries.slot").alias("slots"), F.col("entries.total").alias("amounts"))
+    model = LinearModel.of(within if within.count else overall, inputs, weights)
+
+    residual = constant([-model.intercept, *(-weights).tolist(), 1.0], "array<double>")
+    terms = F.zip_with("slots", "sums", lambda slot, total: residual[slot] * total)
+    effect = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.col("sums")[0]
+    effects = Lookup.of(levels.select(code, effect.alias(effect_column(code))), [code])
+    return replace(model, absorbed={**known, code: effects}), within.squared_error(model.intercept, weights)
+
+
+def _level_sums(rows: DataFrame, inputs: Inputs, code: str) -> DataFrame:
+    """Per level of ``code``, the ``sums`` of its rows' columns at their ``slots`` in the moments, the count first."""
+    *starts, label_slot = indicator_slots(inputs)
+    rows = complete(rows, code)
+    levels = rows.groupBy(code).agg(
+        constant([*range(len(inputs.numeric) + 1), label_slot], "array<int>").alias("slots"),
+        F.array(F.count("*"), *map(F.sum, [*inputs.numeric, LABEL])).alias("sums"),
     )
+    if inputs.categorical:
+        slot = F.explode(F.array(*[F.col(name) + start for name, start in zip(inputs.categorical, starts)]))
+        counts = complete(rows.select(code, slot.alias("slot")), "slot").groupBy(code, "slot").count()
+        counts = counts.groupBy(code).agg(F.collect_list(F.struct("slot", "count")).alias("counts"))
+        levels = levels.join(counts, code, "left").select(
+            code,
+            F.concat("slots", or_default("counts.slot", F.array())).alias("slots"),
+            F.concat("sums", or_default("counts.count", F.array())).alias("sums"),
+        )
+    return materialize(levels)
+
+
+def _between_levels(levels: DataFrame, width: int) -> Moments:
+    """The moments that the rows would have if each were replaced by the mean of its level."""
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        slots, sums = batch.columns
+        dense = np.zeros((batch.num_rows, width))
+        dense[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = sums.flatten().to_numpy()
+        return dense.T @ (dense / dense[:, :1])
+
+    return sum_products(levels.select(F.lit(0).alias(PART), "slots", "sums"), width, products)[0]

@@ -7,12 +7,14 @@ sums are additive, so one pass serves every fold of a cross-validation and every
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtide.models.base import Inputs
 from rxtide.schema import LABEL
 
 PART = "part"
@@ -95,11 +97,11 @@ class Moments:
         return float(1 - self.squared_error(intercept, weights) * self.scales[-1] ** 2) if self.scales[-1] else 0.0
 
 
-def sum_products(rows: DataFrame, width: int, expand: Callable[[pa.RecordBatch], np.ndarray]) -> dict[int, Moments]:
+def sum_products(rows: DataFrame, width: int, products: Callable[[pa.RecordBatch], np.ndarray]) -> dict[int, Moments]:
     """The moments of each value of the integer column ``part``. A part without rows has empty moments.
 
-    ``expand`` turns a batch of the other columns into the ``width`` columns (1, inputs..., label). It must be a local
-    function that needs only NumPy and Arrow, so that it travels with the task.
+    ``products`` turns a batch of the other columns into a square matrix of ``width``, of which the upper triangle
+    counts. It must be a local function that needs only NumPy and Arrow, so that it travels with the task.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,30 +109,53 @@ def sum_products(rows: DataFrame, width: int, expand: Callable[[pa.RecordBatch],
         for batch in batches:
             parts = batch.column(PART).to_numpy()
             for part in np.unique(parts):
-                block = expand(batch.filter(parts == part).drop_columns([PART]))
-                totals[part] += block.T @ block
+                totals[part] += products(batch.filter(parts == part).drop_columns([PART]))
         for part, total in totals.items():
             cells = np.flatnonzero(np.triu(total))
-            yield pa.record_batch({PART: np.full(len(cells), part, np.int32), "cell": cells, "total": total.flat[cells]})
+            yield pa.record_batch([np.full(len(cells), part, np.int32), cells, total.flat[cells]], [PART, "cell", "sum"])
 
-    partial_sums = rows.mapInArrow(sum_partition, f"{PART} int, cell bigint, total double")
-    parts, cells, totals = (column.to_numpy() for column in partial_sums.groupBy(PART, "cell").sum("total").toArrow().columns)
+    summed = rows.mapInArrow(sum_partition, f"{PART} int, cell bigint, sum double").groupBy(PART, "cell").sum("sum")
+    parts, cells, sums = (column.to_numpy() for column in summed.toArrow().columns)
     moments = defaultdict(lambda: Moments(np.zeros((width, width))))
     for part in np.unique(parts):
         upper = np.zeros((width, width))
-        upper.flat[cells[parts == part]] = totals[parts == part]
+        upper.flat[cells[parts == part]] = sums[parts == part]
         moments[int(part)] = Moments(upper + np.triu(upper, 1).T)
     return moments
 
 
-def moments_by(design: DataFrame, columns: Sequence[str], part: Column) -> dict[int, Moments]:
-    """The moments of numeric ``columns`` and the label for each value of ``part``."""
+def moments_by(design: DataFrame, inputs: Inputs, part: Column) -> dict[int, Moments]:
+    """For each value of ``part``, the moments of the numeric inputs, an indicator per category level, and the label.
 
-    def expand(batch: pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([np.ones(batch.num_rows), *batch.columns])
-
-    return sum_products(design.select(part.alias(PART), *columns, LABEL), len(columns) + 2, expand)
-
-
-def moments_of(design: DataFrame, columns: Sequence[str]) -> Moments:
-    return moments_by(design, columns, F.lit(0))[0]
+    The indicators are never written out: their products are counts and sums by code, whatever the number of levels.
+    """
+    numeric, sizes = len(inputs.numeric), list(inputs.categorical.values())
+    *starts, label_slot = indicator_slots(inputs)
+    number_slots = [*range(numeric + 1), label_slot]
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        numbers = np.vstack([np.ones(batch.num_rows), *batch.columns[: numeric + 1]])
+        # A null code counts as one level past the last, which is then cut off.
+        codes = [column.fill_null(size).to_numpy().astype(np.intp) for column, size in zip(batch.columns[numeric + 1 :], sizes)]
+        total = np.zeros((label_slot + 1, label_slot + 1))
+        total[np.ix_(number_slots, number_slots)] = numbers @ numbers.T
+        categories = [(code, size, slice(start, start + size)) for code, size, start in zip(codes, sizes, starts)]
+        for code, size, slots in categories:
+            for slot, values in zip(number_slots, numbers):
+                total[slot, slots] = total[slots, slot] = np.bincount(code, values, size + 1)[:size]
+        for (code, size, slots), (other, other_size, other_slots) in combinations_with_replacement(categories, 2):
+            pairs = np.bincount(code * (other_size + 1) + other, minlength=(size + 1) * (other_size + 1))
+            total[slots, other_slots] = pairs.reshape(size + 1, -1)[:size, :other_size]
+        return total
+
+    rows = design.select(part.alias(PART), *inputs.numeric, LABEL, *inputs.categorical)
+    return sum_products(rows, label_slot + 1, products)
+
+
+def moments_of(design: DataFrame, inputs: Inputs) -> Moments:
+    return moments_by(design, inputs, F.lit(0))[0]
+
+
+def indicator_slots(inputs: Inputs) -> list[int]:
+    """The place in the moments of each category's first indicator, followed by that of the label."""
+    return list(accumulate(inputs.categorical.values(), initial=1 + len(inputs.numeric)))

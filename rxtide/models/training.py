@@ -4,7 +4,7 @@ import logging
 import operator
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from statistics import fmean, pstdev
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Learner
 from rxtide.models.evaluation import FOLD, FOLDS, IS_TEST, grade, regression_metrics
-from rxtide.models.linear import LinearModel
+from rxtide.models.linear import LinearModel, fit_linear, large_categories
 from rxtide.models.moments import Moments, moments_by
 from rxtide.operators.cleaning import present
 from rxtide.schema import LABEL, ROW_ID
@@ -48,7 +48,7 @@ class Trial:
 
 @dataclass(frozen=True, eq=False)
 class Experiment:
-    """Rows that are encoded once, by an encoder that saw only the training rows, for any number of learners."""
+    """Encoded rows for any number of learners, from an encoder that saw only the training rows."""
 
     encoder: Encoder
     design: DataFrame
@@ -60,7 +60,8 @@ class Experiment:
             rows = rows.withColumn(IS_TEST, F.lit(False))
         encoder = Encoder.fit(rows.where(~F.col(IS_TEST)), features, encoding)
         kept = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD]), *encoder.inputs.columns]
-        return cls(encoder, materialize(encoder.transform(rows).select(*kept)))
+        design = encoder.transform(rows).select(*kept)
+        return cls(encoder, materialize(design) if encoder.shuffles else design)
 
     def fit(self, learner: Learner) -> DemandModel:
         return DemandModel(self.encoder, learner(self.design.where(~F.col(IS_TEST)), self.encoder.inputs))
@@ -76,9 +77,11 @@ class Experiment:
         scored = model.regressor.transform(self.design.where(F.col(IS_TEST) != in_sample))
         return Trial(model, regression_metrics(scored).first(), seconds)
 
-    def holding_out(self, fold: int) -> "Experiment":
-        """The same encoded rows with one fold as the test rows."""
-        return Experiment(self.encoder, self.design.withColumn(IS_TEST, F.col(FOLD) == fold))
+    def fold_scores(self, learner: Learner) -> list[float]:
+        """The learner's R2 on each fold of these encoded rows, when fitted to the other folds."""
+        splits = [replace(self, design=self.design.withColumn(IS_TEST, F.col(FOLD) == fold)) for fold in FOLD_NUMBERS]
+        trials = concurrently(self.design.sparkSession, [partial(split.trial, learner) for split in splits])
+        return [trial.metrics.r2 for trial in trials]
 
 
 @dataclass(frozen=True, eq=False)
@@ -90,12 +93,12 @@ class LinearFolds:
 
     @classmethod
     def of(cls, experiment: Experiment) -> "LinearFolds":
-        moments = moments_by(experiment.design, experiment.encoder.inputs.numeric, F.col(FOLD))
+        moments = moments_by(experiment.design, experiment.encoder.inputs, F.col(FOLD))
         return cls(experiment, {fold: moments[fold] for fold in FOLD_NUMBERS})
 
     def fit_without(self, fold: int, ridge: float = 0.0) -> LinearModel:
         others = reduce(operator.add, (moments for number, moments in self.moments.items() if number != fold))
-        return LinearModel.of(others, self.experiment.encoder.inputs.numeric, others.least_squares(ridge))
+        return LinearModel.of(others, self.experiment.encoder.inputs, others.least_squares(ridge))
 
     def scores(self, ridge: float = 0.0) -> list[float]:
         """Each fold's R2 under the model fitted to the other folds."""
@@ -108,6 +111,14 @@ class LinearFolds:
         return self.experiment.design.withColumn(PREDICTION, F.coalesce(*scores))
 
 
+def linear_fold_scores(experiment: Experiment) -> list[float]:
+    """The R2 of least squares on each fold of the encoded rows, from one pass unless a category must be absorbed."""
+    spark = experiment.design.sparkSession
+    if not large_categories(spark, experiment.encoder.inputs):
+        return LinearFolds.of(experiment).scores()
+    return experiment.fold_scores(fit_linear)
+
+
 def cross_validate(
     rows: DataFrame, features: FeatureSet, encoding: str, learners: Mapping[str, Learner]
 ) -> dict[str, list[float]]:

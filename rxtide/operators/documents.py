@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.domain import SERVING
-from rxtide.functions.core import record
+from rxtide.domain import SEASONS, SERVING
+from rxtide.functions.core import once, record
 from rxtide.functions.dates import each_day
 from rxtide.functions.demand import seasonally_adjusted
-from rxtide.functions.seasons import drug_category, season_index, season_of
+from rxtide.functions.seasons import drug_category, season_index
 from rxtide.operators import advice
 from rxtide.operators.scoring import DAILY_COLUMNS, RULE_NAME, SUMMARY_COLUMNS, with_summaries
 
@@ -22,9 +22,9 @@ def result_documents(
     """
     rows = with_summaries(requests.where(F.col("error_code").isNull()), model_forecasts)
     if model_forecasts is None:
-        rows = rows.withColumn("days", F.transform(each_day("start_date", "end_date"), _rule_day))
+        rows = _with_rule_days(rows)
     else:
-        days = F.sort_array(F.collect_list(F.struct(*DAILY_COLUMNS)))
+        days = F.sort_array(F.collect_list(F.to_json(F.struct(*DAILY_COLUMNS))))
         rows = rows.join(model_forecasts.groupBy("request_id").agg(days.alias("days")), "request_id")
     rows = rows.withColumns(
         {
@@ -36,7 +36,6 @@ def result_documents(
     document = record(
         pharmacy_info=F.struct("pharmacy_name", "province", "drug_id", "atc_code", "drug_category"),
         prediction_period=F.struct("start_date", "end_date", "total_days", "primary_season"),
-        daily_predictions=F.col("days"),
         summary=F.struct("request_id", *SUMMARY_COLUMNS),
         business_intelligence=record(
             seasonal_insights=advice.seasonal_insights(),
@@ -53,17 +52,30 @@ def result_documents(
         F.array_size("risks").alias("risk_count"),
         F.array_size("suggestions").alias("suggestion_count"),
         "total_demand",
-        F.to_json(document).alias("result_json"),
+        F.concat(F.lit('{"daily_predictions":['), F.array_join("days", ","), F.lit("],"), _members(document)).alias("result_json"),
     )
 
 
-def _rule_day(day: Column) -> Column:
-    multiplier = F.get("multipliers", season_index(day))
-    return record(
-        forecast_date=day,
-        season=season_of(day),
-        base_prediction=F.col("base_prediction"),
-        seasonal_multiplier=multiplier,
-        final_prediction=seasonally_adjusted("base_prediction", multiplier),
-        confidence=F.col("confidence"),
-    )
+def _with_rule_days(rows: DataFrame) -> DataFrame:
+    """Add the ``days`` as JSON texts. Those of one season differ only in their date, so the rest is written once."""
+    figures = [
+        record(
+            season=season,
+            base_prediction=F.col("base_prediction"),
+            seasonal_multiplier=F.get("multipliers", index),
+            final_prediction=seasonally_adjusted("base_prediction", F.get("multipliers", index)),
+            confidence=F.col("confidence"),
+        )
+        for index, season in enumerate(SEASONS)
+    ]
+
+    def as_json(day: Column) -> Column:
+        return F.concat(F.lit('{"forecast_date":"'), day.cast("string"), F.lit('",'), F.get("figures", season_index(day)))
+
+    rows = rows.withColumn("figures", once(F.array(*map(_members, figures))))
+    return rows.withColumn("days", F.transform(each_day("start_date", "end_date"), as_json))
+
+
+def _members(struct: Column) -> Column:
+    """A struct as a JSON object without its opening brace, to follow other members."""
+    return F.substr(F.to_json(struct), F.lit(2))

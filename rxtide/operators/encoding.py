@@ -7,16 +7,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import ColumnLike, all_matches, or_default
+from rxtide.functions.core import ColumnLike, all_matches, constant, or_default, translate
 from rxtide.functions.stats import varies
 from rxtide.operators.cleaning import complete
 from rxtide.operators.joins import Lookup, row_bytes
 from rxtide.operators.ordering import numbered
-from rxtide.workspace import materialize
 
 ABSENT_TEXT = "default"
 # The code that each encoding gives a null or unseen value.
 UNSEEN_CODES = {"label": 0, "ordinal": -1, "onehot": None}
+# As many columns as one aggregate can summarise and still be compiled as a whole.
+CHUNK_COLUMNS = 12
+# A column with at most this many values is encoded by an expression rather than a join.
+MAX_LISTED_LEVELS = 32
 
 
 def hash_code(text: ColumnLike, buckets: int) -> Column:
@@ -37,16 +40,18 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
-        if not columns:
-            return cls({}, {})
-        values = rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])))
-        deviation = F.when(~varies("col"), 0.0).otherwise(F.stddev_pop("col"))
-        found = values.groupBy("pos").agg(F.avg("col").alias("mean"), deviation.alias("deviation")).collect()
-        unknown = dict.fromkeys(columns)
-        return cls(
-            unknown | {columns[row.pos]: row.mean for row in found},
-            unknown | {columns[row.pos]: row.deviation for row in found},
-        )
+        means, deviations = dict.fromkeys(columns), dict.fromkeys(columns)
+        chunks = [columns[start : start + CHUNK_COLUMNS] for start in range(0, len(columns), CHUNK_COLUMNS)]
+        if chunks:
+            chunked = rows.select(F.posexplode(F.array(*[F.array(*chunk).cast("array<double>") for chunk in chunks])))
+            summaries = [
+                F.array(F.avg(value), F.when(~varies(value), 0.0).otherwise(F.stddev_pop(value)))
+                for value in (F.get("col", place) for place in range(len(chunks[0])))
+            ]
+            for chunk, *found in chunked.groupBy("pos").agg(*summaries).collect():
+                for name, (mean, deviation) in zip(chunks[chunk], found):
+                    means[name], deviations[name] = mean, deviation
+        return cls(means, deviations)
 
     def scaled(self, name: str) -> Column:
         """Deviations from the mean. A constant column scales to 0, and null stays null."""
@@ -63,31 +68,47 @@ class Scaler:
 class Vocabulary:
     """The distinct values of some text columns, numbered from 0 in code-point order.
 
-    It stays a table, since the number of pharmacies grows with the network.
+    It stays a table, since the number of pharmacies grows with the network. Only short columns are ``listed`` too.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
     size_bytes: Mapping[str, int]
+    listed: Mapping[str, Sequence[str]]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        levels = complete(rows.unpivot([], list(columns), "factor", "level"), "level").distinct()
-        ranked = numbered(levels, ["level"], "code", "int", scope="factor")
-        table = materialize(ranked.withColumn("code", F.col("code") - 1))
-        found = table.groupBy("factor").agg(F.count("*").alias("levels"), F.sum(row_bytes(table)).alias("bytes")).collect()
-        empty = dict.fromkeys(columns, 0)
+        cells = complete(rows.select(F.posexplode(F.array(*columns)).alias("place", "level")), "level").distinct()
+        levels = cells.select(constant(columns, "array<string>")[F.col("place")].alias("factor"), "level")
+        table = numbered(levels, ["level"], "code", "int", scope="factor").withColumn("code", F.col("code") - 1)
+        first_levels = F.sort_array(F.collect_list(F.when(F.col("code") < MAX_LISTED_LEVELS, F.col("level"))))
+        found = table.groupBy("factor").agg(F.count("*"), F.sum(row_bytes(table)), first_levels).collect()
+        measures = dict.fromkeys(columns, (0, 0, [])) | {name: rest for name, *rest in found}
         return cls(
-            table, empty | {row.factor: row.levels for row in found}, empty | {row.factor: row.bytes for row in found}
+            table,
+            sizes={name: size for name, (size, _, _) in measures.items()},
+            size_bytes={name: size_bytes for name, (_, size_bytes, _) in measures.items()},
+            listed={name: first for name, (size, _, first) in measures.items() if size <= MAX_LISTED_LEVELS},
         )
 
+    def lookups(self) -> list[Lookup]:
+        """The codes of each column that is not ``listed``."""
+        return [
+            Lookup(self.table.where(F.col("factor") == name).select("level", "code").toDF(name, code_column(name)), [name], size)
+            for name, size in self.size_bytes.items()
+            if name not in self.listed
+        ]
+
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for every column, null for null and unseen values."""
-        for name, size in self.size_bytes.items():
-            codes = self.table.where(F.col("factor") == name)
-            codes = codes.select(F.col("level").alias(name), F.col("code").alias(code_column(name)))
-            rows = Lookup(codes, [name], size).attach(rows)
-        return rows
+        for codes in self.lookups():
+            rows = codes.attach(rows)
+        return rows.withColumns(
+            {
+                code_column(name): translate(name, {level: code for code, level in enumerate(levels)}, "int")
+                for name, levels in self.listed.items()
+            }
+        )
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add the one-hot vector of all columns in sparse form: ``vector_size`` and ascending ``active_indices``."""

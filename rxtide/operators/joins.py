@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.operators.skew import hot_groups
-from rxtide.session import MAX_BROADCAST_BYTES
+from rxtide.session import MAX_BROADCAST_BYTES, shuffle_partitions
 from rxtide.workspace import materialize
 
 FIELD_BYTES = 16
 SALT = "_salt"
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -34,6 +36,10 @@ class Lookup:
         table = materialize(table)
         return cls(table, keys, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        return self.size_bytes <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``.
 
@@ -41,12 +47,12 @@ class Lookup:
         partitions and that key's lookup row copied to each of them.
         """
         spark, keys = rows.sparkSession, list(self.keys)
-        if self.size_bytes <= MAX_BROADCAST_BYTES.of(spark):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), keys, "left")
         hot = hot_groups(rows, keys)
         if hot is None:
             return rows.join(self.table.hint("merge"), keys, "left")
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
         salted = rows.withColumn(SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
         copies = self.table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
         return salted.join(copies.hint("merge"), [*keys, SALT], "left").drop(SALT)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import ColumnLike
-from rxtide.operators.skew import hot_groups
+from rxtide.operators.skew import hot_groups, in_one_task
 from rxtide.session import MAX_GROUP_ROWS
 from rxtide.sources.tables import small_table
 from rxtide.workspace import materialize
@@ -45,6 +45,9 @@ def numbered(
     placed = materialize(
         rows.orderBy(*scopes, *order).withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    if in_one_task(placed):
+        place = F.row_number().over(Window.partitionBy(SLICE, *scopes).orderBy(name))
+        return placed.coalesce(1).select(*rows.columns, place.cast(kind).alias(name))
     slices = placed.groupBy(SLICE, *scopes).agg(F.min(name), F.count("*")).collect()
     shifts, seen = [], Counter()
     for number, *values, first, size in sorted(slices):
@@ -68,6 +71,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, weight: str
     Keys must not be null. If any group is oversized, the rows are cut into range slices that are summed separately.
     """
     rows = materialize(rows)
+    if in_one_task(rows):
+        return rows.coalesce(1).withColumns(_running_totals(keys, order, weight))
     if hot_groups(rows, keys) is None:
         return rows.withColumns(_running_totals(keys, order, weight))
     sliced = materialize(rows.repartitionByRange(*keys, order).withColumn(SLICE, F.spark_partition_id()))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.domain import CAPITAL, DEFAULT_PRICE, DEFAULT_RATING, DOMAINS, PROVINCES, SEASONS, UNKNOWN
-from rxtide.functions.core import all_matches, any_of, clamp, first_match, or_default
+from rxtide.functions.core import all_matches, any_of, clamp, first_match, once, or_default
 from rxtide.functions.dates import calendar_days
 from rxtide.functions.text import is_blank, parse_day, parse_moment, parse_number, trim
 from rxtide.operators.ordering import top_n_per_group
@@ -122,8 +122,7 @@ def validate(requests: DataFrame) -> DataFrame:
         "bad_optional_date": any_of(_unparsable(name) & (sent(name) != "") for name in optional_dates),
         "expired": calendar_days(start, "expiration_date") < 0,
     }
-    # A filter on a plain column would be pushed below the parsing and repeat all of it. A generator stops that.
-    return requests.withColumn("error_code", F.explode(F.array(first_match(failures))))
+    return requests.withColumn("error_code", once(first_match(failures)))
 
 
 def check_required(requests: DataFrame, kind: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.domain import SEASONS, SERVING
-from rxtide.functions.core import named, or_default
+from rxtide.functions.core import first_match, named, or_default
 from rxtide.functions.demand import input_confidence, rule_based_demand, seasonally_adjusted, whole_units
-from rxtide.functions.exact import Ratio
+from rxtide.functions.exact import round_quotient
 from rxtide.functions.seasons import days_per_season, primary_season, season_index, season_multipliers, season_of
 from rxtide.operators.quantiles import ranked_values, value_at
 from rxtide.operators.request_features import with_request_features
@@ -31,6 +31,8 @@ SUMMARY_COLUMNS = (
 # Tier limits in days of stock.
 TIER_DAYS = {"URGENT": 7, "HIGH": 14, "MEDIUM": 30, "LOW": 60}
 SAFEST_TIER = "ADEQUATE"
+# Stock is counted in millionths of a unit, so that a decimal fraction is as exact as a whole number.
+STOCK_PRECISION = 1_000_000
 
 
 class Predictor(Protocol):
@@ -105,12 +107,13 @@ def with_summaries(requests: DataFrame, model_forecasts: DataFrame | None = None
         totals = model_forecasts.groupBy("request_id").agg(F.sum("final_prediction").alias("total_demand"))
         rows = rows.join(totals, "request_id", "left")
     demand, days = F.col("total_demand"), F.col("total_days")
-    days_left = Ratio(F.col("current_stock").cast("decimal(18, 12)") * days, demand)
+    supply, need = F.rint(F.col("current_stock") * STOCK_PRECISION) * days, demand.cast("double") * STOCK_PRECISION
+    tiers = {tier: supply < need * limit for tier, limit in TIER_DAYS.items()}
     return rows.withColumns(
         {
-            "average_daily_demand": Ratio(demand, days).rounded(2),
-            "stock_days": F.when(is_valid, or_default(days_left.rounded(1), DAYS_WITHOUT_DEMAND)),
-            "restock_tier": F.when(is_valid, days_left.tier(TIER_DAYS, SAFEST_TIER)),
+            "average_daily_demand": round_quotient(demand, days, 2),
+            "stock_days": F.when(is_valid, or_default(round_quotient(supply, need, 1), DAYS_WITHOUT_DEMAND)),
+            "restock_tier": F.when(is_valid, first_match(tiers, SAFEST_TIER)),
             "primary_season": F.when(is_valid, primary_season("season_days", "start_date")),
         }
     )
@@ -133,7 +136,7 @@ def batch_outcomes(answers: DataFrame) -> DataFrame:
         "total_records": total,
         "succeeded": succeeded,
         "failed": total - succeeded,
-        "success_pct": Ratio(succeeded * 100, total).rounded(1),
+        "success_pct": round_quotient(succeeded * 100, total, 1),
         "min_prediction": F.min("value"),
         "max_prediction": F.max("value"),
         "mean_prediction": F.try_divide(F.sum(F.col("value") * F.col("weight")), succeeded),

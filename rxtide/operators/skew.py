@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding out how rows are spread over groups and tasks."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,20 @@ from rxtide.session import MAX_GROUP_ROWS
 MAX_HOT_GROUPS = 10_000
 
 
+def in_one_task(stored: DataFrame) -> bool:
+    """Whether a stored result was so small that adaptive execution left it in a single partition."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
+def on_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that has fewer splits than the cluster has cores by its unique ``keys``; leave a larger one be.
+
+    This pays only before work that is heavy per row.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for oversized groups, or None if there are none.
 

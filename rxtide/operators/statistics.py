@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rxtide.functions.core import constant, named, record
+from rxtide.functions.core import named, or_default, record, translate
 from rxtide.functions.exact import exact
-from rxtide.functions.stats import f_upper_tail, pearson, varies
+from rxtide.functions.stats import f_upper_tail, varies
 from rxtide.operators.cleaning import complete
 from rxtide.operators.joins import Lookup
 from rxtide.operators.ordering import top_n
 from rxtide.operators.quantiles import MEDIAN, equal_shares, quantile, ranked_values
 from rxtide.schema import LABEL
+from rxtide.sources.tables import small_table
 from rxtide.workspace import materialize
 
 SIGNIFICANCE = 0.05
@@ -24,6 +25,15 @@ QUARTILES = ("q1", "median_units", "q3")
 FACTOR_LEVEL = ("factor", "factor_level")
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
+TYPICAL_ROWS = 1000
+ANOVA_TYPES = {
+    "factor": "string",
+    "level_count": "bigint",
+    "row_count": "bigint",
+    "f_statistic": "double",
+    "p_value": "double",
+    "is_significant": "boolean",
+}
 
 
 def count_and_mean() -> list[Column]:
@@ -89,17 +99,35 @@ def by_factor(sales: DataFrame, factors: Sequence[str]) -> DataFrame:
 
 
 def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's r for each pair of columns, over the rows that have both values, from one scan."""
-    values = [record(x=F.col(a).cast("double"), y=F.col(b).cast("double")) for a, b in pairs]
-    found = (
-        rows.select(F.posexplode(F.array(*values)).alias("pair", "values"))
-        .groupBy("pair")
-        .agg(F.regr_count("values.x", "values.y").alias("pair_count"), pearson("values.x", "values.y").alias("correlation"))
-    )
-    names = constant(pairs, "array<array<string>>")[F.col("pair").cast("int")]
-    wanted = rows.sparkSession.range(len(pairs), numPartitions=1).toDF("pair")
-    return wanted.join(F.broadcast(found), "pair", "left").select(
-        names[0].alias("column_a"), names[1].alias("column_b"), F.zeroifnull("pair_count").alias("pair_count"), "correlation"
+    """Pearson's r for each pair of columns, over the rows that have both values, from one scan.
+
+    Rows are summed by which of the columns they have, so that no pair needs sums of its own. Each pair then adds up
+    the patterns that hold both its columns. Values are taken relative to a typical one, to keep the sums precise.
+    """
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    typical = rows.select(*names).limit(TYPICAL_ROWS).agg(*map(F.avg, names)).first()
+    shifted = rows.select(*[(F.col(name) - (value or 0.0)).alias(name) for name, value in zip(names, typical)])
+    pattern = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in names])
+    sides = {
+        name: record(name=name, total=F.sum(name), squares=F.sum(F.col(name) * F.col(name)), low=F.min(name), high=F.max(name))
+        for name in names
+    }
+    cells = [record(a=sides[a], b=sides[b], products=F.sum(F.col(a) * F.col(b))) for a, b in pairs]
+    by_pattern = shifted.groupBy(pattern).agg(F.count("*").alias("rows"), F.array(*cells).alias("cells"))
+
+    def shared(name: str) -> Column:
+        return F.when(F.col("products").isNotNull(), F.col(name))
+
+    def centred(products: str, first: str, second: str) -> Column:
+        return F.sum(shared(products)) - F.sum(shared(f"{first}.total")) * F.sum(shared(f"{second}.total")) / count
+
+    count = F.sum(shared("rows"))
+    a_varies, b_varies = (F.min(shared(f"{side}.low")) < F.max(shared(f"{side}.high")) for side in "ab")
+    r = F.try_divide(centred("products", "a", "b"), F.sqrt(centred("a.squares", "a", "a") * centred("b.squares", "b", "b")))
+    return (
+        by_pattern.select("rows", F.inline("cells"))
+        .groupBy(F.col("a.name").alias("column_a"), F.col("b.name").alias("column_b"))
+        .agg(or_default(count, 0).alias("pair_count"), F.when(a_varies & b_varies, r).alias("correlation"))
     )
 
 
@@ -133,34 +161,19 @@ def factor_levels(sales: DataFrame, factors: Sequence[str]) -> DataFrame:
 def anova(levels: DataFrame, factors: Sequence[str]) -> DataFrame:
     """One-way analysis of variance for each factor of ``factor_levels``. Undefined tests are null."""
     size, mean = F.col("row_count"), F.col("mean_units")
-    overall = levels.groupBy("factor").agg((F.sum(size * mean) / F.sum(size)).alias("overall_mean"))
-    sums = (
-        levels.join(F.broadcast(overall), "factor")
-        .groupBy("factor")
-        .agg(
-            F.count("*").alias("level_count"),
-            F.sum(size).alias("row_count"),
-            F.sum(size * (mean - F.col("overall_mean")) ** 2).alias("between"),
-            F.sum("squares").alias("within"),
-        )
-    )
-    wanted = levels.sparkSession.range(1, numPartitions=1).select(F.explode(constant(factors, "array<string>")).alias("factor"))
-    degrees = (F.col("level_count") - 1, size - F.col("level_count"))
-    statistic = F.try_divide(F.try_divide("between", degrees[0]), F.try_divide("within", degrees[1]))
-    return (
-        wanted.join(F.broadcast(sums), "factor", "left")
-        .fillna(0, ["level_count", "row_count"])
-        .withColumn("f_statistic", statistic)
-        .withColumn("tail", f_upper_tail(F.col("f_statistic"), *degrees))
-        .select(
-            "factor",
-            "level_count",
-            "row_count",
-            "f_statistic",
-            F.bround("tail", 4).alias("p_value"),
-            (F.col("tail") < SIGNIFICANCE).alias("is_significant"),
-        )
-    )
+    overall = dict(levels.groupBy("factor").agg(F.sum(size * mean) / F.sum(size)).collect())
+    between = F.sum(size * (mean - translate("factor", overall, "double")) ** 2)
+    sums = levels.groupBy("factor").agg(F.count("*"), F.sum(size), between, F.sum("squares")).collect()
+    tests = dict.fromkeys(factors, _f_test(0, 0, 0.0, 0.0)) | {factor: _f_test(*rest) for factor, *rest in sums}
+    return small_table(levels.sparkSession, [(factor, *tests[factor]) for factor in factors], ANOVA_TYPES)
+
+
+def _f_test(levels: int, rows: int, between: float, within: float) -> tuple:
+    if levels < 2 or within == 0:
+        return levels, rows, None, None, None
+    statistic = between / (levels - 1) / (within / (rows - levels))
+    tail = f_upper_tail(statistic, levels - 1, rows - levels)
+    return levels, rows, statistic, round(tail, 4), tail < SIGNIFICANCE
 
 
 def box_stats(sales: DataFrame, factors: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from rxtide.models.training import Experiment
 from rxtide.operators import documents, requests, scoring
 from rxtide.operators.request_features import proxy_features
 from rxtide.operators.scoring import RULE_NAME, SUMMARY_COLUMNS
+from rxtide.operators.skew import on_all_cores
 from rxtide.session import concurrently
 from rxtide.sources.reports import write_report
 from rxtide.sources.requests import read_point_requests, read_range_requests, read_requests
@@ -95,9 +96,15 @@ def answer_range_requests(
     """
     folder, validated = output_folder(spark, out_dir), read_range_requests(spark, source)
     _, model = _predictor(spark, model_store, model_name)
-    days = append_new(scoring.daily_forecasts(validated, model), join_path(folder, "daily_forecasts"), REQUEST_KEY)
-    answers = scoring.with_summaries(validated, None if model is None else days)
-    return append_new(answers.select("request_id", "error_code", *SUMMARY_COLUMNS), join_path(folder, "range_answers"), REQUEST_KEY)
+
+    def write_days() -> DataFrame:
+        return append_new(scoring.daily_forecasts(validated, model), join_path(folder, "daily_forecasts"), REQUEST_KEY)
+
+    def write_answers(model_days: DataFrame | None = None) -> DataFrame:
+        answers = scoring.with_summaries(validated, model_days).select("request_id", "error_code", *SUMMARY_COLUMNS)
+        return append_new(answers, join_path(folder, "range_answers"), REQUEST_KEY)
+
+    return concurrently(spark, [write_answers, write_days])[0] if model is None else write_answers(write_days())
 
 
 def answer_ranges_with_model(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +121,7 @@ def result_documents(
     model_name: str | None = None,
 ) -> DataFrame:
     """Publish one line of nested JSON per valid range request, with its days, summary and business advice."""
-    validated = read_range_requests(spark, source)
+    validated = on_all_cores(read_range_requests(spark, source), *REQUEST_KEY)
     name, model = _predictor(spark, model_store, model_name)
     days = None if model is None else materialize(scoring.daily_forecasts(validated, model))
     results = stage(documents.result_documents(validated, days, name))

@@ -102,7 +102,7 @@ def fit_boosted(spark: SparkSession, source: str) -> DataFrame:
 def fit_regularized(spark: SparkSession, source: str, penalty: float = 1.0) -> DataFrame:
     """The standardized coefficients of a ridge and a lasso model, which show the features each one keeps."""
     experiment = Experiment.prepare(datasets.focused_rows(read_sales(spark, source)), datasets.LABEL_FREE)
-    moments = moments_of(experiment.design, experiment.encoder.inputs.numeric)
+    moments = moments_of(experiment.design, experiment.encoder.inputs)
     names = [*experiment.encoder.feature_order, importance.INTERCEPT]
     entries = [
         (model, name, value)
@@ -129,9 +129,8 @@ def tune_model(spark: SparkSession, source: str, out_dir: str | None = None) ->
     scores = {(model, penalty): training.spread(folds.scores(penalty)) for model, penalty in learners}
     for depth in FOREST_DEPTHS:
         learners["forest", depth] = partial(trees.fit_forest, trees=TUNING_TREES, depth=depth)
-        learner = partial(learners["forest", depth], side_by_side=FOLDS)
-        trials = concurrently(spark, [partial(experiment.holding_out(fold).trial, learner) for fold in FOLD_NUMBERS])
-        scores["forest", depth] = training.spread([trial.metrics.r2 for trial in trials])
+        per_fold = partial(learners["forest", depth], side_by_side=FOLDS)
+        scores["forest", depth] = training.spread(experiment.fold_scores(per_fold))
 
     best = max(scores, key=lambda candidate: scores[candidate][0])
     store = ModelStore(spark, join_path(output_folder(spark, out_dir), "models"))

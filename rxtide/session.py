@@ -32,7 +32,7 @@ class Limit(NamedTuple):
 
 MAX_BROADCAST_BYTES = Limit("spark.rxtide.maxBroadcastBytes", 32 * 1024 * 1024)
 MAX_GROUP_ROWS = Limit("spark.rxtide.maxGroupRows", 50_000)
-MAX_INDICATORS = Limit("spark.rxtide.maxIndicators", 512)
+MAX_INDICATORS = Limit("spark.rxtide.maxIndicators", 1024)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +41,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

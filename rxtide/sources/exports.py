@@ -6,7 +6,7 @@ Every file has its own header, in its lowest line, so columns are matched by nam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import constant, first_match, named, or_default
+from rxtide.functions.core import constant, first_match, named, once, or_default
 from rxtide.functions.text import parse_as, split_csv, unless_missing
 from rxtide.operators.cleaning import MAX_NULL_SHARE, UNNAMED_PREFIX
 from rxtide.operators.joins import Lookup
@@ -45,8 +45,7 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         Lookup.of(layouts, ["file_id"])
         .attach(lines.where(F.col("line_text") != ""))
         .where(F.col("line_no") != F.col("header_line"))
-        # Coming from a generator, the fields are split once, not again for each filter on the status.
-        .withColumn("fields", F.explode(F.array(split_csv("line_text"))))
+        .withColumn("fields", once(split_csv("line_text")))
         .withColumn("status", first_match(faults, "ok"))
     )
 

@@ -12,6 +12,7 @@ from rxtide.schema import REQUEST_DAYS, REQUEST_FIELDS, SOURCE_NAMES, ddl
 WRAPPER_KEYS = ("records", "predictions")
 BAD_KINDS = ("bad_payload", "bad_record")
 END_MARK = "rxtide: end of body"
+OBJECT_WITH_KEYS = r'^\s*+\{\s*+"'
 
 
 def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_FIELDS) -> DataFrame:
@@ -21,12 +22,7 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     a single ``bad_payload`` row with index -1, and an element that is no object a ``bad_record`` row. Fields take
     JSON strings, and those named in ``numbers_in`` JSON numbers too. Works on tables and on streams.
     """
-    body, fields = F.col("json"), F.col("fields")
-    wrapped = F.coalesce(*[F.try_variant_get(body, f"$.{key}", "variant") for key in WRAPPER_KEYS])
-    elements = F.coalesce(
-        F.coalesce(wrapped, body).try_cast("array<variant>"),
-        F.when(wrapped.isNull() & (F.size(body.try_cast("map<string, variant>")) > 0), F.array(body)),
-    )
+    fields = F.col("fields")
     as_record = F.col("element").try_cast(f"struct<{ddl({SOURCE_NAMES[name]: 'variant' for name in REQUEST_FIELDS})}>")
     start, end = (fields[SOURCE_NAMES[name]] for name in REQUEST_DAYS)
     kinds = {
@@ -36,8 +32,8 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     }
     texts = {name: _text(fields[SOURCE_NAMES[name]], name in numbers_in) for name in REQUEST_FIELDS}
     return (
-        _with_json(payloads.dropDuplicates(["payload_id"]))
-        .select("payload_id", "received_at", F.posexplode_outer(elements).alias("record_index", "element"))
+        _with_elements(payloads.dropDuplicates(["payload_id"]))
+        .select("payload_id", "received_at", F.posexplode_outer("elements").alias("record_index", "element"))
         .withColumn("fields", as_record)
         .select(
             "payload_id",
@@ -49,17 +45,24 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     )
 
 
-def _with_json(payloads: DataFrame) -> DataFrame:
-    """Add the parsed body as ``json``, null unless the body is exactly one JSON value.
+def _with_elements(payloads: DataFrame) -> DataFrame:
+    """Add the JSON ``elements`` that a body offers as records; null unless the body is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores any text that follows. Parsed as the first item of an
     array that ends in a mark, the body has to be well-formed up to its last character. A repeated key is valid JSON,
     but the parser accepts it, keeping the last value, only under a session setting.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]')))
+
+    def body(path: str = "", kind: str = "variant") -> Column:
+        return F.try_variant_get("items", f"$[0]{path}", kind)
+
+    elements = F.when(~F.col("body").rlike(OBJECT_WITH_KEYS), body(kind="array<variant>"))
+    for key in WRAPPER_KEYS:
+        elements = elements.when(body(f".{key}").isNotNull(), body(f".{key}", "array<variant>"))
     is_whole = F.try_variant_get("items", "$[1]", "string") == END_MARK
-    return payloads.withColumn("items", items).withColumn("json", F.when(is_whole, F.try_variant_get("items", "$[0]", "variant")))
+    parsed = payloads.withColumn("items", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]'))))
+    return parsed.withColumn("elements", F.when(is_whole, elements.otherwise(F.array(body()))))
 
 
 def _is_given(value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxtide.domain import SEASON_MONTHS, SEASONS, SERVING, TRAINING
 from rxtide.functions import dates, demand, seasons, stats, text
-from rxtide.functions.exact import Ratio, exact, round_double
+from rxtide.functions.exact import Ratio, exact, round_double, round_quotient
 from tests.helpers import values
 
 
@@ -63,8 +63,9 @@ def test_csv_lines_split_as_a_csv_reader_does(evaluate):
 def test_ratios_round_half_to_even_exactly(evaluate):
     pairs = [(top, bottom) for top in range(-45, 46) for bottom in (-20, -4, -3, 1, 2, 4, 7, 20)] + [(2**63 - 1, 2)]
     assert evaluate(lambda a, b: Ratio(exact(a), exact(b)).whole(), pairs) == [round(Fraction(*pair)) for pair in pairs]
-    tenths = evaluate(lambda a, b: Ratio(a, b).rounded(1), [*pairs[:-1], (1, 0)])
-    assert tenths == [*(float(round(Fraction(*pair), 1)) for pair in pairs[:-1]), None]
+    tenths = {pair: float(round(Fraction(*pair), 1)) for pair in pairs[:-1]} | {(1, 0): None}
+    assert evaluate(lambda a, b: Ratio(exact(a), exact(b)).rounded(1), tenths) == list(tenths.values())
+    assert evaluate(lambda a, b: round_quotient(a, b, 1), tenths) == list(tenths.values())
 
 
 def test_doubles_round_by_their_binary_value(evaluate):
@@ -108,8 +109,8 @@ def test_scores_become_whole_non_negative_units(evaluate):
     assert evaluate(demand.whole_units, [2.5, 3.5, -4.0, None]) == [2, 4, 0, None]
 
 
-def test_f_tail_equals_the_closed_forms(evaluate):
+def test_f_tail_equals_the_closed_forms():
     cases = {(f, 2, within): math.exp(-within / 2 * math.log1p(2 * f / within)) for f in (0.2, 3.0, 40.0) for within in (1, 9, 10**12)}
     cases |= {(f, 1, 1): 1 - 2 / math.pi * math.atan(math.sqrt(f)) for f in (0.0, 0.001, 1.0, 161.4)}
     cases |= {(3.84, 1, 10**12): math.erfc(math.sqrt(3.84 / 2)), (1.0, 10**9, 10**9): 0.5, (1e6, 500, 10**6): 0.0}
-    assert evaluate(stats.f_upper_tail, cases) == pytest.approx(list(cases.values()), abs=1e-7)
+    assert [stats.f_upper_tail(*case) for case in cases] == pytest.approx(list(cases.values()), abs=1e-7)
