@@ -10,11 +10,11 @@ BASE_DEMAND = 100
 MINIMUM_DEMAND = 10
 ASSUMED_STOCK = 500
 
-# Confidence in thousandths: the base, then what known stock, a model and each known detail add.
-BASE_CONFIDENCE = 500
-STOCK_CONFIDENCE = 200
-MODEL_CONFIDENCE = 200
-DETAIL_CONFIDENCE = 25
+# Confidence: the base, then what known stock, a model and each known detail add.
+BASE_CONFIDENCE = 0.5
+STOCK_CONFIDENCE = 0.2
+MODEL_CONFIDENCE = 0.2
+DETAIL_CONFIDENCE = 0.025
 CONFIDENCE_DETAILS = ("price_per_unit", "effectiveness_rating", "population_density", "income_level")
 
 
@@ -66,4 +66,4 @@ def input_confidence(has_model: bool) -> Column:
     """How far a request's answer can be trusted, from 0.5 to 1, given how much the request tells."""
     details = sum(F.col(name).isNotNull().cast("int") for name in CONFIDENCE_DETAILS)
     stocked = F.when(F.col("available_stock") > 0, STOCK_CONFIDENCE).otherwise(0)
-    return (BASE_CONFIDENCE + has_model * MODEL_CONFIDENCE + stocked + details * DETAIL_CONFIDENCE) / 1000
+    return F.round(BASE_CONFIDENCE + has_model * MODEL_CONFIDENCE + stocked + details * DETAIL_CONFIDENCE, 3)

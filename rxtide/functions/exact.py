@@ -1,5 +1,6 @@
 """Exact fractions, so that an order size or a priority never depends on floating-point error."""
 
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -49,9 +50,9 @@ class Ratio:
 
     def tier(self, limits: Mapping[str, int], otherwise: str, inclusive: bool = False) -> Column:
         """The first tier whose limit the quotient stays below, or with ``inclusive`` does not exceed."""
-        bounds = {tier: self.denominator * limit for tier, limit in limits.items()}
-        within = self.numerator.__le__ if inclusive else self.numerator.__lt__
-        return first_match({tier: within(bound) for tier, bound in bounds.items()}, otherwise)
+        within = operator.le if inclusive else operator.lt
+        tiers = {tier: within(self.numerator, self.denominator * limit) for tier, limit in limits.items()}
+        return first_match(tiers, otherwise)
 
     def _nearest(self, numerator: Column) -> Column:
         # Measured from the even integer at or below the quotient, the result is 0, 1 or 2 steps up.

@@ -107,12 +107,14 @@ class Encoder(Stage):
     @property
     def inputs(self) -> Inputs:
         sizes = self.vocabulary.sizes if self.vocabulary and self.encoding == "onehot" else {}
-        return Inputs([f"scaled_{name}" for name in self.scaler.means], {code_column(name): sizes[name] for name in sizes})
+        categorical = {code_column(name): size for name, size in sizes.items()}
+        return Inputs([f"scaled_{name}" for name in self.scaler.means], categorical)
 
     @property
     def shuffles(self) -> bool:
         """Whether ``look_up`` has to shuffle the rows, because one of its tables is too large to broadcast."""
-        return not all(lookup.is_small for lookup in [*self.means, *(self.vocabulary.lookups() if self.vocabulary else ())])
+        codes = self.vocabulary.lookups() if self.vocabulary else []
+        return not all(lookup.is_small for lookup in [*self.means, *codes])
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         keys = {*self.features.text, *(key for means in self.means for key in means.keys)}
@@ -132,7 +134,9 @@ class Encoder(Stage):
     def _aligned(self, rows: DataFrame) -> DataFrame:
         """Give every numeric feature a column, filling null and absent ones."""
         missing, given = F.lit(self.features.missing).cast("double"), set(rows.columns)
-        return rows.withColumns({name: F.coalesce(name, missing) if name in given else missing for name in self.features.numeric})
+        return rows.withColumns(
+            {name: F.coalesce(name, missing) if name in given else missing for name in self.features.numeric}
+        )
 
 
 @dataclass(frozen=True, eq=False)

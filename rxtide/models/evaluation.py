@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import at_least_zero, clamp, first_match, named, or_default
+from rxtide.functions.core import at_least_zero, clamp, first_match, named, or_default, record
 from rxtide.functions.stats import SEED, band_number, random_key, random_share, varies
 from rxtide.models.base import PREDICTION, Stage
 from rxtide.operators.cleaning import require_rows
@@ -80,7 +80,7 @@ def grade(r2: Column) -> Column:
 def residual_summary(scored: DataFrame) -> DataFrame:
     """The histogram of actual minus predicted units, with their mean and sample deviation on every row."""
     residuals = scored.select((F.col(LABEL) - F.col(PREDICTION)).alias("residual"))
-    spread = residuals.agg(F.struct(F.avg("residual").alias("mean_residual"), F.stddev("residual").alias("std_residual")))
+    spread = residuals.agg(record(mean_residual=F.avg("residual"), std_residual=F.stddev("residual")))
     bins = histogram(residuals, "residual")
     return bins.withColumn("spread", spread.scalar()).select(*bins.columns, "spread.*")
 

@@ -67,7 +67,9 @@ def _coordinates(inputs: Inputs) -> list[Column]:
     return [or_default(name, NO_LEVEL).cast("double").alias(name) for name in inputs.columns]
 
 
-def _similarities(inputs: Inputs, landmarks: Sequence[Sequence[float]], gamma: float) -> Callable[[np.ndarray], np.ndarray]:
+def _similarities(
+    inputs: Inputs, landmarks: Sequence[Sequence[float]], gamma: float
+) -> Callable[[np.ndarray], np.ndarray]:
     """A function from rows of coordinates to their kernel values at each landmark."""
     split = len(inputs.numeric)
     centres, centre_codes = np.hsplit(np.array(landmarks), [split])

@@ -46,8 +46,9 @@ class LinearModel(Stage):
     @classmethod
     def of(cls, moments: Moments, inputs: Inputs, weights: np.ndarray) -> "LinearModel":
         """The model with these weights, in the order of the moments, that passes through the moments' means."""
-        numeric, *by_category = (part.tolist() for part in np.split(weights, [slot - 1 for slot in indicator_slots(inputs)]))
-        return cls(moments.intercept(weights), dict(zip(inputs.numeric, numeric)), dict(zip(inputs.categorical, by_category)))
+        numeric, *by_category = np.split(weights, [slot - 1 for slot in indicator_slots(inputs)])
+        listed = {code: effects.tolist() for code, effects in zip(inputs.categorical, by_category)}
+        return cls(moments.intercept(weights), dict(zip(inputs.numeric, numeric.tolist())), listed)
 
     def effect(self, code: str) -> Column:
         """What a row's level of one category adds, after ``look_up``. A null or unseen level adds nothing."""

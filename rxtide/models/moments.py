@@ -112,7 +112,7 @@ def sum_products(rows: DataFrame, width: int, products: Callable[[pa.RecordBatch
                 totals[part] += products(batch.filter(parts == part).drop_columns([PART]))
         for part, total in totals.items():
             cells = np.flatnonzero(np.triu(total))
-            yield pa.record_batch([np.full(len(cells), part, np.int32), cells, total.flat[cells]], [PART, "cell", "sum"])
+            yield pa.record_batch({PART: np.full(len(cells), part, np.int32), "cell": cells, "sum": total.flat[cells]})
 
     summed = rows.mapInArrow(sum_partition, f"{PART} int, cell bigint, sum double").groupBy(PART, "cell").sum("sum")
     parts, cells, sums = (column.to_numpy() for column in summed.toArrow().columns)
@@ -136,7 +136,8 @@ def moments_by(design: DataFrame, inputs: Inputs, part: Column) -> dict[int, Mom
     def products(batch: pa.RecordBatch) -> np.ndarray:
         numbers = np.vstack([np.ones(batch.num_rows), *batch.columns[: numeric + 1]])
         # A null code counts as one level past the last, which is then cut off.
-        codes = [column.fill_null(size).to_numpy().astype(np.intp) for column, size in zip(batch.columns[numeric + 1 :], sizes)]
+        given = zip(batch.columns[numeric + 1 :], sizes)
+        codes = [column.fill_null(size).to_numpy().astype(np.intp) for column, size in given]
         total = np.zeros((label_slot + 1, label_slot + 1))
         total[np.ix_(number_slots, number_slots)] = numbers @ numbers.T
         categories = [(code, size, slice(start, start + size)) for code, size, start in zip(codes, sizes, starts)]

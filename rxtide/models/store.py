@@ -1,7 +1,7 @@
 """A folder of saved demand models, with a catalog table that describes them.
 
-A model is stored as a JSON description, Parquet tables and MLlib pipelines. Loading one never runs stored code. The
-catalog row is written last, so a model that is listed is complete.
+A model is stored as a JSON description, Parquet tables and MLlib pipelines. The catalog row is written last,
+so a model that is listed is complete.
 """
 
 import json
@@ -27,6 +27,7 @@ from rxtide.models.training import Trial
 from rxtide.models.trees import TreeModel
 from rxtide.operators.encoding import Scaler, Vocabulary
 from rxtide.operators.joins import Lookup
+from rxtide.operators.scoring import RULE_NAME
 from rxtide.schema import ddl
 from rxtide.sources.tables import read_if_present, small_table
 from rxtide.workspace import join_path
@@ -48,7 +49,18 @@ CATALOG_TYPES = {
 }
 PARTS = {
     part.__name__: part
-    for part in (DemandModel, Encoder, FeatureSet, Inputs, KernelModel, LinearModel, Lookup, Scaler, TreeModel, Vocabulary)
+    for part in (
+        DemandModel,
+        Encoder,
+        FeatureSet,
+        Inputs,
+        KernelModel,
+        LinearModel,
+        Lookup,
+        Scaler,
+        TreeModel,
+        Vocabulary,
+    )
 }
 TRAINING_LOOKUPS = {
     "season_codes": domain.SEASON_CODES,
@@ -149,3 +161,17 @@ class ModelStore:
             case list():
                 return [self._read(item, folder) for item in described]
         return described
+
+
+def serving_model(spark: SparkSession, root: str | None, name: str | None = None) -> tuple[str, DemandModel | None]:
+    """The name and the saved model to answer requests with; no model means the demand rule.
+
+    The rule stands in when there is no store or no usable model in it. A model that is asked for by name must exist.
+    """
+    if root is None:
+        return RULE_NAME, None
+    store = ModelStore(spark, root)
+    saved = store.find() if name is None else store.load(name)
+    if saved is None:
+        log.warning("%s holds no usable model, so requests are answered by the demand rule", root)
+    return saved or (RULE_NAME, None)

@@ -96,20 +96,27 @@ class LinearFolds:
         moments = moments_by(experiment.design, experiment.encoder.inputs, F.col(FOLD))
         return cls(experiment, {fold: moments[fold] for fold in FOLD_NUMBERS})
 
-    def fit_without(self, fold: int, ridge: float = 0.0) -> LinearModel:
-        others = reduce(operator.add, (moments for number, moments in self.moments.items() if number != fold))
-        return LinearModel.of(others, self.experiment.encoder.inputs, others.least_squares(ridge))
-
     def scores(self, ridge: float = 0.0) -> list[float]:
         """Each fold's R2 under the model fitted to the other folds."""
-        models = {fold: self.fit_without(fold, ridge) for fold in self.moments}
-        return [self.moments[fold].r2(model.intercept, list(model.weights.values())) for fold, model in models.items()]
+        scores = []
+        for fold, held_out in self.moments.items():
+            others = self._without(fold)
+            weights = others.least_squares(ridge)
+            scores.append(held_out.r2(others.intercept(weights), weights))
+        return scores
 
     def held_out_predictions(self) -> DataFrame:
         """Every row with the ``prediction`` of the model that did not see its fold."""
-        scores = [F.when(F.col(FOLD) == fold, self.fit_without(fold).score()) for fold in self.moments]
+        scores = []
+        for fold in self.moments:
+            others = self._without(fold)
+            model = LinearModel.of(others, self.experiment.encoder.inputs, others.least_squares())
+            scores.append(F.when(F.col(FOLD) == fold, model.score()))
         return self.experiment.design.withColumn(PREDICTION, F.coalesce(*scores))
 
+    def _without(self, fold: int) -> Moments:
+        return reduce(operator.add, (moments for number, moments in self.moments.items() if number != fold))
+
 
 def linear_fold_scores(experiment: Experiment) -> list[float]:
     """The R2 of least squares on each fold of the encoded rows, from one pass unless a category must be absorbed."""

@@ -56,7 +56,11 @@ def fit_forest(
 
 
 def fit_boosted(
-    design: DataFrame, inputs: Inputs, trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH, rate: float = LEARNING_RATE
+    design: DataFrame,
+    inputs: Inputs,
+    trees: int = BOOSTED_TREES,
+    depth: int = BOOSTED_DEPTH,
+    rate: float = LEARNING_RATE,
 ) -> TreeModel:
     """Gradient-boosted trees with squared loss."""
     return _fit(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared"), design, inputs)

@@ -159,7 +159,10 @@ def clean(sales: DataFrame) -> DataFrame:
 
 def invalid_values(sales: DataFrame, domains: Mapping[str, Sequence[str]] = DOMAINS) -> DataFrame:
     """The distinct values that lie outside their column's domain, with the number of rows that hold them."""
-    strays = [F.struct(F.lit(name), F.when(~F.col(name).isin(*domains[name]), F.col(name))) for name in present(sales, domains)]
+    strays = [
+        F.struct(F.lit(name), F.when(~F.col(name).isin(*domains[name]), F.col(name)))
+        for name in present(sales, domains)
+    ]
     checks = F.array(*strays).cast("array<struct<column_name string, invalid_value string>>")
     return (
         complete(sales.select(F.inline(checks)), "invalid_value")

@@ -93,7 +93,9 @@ def season_category_matrix(sales: DataFrame) -> DataFrame:
         F.collect_list(F.struct("drug_category", *PLANNING_SEASONS)).alias("categories"),
         F.struct(*[F.count(season).alias(season) for season in PLANNING_SEASONS]).alias("cells"),
     )
-    means = {season.lower(): F.when(F.col("cells")[season] > 0, F.col(season)).otherwise(0.0) for season in PLANNING_SEASONS}
+    means = {
+        season.lower(): F.when(F.col("cells")[season] > 0, F.col(season)).otherwise(0.0) for season in PLANNING_SEASONS
+    }
     return gathered.select("cells", F.inline("categories")).select("drug_category", *named(means))
 
 

@@ -41,18 +41,19 @@ def result_documents(
             seasonal_insights=advice.seasonal_insights(),
             pricing_analysis=advice.pricing_analysis(),
             promotion_advice=advice.promotion_advice(),
-            risk_factors=F.col("risks"),
-            optimization_suggestions=F.col("suggestions"),
+            risk_factors=F.transform("risks", _without_figure),
+            optimization_suggestions=F.transform("suggestions", _without_figure),
         ),
         model_metadata=record(model_name=model_name, confidence=F.col("confidence")),
     )
+    listed_days = F.array_join("days", ",")
     return rows.select(
         "request_id",
         F.array_size("days").alias("day_count"),
         F.array_size("risks").alias("risk_count"),
         F.array_size("suggestions").alias("suggestion_count"),
         "total_demand",
-        F.concat(F.lit('{"daily_predictions":['), F.array_join("days", ","), F.lit("],"), _members(document)).alias("result_json"),
+        F.concat(F.lit('{"daily_predictions":['), listed_days, F.lit("],"), _members(document)).alias("result_json"),
     )
 
 
@@ -70,12 +71,17 @@ def _with_rule_days(rows: DataFrame) -> DataFrame:
     ]
 
     def as_json(day: Column) -> Column:
-        return F.concat(F.lit('{"forecast_date":"'), day.cast("string"), F.lit('",'), F.get("figures", season_index(day)))
+        rest = F.get("figures", season_index(day))
+        return F.concat(F.lit('{"forecast_date":"'), day.cast("string"), F.lit('",'), rest)
 
     rows = rows.withColumn("figures", once(F.array(*map(_members, figures))))
     return rows.withColumn("days", F.transform(each_day("start_date", "end_date"), as_json))
 
 
+def _without_figure(item: Column) -> Column:
+    return item.dropFields("figure")
+
+
 def _members(struct: Column) -> Column:
     """A struct as a JSON object without its opening brace, to follow other members."""
     return F.substr(F.to_json(struct), F.lit(2))

@@ -93,11 +93,8 @@ class Vocabulary:
 
     def lookups(self) -> list[Lookup]:
         """The codes of each column that is not ``listed``."""
-        return [
-            Lookup(self.table.where(F.col("factor") == name).select("level", "code").toDF(name, code_column(name)), [name], size)
-            for name, size in self.size_bytes.items()
-            if name not in self.listed
-        ]
+        joined = [name for name in self.sizes if name not in self.listed]
+        return [Lookup(self._codes(name), [name], self.size_bytes[name]) for name in joined]
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for every column, null for null and unseen values."""
@@ -115,3 +112,6 @@ class Vocabulary:
         *starts, size = accumulate(self.sizes.values(), initial=0)
         active = all_matches(*[F.col(code_column(name)) + start for name, start in zip(self.sizes, starts)])
         return self.with_codes(rows).withColumns({"vector_size": F.lit(size), "active_indices": active})
+
+    def _codes(self, name: str) -> DataFrame:
+        return self.table.where(F.col("factor") == name).select("level", "code").toDF(name, code_column(name))

@@ -137,7 +137,9 @@ def group_means(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> list[Lo
     return concurrently(rows.sparkSession, wanted)
 
 
-def with_group_means(rows: DataFrame, groups: Mapping[str, Sequence[str]], fit_on: DataFrame | None = None) -> DataFrame:
+def with_group_means(
+    rows: DataFrame, groups: Mapping[str, Sequence[str]], fit_on: DataFrame | None = None
+) -> DataFrame:
     """Add the mean units of each row's groups, taken from ``fit_on`` if given. A row without a group gets null."""
     for means in group_means(rows if fit_on is None else fit_on, groups):
         rows = means.attach(rows)
@@ -148,7 +150,8 @@ def focused_rows(sales: DataFrame) -> DataFrame:
     """Cleaned sales with all focused features that need no group mean, and the previous row's turnover."""
     rows = with_shelf_life(with_market_features(cleaning.clean(sales), TRAINING), clip=True)
     rows = derive(rows, {"stock_turnover_ratio": (["available_stock"], stock_turnover())})
-    rows = rows.select(ROW_ID, LABEL, *present(rows, ["sale_date", "drug_id", "atc_code", *FOCUSED_NUMERIC, *FOCUSED_TEXT]))
+    kept = present(rows, ["sale_date", "drug_id", "atc_code", *FOCUSED_NUMERIC, *FOCUSED_TEXT])
+    rows = rows.select(ROW_ID, LABEL, *kept)
     if has_columns(rows, *SERIES, "sale_date"):
         rows = with_history(rows, carried=present(rows, ["stock_turnover_ratio"]))
     return rows

@@ -97,5 +97,8 @@ def _traits() -> dict[str, Column]:
 def _listed(items_by_trait: dict[str, tuple[str, ...]]) -> Column:
     traits, nothing = _traits(), constant([], "array<string>")
     return F.concat(
-        *[F.when(traits[trait], constant(items, "array<string>")).otherwise(nothing) for trait, items in items_by_trait.items()]
+        *[
+            F.when(traits[trait], constant(items, "array<string>")).otherwise(nothing)
+            for trait, items in items_by_trait.items()
+        ]
     )

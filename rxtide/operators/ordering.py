@@ -43,7 +43,9 @@ def numbered(
     """
     scopes = [scope] if scope else []
     placed = materialize(
-        rows.orderBy(*scopes, *order).withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        rows.orderBy(*scopes, *order)
+        .withColumn(SLICE, F.spark_partition_id())
+        .withColumn(name, F.monotonically_increasing_id())
     )
     if in_one_task(placed):
         place = F.row_number().over(Window.partitionBy(SLICE, *scopes).orderBy(name))

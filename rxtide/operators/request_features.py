@@ -7,7 +7,9 @@ from rxtide.domain import DEFAULT_PRICE, DEFAULT_RATING, DEFAULT_SEASON, SERVING
 from rxtide.functions.core import at_least_zero, or_default
 from rxtide.functions.dates import calendar_parts, whole_days
 from rxtide.operators.features import CORE_FEATURES, DERIVED_FEATURES, with_market_features, with_shelf_life
-from rxtide.schema import REQUEST_NUMBERS
+from rxtide.operators.joins import Lookup
+from rxtide.operators.series import latest_values
+from rxtide.schema import LABEL, REQUEST_NUMBERS, SERIES
 
 REQUEST_FEATURES = (*CORE_FEATURES, *DERIVED_FEATURES, "drug_category")
 
@@ -72,6 +74,15 @@ def with_request_features(requests: DataFrame, day: str = "target_date") -> Data
     )
 
 
+def with_series_history(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each request the lags and rolling mean as of its series' latest sale; null for an unknown series.
+
+    ``history`` holds the sales with their focused features.
+    """
+    lags = [F.col(LABEL).alias("prev_day_sales"), "prev_week_sales", "rolling_7day_mean"]
+    return Lookup.of(latest_values(history).select(*SERIES, *lags), SERIES).attach(requests)
+
+
 def proxy_features(variant: str, day: str = "target_date") -> dict[str, Column]:
     """``PROXY_FEATURES`` as doubles, with sales history estimated from the stock level.
 

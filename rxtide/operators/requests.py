@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.domain import CAPITAL, DEFAULT_PRICE, DEFAULT_RATING, DOMAINS, PROVINCES, SEASONS, UNKNOWN
-from rxtide.functions.core import all_matches, any_of, clamp, first_match, once, or_default
+from rxtide.functions.core import all_filled, all_matches, any_of, clamp, first_match, once, or_default
 from rxtide.functions.dates import calendar_days
 from rxtide.functions.text import is_blank, parse_day, parse_moment, parse_number, trim
 from rxtide.operators.ordering import top_n_per_group
@@ -82,7 +82,7 @@ def sanitize(requests: DataFrame) -> DataFrame:
     Only a request without pharmacy or drug is rejected. Everything else is clamped or falls back to a default.
     """
     province = F.col("province")
-    numbers = {name: clamp(or_default(name, default), low, high) for name, (low, high, default) in POINT_NUMBERS.items()}
+    numbers = {name: clamp(or_default(name, default), *bounds) for name, (*bounds, default) in POINT_NUMBERS.items()}
     return requests.withColumns(
         {
             "status": F.when(any_of(is_blank(sent(name)) for name in SERIES), REJECTED).otherwise(OK),
@@ -116,7 +116,7 @@ def validate(requests: DataFrame) -> DataFrame:
         "long_span": calendar_days(start, end) > MAX_PERIOD_DAYS,
         "too_old": calendar_days(start, "received_at") > MAX_DISTANCE_DAYS,
         "too_far": calendar_days("received_at", end) > MAX_DISTANCE_DAYS,
-        **{code: _unparsable(name) | ~F.col(name).between(low, high) for name, (code, low, high) in RANGE_NUMBERS.items()},
+        **{code: _unparsable(name) | ~F.col(name).between(*bounds) for name, (code, *bounds) in RANGE_NUMBERS.items()},
         "bad_density": _outside_domain("population_density"),
         "bad_income": _outside_domain("income_level"),
         "bad_optional_date": any_of(_unparsable(name) & (sent(name) != "") for name in optional_dates),
@@ -160,7 +160,7 @@ def batch_verdicts(
     return batches.select(
         "batch_id",
         "record_count",
-        first_match({"too_large": too_large, **{name: F.col(name).isNotNull() for name in offences}}, OK).alias("verdict"),
+        first_match({"too_large": too_large} | {name: all_filled(name) for name in offences}, OK).alias("verdict"),
         F.when(~too_large, F.coalesce(*offences)).alias("first_offender"),
     )
 

@@ -161,11 +161,9 @@ def priority_summary(plan: DataFrame, amount: str, tier: str = "priority", deman
 def compare_policies(recent: DataFrame, history: DataFrame, alerts: DataFrame) -> DataFrame:
     """The three model-free plans side by side, and whether those that cover a series rate it equally severe."""
     needs = [
-        recent.select(*SERIES, F.col("restock_needed").alias("recent_need"), F.col("priority").alias("recent_priority")),
-        history.select(
-            *SERIES, F.col("restock_needed").alias("history_need"), F.col("priority").alias("history_priority")
-        ),
-        alerts.select(*SERIES, F.col("recommended_restock").alias("alert_need"), F.col("urgency").alias("alert_urgency")),
+        recent.select(*SERIES, "restock_needed", "priority").toDF(*SERIES, "recent_need", "recent_priority"),
+        history.select(*SERIES, "restock_needed", "priority").toDF(*SERIES, "history_need", "history_priority"),
+        alerts.select(*SERIES, "recommended_restock", "urgency").toDF(*SERIES, "alert_need", "alert_urgency"),
     ]
     severities = all_matches(severity("recent_priority"), severity("history_priority"), severity("alert_urgency"))
     side_by_side = needs[0].join(needs[1], list(SERIES), "full").join(needs[2], list(SERIES), "full")

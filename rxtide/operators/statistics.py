@@ -106,13 +106,14 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     typical = rows.select(*names).limit(TYPICAL_ROWS).agg(*map(F.avg, names)).first()
-    shifted = rows.select(*[(F.col(name) - (value or 0.0)).alias(name) for name, value in zip(names, typical)])
-    pattern = F.concat(*[F.when(F.col(name).isNull(), "-").otherwise("+") for name in names])
+    columns = {name: F.col(name) for name in names}
+    shifted = rows.select(*[(columns[name] - (value or 0.0)).alias(name) for name, value in zip(names, typical)])
+    pattern = F.concat(*[F.when(value.isNull(), "-").otherwise("+") for value in columns.values()])
     sides = {
-        name: record(name=name, total=F.sum(name), squares=F.sum(F.col(name) * F.col(name)), low=F.min(name), high=F.max(name))
-        for name in names
+        name: record(name=name, total=F.sum(value), squares=F.sum(value * value), low=F.min(value), high=F.max(value))
+        for name, value in columns.items()
     }
-    cells = [record(a=sides[a], b=sides[b], products=F.sum(F.col(a) * F.col(b))) for a, b in pairs]
+    cells = [record(a=sides[a], b=sides[b], products=F.sum(columns[a] * columns[b])) for a, b in pairs]
     by_pattern = shifted.groupBy(pattern).agg(F.count("*").alias("rows"), F.array(*cells).alias("cells"))
 
     def shared(name: str) -> Column:
@@ -123,7 +124,8 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
 
     count = F.sum(shared("rows"))
     a_varies, b_varies = (F.min(shared(f"{side}.low")) < F.max(shared(f"{side}.high")) for side in "ab")
-    r = F.try_divide(centred("products", "a", "b"), F.sqrt(centred("a.squares", "a", "a") * centred("b.squares", "b", "b")))
+    spread = F.sqrt(centred("a.squares", "a", "a") * centred("b.squares", "b", "b"))
+    r = F.try_divide(centred("products", "a", "b"), spread)
     return (
         by_pattern.select("rows", F.inline("cells"))
         .groupBy(F.col("a.name").alias("column_a"), F.col("b.name").alias("column_b"))
@@ -155,7 +157,8 @@ def target_correlations(sales: DataFrame, columns: Sequence[str]) -> DataFrame:
 def factor_levels(sales: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Count, mean and ``squares`` about the mean of units for every level of every factor, stored for reuse."""
     squares = F.when(varies(LABEL), F.var_pop(LABEL) * F.count(LABEL)).otherwise(0.0)
-    return materialize(by_factor(sales, factors).groupBy(*FACTOR_LEVEL).agg(*count_and_mean(), squares.alias("squares")))
+    levels = by_factor(sales, factors).groupBy(*FACTOR_LEVEL)
+    return materialize(levels.agg(*count_and_mean(), squares.alias("squares")))
 
 
 def anova(levels: DataFrame, factors: Sequence[str]) -> DataFrame:

@@ -95,9 +95,9 @@ def promotion_lift(spark: SparkSession, source: str) -> DataFrame:
     return demand_factors.promotion_lift(read_sales(spark, source))
 
 
-def outbreak_impact(spark: SparkSession, source: str) -> DataFrame:
-    """Compare mean units across the four levels of disease outbreak."""
-    return bands.outbreak_impact(read_sales(spark, source))
+def outbreak_impact(spark: SparkSession, source: str, include_zero: bool = False) -> DataFrame:
+    """Compare mean units across the four levels of disease outbreak. ``include_zero`` puts 0 in the lowest."""
+    return bands.outbreak_impact(read_sales(spark, source), include_zero)
 
 
 def outbreak_response(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
@@ -140,7 +140,8 @@ def supply_availability_impact(spark: SparkSession, source: str) -> DataFrame:
 
 def center_type_demand(spark: SparkSession, source: str, top: int = 8) -> DataFrame:
     """Compare the mean units of the best-selling drugs across types of facility."""
-    return statistics.level_means(keep_top_drugs(read_sales(spark, source), top), "center_type", "drug_id", "sales_rank")
+    leaders = keep_top_drugs(read_sales(spark, source), top)
+    return statistics.level_means(leaders, "center_type", "drug_id", "sales_rank")
 
 
 def monthly_trend(spark: SparkSession, source: str, top: int = 5) -> DataFrame:

@@ -12,7 +12,7 @@ from rxtide.models.training import Experiment
 from rxtide.operators.cleaning import check_columns
 from rxtide.operators.features import wide_rows
 from rxtide.operators.restock import PLANNING_DAYS
-from rxtide.sources.reports import write_report
+from rxtide.sources.reports import Report
 from rxtide.sources.tables import read_sales
 
 
@@ -51,5 +51,5 @@ def forecast_range(
         model = Experiment.prepare(with_test_split(datasets.without_label(rows)), datasets.FOCUSED).fit(fit_linear)
     else:
         model = ModelStore(spark, model_store).load(model_name).model
-    days = forecast.forecast_range(rows, model, start, end, pharmacy, drugs)
-    return write_report(spark, out_dir, {"forecast": days}).read("forecast")
+    with Report(spark, out_dir) as report:
+        return report.write_result("forecast", forecast.forecast_range(rows, model, start, end, pharmacy, drugs))

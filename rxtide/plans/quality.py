@@ -85,6 +85,11 @@ def drop_missing(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.missing_value_policies(read_sales(spark, source))
 
 
+def drop_sparse_columns(spark: SparkSession, source: str, max_null_share: float = cleaning.MAX_NULL_SHARE) -> DataFrame:
+    """The sales history without its unnamed and its mostly empty columns."""
+    return cleaning.drop_sparse_columns(read_sales(spark, source), max_null_share)
+
+
 def invalid_values(spark: SparkSession, source: str) -> DataFrame:
     """List the seasons, provinces, drug classes, densities and incomes that are outside their domain."""
     return cleaning.invalid_values(read_sales(spark, source))
@@ -93,7 +98,8 @@ def invalid_values(spark: SparkSession, source: str) -> DataFrame:
 def season_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Find the sales whose stated season contradicts their date, and give the right one."""
     mismatches = cleaning.season_mismatches(read_sales(spark, source))
-    return mismatches.select(ROW_ID, "pharmacy_name", "sale_date", F.col("season").alias("stated_season"), "expected_season")
+    stated = F.col("season").alias("stated_season")
+    return mismatches.select(ROW_ID, "pharmacy_name", "sale_date", stated, "expected_season")
 
 
 def sample_rows(spark: SparkSession, source: str, size: int = 5000, seed: int = SEED) -> DataFrame:

@@ -12,7 +12,7 @@ from rxtide.operators import best_sellers, demand_factors, findings, statistics
 from rxtide.operators.best_sellers import keep_top_drugs
 from rxtide.operators.cleaning import check_columns, complete, has_columns, present
 from rxtide.schema import LABEL, NUMERIC_FACTORS
-from rxtide.sources.reports import Report, write_report
+from rxtide.sources.reports import Report
 from rxtide.sources.tables import read_sales
 from rxtide.workspace import materialize
 
@@ -32,12 +32,11 @@ def sales_driver_report(spark: SparkSession, source: str, out_dir: str | None =
         "pharmacy_province_matrix": lambda: statistics.pivot_mean(sales, "pharmacy_name", "province", PROVINCES),
     }
     if has_columns(sales, "disease_outbreak"):
-        tables["outbreak_response"] = lambda: demand_factors.outbreak_response(sales, "atc_code").orderBy(F.desc("response"))
+        tables["outbreak_response"] = demand_factors.outbreak_response(sales, "atc_code").orderBy(F.desc("response"))
     with Report(spark, out_dir) as report:
         report.write(tables)
         summary = findings.key_findings(*map(report.read, ("correlations", "promotion_lift", "season_means")))
-        report.write({"summary": summary})
-    return report.read("summary")
+        return report.write_result("summary", summary)
 
 
 def demand_factor_report(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
@@ -48,9 +47,8 @@ def demand_factor_report(spark: SparkSession, source: str, out_dir: str | None =
     """
     sales = check_columns(read_sales(spark, source))
     with Report(spark, out_dir) as report:
-        report.write({"factor_levels": findings.demand_factor_levels(sales)})
-        report.write({"findings": findings.demand_factor_headlines(sales, report.read("factor_levels"))})
-    return report.read("findings")
+        levels = report.write_result("factor_levels", findings.demand_factor_levels(sales))
+        return report.write_result("findings", findings.demand_factor_headlines(sales, levels))
 
 
 def top_drug_report(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +62,6 @@ def top_drug_report(spark: SparkSession, source: str, out_dir: str | None = None
     top = partial(keep_top_drugs, sales, ranking=leaders)
     tables = {
         "permutation_importance": lambda: shuffled_importances(complete(sales, LABEL), FACTORS),
-        "top_drugs": lambda: best_sellers.leader_profiles(sales, leaders, seasonal=10, geographic=8),
         "promotion_lift": lambda: demand_factors.most_promotable(sales),
         "price_elasticity": lambda: demand_factors.price_elasticity(sales),
         "daily_units": lambda: best_sellers.daily_totals(top(5), "drug_id"),
@@ -72,23 +69,24 @@ def top_drug_report(spark: SparkSession, source: str, out_dir: str | None = None
     }
     if has_columns(sales, "center_type"):
         tables["center_type_demand"] = lambda: statistics.level_means(top(8), "center_type", "drug_id", "sales_rank")
-    return write_report(spark, out_dir, tables).read("top_drugs")
+    with Report(spark, out_dir) as report:
+        profiles = best_sellers.leader_profiles(sales, leaders, seasonal=10, geographic=8)
+        return report.write_result("top_drugs", profiles, beside=tables)
 
 
 def seasonal_report(spark: SparkSession, source: str, out_dir: str | None = None, top: int = 3) -> DataFrame:
     """Mean units per season with each season's strongest drugs. Also publishes the ten best sellers by season."""
     sales = check_columns(read_sales(spark, source))
-    tables = {
-        "season_leaders": lambda: demand_factors.top_drugs_per_season(sales, top),
-        "drug_season_matrix": lambda: statistics.pivot_mean(keep_top_drugs(sales, 10), "drug_id", "season", SEASONS),
-    }
-    return write_report(spark, out_dir, tables).read("season_leaders")
+    leaders = partial(demand_factors.top_drugs_per_season, sales, top)
+    matrix = statistics.pivot_mean(keep_top_drugs(sales, 10), "drug_id", "season", SEASONS)
+    with Report(spark, out_dir) as report:
+        return report.write_result("season_leaders", leaders, beside={"drug_season_matrix": matrix})
 
 
 def pharmacy_scorecard(
     spark: SparkSession, source: str, out_dir: str | None = None, pharmacy: str | None = None
 ) -> DataFrame:
     """Publish every pharmacy's sales, range of drugs, stock turnover, seasonal totals and best sellers, or one's."""
-    scorecards = materialize(best_sellers.pharmacy_scorecards(check_columns(read_sales(spark, source)), pharmacy))
-    write_report(spark, out_dir, {"scorecards": scorecards})
-    return scorecards
+    sales = check_columns(read_sales(spark, source))
+    with Report(spark, out_dir) as report:
+        return report.write_result("scorecards", best_sellers.pharmacy_scorecards(sales, pharmacy))

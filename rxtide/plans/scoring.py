@@ -1,19 +1,17 @@
 """Jobs that answer prediction requests. Without a usable saved model they answer by the demand rule."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.demand import whole_units
 from rxtide.models import datasets
-from rxtide.models.base import PREDICTION, DemandModel
+from rxtide.models.base import PREDICTION
 from rxtide.models.linear import fit_linear
-from rxtide.models.store import ModelStore
+from rxtide.models.store import ModelStore, serving_model
 from rxtide.models.training import Experiment
 from rxtide.operators import documents, requests, scoring
-from rxtide.operators.request_features import proxy_features
-from rxtide.operators.scoring import RULE_NAME, SUMMARY_COLUMNS
+from rxtide.operators.request_features import proxy_features, with_series_history
+from rxtide.operators.scoring import SUMMARY_COLUMNS
 from rxtide.operators.skew import on_all_cores
 from rxtide.session import concurrently
 from rxtide.sources.reports import write_report
@@ -21,8 +19,6 @@ from rxtide.sources.requests import read_point_requests, read_range_requests, re
 from rxtide.sources.tables import append_new, read_sales
 from rxtide.workspace import join_path, materialize, output_folder, stage
 
-log = logging.getLogger(__name__)
-
 REQUEST_KEY = ["request_id"]
 
 
@@ -49,11 +45,36 @@ def score_with_saved_model(
     a request states, and a baseline that predicts the mean.
     """
     model_store = model_store or _new_request_models(spark, source, out_dir)
-    name, model = _predictor(spark, model_store, model_name)
+    name, model = serving_model(spark, model_store, model_name)
     answers = scoring.score_points(read_point_requests(spark, source), model)
     return answers.select("request_id", "status", F.lit(name).alias("model_name"), "raw_score", "predicted_demand")
 
 
+def score_with_history(spark: SparkSession, source: str) -> DataFrame:
+    """Answer point requests with the main linear model and the recent sales of the requested pharmacy and drug.
+
+    That model leans on history, so a request for a series without any is answered by a model of the seven features
+    that a request states. ``has_history`` tells the two apart.
+    """
+    history = datasets.focused_history(read_sales(spark, source))
+    informed, uninformed = concurrently(
+        spark,
+        [
+            lambda: Experiment.prepare(datasets.without_label(history), datasets.FOCUSED).fit(fit_linear),
+            lambda: Experiment.prepare(history, datasets.CORE).fit(fit_linear),
+        ],
+    )
+    known = F.col("rolling_7day_mean").isNotNull()
+    joined = with_series_history(read_point_requests(spark, source), history).withColumn("has_history", known)
+    with_history, without_history = (
+        scoring.score_points(joined.where(applies), model).select(
+            "request_id", "status", "has_history", "raw_score", "predicted_demand"
+        )
+        for applies, model in ((known, informed), (~known, uninformed))
+    )
+    return with_history.union(without_history)
+
+
 def score_legacy_requests(spark: SparkSession, source: str, variant: str = "full") -> DataFrame:
     """Answer point requests with the older 35-feature linear model, which estimates sales history from stock.
 
@@ -79,7 +100,7 @@ def forecast_requests(
     spark: SparkSession, source: str, model_store: str | None = None, model_name: str | None = None, adjust: bool = True
 ) -> DataFrame:
     """Expand each valid range request into daily forecasts, adjusted for the season of each day."""
-    _, model = _predictor(spark, model_store, model_name)
+    _, model = serving_model(spark, model_store, model_name)
     return scoring.daily_forecasts(read_range_requests(spark, source), model, adjust)
 
 
@@ -95,7 +116,7 @@ def answer_range_requests(
     The tables ``daily_forecasts`` and ``range_answers`` get each request once, however often the job is run.
     """
     folder, validated = output_folder(spark, out_dir), read_range_requests(spark, source)
-    _, model = _predictor(spark, model_store, model_name)
+    _, model = serving_model(spark, model_store, model_name)
 
     def write_days() -> DataFrame:
         return append_new(scoring.daily_forecasts(validated, model), join_path(folder, "daily_forecasts"), REQUEST_KEY)
@@ -122,7 +143,7 @@ def result_documents(
 ) -> DataFrame:
     """Publish one line of nested JSON per valid range request, with its days, summary and business advice."""
     validated = on_all_cores(read_range_requests(spark, source), *REQUEST_KEY)
-    name, model = _predictor(spark, model_store, model_name)
+    name, model = serving_model(spark, model_store, model_name)
     days = None if model is None else materialize(scoring.daily_forecasts(validated, model))
     results = stage(documents.result_documents(validated, days, name))
     write_report(spark, out_dir, {"documents": results.select("result_json")}, "text")
@@ -140,17 +161,6 @@ def batch_outcomes(spark: SparkSession, source: str) -> DataFrame:
     return scoring.batch_outcomes(ranges.unionByName(points, allowMissingColumns=True))
 
 
-def _predictor(spark: SparkSession, model_store: str | None, name: str | None) -> tuple[str, DemandModel | None]:
-    """The saved model to answer with, or the demand rule. A model that is asked for by name must exist."""
-    if model_store is None:
-        return RULE_NAME, None
-    store = ModelStore(spark, model_store)
-    saved = store.find() if name is None else store.load(name)
-    if saved is None:
-        log.warning("%s holds no usable model, so requests are answered by the demand rule", model_store)
-    return saved or (RULE_NAME, None)
-
-
 def _new_request_models(spark: SparkSession, source: str, out_dir: str | None) -> str:
     """Fit the linear request model and the baseline to all sales, save both and return the store's path."""
     store = ModelStore(spark, join_path(output_folder(spark, out_dir), "models"))

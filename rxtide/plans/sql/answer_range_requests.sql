@@ -16,7 +16,8 @@ WITH validated AS MATERIALIZED {{validated_ranges(FROM range_requests)}}, season
 SELECT request_id, error_code, total_days, total_demand,
        {{nearest_even(100 * total_demand; total_days)}} / 100 AS average_daily_demand, current_stock,
        {{nearest_even(10 * supply; need)}} / 10 AS stock_days,
-       CASE WHEN supply < 7 * need THEN 'URGENT' WHEN supply < 14 * need THEN 'HIGH' WHEN supply < 30 * need THEN 'MEDIUM'
+       CASE WHEN supply < 7 * need THEN 'URGENT' WHEN supply < 14 * need THEN 'HIGH'
+            WHEN supply < 30 * need THEN 'MEDIUM'
             WHEN supply < 60 * need THEN 'LOW' WHEN error_code IS NULL THEN 'ADEQUATE' END AS restock_tier,
        primary_season, confidence
 FROM answers

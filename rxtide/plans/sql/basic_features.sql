@@ -12,6 +12,7 @@ WITH lagged AS (
 SELECT row_id, three[1] AS units_sold, three[2] AS lag_1_units_sold, list_avg(three) AS rolling_mean_3,
        list_stddev_samp(three) AS rolling_std_3,
        CASE WHEN 2 * count(COLUMNS(* EXCLUDE (row_id, three))) OVER () >= count(*) OVER ()
-            THEN coalesce(COLUMNS(* EXCLUDE (row_id, three)), median(COLUMNS(* EXCLUDE (row_id, three))::DOUBLE) OVER ())
+            THEN coalesce(COLUMNS(* EXCLUDE (row_id, three)),
+                median(COLUMNS(* EXCLUDE (row_id, three))::DOUBLE) OVER ())
        END
 FROM kept

@@ -1,12 +1,15 @@
 WITH ranges AS (
-    SELECT *, list_filter([if(sent.pharmacy_name IS NULL, 'pharmacy_name', NULL), if(sent.drug_id IS NULL, 'drug_id', NULL),
-                           if(sent.start_date IS NULL, 'start_date', NULL), if(sent.end_date IS NULL, 'end_date', NULL),
-                           if(sent.season IS NULL, 'season', NULL)], lambda name: name IS NOT NULL) AS missing_fields
+    SELECT *, list_filter(
+        [if(sent.pharmacy_name IS NULL, 'pharmacy_name', NULL), if(sent.drug_id IS NULL, 'drug_id', NULL),
+         if(sent.start_date IS NULL, 'start_date', NULL), if(sent.end_date IS NULL, 'end_date', NULL),
+         if(sent.season IS NULL, 'season', NULL)],
+        lambda name: name IS NOT NULL) AS missing_fields
     FROM {{typed_ranges(FROM range_requests)}}
 ), points AS (
-    SELECT *, list_filter([if(pharmacy_name IS NULL, 'pharmacy_name', NULL), if(province IS NULL, 'province', NULL),
-                           if(drug_id IS NULL, 'drug_id', NULL), if(target_date IS NULL, 'target_date', NULL)],
-                          lambda name: name IS NOT NULL) AS missing_fields
+    SELECT *, list_filter(
+        [if(pharmacy_name IS NULL, 'pharmacy_name', NULL), if(province IS NULL, 'province', NULL),
+         if(drug_id IS NULL, 'drug_id', NULL), if(target_date IS NULL, 'target_date', NULL)],
+        lambda name: name IS NOT NULL) AS missing_fields
     FROM point_requests
 )
 SELECT 'range' AS kind, request_id, missing_fields, CASE

@@ -1,7 +1,7 @@
 SELECT row_id, units_sold, coalesce({{season_number(season)}}, 1) AS season_numeric,
        price_per_unit, available_stock, effectiveness_rating, promotion,
        {{density_number(population_density)}} AS density_numeric, {{income_number(income_level)}} AS income_numeric,
-       {{training_tenths(atc_code; season)}} / 10 AS seasonal_multiplier,
+       {{training_multiplier(atc_code; season)}}::DOUBLE AS seasonal_multiplier,
        coalesce(units_sold / nullif(available_stock + 1, 0), 0) AS stock_turnover_ratio,
        greatest({{whole_days(sale_date; expiration_date)}}, 0) AS days_until_expiry,
        greatest({{whole_days(stock_entry_timestamp; sale_date)}}, 0) AS days_since_stock_entry,

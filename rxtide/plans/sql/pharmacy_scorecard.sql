@@ -17,5 +17,6 @@ WITH cleaned AS (
     WHERE drug_id IS NOT NULL
     GROUP BY pharmacy_name
 )
-SELECT overall.*, seasons, season_units, coalesce(drugs[:5], []) AS top_drugs, coalesce(totals[:5], []) AS top_drug_units
+SELECT overall.*, seasons, season_units, coalesce(drugs[:5], []) AS top_drugs,
+       coalesce(totals[:5], []) AS top_drug_units
 FROM overall JOIN by_season USING (pharmacy_name) LEFT JOIN by_drug USING (pharmacy_name)

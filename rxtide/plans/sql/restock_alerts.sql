@@ -10,7 +10,7 @@ WITH latest AS (
     SELECT *, {{season_of(as_of + ahead::INTEGER)}} AS season FROM (SELECT *, unnest(range(1, 31)) AS ahead FROM latest)
 ), tenths AS (
     SELECT pharmacy_name, drug_id, province, current_stock, (current_stock * 2)::HUGEINT * 5 AS stock,
-           sum(units::HUGEINT * {{training_tenths(code; season)}}) AS demand
+           sum(units::HUGEINT * (10 * {{training_multiplier(code; season)}})::INTEGER) AS demand
     FROM days
     GROUP BY ALL
 )

@@ -14,7 +14,8 @@ WITH requests AS MATERIALIZED (
            {{json_scalar('Competitor_Count')}} AS competitor_count
     FROM {{payload_records}}
 ), validated AS MATERIALIZED {{validated_ranges(FROM requests WHERE kind = 'range')}}, demands AS (
-    SELECT request_id, sum(final_prediction)::BIGINT AS predicted_demand FROM {{range_days(FROM validated)}} GROUP BY ALL
+    SELECT request_id, sum(final_prediction)::BIGINT AS predicted_demand
+    FROM {{range_days(FROM validated)}} GROUP BY ALL
     UNION ALL
     SELECT request_id, {{demand_rule(disease_outbreak; holiday_week)}}
     FROM {{sanitized_points(FROM requests WHERE kind = 'point')}}

@@ -6,7 +6,8 @@ WITH cells AS (
                    supply_chain_delay, center_type]) AS level
     FROM {{labelled_sales}}
 ), means AS (
-    SELECT *, avg(units_sold) OVER (PARTITION BY factor, level) AS own, avg(units_sold) OVER (PARTITION BY factor) AS grand
+    SELECT *, avg(units_sold) OVER (PARTITION BY factor, level) AS own,
+           avg(units_sold) OVER (PARTITION BY factor) AS grand
     FROM cells
     WHERE level IS NOT NULL
 )

@@ -1,2 +1,3 @@
-SELECT request_id, province, coalesce(population_density, 'medium') AS density, coalesce(income_level, 'medium') AS income
+SELECT request_id, province, coalesce(population_density, 'medium') AS density,
+       coalesce(income_level, 'medium') AS income
 FROM market_requests

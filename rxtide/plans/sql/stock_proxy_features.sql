@@ -2,7 +2,8 @@ WITH parsed AS MATERIALIZED (
     SELECT request_id, unnest(['full', 'simple']) AS variant, unnest([false, true]) AS is_simple,
            {{number(available_stock)}} AS stock, {{number(price_per_unit)}} AS price, {{number(promotion)}} AS promo,
            {{number(disease_outbreak)}} AS outbreak, {{number(effectiveness_rating)}} AS rating,
-           {{number(competitor_count)}} AS rivals, {{number(time_on_market)}} AS age, {{number(holiday_week)}} AS holiday,
+           {{number(competitor_count)}} AS rivals, {{number(time_on_market)}} AS age,
+           {{number(holiday_week)}} AS holiday,
            {{moment(target_date)}} AS target, {{moment(expiration_date)}} AS expiry,
            {{moment(stock_entry_timestamp)}} AS entry
     FROM point_requests
@@ -11,8 +12,10 @@ WITH parsed AS MATERIALIZED (
     SELECT *, coalesce(target, if(is_simple, TIMESTAMP '2024-01-01', NULL)) AS d FROM parsed
 ), features AS (
     SELECT request_id, variant, stock AS available_stock, coalesce(price, if(is_simple, 30, 0)) AS price_per_unit,
-           promo AS promotion, outbreak AS disease_outbreak, coalesce(rating, if(is_simple, 5, 0)) AS effectiveness_rating,
-           coalesce(rivals, if(is_simple, 3, 0)) AS competitor_count, coalesce(age, if(is_simple, 24, 0)) AS time_on_market,
+           promo AS promotion, outbreak AS disease_outbreak,
+           coalesce(rating, if(is_simple, 5, 0)) AS effectiveness_rating,
+           coalesce(rivals, if(is_simple, 3, 0)) AS competitor_count,
+           coalesce(age, if(is_simple, 24, 0)) AS time_on_market,
            holiday AS holiday_week, year(d) AS target_year, month(d) AS target_month, day(d) AS target_day,
            isodow(d) - 1 AS day_of_week, isodow(d) > 5 AS is_weekend, quarter(d) AS target_quarter,
            dayofyear(d) AS day_of_year,

@@ -6,10 +6,11 @@ take in newer files, or give an ``interval`` such as "30 seconds" to keep it run
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxtide.models.store import serving_model
 from rxtide.operators.best_sellers import daily_totals
 from rxtide.operators.restock import history_policy, stock_positions
 from rxtide.schema import SERIES
-from rxtide.streaming.jobs import answer_payloads, start_appending, start_upserting
+from rxtide.streaming.jobs import read_answers, start_answering, start_upserting
 from rxtide.streaming.tables import read_arrivals
 from rxtide.workspace import join_path, output_folder
 
@@ -20,12 +21,18 @@ def score_stream(
     out_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    model_store: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
-    """Validate and score raw JSON requests as they arrive, appending each record's answer to ``answers`` once."""
-    answers = answer_payloads(read_arrivals(spark, source, "request_payloads", files_per_batch))
+    """Validate and score raw JSON requests as they arrive, appending each record's answer to ``answers`` once.
+
+    Answers come from a model in ``model_store``, or else from the demand rule.
+    """
+    _, model = serving_model(spark, model_store, model_name)
+    payloads = read_arrivals(spark, source, "request_payloads", files_per_batch)
     path = join_path(output_folder(spark, out_dir), "answers")
-    start_appending(answers, path, interval).awaitTermination()
-    return spark.read.schema(answers.schema).parquet(path)
+    start_answering(payloads, path, model, interval).awaitTermination()
+    return read_answers(spark, path)
 
 
 def stream_daily_sales(

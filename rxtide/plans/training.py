@@ -17,7 +17,6 @@ from rxtide.operators.cleaning import check_columns, complete, has_columns, impu
 from rxtide.operators.demand_factors import season_category_matrix
 from rxtide.operators.series import series_sales
 from rxtide.schema import LABEL, NUMERIC_FACTORS
-from rxtide.session import concurrently
 from rxtide.sources.reports import write_report
 from rxtide.sources.tables import read_sales, small_table
 from rxtide.workspace import join_path, output_folder
@@ -116,7 +115,8 @@ def cross_validate(spark: SparkSession, source: str) -> DataFrame:
     """How stable the linear model is: its R2 on each of five contiguous folds, with their mean and deviation."""
     folds = LinearFolds.of(_folded(read_sales(spark, source)))
     scores = folds.scores()
-    entries = [(fold, folds.moments[fold].count, score, *training.spread(scores)) for fold, score in zip(FOLD_NUMBERS, scores)]
+    mean, deviation = training.spread(scores)
+    entries = [(fold, folds.moments[fold].count, score, mean, deviation) for fold, score in zip(FOLD_NUMBERS, scores)]
     types = {"fold": "int", "test_rows": "bigint", "r2": "double", "mean_r2": "double", "std_r2": "double"}
     return small_table(spark, entries, types)
 
@@ -168,6 +168,14 @@ def rule_accuracy(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.regression_metrics(sales.withColumn(PREDICTION, rule_based_demand()), "pharmacy_name")
 
 
+def model_confidence(spark: SparkSession, source: str) -> DataFrame:
+    """As ``rule_accuracy``, for the linear model on the rows that it was not trained on."""
+    rows = with_test_split(datasets.focused_rows(read_sales(spark, source)))
+    model = Experiment.prepare(rows, datasets.FOCUSED).fit(linear.fit_linear)
+    held_out = complete(rows.where(evaluation.IS_TEST), "pharmacy_name")
+    return evaluation.regression_metrics(model.transform(held_out), "pharmacy_name")
+
+
 def _split(sales: DataFrame) -> Experiment:
     return Experiment.prepare(with_test_split(datasets.focused_rows(sales)), datasets.FOCUSED)
 

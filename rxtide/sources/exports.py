@@ -19,10 +19,8 @@ REQUIRED_NAMES = [SOURCE_NAMES[name] for name in REQUIRED_COLUMNS]
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file, the number of its ``header_line`` and the column ``names`` in it. A broken header names nothing."""
-    first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    names = or_default(split_csv("line_text"), F.array())
-    headers = lines.join(first_lines, list(LINE_KEY), "left_semi")
-    return materialize(headers.select("file_id", F.col("line_no").alias("header_line"), names.alias("names")))
+    names = or_default(split_csv(F.min_by("line_text", "line_no")), F.array())
+    return materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("header_line"), names.alias("names")))
 
 
 def missing_columns(headers: DataFrame) -> DataFrame:
@@ -35,7 +33,11 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines below the headers, with their ``fields``, ``status`` and the ``places`` of the columns."""
     places = F.array(*[F.array_position("names", SOURCE_NAMES[name]).cast("int") - 1 for name in SALES_TYPES])
     layouts = headers.select(
-        "file_id", "header_line", F.array_size("names").alias("width"), _has_label().alias("has_label"), places.alias("places")
+        "file_id",
+        "header_line",
+        F.array_size("names").alias("width"),
+        _has_label().alias("has_label"),
+        places.alias("places"),
     )
     faults = {
         "no_label": ~F.col("has_label"),
@@ -53,7 +55,10 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def typed_sales(data: DataFrame) -> DataFrame:
     """The usable ``data_lines`` as typed sales rows. Absent columns and unparsable values are null."""
     texts = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(SALES_TYPES)}
-    values = {name: unless_missing(F.col(name)) if kind == "string" else parse_as(name, kind) for name, kind in SALES_TYPES.items()}
+    values = {
+        name: unless_missing(F.col(name)) if kind == "string" else parse_as(name, kind)
+        for name, kind in SALES_TYPES.items()
+    }
     return data.where(F.col("status") == "ok").select(*LINE_KEY, *named(texts)).select(*LINE_KEY, *named(values))
 
 

@@ -15,12 +15,17 @@ END_MARK = "rxtide: end of body"
 OBJECT_WITH_KEYS = r'^\s*+\{\s*+"'
 
 
+def distinct_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload once, however often it was delivered."""
+    return payloads.dropDuplicates(["payload_id"])
+
+
 def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_FIELDS) -> DataFrame:
-    """One row per record of every distinct payload, with its ``kind`` and the request fields as text.
+    """One row per record of every payload, with its ``kind`` and the request fields as text.
 
     A body is one record, an array of records, or an object that wraps such an array. One that yields no record gives
     a single ``bad_payload`` row with index -1, and an element that is no object a ``bad_record`` row. Fields take
-    JSON strings, and those named in ``numbers_in`` JSON numbers too. Works on tables and on streams.
+    JSON strings, and those named in ``numbers_in`` JSON numbers too.
     """
     fields = F.col("fields")
     as_record = F.col("element").try_cast(f"struct<{ddl({SOURCE_NAMES[name]: 'variant' for name in REQUEST_FIELDS})}>")
@@ -32,7 +37,7 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     }
     texts = {name: _text(fields[SOURCE_NAMES[name]], name in numbers_in) for name in REQUEST_FIELDS}
     return (
-        _with_elements(payloads.dropDuplicates(["payload_id"]))
+        _with_elements(payloads)
         .select("payload_id", "received_at", F.posexplode_outer("elements").alias("record_index", "element"))
         .withColumn("fields", as_record)
         .select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxtide.schema import ddl
 from rxtide.session import concurrently
 from rxtide.sources.tables import read_if_present, small_table
-from rxtide.workspace import join_path, output_folder
+from rxtide.workspace import join_path, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,22 @@ class Report:
         """Write tables side by side. A table may be given as a function, which is then built alongside the others."""
         concurrently(self.spark, [partial(self._write, name, table, file_format) for name, table in tables.items()])
 
+    def write_result(self, name: str, result: Table, beside: Mapping[str, Table] | None = None) -> DataFrame:
+        """Write a job's main result as CSV, with other tables beside it, and return it without computing it again."""
+
+        def write_main() -> DataFrame:
+            stored = materialize(_built(result))
+            self.write({name: stored})
+            return stored
+
+        return concurrently(self.spark, [write_main, partial(self.write, beside or {})])[0]
+
     def read(self, name: str) -> DataFrame:
         """Read back a table that this run has written."""
         return _load(self.spark, _table_path(self.folder, self.run, name), *self._written[name])
 
     def _write(self, name: str, table: Table, file_format: str) -> None:
-        rows = table if isinstance(table, DataFrame) else table()
+        rows = _built(table)
         if file_format == "csv":
             nested = [field for field, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
             rows = rows.withColumns({field: F.to_json(field) for field in nested})
@@ -75,11 +85,10 @@ class Report:
 
 def write_report(
     spark: SparkSession, out_dir: str | None, tables: Mapping[str, Table], file_format: str = "csv"
-) -> Report:
+) -> None:
     """Write and publish tables as CSV with a header, or in any other format that Spark writes."""
     with Report(spark, out_dir) as report:
         report.write(tables, file_format)
-    return report
 
 
 def find_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
@@ -99,6 +108,10 @@ def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return table
 
 
+def _built(table: Table) -> DataFrame:
+    return table if isinstance(table, DataFrame) else table()
+
+
 def _listing_path(out_dir: str) -> str:
     return join_path(out_dir, "published")
 

@@ -32,10 +32,11 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
     without ``row_id`` is numbered in reading order and staged once, which keeps the numbers stable.
     """
     path = table_path(source, "pharmacy_sales")
-    stored = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    is_csv = path.endswith(".csv")
+    stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
     renames = {SOURCE_NAMES[name]: name for name in SALES_TYPES if SOURCE_NAMES[name] in stored.columns}
     sales = stored.withColumnsRenamed(renames)
-    if path.endswith(".csv"):
+    if is_csv:
         sales = sales.withColumns({name: unless_missing(F.col(name)) for name in SALES_TYPES if name in sales.columns})
     sales = conform_sales(sales)
     return sales if ROW_ID in sales.columns else stage(sales.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))

@@ -2,34 +2,64 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rxtide.operators.requests import normalize, sanitize, validate
-from rxtide.operators.scoring import score_points, with_summaries
-from rxtide.sources.payloads import BAD_KINDS, request_records
+from rxtide.operators.scoring import Predictor, daily_forecasts, score_points, with_summaries
+from rxtide.schema import ddl
+from rxtide.sources.payloads import BAD_KINDS, distinct_payloads, request_records
+from rxtide.sources.tables import append_new, read_if_present, small_table
 from rxtide.streaming.tables import KeyedTable
-from rxtide.workspace import join_path
+from rxtide.workspace import join_path, materialize
 
+RECORD_KEY = ("payload_id", "record_index")
+ANSWER_TYPES = {
+    "payload_id": "bigint",
+    "record_index": "int",
+    "kind": "string",
+    "error_code": "string",
+    "predicted_demand": "bigint",
+}
 
-def answer_payloads(payloads: DataFrame) -> DataFrame:
-    """Give every record of every payload either an ``error_code`` or its ``predicted_demand`` under the demand rule.
 
-    On a stream, the only state is the set of payload ids seen. It has no watermark, because a payload may be
-    delivered again at any later time and must still be answered only once.
+def answer_records(records: DataFrame, model: Predictor | None = None) -> DataFrame:
+    """Give each of the ``request_records`` either an ``error_code`` or its ``predicted_demand``.
+
+    The demand rule works row by row, on streams too. A model's days are summed per request, which takes a table.
     """
     kind = F.col("kind")
-    records = normalize(request_records(payloads))
-    answers = score_points(sanitize(with_summaries(validate(records))))
+    ranges = validate(normalize(records.withColumn("request_id", F.struct(*RECORD_KEY))))
+    ranges = with_summaries(ranges, None if model is None else daily_forecasts(ranges, model))
     error = F.when(kind.isin(*BAD_KINDS), kind).when(kind == "range", F.col("error_code")).otherwise(F.col("reason"))
     demand = F.when(kind == "range", F.col("total_demand")).when(kind == "point", F.col("predicted_demand"))
-    return answers.select("payload_id", "record_index", kind, error.alias("error_code"), demand.alias("predicted_demand"))
+    answers = score_points(sanitize(ranges), model)
+    return answers.select(*RECORD_KEY, kind, error.alias("error_code"), demand.alias("predicted_demand"))
+
+
+def start_answering(
+    payloads: DataFrame, path: str, model: Predictor | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Append the answer to every record of a payload stream to the Parquet table at ``path``, exactly once.
+
+    The only state is the set of payload ids seen. It has no watermark, because a payload may be delivered again at
+    any later time. Each batch has a folder of its own, where a replay after a failure adds only what is missing. The
+    model is no part of the state, so it may change from one run to the next.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        records = request_records(batch)
+        answers = answer_records(records if model is None else materialize(records), model)
+        append_new(answers, join_path(path, f"batch={number}"), RECORD_KEY)
+
+    return _start(distinct_payloads(payloads).writeStream.foreachBatch(append), path, interval)
 
 
-def start_appending(rows: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to the Parquet table at ``path``, each row exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", path), path, interval)
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    """All answers that ``start_answering`` has written so far."""
+    stored = read_if_present(spark, path, ddl(ANSWER_TYPES))
+    return small_table(spark, [], ANSWER_TYPES) if stored is None else stored.select(*ANSWER_TYPES)
 
 
 def start_upserting(

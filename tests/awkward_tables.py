@@ -10,7 +10,18 @@ from datetime import date, datetime, timedelta
 from rxtide.domain import ATC_CODES, PROVINCES, SEASONS
 from rxtide.schema import REQUEST_FIELDS, SALES_TYPES, SOURCE_NAMES
 
-PHARMACIES = ["Hillside", "hillside", "Hillside ", "Lake, \"North\"", "Café", "Café", "\U0001f48a", "Ａ", "", "ALL"]
+PHARMACIES = [
+    "Hillside",
+    "hillside",
+    "Hillside ",
+    'Lake, "North"',
+    "Caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{PILL}",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
+    "",
+    "ALL",
+]
 DRUGS = [f"DRUG {letter}" for letter in "ABCDEFGHIJK"] + ["", "ALL", "two\nlines", "x" * 300]
 TEXTS = {
     "province": [*PROVINCES, "eastern", "Unknown", "ALL"],
@@ -21,7 +32,8 @@ TEXTS = {
     "supply_chain_delay": ["None", "Low", "High", None, None],
     "center_type": ["Retail", "Clinic", "Hospital"],
 }
-ODD_NUMBERS = ["", " ", "NaN", "inf", "1e999", "1d", "0x10", "1,5", "٣", "1e2", " 7\t", "+1", "-0", ".5", "3.", "-4", "1e6"]
+NOT_NUMBERS = ["", " ", "NaN", "inf", "1e999", "1d", "0x10", "1,5", "٣"]
+ODD_NUMBERS = [*NOT_NUMBERS, "1e2", " 7\t", "+1", "-0", ".5", "3.", "-4", "1e6"]
 ODD_DATES = [
     "",
     "soon",
@@ -56,7 +68,7 @@ ODD_BODIES = [
     '[{}, null, 3, "x", [{}], true]',
     '{"drug_id": "A", "Pharmacy_Name": {"Drug_ID": "B"}, "Province": true, "Season": 4, "available_stock": [1]}',
     '{"Pharmacy_Name": 12, "Drug_ID": 3.5, "s-Date": false, "E-Date": {}}',
-    '{"Pharmacy_Name": 12, "Drug_ID": "\\u00e9\\n\\"", "s-Date": "2024-01-01", "E-Date": null, "Price_Per_Unit": 1.5e1}',
+    r'{"Pharmacy_Name": 12, "Drug_ID": "\u00e9\n\"", "s-Date": "2024-01-01", "E-Date": null, "Price_Per_Unit": 1.5e1}',
 ]
 
 
@@ -88,7 +100,8 @@ def _sale(draw: random.Random) -> dict:
         "promotion": draw.choice([0, 0, 1, 1, 2]),
         "effectiveness_rating": draw.randrange(11),
         "sale_timestamp": midnight + timedelta(microseconds=draw.randrange(86_400_000_000)),
-        "stock_entry_timestamp": midnight + timedelta(hours=draw.choice([6, 0, -6, -24, -500]), microseconds=draw.randrange(2)),
+        "stock_entry_timestamp": midnight
+        + timedelta(hours=draw.choice([6, 0, -6, -24, -500]), microseconds=draw.randrange(2)),
         "expiration_date": midnight + timedelta(hours=draw.choice([-30, -1, 0, 167, 168, 719, 720, 9000])),
         "disease_outbreak": draw.choice([-1.0, 0.0, 0.3, 0.5, 1.0, 1.2, 1.5, 2.0, 2.1, float("nan")]),
         "competitor_count": draw.choice([None, None, draw.randrange(9)]),
@@ -116,14 +129,18 @@ def _export_lines(draw: random.Random) -> list[dict]:
 
     lines = []
     for file_id in range(12):
-        names = draw.sample(list(SALES_TYPES), draw.randrange(17, 24)) + draw.sample(["province", "Unnamed: 0", "Notes"], 2)
+        names = draw.sample(list(SALES_TYPES), draw.randrange(17, 24))
+        names += draw.sample(["province", "Unnamed: 0", "Notes"], 2)
         texts = [",".join(SOURCE_NAMES.get(name, name) for name in names)]
         for _ in range(draw.choice([0, 1, 20, 60])):
             sale = _sale(draw)
             fields = [field(sale.get(name), SALES_TYPES.get(name)) for name in names]
-            faulty = [[""], [" "], fields[:5], [*fields, ""], [*fields[:3], '"open'], ['5" tape', '"a"b'], ['"' + "y," * 9000 + '"']]
+            faulty = [[""], [" "], fields[:5], [*fields, ""], [*fields[:3], '"open'], ['5" tape', '"a"b']]
+            faulty.append(['"' + "y," * 9000 + '"'])
             texts.append(",".join(draw.choice(faulty) if draw.random() < 0.25 else fields))
-        lines += [{"file_id": file_id, "line_no": file_id + 3 * index, "line_text": text} for index, text in enumerate(texts)]
+        lines += [
+            {"file_id": file_id, "line_no": file_id + 3 * index, "line_text": text} for index, text in enumerate(texts)
+        ]
     return draw.sample(lines, len(lines))
 
 
@@ -138,7 +155,7 @@ def _request(draw: random.Random) -> dict:
         "supply_chain_delay": "Low",
         "population_density": draw.choice(["low", "medium", "high", " HIGH\t"]),
         "income_level": draw.choice(["low", "medium", "higher", "high", "Low "]),
-        "available_stock": draw.choice(["0", "49", "50", "99.5", "100", "300", "700", "1000", "1001", "8400", "100000"]),
+        "available_stock": str(draw.choice([0, 49, 50, 99.5, 100, 300, 700, 1000, 1001, 8400, 100000])),
         "price_per_unit": draw.choice(["0.01", "16", "19.99", "20", "30", "35", "40", "45", "50", "80", "10000"]),
         "effectiveness_rating": draw.choice(["1", "3", "5", "8", "10"]),
         "competitor_count": draw.choice(["2", "77"]),
@@ -181,7 +198,8 @@ def _payloads(draw: random.Random) -> list[dict]:
         records = [json_record() for _ in range(draw.randrange(1, 5))]
         shape = draw.choice([records[0], records, {"records": records}, {"note": 1, "predictions": records}])
         bodies.append(json.dumps(shape, indent=draw.choice([None, 2]), ensure_ascii=draw.random() < 0.5))
-    rows = [{"payload_id": index, "received_at": datetime(2024, 1, 1), "body": body} for index, body in enumerate(bodies)]
+    received = datetime(2024, 1, 1)
+    rows = [{"payload_id": index, "received_at": received, "body": body} for index, body in enumerate(bodies)]
     return rows + draw.sample(rows, 20)
 
 

@@ -26,7 +26,10 @@ def spark(tmp_path_factory):
 def spark_at_scale(spark):
     """A session that treats small tables as huge ones, keeps its partitions apart and lives in another time zone."""
     session = spark.newSession()
-    others = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"}
+    others = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/Santiago",
+    }
     for name, value in {**AT_SCALE, **others, "spark.sql.shuffle.partitions": "3"}.items():
         session.conf.set(name, value)
     return session

@@ -71,7 +71,9 @@ def sales_rows(*changes: Mapping) -> list[dict]:
 
 def request_rows(*changes: Mapping) -> list[dict]:
     """One valid request per mapping of changed fields, numbered from 1."""
-    return [{**REQUEST, "request_id": index + 1, "record_index": index, **change} for index, change in enumerate(changes)]
+    return [
+        {**REQUEST, "request_id": index + 1, "record_index": index, **change} for index, change in enumerate(changes)
+    ]
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
@@ -125,7 +127,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    ordered = (sorted(side.to_pylist(), key=lambda row: [repr(row[name]) for name in exact]) for side in (actual, expected))
+    ordered = (
+        sorted(side.to_pylist(), key=lambda row: [repr(row[name]) for name in exact]) for side in (actual, expected)
+    )
     for got, wanted in zip(*ordered):
         wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
         assert not wrong, f"{wrong} in {got}"

@@ -43,7 +43,8 @@ def test_factors_with_too_many_levels_are_skipped_and_reported(spark, awkward_so
     with caplog.at_level(logging.WARNING):
         levels = analysis.categorical_drivers(spark, awkward_source, max_levels=8).orderBy("level_rank").toPandas()
     assert "drug_id, which has 15 levels" in caplog.text
-    means = sql_frame(awkward_source, "labelled_sales").groupby("province").units_sold.mean().sort_values(ascending=False)
+    provinces = sql_frame(awkward_source, "labelled_sales").groupby("province")
+    means = provinces.units_sold.mean().sort_values(ascending=False)
     assert list(levels.factor_level) == list(means.index)
     assert list(levels.mean_units) == pytest.approx(list(means))
     expected = sql_frame(awkward_source, "f_statistics").set_index("factor").f_statistic["province"]
@@ -54,8 +55,10 @@ def test_factors_with_too_many_levels_are_skipped_and_reported(spark, awkward_so
 def test_bands_include_their_upper_edge(spark):
     rows = [{"disease_outbreak": x, "price_per_unit": n + 1.0} for n, x in enumerate([0.0, 0.5, 1.0, 2.0, 2.1])]
     sales = sales_frame(spark, *rows)
-    banded = sales.withColumns({"fixed": bands.outbreak_level(), "cut": bands.quantile_band(sales, "price_per_unit", 4)})
+    quartile = bands.quantile_band(sales, "price_per_unit", 4)
+    banded = sales.withColumns({"fixed": bands.outbreak_level(), "cut": quartile})
     assert values(banded, "fixed", "cut", by="row_id") == [(None, 1), (1, 1), (2, 2), (4, 3), (None, 4)]
+    assert values(bands.outbreak_impact(sales, include_zero=True), "row_count", by="level_order") == [2, 1, 0, 1]
 
 
 def test_a_season_without_any_sales_is_zero_but_an_empty_cell_is_null(spark, tmp_path):
@@ -99,7 +102,8 @@ def test_the_sales_report_publishes_its_tables(spark, small_source, tmp_path):
 
 def test_reports_skip_what_depends_on_absent_columns(spark, tmp_path):
     rows = sales_rows(*[{"units_sold": n, "price_per_unit": 50.0 - n} for n in range(1, 21)])
-    source = write_tables(tmp_path, without=["disease_outbreak", "availability_score", "center_type"], pharmacy_sales=rows)
+    absent = ["disease_outbreak", "availability_score", "center_type"]
+    source = write_tables(tmp_path, without=absent, pharmacy_sales=rows)
     headline = reports.demand_factor_report(spark, source, str(tmp_path / "factors")).first()
     assert (headline.outbreak_over_none_pct, headline.availability_lift_pct) == (None, None)
     assert headline.price_sensitivity_pct == pytest.approx((18.5 / 2.5 - 1) * 100)
@@ -109,6 +113,13 @@ def test_reports_skip_what_depends_on_absent_columns(spark, tmp_path):
 
     reports.top_drug_report(spark, source, str(tmp_path / "top"))
     published = {path.name for path in tmp_path.glob("top/runs/*/*")}
-    assert published == {"top_drugs", "promotion_lift", "price_elasticity", "permutation_importance", "daily_units", "monthly_trend"}
+    assert published == {
+        "top_drugs",
+        "promotion_lift",
+        "price_elasticity",
+        "permutation_importance",
+        "daily_units",
+        "monthly_trend",
+    }
     importances = read_report(spark, tmp_path / "top", "permutation_importance")
     assert values(importances, "feature", by="importance_rank")[0] == "price_per_unit"

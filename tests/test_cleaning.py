@@ -43,6 +43,12 @@ def test_only_unnamed_and_more_than_half_empty_columns_are_dropped(spark):
     assert cleaning.drop_sparse_columns(sales).columns == ["season"]
 
 
+def test_dropping_sparse_columns_keeps_all_rows(spark, awkward_source):
+    profile, kept = sql_frame(awkward_source, "profile_columns"), quality.drop_sparse_columns(spark, awkward_source)
+    assert profile.is_sparse.any()
+    assert (sorted(kept.columns), kept.count()) == (list(profile.column_name[~profile.is_sparse]), profile.row_count[0])
+
+
 def test_a_column_without_values_is_filled_with_zero(spark):
     assert values(cleaning.impute_median(sales_frame(spark, {"promotion": None})), "promotion") == [0.0]
 
@@ -50,7 +56,8 @@ def test_a_column_without_values_is_filled_with_zero(spark):
 def test_text_is_coerced_to_numbers_and_dates(spark):
     rows = request_frame(spark, {"price_per_unit": " 4.5 "}, {"price_per_unit": "nan", "expiration_date": "soon"})
     rows = cleaning.parse_dates(cleaning.coerce_numeric(rows, {"price_per_unit": 30.0}), ["expiration_date", "absent"])
-    assert values(rows, "price_per_unit", "expiration_date", by="request_id") == [(4.5, datetime(2024, 12, 31)), (30, None)]
+    expected = [(4.5, datetime(2024, 12, 31)), (30, None)]
+    assert values(rows, "price_per_unit", "expiration_date", by="request_id") == expected
 
 
 def test_no_filter_means_all_rows(spark):
@@ -71,7 +78,8 @@ def test_a_reversed_period_has_no_days(spark):
 
 def test_features_are_skipped_when_their_columns_are_absent(spark, tmp_path):
     absent = ["expiration_date", "atc_code", "income_level", "province", "availability_score"]
-    source = write_tables(tmp_path, without=absent, pharmacy_sales=sales_rows(*[{"units_sold": n} for n in (10, 20, 30)]))
+    rows = sales_rows(*[{"units_sold": units} for units in (10, 20, 30)])
+    source = write_tables(tmp_path, without=absent, pharmacy_sales=rows)
     focused = features.focused_features(spark, source)
     assert values(focused, "prev_day_sales", "rolling_7day_mean", by="row_id") == [(0, 10), (10, 15), (20, 20)]
     assert not {"days_until_expiry", "drug_category", "promo_demo_impact", "province_drug_avg"} & set(focused.columns)

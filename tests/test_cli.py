@@ -10,7 +10,8 @@ from tests.helpers import values
 
 def test_options_follow_the_parameters_of_a_job():
     options = cli.build_parser().parse_args(["forecast_range", "in", "--start", "2025-01-02", "--drugs", "A", "B"])
-    assert (options.source, options.start, options.drugs, options.pharmacy) == ("in", date(2025, 1, 2), ["A", "B"], None)
+    assert (options.source, options.start) == ("in", date(2025, 1, 2))
+    assert (options.drugs, options.pharmacy) == (["A", "B"], None)
     assert cli.build_parser().parse_args(["forecast_requests", "in", "--no-adjust"]).adjust is False
 
 

@@ -76,11 +76,12 @@ def test_the_calendar_advances_and_the_season_only_on_request(spark, tmp_path):
 
     days = [date(2024, 8, 31) - timedelta(days=back) for back in range(300)]
     seasons = ["Icyi", "Umuhindo"] * 150
-    rows = [{"sale_date": day, "season": season, "units_sold": units(day, season)} for day, season in zip(days, seasons)]
+    rows = [{"sale_date": day, "season": name, "units_sold": units(day, name)} for day, name in zip(days, seasons)]
     source = write_tables(tmp_path, pharmacy_sales=sales_rows(*rows))
     for refresh, season in ((False, "Icyi"), (True, "Umuhindo")):
         ahead = forecasts.forecast_horizon(spark, source, days=7, refresh_season=refresh)
-        assert values(ahead, "predicted_units", by="forecast_date") == [units(date(2024, 9, n + 1), season) for n in range(7)]
+        expected = [units(date(2024, 9, day), season) for day in range(1, 8)]
+        assert values(ahead, "predicted_units", by="forecast_date") == expected
 
 
 def test_totals_add_up_and_are_ranked(spark, small_source, horizon):
@@ -98,7 +99,8 @@ def test_a_range_forecast_follows_recent_sales_and_changes_only_with_the_season(
     days = forecasts.forecast_range(spark, small_source).toPandas()
     recent = history.groupby(SERIES).tail(7).groupby(SERIES).units_sold.mean()
     assert len(days) == 14 * len(recent)
-    assert {(day.month, season) for day, season in zip(days.forecast_date, days.season)} == {(8, "Icyi"), (9, "Umuhindo")}
+    seasons = {(day.month, season) for day, season in zip(days.forecast_date, days.season)}
+    assert seasons == {(8, "Icyi"), (9, "Umuhindo")}
     assert days.groupby([*SERIES, "season"]).predicted_units.nunique().max() == 1
     assert days.groupby(SERIES).predicted_units.nunique().max() == 2
     assert days.groupby(SERIES).predicted_units.mean().corr(recent) > 0.7
@@ -122,4 +124,5 @@ def test_the_restock_plan_follows_from_the_forecast_and_its_saved_model(spark, s
     assert metrics.cv_r2_mean == pytest.approx(metrics.r2, abs=0.1)
     assert read_report(spark, tmp_path, "summary").first().total_demand == demand.sum()
     assert read_report(spark, tmp_path, "top_coefficients").count() == 10
-    assert_same_rows(restock.restock_forecast(spark, small_source, str(tmp_path), model_store=str(tmp_path / "models")), result)
+    again = restock.restock_forecast(spark, small_source, str(tmp_path), model_store=str(tmp_path / "models"))
+    assert_same_rows(again, result)

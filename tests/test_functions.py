@@ -44,7 +44,8 @@ def test_whole_numbers_keep_every_digit(evaluate):
 
 def test_dates_are_real_and_strictly_formatted(evaluate):
     cases = {" 2024-02-29 ": datetime(2024, 2, 29), "2024-03-01T23:59:59": datetime(2024, 3, 1, 23, 59, 59)}
-    cases |= dict.fromkeys(["2023-02-29", "2024-3-1", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024", "0000-01-01"])
+    cases |= dict.fromkeys(["2023-02-29", "2024-3-1", "2024", "0000-01-01"])
+    cases |= dict.fromkeys(["2024-03-01 24:00:00", "2024-03-01 10:00:60"])
     assert evaluate(text.parse_moment, cases) == list(cases.values())
 
 
@@ -110,7 +111,11 @@ def test_scores_become_whole_non_negative_units(evaluate):
 
 
 def test_f_tail_equals_the_closed_forms():
-    cases = {(f, 2, within): math.exp(-within / 2 * math.log1p(2 * f / within)) for f in (0.2, 3.0, 40.0) for within in (1, 9, 10**12)}
+    cases = {
+        (f, 2, within): math.exp(-within / 2 * math.log1p(2 * f / within))
+        for f in (0.2, 3.0, 40.0)
+        for within in (1, 9, 10**12)
+    }
     cases |= {(f, 1, 1): 1 - 2 / math.pi * math.atan(math.sqrt(f)) for f in (0.0, 0.001, 1.0, 161.4)}
     cases |= {(3.84, 1, 10**12): math.erfc(math.sqrt(3.84 / 2)), (1.0, 10**9, 10**9): 0.5, (1e6, 500, 10**6): 0.0}
     assert [stats.f_upper_tail(*case) for case in cases] == pytest.approx(list(cases.values()), abs=1e-7)

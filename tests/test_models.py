@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rxtide.models import datasets, evaluation, importance, kernel, linear, trees
 from rxtide.models.base import FeatureSet
-from rxtide.models.training import Experiment
+from rxtide.models.training import Experiment, linear_fold_scores
 from rxtide.operators.cleaning import UnusableSalesError
 from rxtide.operators.features import FOCUSED_NUMERIC, FOCUSED_TEXT, HISTORY_FEATURES
 from rxtide.plans import training
 from rxtide.schema import NUMERIC_FACTORS, TEXT_COLUMNS
+from rxtide.session import MAX_INDICATORS
 from rxtide.sources.tables import read_sales
 from tests.helpers import sales_frame, sales_rows, sql_frame, values, write_tables
 
@@ -67,16 +68,19 @@ def test_the_linear_model_is_least_squares_on_features_without_the_label(linear_
     series = rows.sort_values(["sale_date", "row_id"]).groupby(["pharmacy_name", "drug_id"])
     for name in ("stock_turnover_ratio", "rolling_7day_mean"):
         rows[name] = series[name].shift().fillna(0)
-    rows["province_drug_avg"] = rows.units_sold.where(train).groupby([rows.province, rows.drug_id]).transform("mean").fillna(0)
+    groups = rows.units_sold.where(train).groupby([rows.province, rows.drug_id])
+    rows["province_drug_avg"] = groups.transform("mean").fillna(0)
     for name in FOCUSED_TEXT:
-        rows[name] = rows[name].map({level: code for code, level in enumerate(sorted(set(rows[name][train].dropna())))}).fillna(0)
+        levels = sorted(set(rows[name][train].dropna()))
+        rows[name] = rows[name].map({level: code for code, level in enumerate(levels)}).fillna(0)
     x = rows[[*FOCUSED_NUMERIC, *FOCUSED_TEXT]]
-    np.testing.assert_allclose(linear_scores.prediction, least_squares(x[train], rows.units_sold[train], x)[0], atol=1e-6)
+    expected, _ = least_squares(x[train], rows.units_sold[train], x)
+    np.testing.assert_allclose(linear_scores.prediction, expected, atol=1e-6)
     assert linear_scores.is_test.mean() == pytest.approx(0.2, abs=0.025)
 
 
 @pytest.mark.parametrize("job", [training.fit_forest, training.fit_boosted, training.fit_kernel])
-def test_nonlinear_models_fit_closer_than_a_line_and_beat_the_baselines(spark, small_source, linear_scores, focused, job):
+def test_nonlinear_models_beat_a_line_and_the_baselines(spark, small_source, linear_scores, focused, job):
     scores = job(spark, small_source).orderBy("row_id").toPandas()
     test, label = scores.is_test, scores.units_sold
     assert test.equals(linear_scores.is_test)
@@ -86,6 +90,14 @@ def test_nonlinear_models_fit_closer_than_a_line_and_beat_the_baselines(spark, s
     assert rmse(label[test], scores.prediction[test]) < min(baselines)
 
 
+def test_model_confidence_comes_from_each_pharmacys_test_rows(spark, small_source, linear_scores, focused):
+    found = training.model_confidence(spark, small_source).toPandas().set_index("pharmacy_name").sort_index()
+    test = linear_scores[linear_scores.is_test]
+    errors = (test.units_sold - test.prediction).abs().groupby(focused.pharmacy_name)
+    assert found.row_count.to_dict() == errors.size().to_dict()
+    np.testing.assert_allclose(found.mae, errors.mean())
+
+
 def test_the_split_ignores_partitioning_and_spares_tiny_tables(spark):
     ids = spark.range(500).toDF("row_id")
     splits = (values(evaluation.with_test_split(rows), "is_test", by="row_id") for rows in (ids, ids.repartition(7)))
@@ -97,7 +109,8 @@ def test_ridge_and_lasso_are_at_their_minimum(spark, small_source, focused):
     found = training.fit_regularized(spark, small_source).toPandas().set_index(["model", "feature"]).coefficient
     names, label = datasets.LABEL_FREE.numeric, focused.units_sold
     x, lasso = standardized(focused[names]), found["lasso"][names]
-    np.testing.assert_allclose(found["ridge"][names], least_squares(focused[names], label, focused[names], 1.0)[1], atol=1e-8)
+    _, ridge = least_squares(focused[names], label, focused[names], ridge=1.0)
+    np.testing.assert_allclose(found["ridge"][names], ridge, atol=1e-8)
     slope = x.T @ (label - label.mean() - x @ lasso) / len(x)
     np.testing.assert_allclose(slope[lasso != 0], np.sign(lasso[lasso != 0]), atol=1e-8)
     assert 0 < (lasso == 0).sum() == (slope[lasso == 0].abs() <= 1).sum()
@@ -119,7 +132,8 @@ def test_tuning_scores_every_candidate_and_marks_the_best(spark, small_source, h
     assert grid.mean_r2[grid.model == "forest"].between(0, 1).sum() == 2
     (best,) = grid[grid.is_best].itertuples()
     assert best.mean_r2 == grid.mean_r2.max()
-    assert values(spark.read.parquet(str(tmp_path / "models/catalog")), "name") == [f"tuned_{best.model}_{best.setting}"]
+    catalog = spark.read.parquet(str(tmp_path / "models/catalog"))
+    assert values(catalog, "name") == [f"tuned_{best.model}_{best.setting}"]
 
 
 def test_residuals_are_those_of_the_held_out_folds(spark, small_source, held_out):
@@ -143,7 +157,8 @@ def test_level_coefficients_reach_the_least_error(spark, awkward_source):
     found = training.coefficient_importance(spark, awkward_source).toPandas().set_index("feature")
     rows = sql_frame(awkward_source, "series_sales")
     numbers = rows[list(NUMERIC_FACTORS)]
-    x = standardized(numbers.fillna(numbers.median())).join(pd.get_dummies(rows[list(TEXT_COLUMNS)], prefix_sep="=", dtype=float))
+    indicators = pd.get_dummies(rows[list(TEXT_COLUMNS)], prefix_sep="=", dtype=float)
+    x = standardized(numbers.fillna(numbers.median())).join(indicators)
     assert sorted(found.index) == sorted([*x.columns, "intercept"])
     prediction = x @ found.coefficient[x.columns] + found.coefficient["intercept"]
     np.testing.assert_allclose(prediction, least_squares(x, rows.units_sold, x)[0], atol=1e-6)
@@ -156,7 +171,7 @@ def test_level_coefficients_reach_the_least_error(spark, awkward_source):
 @pytest.mark.parametrize("null_levels", [False, True])
 def test_absorbing_large_categories_changes_no_prediction(spark, awkward_source, room, null_levels):
     session = spark.newSession()
-    session.conf.set(linear.MAX_INDICATORS.setting, room)
+    session.conf.set(MAX_INDICATORS.setting, room)
     features = FeatureSet("test", ["effectiveness_rating"], ["pharmacy_name", "drug_id", "center_type"])
     rows = read_sales(session, awkward_source).dropna(subset=["units_sold", *([] if null_levels else features.text)])
     model = Experiment.prepare(rows, features, "onehot").fit(linear.fit_linear)
@@ -167,6 +182,16 @@ def test_absorbing_large_categories_changes_no_prediction(spark, awkward_source,
     assert rmse(scored.units_sold, scored.prediction) == pytest.approx(least, rel=1e-6)
 
 
+def test_fold_scores_with_indicators_are_the_same_from_one_pass_and_from_absorbing_fits(spark, awkward_source):
+    features, scores = FeatureSet("test", ["effectiveness_rating"], ["drug_id", "center_type"]), []
+    for room in (100, 5):
+        session = spark.newSession()
+        session.conf.set(MAX_INDICATORS.setting, room)
+        rows = evaluation.with_random_folds(read_sales(session, awkward_source).dropna(subset="units_sold"))
+        scores.append(linear_fold_scores(Experiment.prepare(rows, features, "onehot")))
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_the_forest_leans_on_history_and_ignores_a_constant(spark, small_source):
     rows = datasets.focused_rows(read_sales(spark, small_source).withColumn("promotion", F.lit(0)))
     model = Experiment.prepare(rows, datasets.FOCUSED, "onehot").fit(partial(trees.fit_forest, trees=5, depth=5))
@@ -181,7 +206,8 @@ def test_the_kernel_learns_a_curve_that_a_line_cannot(spark):
     x = F.col("row_id") % 40 / 10
     level = (F.col("row_id") % 3).cast("string")
     rows = spark.range(1200).toDF("row_id").withColumns({"x": x, "level": level})
-    rows = evaluation.with_test_split(rows.withColumn("units_sold", (x - 2) ** 2 * 20 + F.when(level == "1", 9).otherwise(0)))
+    units = (x - 2) ** 2 * 20 + F.when(level == "1", 9).otherwise(0)
+    rows = evaluation.with_test_split(rows.withColumn("units_sold", units))
     experiment = Experiment.prepare(rows, FeatureSet("test", ["x"], ["level"]), "onehot")
     curved = experiment.trial(kernel.fit_kernel)
     assert curved.metrics.r2 > 0.98 > 0.2 > experiment.trial(linear.fit_linear).metrics.r2
@@ -192,7 +218,8 @@ def test_metrics_on_a_worked_example(spark):
     scored = sales_frame(spark, {"units_sold": 0, "price_per_unit": 1.0}, {"units_sold": 10, "price_per_unit": 8.0})
     scored = scored.withColumnRenamed("price_per_unit", "prediction")
     metrics = evaluation.regression_metrics(scored).first()
-    assert (metrics.mse, metrics.mae, metrics.r2, metrics.mape, metrics.confidence) == pytest.approx((2.5, 1.5, 0.9, 10, 0.9))
+    expected = {"mse": 2.5, "mae": 1.5, "r2": 0.9, "mape": 10, "confidence": 0.9}
+    assert {name: metrics[name] for name in expected} == pytest.approx(expected)
     assert metrics.r2 == pytest.approx(RegressionEvaluator(labelCol="units_sold", metricName="r2").evaluate(scored))
 
 

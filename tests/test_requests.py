@@ -1,6 +1,7 @@
 """Validating and answering requests, on worked examples."""
 
 import json
+from operator import itemgetter
 
 from rxtide.operators import scoring as operators
 from rxtide.operators.requests import normalize, sanitize, validate
@@ -47,16 +48,20 @@ def test_a_rerun_answers_no_request_twice(spark, tmp_path):
     rows, out = request_rows({}, {"drug_id": None}, {"end_date": "2024-01-02"}), str(tmp_path / "out")
     for arrived in (rows[:2], rows[2:]):
         source = write_tables(tmp_path, range_requests=arrived, point_requests=arrived)
-        ranges, points = scoring.answer_range_requests(spark, source, out), scoring.score_point_requests(spark, source, out)
-    assert values(ranges, "error_code", "total_days", by="request_id") == [(None, 30), ("missing_field", None), (None, 2)]
+        ranges = scoring.answer_range_requests(spark, source, out)
+        points = scoring.score_point_requests(spark, source, out)
+    expected = [(None, 30), ("missing_field", None), (None, 2)]
+    assert values(ranges, "error_code", "total_days", by="request_id") == expected
     assert spark.read.parquet(f"{out}/daily_forecasts").count() == 32
     assert values(points, "status", by="request_id") == ["ok", "rejected", "ok"]
-    assert values(spark.read.parquet(f"{out}/point_answers"), "reason", by="request_id") == [None, "missing_field", None]
+    stored = spark.read.parquet(f"{out}/point_answers")
+    assert values(stored, "reason", by="request_id") == [None, "missing_field", None]
 
 
 def test_documents_agree_with_the_flat_results(spark, awkward_source, tmp_path):
     results = scoring.result_documents(spark, awkward_source, str(tmp_path)).collect()
-    written = [line for path in tmp_path.glob("runs/*/documents/part*") for line in path.read_text("utf-8").split("\n") if line]
+    files = tmp_path.glob("runs/*/documents/part*")
+    written = [line for path in files for line in path.read_text("utf-8").split("\n") if line]
     assert sorted(written) == sorted(row.result_json for row in results)
 
     def by_request(name):
@@ -76,7 +81,7 @@ def test_documents_agree_with_the_flat_results(spark, awkward_source, tmp_path):
         assert document["pharmacy_info"]["pharmacy_name"] == names[key].strip()
         assert all(insight[name] == section[key][0] for name, section in sections.items())
         listed = insight["risk_factors"] + insight["optimization_suggestions"]
-        assert {item["code"]: item["severity"] for item in listed} == {item["code"]: item["severity"] for item in items.get(key, [])}
+        assert sorted(listed, key=itemgetter("code")) == sorted(items.get(key, []), key=itemgetter("code"))
         assert (row.day_count, row.risk_count + row.suggestion_count) == (len(expected_days), len(listed))
 
 

@@ -46,7 +46,10 @@ def test_the_forecast_policy_tiers_by_rounded_days(spark):
         (30, None): (None, None, "LOW"),
         (30, -1): (31, -1.0, "URGENT"),
     }
-    rows = [{"drug_id": str(n), "units_sold": units, "available_stock": stock} for n, (units, stock) in enumerate(cases)]
+    rows = [
+        {"drug_id": str(number), "units_sold": units, "available_stock": stock}
+        for number, (units, stock) in enumerate(cases)
+    ]
     sales = sales_frame(spark, *rows)
     plan = policies.plan_from_forecast(sales.withColumn("predicted_units", F.col("units_sold")), sales)
     assert values(plan, "restock_amount", "days_of_supply", "priority", by="drug_id") == list(cases.values())
@@ -54,13 +57,15 @@ def test_the_forecast_policy_tiers_by_rounded_days(spark):
 
 @pytest.mark.parametrize(("units", "expected"), [(10, (480, 6.2, 476, "CRITICAL")), (0, (0, 999, 0, "LOW"))])
 def test_alerts_follow_the_seasons_ahead(spark, units, expected):
-    alerts = policies.seasonal_alerts(sales_frame(spark, {"units_sold": units, "available_stock": 100}), date(2024, 8, 31))
+    sales = sales_frame(spark, {"units_sold": units, "available_stock": 100})
+    alerts = policies.seasonal_alerts(sales, as_of=date(2024, 8, 31))
     assert values(alerts, "predicted_demand", "days_of_stock", "recommended_restock", "urgency") == [expected]
 
 
 def test_the_recent_report_lists_the_most_urgent_first(spark, small_source, tmp_path):
     plan = restock.restock_recent(spark, small_source, str(tmp_path))
-    order = [(policies.SEVERITY[row["priority"]], -int(row["restock_needed"])) for row in csv_rows(tmp_path, "restock_plan")]
+    written = csv_rows(tmp_path, "restock_plan")
+    order = [(policies.SEVERITY[row["priority"]], -int(row["restock_needed"])) for row in written]
     assert order == sorted(order)
     summary = read_report(spark, tmp_path, "summary").first()
     assert (summary["items"], summary.urgent_items) == (len(order), plan.where("priority = 'URGENT'").count())

@@ -1,5 +1,6 @@
 """Saving and loading models, answering requests with them, and the workflow that ties training to restocking."""
 
+import json
 from datetime import date
 from functools import partial
 
@@ -12,10 +13,11 @@ from rxtide.models.evaluation import regression_metrics, with_test_split
 from rxtide.models.store import ModelStore
 from rxtide.models.training import Experiment
 from rxtide.operators.features import CORE_FEATURES
-from rxtide.plans import forecasts, scoring, workflow
+from rxtide.plans import forecasts, scoring, streams, workflow
+from rxtide.schema import REQUEST_FIELDS, SOURCE_NAMES
 from rxtide.sources.reports import read_report
 from rxtide.sources.tables import read_sales
-from tests.helpers import assert_same_rows, sales_frame, sql_frame, values
+from tests.helpers import assert_same_rows, request_rows, sales_frame, sql_frame, values, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,13 @@ def test_the_store_prefers_a_name_then_pharmacy_models_then_the_newest(spark, tm
     model = Experiment.prepare(sales_frame(spark, {}), datasets.NOTHING).fit(linear.fit_linear)
     store = ModelStore(spark, tmp_path)
     assert store.find() is None
-    winners = {"first": "first", "second": "second", "pharmacy_a": "pharmacy_a", "B_PHARMACY": "B_PHARMACY", "last": "B_PHARMACY"}
+    winners = {
+        "first": "first",
+        "second": "second",
+        "pharmacy_a": "pharmacy_a",
+        "B_PHARMACY": "B_PHARMACY",
+        "last": "B_PHARMACY",
+    }
     for name, winner in winners.items():
         store.save(name, model, r2=0.0)
         assert store.load().name == winner
@@ -52,7 +60,8 @@ def test_the_store_prefers_a_name_then_pharmacy_models_then_the_newest(spark, tm
 
 def test_requests_are_scored_by_the_saved_linear_model(spark, awkward_source):
     answers = scoring.score_with_saved_model(spark, awkward_source).orderBy("request_id").toPandas()
-    sales, requests = (sql_frame(awkward_source, name).assign(one=1) for name in ("focused_features", "request_features"))
+    sales = sql_frame(awkward_source, "focused_features").assign(one=1)
+    requests = sql_frame(awkward_source, "request_features").assign(one=1)
     columns = ["one", *CORE_FEATURES]
     expected = requests[columns] @ np.linalg.lstsq(sales[columns], sales.units_sold)[0]
     accepted = answers[answers.status == "ok"]
@@ -84,13 +93,44 @@ def test_a_model_answers_ranges_with_more_confidence(spark, small_source, tmp_pa
     assert values(totals, "days", "units", by="request_id") == expected
     documents = scoring.result_documents(spark, small_source, model_store=store)
     assert values(documents, "day_count", "total_demand", by="request_id") == expected
-    assert scoring.forecast_requests(spark, small_source, store, adjust=False).where("final_prediction != base_prediction").isEmpty()
+    unadjusted = scoring.forecast_requests(spark, small_source, store, adjust=False)
+    assert unadjusted.where("final_prediction != base_prediction").isEmpty()
+
+
+def test_a_stream_answers_with_a_model_as_the_table_jobs_do(spark, small_source, tmp_path):
+    store = str(tmp_path / "models")
+    scoring.score_with_saved_model(spark, small_source, str(tmp_path))
+    rows = request_rows({}, {"end_date": "2024-04-01", "atc_code": "R03"}, {"drug_id": ""})
+    ranges = [{SOURCE_NAMES[name]: row.get(name) for name in REQUEST_FIELDS} for row in rows]
+    body = json.dumps(ranges + [record | {"s-Date": None} for record in ranges])
+    payloads = [{"payload_id": 1, "received_at": rows[0]["received_at"], "body": body}]
+    source = write_tables(tmp_path, request_payloads=payloads, range_requests=rows, point_requests=rows)
+    expected = [
+        *values(scoring.answer_range_requests(spark, source, model_store=store), "total_demand", by="request_id"),
+        *values(scoring.score_with_saved_model(spark, source, model_store=store), "predicted_demand", by="request_id"),
+    ]
+    assert [answer is None for answer in expected] == [False, False, True] * 2
+    streamed = streams.score_stream(spark, source, model_store=store)
+    assert values(streamed, "predicted_demand", by="record_index") == expected
+
+
+def test_history_makes_answers_follow_the_sales_of_their_series(spark, medium_source):
+    answers = scoring.score_with_history(spark, medium_source).toPandas()
+    answers = answers.merge(sql_frame(medium_source, "sanitize_requests"))
+    series = sql_frame(medium_source, "series_sales").groupby(["pharmacy_name", "drug_id"], as_index=False)
+    means = series.units_sold.mean()
+    answers = answers.merge(means, how="left")
+    assert answers.request_id.is_unique
+    assert answers.has_history.equals(answers.units_sold.notna())
+    assert answers.predicted_demand.isna().equals(answers.status == "rejected")
+    assert answers.predicted_demand.corr(answers.units_sold) > 0.7
 
 
 def test_the_older_model_answers_complete_requests_on_the_scale_of_sales(spark, medium_source):
     answers = scoring.score_legacy_requests(spark, medium_source).toPandas()
     assert len(datasets.STOCK_PROXY.numeric) + len(datasets.STOCK_PROXY.text) == 35
-    assert set(answers.request_id[answers.status == "ok"]) == set(sql_frame(medium_source, "stock_proxy_features").request_id)
+    usable = sql_frame(medium_source, "stock_proxy_features").request_id
+    assert set(answers.request_id[answers.status == "ok"]) == set(usable)
     assert answers.predicted_demand.isna().equals(answers.missing_fields.map(len) > 0)
     typical = sql_frame(medium_source, "labelled_sales").units_sold.median()
     assert answers.predicted_demand.median() == pytest.approx(typical, rel=0.5)
@@ -111,9 +151,11 @@ def test_saved_models_reproduce_their_test_scores(spark, rows, full_run):
     folder = full_run[0] / "demand_models"
     store = ModelStore(spark, folder / "models")
     for entry in read_report(spark, folder, "leaderboard").collect():
-        metrics = regression_metrics(store.load(f"pharmacy_{entry.model}").model.transform(rows.where("is_test"))).first()
+        model = store.load(f"pharmacy_{entry.model}").model
+        metrics = regression_metrics(model.transform(rows.where("is_test"))).first()
         assert (metrics.mse, metrics.mae, metrics.r2) == pytest.approx((entry.mse, entry.mae, entry.r2))
-    assert store.catalog().where("encoding = 'label' AND size(feature_order) = 20 AND training_seconds > 0").count() == 3
+    described = store.catalog().where("encoding = 'label' AND size(feature_order) = 20 AND training_seconds > 0")
+    assert described.count() == 3
 
 
 def test_the_workflow_plans_with_the_best_model(spark, small_source, full_run):

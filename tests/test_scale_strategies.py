@@ -18,8 +18,9 @@ from rxtide.workspace import SHARED_FOLDER_SETTING, materialize, output_folder,
 from tests.helpers import values
 
 DRAW = random.Random(3)
+OTHER_KEYS = [None, *map(str, range(80))]
 ROWS = [
-    {"id": index, "key": "hot" if index % 3 == 0 else DRAW.choice([None, *map(str, range(80))]), "x": DRAW.randrange(500)}
+    {"id": index, "key": "hot" if index % 3 == 0 else DRAW.choice(OTHER_KEYS), "x": DRAW.randrange(500)}
     for index in DRAW.sample(range(600), 600)
 ]
 
@@ -67,7 +68,8 @@ def test_quantiles_are_exact(any_spark):
 def test_lookup_keeps_every_row_once(any_spark):
     rows = frame(any_spark)
     lengths = rows.where("key != '7'").select("key", F.length("key").alias("length")).distinct()
-    expected = [None if row["key"] in (None, "7") else len(row["key"]) for row in sorted(ROWS, key=lambda row: row["id"])]
+    keys = [row["key"] for row in sorted(ROWS, key=lambda row: row["id"])]
+    expected = [None if key in (None, "7") else len(key) for key in keys]
     assert values(Lookup.of(lengths, ["key"]).attach(rows), "length", by="id") == expected
 
 

@@ -19,9 +19,15 @@ def export(file_id, *lines):
 
 def test_csv_sales_are_typed_by_name_and_numbered_in_order(spark, tmp_path):
     path = tmp_path / "sales.csv"
-    path.write_text(f'Unnamed: 0,{HEADER},Supply_Chain_Delay\n0,A,"Lake, ""North""",2024-05-01,12.0,NA,None\n1,B,,soon,1.5,3,\n')
+    lines = [
+        f"Unnamed: 0,{HEADER},Supply_Chain_Delay",
+        '0,A,"Lake, ""North""",2024-05-01,12.0,NA,None',
+        "1,B,,soon,1.5,3,",
+    ]
+    path.write_text("\n".join(lines))
     sales = read_sales(spark, str(path))
-    assert values(sales, "pharmacy_name", "sale_date", "units_sold", "available_stock", "supply_chain_delay", by="row_id") == [
+    columns = ("pharmacy_name", "sale_date", "units_sold", "available_stock", "supply_chain_delay")
+    assert values(sales, *columns, by="row_id") == [
         ('Lake, "North"', date(2024, 5, 1), 12, None, "None"),
         (None, None, None, 3, None),
     ]
@@ -33,7 +39,8 @@ def test_csv_sales_are_typed_by_name_and_numbered_in_order(spark, tmp_path):
 def test_reports_read_back_exactly(spark, tmp_path, file_format):
     names = [None, "", " padded ", 'a,"b"', "two\nlines", "back\\slash", "é"]
     moment = datetime(2024, 1, 2, 3, 4, 5, 678901)
-    sales = sales_frame(spark, *[{"drug_id": name, "price_per_unit": 1 / 3, "sale_timestamp": moment} for name in names])
+    rows = [{"drug_id": name, "price_per_unit": 1 / 3, "sale_timestamp": moment} for name in names]
+    sales = sales_frame(spark, *rows)
     sales = sales.withColumn("sale_timestamp", sales.sale_timestamp.cast("timestamp_ntz"))
     write_report(spark, tmp_path, {"sales": sales}, file_format)
     assert_same_rows(read_report(spark, tmp_path, "sales"), sales)
