@@ -41,9 +41,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, for large results that are read a few columns at a time."""
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for large results that are read in parts."""
     spark = rows.sparkSession
     path = output_folder(spark)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -202,6 +202,15 @@ def test_the_forest_leans_on_history_and_ignores_a_constant(spark, small_source)
     assert sum(shares[name] for name in HISTORY_FEATURES) > 0.2
 
 
+def test_a_large_forest_grows_all_its_trees_in_groves(spark):
+    rows = spark.range(40_000).toDF("row_id").withColumn("x", F.col("row_id") % 8)
+    rows = evaluation.with_test_split(rows.withColumn("units_sold", (F.col("x") - 4) ** 2))
+    trial = Experiment.prepare(rows, FeatureSet("test", ["x"])).trial(partial(trees.fit_forest, trees=6, depth=6))
+    forest = trial.model.regressor
+    assert [grove.getNumTrees for grove in forest.pipeline.stages[1:]] == [2, 2, 2]
+    assert (trial.metrics.r2, *forest.importances()) == pytest.approx((1, 1))
+
+
 def test_the_kernel_learns_a_curve_that_a_line_cannot(spark):
     x = F.col("row_id") % 40 / 10
     level = (F.col("row_id") % 3).cast("string")
