@@ -11,7 +11,7 @@ from rxtide.functions.core import or_default
 from rxtide.operators.cleaning import has_columns, present
 from rxtide.operators.encoding import UNSEEN_CODES, Scaler, Vocabulary, code_column
 from rxtide.operators.features import group_means
-from rxtide.operators.joins import Lookup
+from rxtide.operators.joins import Lookup, attach_all
 from rxtide.session import concurrently
 
 PREDICTION = "prediction"
@@ -111,21 +111,17 @@ class Encoder(Stage):
         return Inputs([f"scaled_{name}" for name in self.scaler.means], categorical)
 
     @property
-    def shuffles(self) -> bool:
-        """Whether ``look_up`` has to shuffle the rows, because one of its tables is too large to broadcast."""
-        codes = self.vocabulary.lookups() if self.vocabulary else []
-        return not all(lookup.is_small for lookup in [*self.means, *codes])
+    def lookups(self) -> list[Lookup]:
+        return [*self.means, *(self.vocabulary.lookups() if self.vocabulary else ())]
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         keys = {*self.features.text, *(key for means in self.means for key in means.keys)}
         rows = rows.withColumns({key: F.lit(None).cast("string") for key in keys - set(rows.columns)})
-        rows = rows.drop(*self.features.means)
-        for means in self.means:
-            rows = means.attach(rows)
+        rows = attach_all(rows.drop(*self.features.means), self.lookups)
         if self.vocabulary is None:
             return rows
         codes = {name: or_default(name, UNSEEN_CODES[self.encoding]) for name in map(code_column, self.features.text)}
-        return self.vocabulary.with_codes(rows).withColumns(codes)
+        return rows.withColumns(self.vocabulary.listed_codes()).withColumns(codes)
 
     def compute(self, rows: DataFrame) -> DataFrame:
         scaled = (or_default(self.scaler.scaled(name), 0.0) for name in self.scaler.means)

@@ -11,7 +11,7 @@ from rxtide.domain import TRAINING
 from rxtide.models.base import FeatureSet
 from rxtide.operators import features
 from rxtide.operators.cleaning import check_columns, clean, complete, present
-from rxtide.operators.ordering import look_back_in_blocks, numbered
+from rxtide.operators.ordering import in_sequence, look_back_in_blocks
 from rxtide.operators.request_features import PROXY_FEATURES, proxy_features
 from rxtide.schema import LABEL, NUMERIC_FACTORS, REQUEST_LEVELS, REQUEST_NAMES, ROW_ID, TEXT_COLUMNS
 from rxtide.workspace import materialize
@@ -70,7 +70,7 @@ def basic_rows(basic_features: DataFrame) -> DataFrame:
     def previous(sequence: WindowSpec) -> dict[str, Column]:
         return {name: F.lag(name, 1, 0.0).over(sequence) for name in ("rolling_mean_3", "rolling_std_3")}
 
-    in_line = numbered(basic_features, [features.SEQUENCE], "place")
+    in_line = in_sequence(basic_features, [features.SEQUENCE], "place")
     return materialize(look_back_in_blocks(in_line, "place", 1, previous).drop("place"))
 
 

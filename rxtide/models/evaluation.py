@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from rxtide.functions.core import at_least_zero, clamp, first_match, named, or_d
 from rxtide.functions.stats import SEED, band_number, random_key, random_share, varies
 from rxtide.models.base import PREDICTION, Stage
 from rxtide.operators.cleaning import require_rows
-from rxtide.operators.ordering import numbered
+from rxtide.operators.quantiles import ranked_values
 from rxtide.operators.statistics import histogram
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import shuffle_partitions
@@ -21,6 +20,8 @@ FOLD = "fold"
 FOLDS = 5
 TEST_SHARE = 0.2
 MIN_ROWS_TO_SPLIT = 10
+# Ids that agree in all but this many low bits form a run, which therefore holds at most 4096 rows.
+RUN_BITS = 12
 SHUFFLES = 5
 RING_ROWS = 1000
 
@@ -41,15 +42,20 @@ def with_random_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) ->
 
 
 def with_contiguous_folds(rows: DataFrame, order: str = ROW_ID, folds: int = FOLDS) -> DataFrame:
-    """Cut the rows, in the order of a unique column, into folds numbered from 1. The first ones take the spare rows.
+    """Cut the rows, in the order of a unique integer column, into folds from 1. The first ones take the spare rows.
 
-    Only that column is sorted, to find the value at which each fold ends.
+    No row is sorted. Counting rows per run of ids shows in which runs the folds end, and only those ids are fetched.
     """
-    size, spare = divmod(require_rows(rows.count()), folds)
-    ends = list(accumulate(size + (fold < spare) for fold in range(folds - 1)))
-    in_line = numbered(rows.select(order), [order], "place")
-    last_values = dict(in_line.where(F.col("place").isin(ends)).select("place", order).collect())
-    return rows.withColumn(FOLD, band_number(order, [last_values[end] for end in ends]))
+    run = F.shiftright(order, RUN_BITS)
+    runs = ranked_values(rows.select(F.lit(order).alias("column"), run.alias("run")), ["column"], "run")
+    total, before = F.col("group_weight"), F.col("weight_before")
+    size, spare = F.call_function("div", total, F.lit(folds)), total % folds
+    ends = F.array(*[size * fold + F.least(spare, F.lit(fold)) - before for fold in range(1, folds)])
+    located = runs.withColumn("place", F.explode(ends)).where(F.col("place").between(1, F.col("weight"))).collect()
+    require_rows(len(located))
+    ids = rows.where(run.isin([end.value for end in located])).groupBy(run).agg(F.sort_array(F.collect_list(order)))
+    ids = dict(ids.collect())
+    return rows.withColumn(FOLD, band_number(order, sorted(ids[end.value][end.place - 1] for end in located)))
 
 
 def regression_metrics(scored: DataFrame, *keys: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Least squares with an intercept, on numbers and on indicators for any number of category levels.
 
-Small categories get a weight per level in the normal equations. A large one, such as the pharmacy, is absorbed: its
-group means are subtracted from the equations, which leaves the other weights exactly as they would be with an
-indicator per level (Frisch, Waugh and Lovell). Its own effects then follow as a table that is never collected.
+Small categories get a weight per level in the normal equations. A large one, such as the pharmacy, is absorbed, and
+its effects stay a table.
 """
 
 import logging
@@ -11,18 +10,16 @@ from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, or_default
+from rxtide.models.absorption import LevelSums
 from rxtide.models.base import PREDICTION, Inputs, Stage
-from rxtide.models.moments import PART, Moments, indicator_slots, moments_of, sum_products
-from rxtide.operators.cleaning import complete
-from rxtide.operators.joins import Lookup
+from rxtide.models.moments import Moments, indicator_slots, moments_of
+from rxtide.operators.joins import Lookup, attach_all
 from rxtide.schema import LABEL
 from rxtide.session import MAX_INDICATORS, concurrently
-from rxtide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +41,11 @@ class LinearModel(Stage):
     absorbed: Mapping[str, Lookup] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, moments: Moments, inputs: Inputs, weights: np.ndarray) -> "LinearModel":
-        """The model with these weights, in the order of the moments, that passes through the moments' means."""
+    def of(cls, inputs: Inputs, intercept: float, weights: np.ndarray) -> "LinearModel":
+        """The model whose ``weights`` are in the order of the moments of ``inputs``."""
         numeric, *by_category = np.split(weights, [slot - 1 for slot in indicator_slots(inputs)])
         listed = {code: effects.tolist() for code, effects in zip(inputs.categorical, by_category)}
-        return cls(moments.intercept(weights), dict(zip(inputs.numeric, numeric.tolist())), listed)
+        return cls(intercept, dict(zip(inputs.numeric, numeric.tolist())), listed)
 
     def effect(self, code: str) -> Column:
         """What a row's level of one category adds, after ``look_up``. A null or unseen level adds nothing."""
@@ -61,27 +58,25 @@ class LinearModel(Stage):
         return sum([*terms, *map(self.effect, [*self.listed, *self.absorbed])], F.lit(self.intercept))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        for effects in self.absorbed.values():
-            rows = effects.attach(rows)
-        return rows
+        return attach_all(rows, self.absorbed.values())
 
     def compute(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTION, self.score())
 
 
-def large_categories(spark: SparkSession, inputs: Inputs) -> list[str]:
-    """The categories that find no room in the normal equations, which take the smallest ones first."""
+def split_by_size(spark: SparkSession, inputs: Inputs) -> tuple[Inputs, list[str]]:
+    """The inputs that find room in the normal equations, smallest categories first, and the categories that do not."""
     by_size = sorted(inputs.categorical, key=inputs.categorical.get)
     totals = accumulate(inputs.categorical[code] for code in by_size)
-    return [code for code, total in zip(by_size, totals) if total > MAX_INDICATORS.of(spark)]
+    large = [code for code, total in zip(by_size, totals) if total > MAX_INDICATORS.of(spark)]
+    return Inputs(inputs.numeric, {code: size for code, size in inputs.categorical.items() if code not in large}), large
 
 
 def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
     """Ordinary least squares. Several large categories are absorbed in turn until the error settles."""
-    large = large_categories(design.sparkSession, inputs)
+    small, large = split_by_size(design.sparkSession, inputs)
     if not large:
         return fit_ridge(design, inputs, penalty=0.0)
-    small = Inputs(inputs.numeric, {code: size for code, size in inputs.categorical.items() if code not in large})
     model, error = LinearModel(0.0, {}), np.inf
     for _ in range(MAX_SWEEPS):
         before = error
@@ -96,8 +91,12 @@ def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
 
 def fit_ridge(design: DataFrame, inputs: Inputs, penalty: float = 1.0) -> LinearModel:
     """Least squares plus ``penalty`` times the squared standardized weights, for inputs without large categories."""
-    moments = moments_of(design, inputs)
-    return LinearModel.of(moments, inputs, moments.least_squares(penalty))
+    return solve(moments_of(design, inputs), inputs, penalty)
+
+
+def solve(moments: Moments, inputs: Inputs, penalty: float = 0.0) -> LinearModel:
+    weights = moments.least_squares(penalty)
+    return LinearModel.of(inputs, moments.intercept(weights), weights)
 
 
 def _fit_absorbing(
@@ -106,48 +105,10 @@ def _fit_absorbing(
     """The best model, and its squared error, with the category ``code`` absorbed and the ``known`` effects fixed."""
     offsets = LinearModel(0.0, {}, absorbed=known)
     rows = offsets.look_up(design).withColumn(LABEL, F.col(LABEL) - offsets.score())
-    overall, levels = concurrently(
-        design.sparkSession, [lambda: moments_of(rows, inputs), lambda: _level_sums(rows, inputs, code)]
-    )
-    within = overall - _between_levels(levels, len(overall.products))
-    weights = within.least_squares(scales=overall.scales)
-    # Rows without a level fix the intercept. If there are none, the effects are centred on 0 instead.
-    model = LinearModel.of(within if within.count else overall, inputs, weights)
-
-    residual = constant([-model.intercept, *(-weights).tolist(), 1.0], "array<double>")
-    terms = F.zip_with("slots", "sums", lambda slot, total: residual[slot] * total)
-    effect = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.col("sums")[0]
-    effects = Lookup.of(levels.select(code, effect.alias(effect_column(code))), [code])
-    return replace(model, absorbed={**known, code: effects}), within.squared_error(model.intercept, weights)
-
-
-def _level_sums(rows: DataFrame, inputs: Inputs, code: str) -> DataFrame:
-    """Per level of ``code``, the ``sums`` of its rows' columns at their ``slots`` in the moments, the count first."""
-    *starts, label_slot = indicator_slots(inputs)
-    rows = complete(rows, code)
-    levels = rows.groupBy(code).agg(
-        constant([*range(len(inputs.numeric) + 1), label_slot], "array<int>").alias("slots"),
-        F.array(F.count("*"), *map(F.sum, [*inputs.numeric, LABEL])).alias("sums"),
+    moments, levels = concurrently(
+        design.sparkSession, [lambda: moments_of(rows, inputs), lambda: LevelSums.of(rows, inputs, code)]
     )
-    if inputs.categorical:
-        slot = F.explode(F.array(*[F.col(name) + start for name, start in zip(inputs.categorical, starts)]))
-        counts = complete(rows.select(code, slot.alias("slot")), "slot").groupBy(code, "slot").count()
-        counts = counts.groupBy(code).agg(F.collect_list(F.struct("slot", "count")).alias("counts"))
-        levels = levels.join(counts, code, "left").select(
-            code,
-            F.concat("slots", or_default("counts.slot", F.array())).alias("slots"),
-            F.concat("sums", or_default("counts.count", F.array())).alias("sums"),
-        )
-    return materialize(levels)
-
-
-def _between_levels(levels: DataFrame, width: int) -> Moments:
-    """The moments that the rows would have if each were replaced by the mean of its level."""
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        slots, sums = batch.columns
-        dense = np.zeros((batch.num_rows, width))
-        dense[slots.value_parent_indices().to_numpy(), slots.flatten().to_numpy()] = sums.flatten().to_numpy()
-        return dense.T @ (dense / dense[:, :1])
-
-    return sum_products(levels.select(F.lit(0).alias(PART), "slots", "sums"), width, products)[0]
+    fit = levels.absorb(moments)
+    effects = Lookup.of(fit.effects.toDF(code, effect_column(code)), [code])
+    model = LinearModel.of(inputs, fit.intercept, fit.weights)
+    return replace(model, absorbed={**known, code: effects}), fit.squared_error

@@ -5,7 +5,7 @@ sums are additive, so one pass serves every fold of a cross-validation and every
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, combinations_with_replacement
 
@@ -31,9 +31,6 @@ class Moments:
 
     products: np.ndarray
 
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.products + other.products)
-
     def __sub__(self, other: "Moments") -> "Moments":
         return Moments(self.products - other.products)
 
@@ -88,13 +85,18 @@ class Moments:
                 break
         return weights * scales
 
-    def squared_error(self, intercept: float, weights: Sequence[float]) -> float:
+    def squared_error(self, intercept: float, weights: np.ndarray) -> float:
         residual = np.array([intercept, *weights, -1.0])
         return float(residual @ self.products @ residual)
 
-    def r2(self, intercept: float, weights: Sequence[float]) -> float:
-        """The share of the label's variance in these rows that a linear model explains; 0 for a constant label."""
-        return float(1 - self.squared_error(intercept, weights) * self.scales[-1] ** 2) if self.scales[-1] else 0.0
+    def r2(self, squared_error: float) -> float:
+        """The share of the label's variance that a model with this error explains; 0 for a constant label."""
+        return float(1 - squared_error * self.scales[-1] ** 2) if self.scales[-1] else 0.0
+
+
+def all_but(parts: Mapping[int, Moments], left_out: int) -> Moments:
+    """The moments of the rows of all parts except one."""
+    return Moments(sum(moments.products for part, moments in parts.items() if part != left_out))
 
 
 def sum_products(rows: DataFrame, width: int, products: Callable[[pa.RecordBatch], np.ndarray]) -> dict[int, Moments]:

@@ -1,20 +1,20 @@
 """Training demand models, cross-validating them and comparing them."""
 
 import logging
-import operator
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rxtide.models.absorption import LevelSums
 from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Learner
 from rxtide.models.evaluation import FOLD, FOLDS, IS_TEST, grade, regression_metrics
-from rxtide.models.linear import LinearModel, fit_linear, large_categories
-from rxtide.models.moments import Moments, moments_by
+from rxtide.models.linear import fit_linear, solve, split_by_size
+from rxtide.models.moments import Moments, all_but, moments_by
 from rxtide.operators.cleaning import present
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import concurrently
@@ -61,7 +61,8 @@ class Experiment:
         encoder = Encoder.fit(rows.where(~F.col(IS_TEST)), features, encoding)
         kept = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD]), *encoder.inputs.columns]
         design = encoder.transform(rows).select(*kept)
-        return cls(encoder, materialize(design) if encoder.shuffles else design)
+        # Repeating broadcast joins on every pass is cheaper than storing their result. Repeating a shuffle is not.
+        return cls(encoder, design if all(lookup.is_small for lookup in encoder.lookups) else materialize(design))
 
     def fit(self, learner: Learner) -> DemandModel:
         return DemandModel(self.encoder, learner(self.design.where(~F.col(IS_TEST)), self.encoder.inputs))
@@ -100,30 +101,39 @@ class LinearFolds:
         """Each fold's R2 under the model fitted to the other folds."""
         scores = []
         for fold, held_out in self.moments.items():
-            others = self._without(fold)
+            others = all_but(self.moments, fold)
             weights = others.least_squares(ridge)
-            scores.append(held_out.r2(others.intercept(weights), weights))
+            scores.append(held_out.r2(held_out.squared_error(others.intercept(weights), weights)))
         return scores
 
     def held_out_predictions(self) -> DataFrame:
         """Every row with the ``prediction`` of the model that did not see its fold."""
-        scores = []
-        for fold in self.moments:
-            others = self._without(fold)
-            model = LinearModel.of(others, self.experiment.encoder.inputs, others.least_squares())
-            scores.append(F.when(F.col(FOLD) == fold, model.score()))
+        models = {fold: solve(all_but(self.moments, fold), self.experiment.encoder.inputs) for fold in self.moments}
+        scores = [F.when(F.col(FOLD) == fold, model.score()) for fold, model in models.items()]
         return self.experiment.design.withColumn(PREDICTION, F.coalesce(*scores))
 
-    def _without(self, fold: int) -> Moments:
-        return reduce(operator.add, (moments for number, moments in self.moments.items() if number != fold))
-
 
 def linear_fold_scores(experiment: Experiment) -> list[float]:
-    """The R2 of least squares on each fold of the encoded rows, from one pass unless a category must be absorbed."""
-    spark = experiment.design.sparkSession
-    if not large_categories(spark, experiment.encoder.inputs):
+    """The R2 of least squares on each fold of the encoded rows.
+
+    With at most one large category, all folds are fitted and scored from sums that are gathered once.
+    """
+    design, spark = experiment.design, experiment.design.sparkSession
+    inputs, large = split_by_size(spark, experiment.encoder.inputs)
+    if not large:
         return LinearFolds.of(experiment).scores()
-    return experiment.fold_scores(fit_linear)
+    if len(large) > 1:
+        return experiment.fold_scores(fit_linear)
+    moments, levels = concurrently(
+        spark, [partial(moments_by, design, inputs, F.col(FOLD)), partial(LevelSums.of, design, inputs, *large, FOLD)]
+    )
+    moments = {fold: moments[fold] for fold in FOLD_NUMBERS}
+
+    def score(fold: int) -> float:
+        fit = levels.where(F.col(FOLD) != fold).absorb(all_but(moments, fold))
+        return moments[fold].r2(levels.where(F.col(FOLD) == fold).squared_error(moments[fold], fit))
+
+    return concurrently(spark, [partial(score, fold) for fold in FOLD_NUMBERS])
 
 
 def cross_validate(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import ColumnLike, all_matches, constant, or_default, translate
 from rxtide.functions.stats import varies
 from rxtide.operators.cleaning import complete
-from rxtide.operators.joins import Lookup, row_bytes
+from rxtide.operators.joins import Lookup, attach_all, row_bytes
 from rxtide.operators.ordering import numbered
 
 ABSENT_TEXT = "default"
@@ -96,16 +96,16 @@ class Vocabulary:
         joined = [name for name in self.sizes if name not in self.listed]
         return [Lookup(self._codes(name), [name], self.size_bytes[name]) for name in joined]
 
+    def listed_codes(self) -> dict[str, Column]:
+        """The codes of each ``listed`` column."""
+        return {
+            code_column(name): translate(name, {level: code for code, level in enumerate(levels)}, "int")
+            for name, levels in self.listed.items()
+        }
+
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_code`` for every column, null for null and unseen values."""
-        for codes in self.lookups():
-            rows = codes.attach(rows)
-        return rows.withColumns(
-            {
-                code_column(name): translate(name, {level: code for code, level in enumerate(levels)}, "int")
-                for name, levels in self.listed.items()
-            }
-        )
+        return attach_all(rows, self.lookups()).withColumns(self.listed_codes())
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add the one-hot vector of all columns in sparse form: ``vector_size`` and ascending ``active_indices``."""

@@ -19,8 +19,8 @@ from rxtide.functions.demand import density_code, income_code
 from rxtide.functions.seasons import drug_category, season_code, season_of, seasonal_multiplier
 from rxtide.operators import cleaning
 from rxtide.operators.cleaning import complete, has_columns, present
-from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import look_back_in_blocks, numbered
+from rxtide.operators.joins import Lookup, attach_all
+from rxtide.operators.ordering import in_sequence, look_back_in_blocks
 from rxtide.operators.series import series_sales, with_history
 from rxtide.schema import LABEL, NUMERIC_FACTORS, ROW_ID, SERIES
 from rxtide.session import concurrently
@@ -141,9 +141,7 @@ def with_group_means(
     rows: DataFrame, groups: Mapping[str, Sequence[str]], fit_on: DataFrame | None = None
 ) -> DataFrame:
     """Add the mean units of each row's groups, taken from ``fit_on`` if given. A row without a group gets null."""
-    for means in group_means(rows if fit_on is None else fit_on, groups):
-        rows = means.attach(rows)
-    return rows
+    return attach_all(rows, group_means(rows if fit_on is None else fit_on, groups))
 
 
 def focused_rows(sales: DataFrame) -> DataFrame:
@@ -203,7 +201,7 @@ def with_table_wide_history(sales: DataFrame) -> DataFrame:
 
     window = [LABEL, "lag_1_units_sold", "lag_2_units_sold"]
     a, b, c = (F.col(name).cast("double") for name in window)
-    rows = look_back_in_blocks(numbered(sales, sale_order(), SEQUENCE), SEQUENCE, 2, previous)
+    rows = look_back_in_blocks(in_sequence(sales, sale_order(), SEQUENCE), SEQUENCE, 2, previous)
     # Built from pairwise differences, the deviation of three equal values is exactly 0.
     deviation = F.sqrt(((a - b) ** 2 + (b - c) ** 2 + (c - a) ** 2) / 6)
     rolling = {"rolling_mean_3": (a + b + c) / 3, "rolling_std_3": deviation}

@@ -1,6 +1,6 @@
 """Joining fact rows to a lookup table of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,3 +56,20 @@ class Lookup:
         salted = rows.withColumn(SALT, F.when(hot, F.spark_partition_id() % salts).otherwise(0))
         copies = self.table.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
         return salted.join(copies.hint("merge"), [*keys, SALT], "left").drop(SALT)
+
+
+def attach_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Attach several lookups. Large ones with the same keys are joined to each other first, to shuffle rows once."""
+    large: dict[tuple[str, ...], Lookup] = {}
+    for lookup in lookups:
+        keys = tuple(lookup.keys)
+        if lookup.is_small:
+            rows = lookup.attach(rows)
+        elif keys in large:
+            both = large[keys].table.join(lookup.table, list(keys), "full")
+            large[keys] = Lookup(both, keys, large[keys].size_bytes + lookup.size_bytes)
+        else:
+            large[keys] = lookup
+    for lookup in large.values():
+        rows = lookup.attach(rows)
+    return rows

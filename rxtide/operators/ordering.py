@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from rxtide.functions.core import ColumnLike
 from rxtide.operators.skew import hot_groups, in_one_task
-from rxtide.session import MAX_GROUP_ROWS
+from rxtide.session import MAX_GROUP_ROWS, shuffle_partitions
 from rxtide.sources.tables import small_table
 from rxtide.workspace import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 SLICE = "_slice"
 SHIFT = "_shift"
 BLOCK = "_block"
@@ -33,26 +33,31 @@ def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def numbered(
-    rows: DataFrame, order: Sequence[ColumnLike], name: str, kind: str = "bigint", scope: str | None = None
+    rows: DataFrame,
+    order: Sequence[ColumnLike],
+    name: str,
+    kind: str = "bigint",
+    scope: str | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Number any amount of rows from 1 in ``order``, which must leave no ties.
 
-    The rows are range-sorted into slices that number their own rows, and each slice is then shifted by the sizes of
-    those before it. The checkpoint pins the slices, whose bounds come from a sample. With ``scope``, a text column
-    with a few fixed values, each value is numbered on its own. The shifts have one row per slice and scope.
+    The rows are range-sorted into ``slices``, by default as many as their size calls for. Each numbers its own rows
+    and is then shifted by the sizes of those before it. The checkpoint pins the slices, whose bounds come from a
+    sample. With ``scope``, a text column with a few fixed values, each value is numbered on its own. The shifts have
+    one row per slice and scope.
     """
     scopes = [scope] if scope else []
-    placed = materialize(
-        rows.orderBy(*scopes, *order)
-        .withColumn(SLICE, F.spark_partition_id())
-        .withColumn(name, F.monotonically_increasing_id())
-    )
+    keys = [*scopes, *order]
+    ranged = rows.repartitionByRange(*keys) if slices is None else rows.repartitionByRange(slices, *keys)
+    places = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(ranged.sortWithinPartitions(*keys).withColumns(places))
     if in_one_task(placed):
         place = F.row_number().over(Window.partitionBy(SLICE, *scopes).orderBy(name))
         return placed.coalesce(1).select(*rows.columns, place.cast(kind).alias(name))
-    slices = placed.groupBy(SLICE, *scopes).agg(F.min(name), F.count("*")).collect()
+
     shifts, seen = [], Counter()
-    for number, *values, first, size in sorted(slices):
+    for number, *values, first, size in sorted(placed.groupBy(SLICE, *scopes).agg(F.min(name), F.count("*")).collect()):
         shifts.append((number, *values, seen[tuple(values)] + 1 - first))
         seen[tuple(values)] += size
     table = small_table(rows.sparkSession, shifts, {SLICE: "int", **dict.fromkeys(scopes, "string"), SHIFT: "bigint"})
@@ -61,6 +66,11 @@ def numbered(
     )
 
 
+def in_sequence(rows: DataFrame, order: Sequence[ColumnLike], position: str) -> DataFrame:
+    """Number fact rows for ``look_back_in_blocks``, using all shuffle partitions."""
+    return numbered(rows, order, position, slices=shuffle_partitions(rows.sparkSession))
+
+
 def ranked_by(rows: DataFrame, measure: Column, tie_break: str, name: str, scope: str | None = None) -> DataFrame:
     """Rank rows from 1 by ``measure``, highest first. The rank is null where the measure is."""
     ranked = numbered(rows, [measure.desc_nulls_last(), tie_break], name, "int", scope)
@@ -99,7 +109,7 @@ def look_back(
     hot = hot_groups(rows, keys)
     if hot is None:
         return rows.withColumns(columns(window))
-    in_line = numbered(rows.where(hot), [*keys, *order], POSITION)
+    in_line = in_sequence(rows.where(hot), [*keys, *order], POSITION)
     split = look_back_in_blocks(in_line, POSITION, depth, columns, keys).drop(POSITION)
     return rows.where(~hot).withColumns(columns(window)).unionByName(split)
 
@@ -116,6 +126,7 @@ def look_back_in_blocks(
     home, reach = F.floor(F.col(position) / size), F.floor((F.col(position) + depth) / size)
     return (
         rows.withColumn(BLOCK, F.explode(F.sequence(home, reach)))
+        .repartition(shuffle_partitions(rows.sparkSession), BLOCK)
         .withColumns(columns(Window.partitionBy(BLOCK, *keys).orderBy(position)))
         .where(F.col(BLOCK) == home)
         .drop(BLOCK)

@@ -105,6 +105,13 @@ def test_the_split_ignores_partitioning_and_spares_tiny_tables(spark):
     assert values(evaluation.with_test_split(ids.where("row_id < 9")).where("is_test"), "row_id") == [8]
 
 
+@pytest.mark.parametrize("count", [3, 12, 9001])
+def test_contiguous_folds_cope_with_sparse_and_negative_ids(any_spark, count):
+    rows = any_spark.range(count).select((F.col("id") * F.col("id") - 5000).alias("row_id"))
+    expected = [fold for fold, part in enumerate(np.array_split(range(count), 5), start=1) for _ in part]
+    assert values(evaluation.with_contiguous_folds(rows), "fold", by="row_id") == expected
+
+
 def test_ridge_and_lasso_are_at_their_minimum(spark, small_source, focused):
     found = training.fit_regularized(spark, small_source).toPandas().set_index(["model", "feature"]).coefficient
     names, label = datasets.LABEL_FREE.numeric, focused.units_sold
