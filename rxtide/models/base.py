@@ -82,7 +82,8 @@ class Encoder(Stage):
     scaler: Scaler
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, encoding: str = "label") -> "Encoder":
+    def fit_lookups(cls, rows: DataFrame, features: FeatureSet, encoding: str) -> "Encoder":
+        """Learn the group means and the vocabulary. The result can ``look_up``; ``fit_scaling`` completes it."""
         if encoding not in UNSEEN_CODES:
             raise ValueError(f"The encoding must be one of {list(UNSEEN_CODES)}, not {encoding!r}.")
         features = features.available_in(rows)
@@ -93,11 +94,16 @@ class Encoder(Stage):
                 lambda: Vocabulary.fit(rows, features.text) if features.text else None,
             ],
         )
-        as_numbers = encoding != "onehot"
-        unscaled = cls(features, encoding, means, vocabulary if as_numbers else None, Scaler({}, {}))
-        numbers = [*features.numeric, *(map(code_column, features.text) if as_numbers else ())]
-        scaler = Scaler.fit(unscaled._aligned(unscaled.look_up(rows)), numbers)
-        return cls(features, encoding, means, vocabulary, scaler)
+        return cls(features, encoding, means, vocabulary, Scaler({}, {}))
+
+    def fit_scaling(self, looked_up: DataFrame) -> "Encoder":
+        """Learn the scale of every number, group means and codes included, from training rows after ``look_up``."""
+        numbers = [*self.features.numeric, *(() if self.encoding == "onehot" else self.code_columns)]
+        return replace(self, scaler=Scaler.fit(self._aligned(looked_up), numbers))
+
+    @property
+    def code_columns(self) -> list[str]:
+        return [code_column(name) for name in self.features.text]
 
     @property
     def feature_order(self) -> list[str]:
@@ -120,7 +126,7 @@ class Encoder(Stage):
         rows = attach_all(rows.drop(*self.features.means), self.lookups)
         if self.vocabulary is None:
             return rows
-        codes = {name: or_default(name, UNSEEN_CODES[self.encoding]) for name in map(code_column, self.features.text)}
+        codes = {name: or_default(name, UNSEEN_CODES[self.encoding]) for name in self.code_columns}
         return rows.withColumns(self.vocabulary.listed_codes()).withColumns(codes)
 
     def compute(self, rows: DataFrame) -> DataFrame:

@@ -58,11 +58,14 @@ class Experiment:
         """Rows marked ``is_test`` are held out. Without that column all rows train."""
         if IS_TEST not in rows.columns:
             rows = rows.withColumn(IS_TEST, F.lit(False))
-        encoder = Encoder.fit(rows.where(~F.col(IS_TEST)), features, encoding)
-        kept = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD]), *encoder.inputs.columns]
-        design = encoder.transform(rows).select(*kept)
+        kept, is_training = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD])], ~F.col(IS_TEST)
+        encoder = Encoder.fit_lookups(rows.where(is_training), features, encoding)
+        looked_up = encoder.look_up(rows).select(*kept, *encoder.features.numeric, *encoder.code_columns)
         # Repeating broadcast joins on every pass is cheaper than storing their result. Repeating a shuffle is not.
-        return cls(encoder, design if all(lookup.is_small for lookup in encoder.lookups) else materialize(design))
+        if not all(lookup.is_small for lookup in encoder.lookups):
+            looked_up = materialize(looked_up)
+        encoder = encoder.fit_scaling(looked_up.where(is_training))
+        return cls(encoder, encoder.compute(looked_up).select(*kept, *encoder.inputs.columns))
 
     def fit(self, learner: Learner) -> DemandModel:
         return DemandModel(self.encoder, learner(self.design.where(~F.col(IS_TEST)), self.encoder.inputs))

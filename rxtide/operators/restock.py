@@ -4,17 +4,17 @@ All policies compare stock with a daily demand rate. They differ in where the ra
 their tiers. Rates taken from sales are means per row: days without a row do not count as days without demand.
 """
 
-from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.domain import SEASON_MONTHS, TRAINING, DrugClass
+from rxtide.domain import SEASONS, TRAINING
 from rxtide.functions.core import all_matches, at_least_zero, first_match, named, translate
 from rxtide.functions.dates import sale_position
 from rxtide.functions.exact import Ratio, exact
+from rxtide.functions.seasons import days_per_season, season_multipliers
 from rxtide.operators.cleaning import clean, complete, filter_sales, recent_window
 from rxtide.operators.ordering import numbered
 from rxtide.operators.series import last_known, opening_stock, series_sales
@@ -114,15 +114,14 @@ def seasonal_alerts(
     needed = sales.select(ROW_ID, *SERIES, "sale_date", LABEL, "province", "atc_code", "available_stock")
     latest = (
         series_sales(filter_sales(clean(needed), pharmacy))
-        .withColumn("tenths_per_unit", _tenths_per_unit(as_of, days))
         .groupBy(*SERIES)
         .agg(
             last_known("province").alias("province"),
-            F.max_by(F.struct(LABEL, "tenths_per_unit", "available_stock"), sale_position()).alias("last"),
+            F.max_by(F.struct(LABEL, "atc_code", "available_stock"), sale_position()).alias("last"),
         )
+        .withColumn("demand_tenths", exact("last.units_sold") * _tenths_per_unit("last.atc_code", as_of, days))
     )
-    demand = exact("last.units_sold") * F.col("last.tenths_per_unit")
-    stock = exact("last.available_stock", places=1) * 10
+    demand, stock = F.col("demand_tenths"), exact("last.available_stock", places=1) * 10
     cover = 1 + Fraction(str(safety))
     shortfall = Ratio(demand * cover.numerator - stock * cover.denominator, F.lit(10 * cover.denominator))
     days_left = Ratio(
@@ -182,13 +181,8 @@ def _shortfall(days: int) -> Ratio:
     return Ratio(exact("total_sales") * days - exact("current_stock") * F.col("row_count"), exact("row_count"))
 
 
-def _tenths_per_unit(as_of: date, days: int) -> Column:
-    """Per drug class, the sum of its multipliers over the coming days, in tenths."""
-    months = Counter((as_of + timedelta(days=ahead)).month for ahead in range(1, days + 1))
-    season_days = [sum(months[month] for month in season) for season in SEASON_MONTHS.values()]
-
-    def tenths(drug_class: DrugClass) -> int:
-        return sum(count * round(10 * factor) for count, factor in zip(season_days, drug_class.multipliers))
-
-    by_code = {code: tenths(drug_class) for code, drug_class in TRAINING.classes.items()}
-    return translate("atc_code", by_code, "int", tenths(TRAINING.fallback))
+def _tenths_per_unit(atc_code: str, as_of: date, days: int) -> Column:
+    """The sum of a drug class's multipliers over the days after ``as_of``, in tenths."""
+    season_days = days_per_season(F.date_add(F.lit(as_of), 1), F.date_add(F.lit(as_of), days))
+    multipliers = season_multipliers(atc_code, TRAINING)
+    return sum(season_days[index] * F.rint(10 * multipliers[index]) for index in range(len(SEASONS))).cast("int")
