@@ -18,7 +18,7 @@ from rxtide.functions.stats import SEED, random_key
 from rxtide.models.base import PREDICTION, Inputs, Stage
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import concurrently
-from rxtide.workspace import stage
+from rxtide.workspace import materialize, stage
 
 FOREST_TREES = 100
 FOREST_DEPTH = 10
@@ -105,12 +105,12 @@ def _fit(
     leading = _leading_input(rows, inputs)
 
     def grow(number: int, estimator: Estimator) -> Model:
-        # Bootstrap draws follow the row order. A fixed one keeps them the same when a lost partition is rebuilt.
+        # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
         own = rows.where(F.col(GROVE) == number).repartition(tasks, ROW_ID).sortWithinPartitions(leading, ROW_ID)
         estimator.setParams(
             labelCol=LABEL, predictionCol=f"{GROVE}_{number}", seed=SEED + number, maxMemoryInMB=HISTOGRAM_MEGABYTES
         )
-        return estimator.fit(assembly.transform(own))
+        return estimator.fit(materialize(assembly.transform(own).select(LABEL, "features")))
 
     grown = concurrently(spark, [partial(grow, *entry) for entry in enumerate(groves)])
     return TreeModel(inputs, PipelineModel([*assembly.stages, *grown]), len(groves))

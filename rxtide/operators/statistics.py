@@ -25,7 +25,6 @@ QUARTILES = ("q1", "median_units", "q3")
 FACTOR_LEVEL = ("factor", "factor_level")
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
-TYPICAL_ROWS = 1000
 ANOVA_TYPES = {
     "factor": "string",
     "level_count": "bigint",
@@ -102,12 +101,14 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     """Pearson's r for each pair of columns, over the rows that have both values, from one scan.
 
     Rows are summed by which of the columns they have, so that no pair needs sums of its own. Each pair then adds up
-    the patterns that hold both its columns. Values are taken relative to a typical one, to keep the sums precise.
+    the patterns that hold both its columns. Values are taken relative to the first row, to keep the sums precise.
     """
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    typical = rows.select(*names).limit(TYPICAL_ROWS).agg(*map(F.avg, names)).first()
-    columns = {name: F.col(name) for name in names}
-    shifted = rows.select(*[(columns[name] - (value or 0.0)).alias(name) for name, value in zip(names, typical)])
+    columns, no_values = {name: F.col(name) for name in names}, [None] * len(names)
+    origin = rows.select(*names).first() or no_values
+    shifted = rows.select(*[(columns[name] - float(value or 0)).alias(name) for name, value in zip(names, origin)])
+    # A row without values counts for no pair, but gives every pair its result even when the table is empty.
+    shifted = shifted.union(small_table(rows.sparkSession, [no_values], dict.fromkeys(names, "double")))
     pattern = F.concat(*[F.when(value.isNull(), "-").otherwise("+") for value in columns.values()])
     sides = {
         name: record(name=name, total=F.sum(value), squares=F.sum(value * value), low=F.min(value), high=F.max(value))

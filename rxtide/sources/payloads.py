@@ -1,7 +1,9 @@
 """The raw JSON bodies of prediction calls."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,18 @@ OBJECT_WITH_KEYS = r'^\s*+\{\s*+"'
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, however often it was delivered."""
-    return payloads.dropDuplicates(["payload_id"])
+    """Each payload once, however often it was delivered.
+
+    On a table, Spark thins out copies before it shuffles them. On a stream it does not, so that is done here, and a
+    flood of one payload cannot swamp the task that holds its state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch.column("payload_id"), return_index=True)[1])
+
+    thinned = payloads.mapInArrow(thin_out, payloads.schema) if payloads.isStreaming else payloads
+    return thinned.dropDuplicates(["payload_id"])
 
 
 def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_FIELDS) -> DataFrame:

@@ -52,6 +52,14 @@ def test_factors_with_too_many_levels_are_skipped_and_reported(spark, awkward_so
     assert analysis.categorical_drivers(spark, awkward_source, max_levels=1).isEmpty()
 
 
+def test_correlations_survive_a_large_offset_and_an_empty_table(spark):
+    sales = sales_frame(spark, *[{"units_sold": n, "available_stock": 10**12 - n} for n in range(5)])
+    columns, shown = ["available_stock", "promotion"], ("pair_count", "correlation", "signed_rank")
+    found = statistics.target_correlations(sales, columns)
+    assert values(found, *shown, by="feature") == [(5, pytest.approx(-1), 1), (5, None, None)]
+    assert values(statistics.target_correlations(sales.limit(0), columns), *shown) == [(0, None, None)] * 2
+
+
 def test_bands_include_their_upper_edge(spark):
     rows = [{"disease_outbreak": x, "price_per_unit": n + 1.0} for n, x in enumerate([0.0, 0.5, 1.0, 2.0, 2.1])]
     sales = sales_frame(spark, *rows)
