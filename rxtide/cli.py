@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -18,21 +18,28 @@ from rxtide.sources.reports import write_report
 
 FORMATS = ("csv", "json", "parquet", "orc")
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and name[0] != "_"}
+
+
+def jobs() -> Jobs:
     """The public functions of the modules in ``rxtide.plans``, by name."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         if not listed.ispkg:
-            functions = inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction)
-            found |= {name: job for name, job in functions if job.__module__ == listed.name and name[0] != "_"}
+            found |= jobs_in(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rxtide", description="Demand analytics for a pharmacy network.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rxtide", description="Run a job on the tables of a source.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -46,13 +53,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, result_dir, file_format, master = (options.pop(key) for key in ("job", "result", "format", "master"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rxtide").setLevel(logging.INFO)
     spark = build_session(master)
-    result = jobs()[name](spark, **options)
+    result = offered[name](spark, **options)
     if result_dir is None:
         result.show(truncate=40)
     else:

@@ -17,8 +17,8 @@ SALTS_PER_PARTITION = 4
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size of a row that holds numbers, text and arrays of numbers."""
-    text = [F.octet_length(name) for name, kind in table.dtypes if kind == "string"]
+    """The size of a row that holds numbers, text, bytes and arrays of numbers."""
+    text = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
     arrays = [F.array_size(name) * FIELD_BYTES for name, kind in table.dtypes if kind.startswith("array")]
     return sum((F.coalesce(size, F.lit(0)) for size in text + arrays), F.lit(FIELD_BYTES * len(table.columns)))
 
