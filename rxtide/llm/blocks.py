@@ -25,7 +25,7 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str) -> DataFrame:
+def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str, size: int = BLOCK_SIZE) -> DataFrame:
     """Add the columns ``fields``, a DDL string, that ``kernel`` computes from ``value``.
 
     Columns of the same names are replaced; all others pass through without leaving the JVM. Nothing is shuffled. A
@@ -37,7 +37,7 @@ def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str) ->
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, size):
                 found = shipped.value(block)
                 arrays = [_as_array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
@@ -48,15 +48,15 @@ def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str) ->
     return computed.select("*", F.inline(F.array(result))).drop(result)
 
 
-def blocks(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of at most ``BLOCK_ROWS`` rows and ``BLOCK_SIZE`` bytes of text or items of lists.
+def blocks(values: pa.Array, size: int = BLOCK_SIZE) -> Iterator[pa.Array]:
+    """Consecutive slices of at most ``BLOCK_ROWS`` rows and ``size`` bytes of text or items of lists.
 
     A longer value is a block of its own; no value is ever cut.
     """
     ends = bounds_of(_sizes(values))
     start = 0
     while start < len(values):
-        fitting = np.searchsorted(ends, ends[start] + BLOCK_SIZE, side="right") - 1
+        fitting = np.searchsorted(ends, ends[start] + size, side="right") - 1
         stop = int(np.clip(fitting, start + 1, start + BLOCK_ROWS))
         yield values[start:stop]
         start = stop

@@ -1,7 +1,7 @@
 """Byte-level BPE: texts to token ids and character offsets, and ids back to bytes and text."""
 
 import base64
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +14,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from rxtide.llm.blocks import as_lists, bounds_of, whole_text, with_fields
 from rxtide.llm.text import WHITE_SPACE, as_strings, from_bytes, to_bytes
 
-CACHED_CHUNKS = 500_000
-MAX_CACHED_LENGTH = 32
-CHUNKS_PER_CALL = 4096
+# The cache is searched once per block, so blocks are larger here than elsewhere.
+BLOCK_BYTES = 4 << 20
+CACHE_BYTES = 40 << 20
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def byte_alphabet() -> list[str]:
+def _byte_alphabet() -> list[str]:
     """The character that spells each byte in a vocabulary: itself if it is visible, else the next from U+0100."""
     spare = count(256)
     return [chr(byte if chr(byte).isprintable() and chr(byte) != " " else next(spare)) for byte in range(256)]
@@ -35,6 +35,7 @@ def _letter_endings() -> np.ndarray:
     return table
 
 
+ALPHABET = _byte_alphabet()
 ENDS_IN_LETTER = _letter_endings()
 IS_WHITE_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
@@ -49,23 +50,22 @@ class BytePairCodec:
     """
 
     def __init__(self, model: models.BPE, special_tokens: dict[int, str] | None = None):
-        self._tokenizer = Tokenizer(model)
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        byte_of = {character: byte for byte, character in enumerate(byte_alphabet())}
+        self._model = model
+        self._split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
+        byte_of = {character: byte for byte, character in enumerate(ALPHABET)}
         spelled = {number: text.encode() for number, text in (special_tokens or {}).items()}
-        for token, number in self._tokenizer.get_vocab().items():
+        for token, number in Tokenizer(model).get_vocab().items():
             if number not in spelled:
                 spelled[number] = bytes(byte_of[character] for character in token)
         # One more entry stands for all ids outside the vocabulary.
         self._bytes = pa.array([spelled.get(number, REPLACEMENT) for number in range(max(spelled) + 2)], pa.binary())
-        self._cache: dict[str, bytes] = {}
+        self._cached_chunks, self._cached_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def from_ranks(cls, path: str | Path) -> "BytePairCodec":
         """Read a ``.tiktoken`` file. Any two tokens that spell a third are a merge, ranked as that third."""
-        alphabet = byte_alphabet()
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        ranks = {"".join(alphabet[byte] for byte in base64.b64decode(token)): int(rank) for token, rank in lines}
+        ranks = {"".join(ALPHABET[byte] for byte in base64.b64decode(token)): int(rank) for token, rank in lines}
         merges = [
             (token[:cut], token[cut:])
             for token in sorted(ranks, key=ranks.get)
@@ -90,7 +90,7 @@ class BytePairCodec:
         data, bounds = to_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
         chunks = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        ids = self._encode_chunks(as_strings(chunks.dictionary)).take(chunks.indices)
+        ids = self._look_up(chunks.dictionary).take(chunks.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def offsets(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,21 +108,27 @@ class BytePairCodec:
         data, edges = to_bytes(self._bytes.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
         return from_bytes(data, edges[bounds_of(ids.value_lengths().fill_null(0).to_numpy())], pa.large_binary())
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        """The ids of each chunk. The cache stops growing when full: frequent chunks are among the first to arrive."""
-        packed = list(map(self._cache.get, chunks))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        calls = (missing[start : start + CHUNKS_PER_CALL] for start in range(0, len(missing), CHUNKS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast([chunks[place] for place in places], add_special_tokens=False)
-            for places in calls
-        )
-        for place, encoding in zip(missing, encodings):
-            packed[place] = np.array(encoding.ids, np.int32).tobytes()
-            if len(self._cache) < CACHED_CHUNKS and len(chunks[place]) <= MAX_CACHED_LENGTH:
-                self._cache[chunks[place]] = packed[place]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes // 4))
+    def _look_up(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks. The cache stops growing when full: frequent chunks are among the first seen."""
+        wanted = pc.index_in(self._cached_chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._cached_ids) + np.arange(len(missing))
+        new_chunks = chunks.take(missing)
+        new_ids = pa.array(map(self._tokenize, as_strings(new_chunks)), self._cached_ids.type)
+        ids = pa.concat_arrays([self._cached_ids, new_ids])
+        if ids.nbytes + self._cached_chunks.nbytes + new_chunks.nbytes <= CACHE_BYTES:
+            self._cached_chunks, self._cached_ids = pa.concat_arrays([self._cached_chunks, new_chunks]), ids
+        return ids.take(places)
+
+    def _tokenize(self, chunk: str) -> list[int]:
+        # A plain word is one piece of the split, so it needs only to be spelled in the vocabulary's alphabet.
+        if chunk.removeprefix(" ").isalpha():
+            pieces = [chunk.encode().decode("latin-1").translate(ALPHABET)]
+        else:
+            pieces = [piece for piece, _ in self._split.pre_tokenize_str(chunk)]
+        return [token.id for piece in pieces for token in self._model.tokenize(piece)]
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
@@ -139,7 +145,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFra
         return {name: as_lists(values, bounds) for name, values in columns.items()}
 
     fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_fields(docs, whole_text(text), kernel, fields)
+    return with_fields(docs, whole_text(text), kernel, fields, BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtide.llm.blocks import as_lists, bounds_of, whole_text, with_fields
-from rxtide.llm.bpe import BytePairCodec
+from rxtide.llm.bpe import BLOCK_BYTES, BytePairCodec
 from rxtide.llm.packing_plan import Pattern, plan_sequences
 from rxtide.llm.text import from_bytes
 from rxtide.session import shuffle_partitions
@@ -39,7 +39,7 @@ def cut_pieces(
         return {"pieces": as_lists(from_bytes(ids, 4 * bounds_of(lengths), pa.large_binary()), first_pieces)}
 
     texts = docs.select("doc_id", whole_text(text).alias("text"))
-    cut = with_fields(texts, F.col("text"), kernel, "pieces array<binary>")
+    cut = with_fields(texts, F.col("text"), kernel, "pieces array<binary>", BLOCK_BYTES)
     first_length = F.expr("length(pieces[0]) div 4").alias("first_length")
     pieces = cut.select("doc_id", first_length, "pieces").select("*", F.posexplode("pieces").alias("piece", "ids"))
     start = F.when(F.col("piece") > 0, F.col("first_length") + (F.col("piece") - 1) * capacity).otherwise(0)
