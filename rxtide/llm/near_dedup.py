@@ -143,12 +143,12 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, minhash: MinHash) ->
     def parts(along: Column) -> Column:
         return F.ceil(F.sum(F.when(along, 1 / TILE_SETS + F.col("n_shingles") / TILE_SHINGLES)))
 
-    grids = _spanning_components(members, "bucket", rows=parts(F.col("is_stray")), columns=parts(F.lit(True)))
+    grids = _spanning_components(members, "bucket", height=parts(F.col("is_stray")), width=parts(F.lit(True)))
     narrow = members.select("bucket", "node", "component", "is_stray")
     laid_out = salted_join(narrow, stage(grids.dropna()), "bucket", spread_by="node").join(sets, "node")
 
-    own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("rows", "columns"))
-    all_rows, all_columns = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("rows", "columns"))
+    own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("height", "width"))
+    all_rows, all_columns = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("height", "width"))
     as_target = F.transform(all_rows, lambda row: record(row=row, column=own_column, probes=False))
     as_probe = F.transform(all_columns, lambda column: record(row=own_row, column=column, probes=True))
     places = F.when(F.col("is_stray"), F.concat(as_target, as_probe)).otherwise(as_target)
