@@ -40,6 +40,11 @@ class Lookup:
     def is_small(self) -> bool:
         return self.size_bytes <= MAX_BROADCAST_BYTES.of(self.table.sparkSession)
 
+    def match(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table to ``rows`` whose keys are ids and so need no salt. The rows are never sorted."""
+        side = F.broadcast(self.table) if self.is_small else self.table.hint("shuffle_hash")
+        return rows.join(side, list(self.keys), how)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``.
 
