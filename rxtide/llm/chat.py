@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxtide.functions.core import record
 from rxtide.llm.blocks import BLOCK_ROWS, whole_text, with_fields
 from rxtide.llm.template import Template, unescape
 from rxtide.operators.joins import Lookup
@@ -104,7 +105,9 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
 
 
 def _in_order(*order: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, "role", "text"])))).alias("turns")
+    """Aggregate: the texts and the roles of a group's turns."""
+    turns = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, "role", "text"]))))
+    return F.transform(turns, lambda turn: record(text=turn["text"], role=turn["role"])).alias("turns")
 
 
 def _whole(rows: DataFrame) -> DataFrame:
