@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids and character offsets, and ids back to bytes and text."""
 
 import base64
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from rxtide.llm.text import WHITE_SPACE, as_strings, from_bytes, to_bytes
 # The cache is searched once per block, so blocks are larger here than elsewhere.
 BLOCK_BYTES = 4 << 20
 CACHE_BYTES = 40 << 20
+TOKEN_FIELDS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -137,15 +139,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFra
     A null or empty text has no tokens, and a long one is encoded whole. Every row is treated on its own, so repeated
     rows stay repeated and an empty table stays empty. Columns of the same names are replaced.
     """
-
-    def kernel(texts: pa.Array) -> dict:
-        ids, bounds = codec.encode(texts)
-        starts, ends = codec.offsets(texts, ids, bounds)
-        columns = {"token_ids": ids, "token_starts": starts, "token_ends": ends}
-        return {name: as_lists(values, bounds) for name, values in columns.items()}
-
-    fields = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-    return with_fields(docs, whole_text(text), kernel, fields, BLOCK_BYTES)
+    return with_fields(docs, whole_text(text), partial(_encode_block, codec), TOKEN_FIELDS, BLOCK_BYTES)
 
 
 def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> DataFrame:
@@ -160,6 +154,23 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> Dat
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """The columns of ``encode`` and the ``decoded_bytes`` of its ids, with one Python worker per task and not two."""
+
+    def kernel(texts: pa.Array) -> dict[str, pa.Array]:
+        encoded = _encode_block(codec, texts)
+        return encoded | {"decoded_bytes": codec.decode(encoded["token_ids"])}
+
+    return with_fields(docs, whole_text(text), kernel, f"{TOKEN_FIELDS}, decoded_bytes binary", BLOCK_BYTES)
+
+
+def _encode_block(codec: BytePairCodec, texts: pa.Array) -> dict[str, pa.Array]:
+    ids, bounds = codec.encode(texts)
+    starts, ends = codec.offsets(texts, ids, bounds)
+    columns = {"token_ids": ids, "token_starts": starts, "token_ends": ends}
+    return {name: as_lists(values, bounds) for name, values in columns.items()}
+
+
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the split cuts whatever surrounds them.
 

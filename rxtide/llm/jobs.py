@@ -27,14 +27,13 @@ def tokenize_documents(spark: SparkSession, source: str, tokenizer_dir: str | No
     ``covered_chars``, the code points from its first token's start to its last token's end.
     """
     codec = bpe.BytePairCodec.from_ranks(vocabulary_file(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, source, "documents"), codec)
     covered = F.coalesce(F.try_element_at("token_ends", F.lit(-1)) - F.get("token_starts", 0), F.lit(0))
-    return bpe.decode(encoded.select("doc_id", "token_ids", covered.alias("covered_chars")), codec).select(
+    return bpe.round_trip(read_corpus_table(spark, source, "documents"), codec).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.col("covered_chars").cast("bigint"),
+        covered.cast("bigint").alias("covered_chars"),
     )
 
 
