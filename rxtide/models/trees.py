@@ -1,23 +1,20 @@
 """Random forests and gradient-boosted trees, trained by MLlib."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import or_default
-from rxtide.functions.stats import SEED, random_key
+from rxtide.functions.stats import SEED
 from rxtide.models.base import PREDICTION, Inputs, Stage
 from rxtide.schema import LABEL, ROW_ID
-from rxtide.session import concurrently
 from rxtide.workspace import materialize, stage
 
 FOREST_TREES = 100
@@ -26,9 +23,6 @@ BOOSTED_TREES = 20
 BOOSTED_DEPTH = 4
 LEARNING_RATE = 0.3
 
-GROVE = "grove"
-MAX_GROVES = 10
-MIN_GROVE_ROWS = 10_000
 # Every task builds and ships a histogram for every open node, so tasks should be neither tiny nor too few.
 MIN_TASK_ROWS = 3_000
 MAX_TASK_ROWS = 500_000
@@ -37,44 +31,30 @@ HISTOGRAM_MEGABYTES = 64
 
 @dataclass(frozen=True, eq=False)
 class TreeModel(Stage):
-    """A pipeline that ends in ``groves`` tree ensembles of equal size, whose predictions are averaged."""
+    """A pipeline that assembles the inputs and ends in one ensemble of trees."""
 
     inputs: Inputs
     pipeline: PipelineModel
-    groves: int
 
     def compute(self, rows: DataFrame) -> DataFrame:
-        mean = sum(F.col(f"{GROVE}_{number}") for number in range(self.groves)) / self.groves
-        return self.pipeline.transform(_with_slots(rows, self.inputs)).select(*rows.columns, mean.alias(PREDICTION))
+        return self.pipeline.transform(_with_slots(rows, self.inputs)).select(*rows.columns, PREDICTION)
 
     def importances(self) -> list[float]:
         """Each input's share of the reduction in squared error. A category gets the sum over its indicators."""
         levels = self.pipeline.stages[0].categorySizes if self.inputs.categorical else []
         *starts, _ = accumulate([*[1] * len(self.inputs.numeric), *levels], initial=0)
-        shares = [grove.featureImportances.toArray() for grove in self.pipeline.stages[-self.groves :]]
-        return np.add.reduceat(np.mean(shares, axis=0), starts).tolist()
+        return np.add.reduceat(self.pipeline.stages[-1].featureImportances.toArray(), starts).tolist()
 
 
 def fit_forest(
-    design: DataFrame,
-    inputs: Inputs,
-    trees: int = FOREST_TREES,
-    depth: int = FOREST_DEPTH,
-    max_groves: int = MAX_GROVES,
-    side_by_side: int = 1,
+    design: DataFrame, inputs: Inputs, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, side_by_side: int = 1
 ) -> TreeModel:
-    """A random forest in which every input is eligible at every split.
+    """A random forest in which every tree draws from all rows, and every input is eligible at every split.
 
-    Training costs rows times trees, yet a tree of limited depth gains little from ever more rows. A large table is
-    therefore dealt at random among up to ``max_groves`` groves, each of which grows its part of the trees on bootstrap
-    draws from its own rows. Every row belongs to one grove. ``side_by_side`` is the number of fits that share the
-    cluster's cores, as the folds of a cross-validation do.
+    ``side_by_side`` is the number of fits that share the cluster's cores, as the folds of a cross-validation do.
     """
-    count = design.count()
-    most = max(1, min(max_groves, count // MIN_GROVE_ROWS))
-    groves = max(number for number in range(1, most + 1) if trees % number == 0)
-    settings = {"numTrees": trees // groves, "maxDepth": depth, "featureSubsetStrategy": "all", "cacheNodeIds": True}
-    return _fit([RandomForestRegressor(**settings) for _ in range(groves)], design, inputs, count, side_by_side)
+    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", cacheNodeIds=True)
+    return _fit(forest, design, inputs, side_by_side)
 
 
 def fit_boosted(
@@ -86,34 +66,23 @@ def fit_boosted(
 ) -> TreeModel:
     """Gradient-boosted trees with squared loss."""
     boosting = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared")
-    return _fit([boosting], design, inputs, design.count())
+    return _fit(boosting, design, inputs)
 
 
-def _fit(
-    groves: Sequence[Estimator], design: DataFrame, inputs: Inputs, count: int, side_by_side: int = 1
-) -> TreeModel:
-    spark = design.sparkSession
+def _fit(estimator: Estimator, design: DataFrame, inputs: Inputs, side_by_side: int = 1) -> TreeModel:
     slots, vectors = ([f"{code}_{suffix}" for code in inputs.categorical] for suffix in ("slot", "vector"))
     one_hot = [OneHotEncoder(inputCols=slots, outputCols=vectors, handleInvalid="keep")] if slots else []
     assembler = VectorAssembler(inputCols=[*inputs.numeric, *vectors], outputCol="features")
 
-    dealt = F.pmod(random_key(GROVE), len(groves)).alias(GROVE)
-    rows = stage(_with_slots(design, inputs).select(ROW_ID, LABEL, *inputs.numeric, *slots, dealt), GROVE)
+    rows = stage(_with_slots(design, inputs).select(ROW_ID, LABEL, *inputs.numeric, *slots))
     assembly = Pipeline(stages=[*one_hot, assembler]).fit(rows)
-    grove_rows, cores = count / len(groves), spark.sparkContext.defaultParallelism / side_by_side / len(groves)
-    tasks = math.ceil(max(1, min(cores, grove_rows / MIN_TASK_ROWS), grove_rows / MAX_TASK_ROWS))
-    leading = _leading_input(rows, inputs)
-
-    def grow(number: int, estimator: Estimator) -> Model:
-        # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
-        own = rows.where(F.col(GROVE) == number).repartition(tasks, ROW_ID).sortWithinPartitions(leading, ROW_ID)
-        estimator.setParams(
-            labelCol=LABEL, predictionCol=f"{GROVE}_{number}", seed=SEED + number, maxMemoryInMB=HISTOGRAM_MEGABYTES
-        )
-        return estimator.fit(materialize(assembly.transform(own).select(LABEL, "features")))
-
-    grown = concurrently(spark, [partial(grow, *entry) for entry in enumerate(groves)])
-    return TreeModel(inputs, PipelineModel([*assembly.stages, *grown]), len(groves))
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism / side_by_side
+    tasks = math.ceil(max(1, min(cores, count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
+    # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
+    ordered = rows.repartition(tasks, ROW_ID).sortWithinPartitions(_leading_input(rows, inputs), ROW_ID)
+    estimator.setParams(labelCol=LABEL, predictionCol=PREDICTION, seed=SEED, maxMemoryInMB=HISTOGRAM_MEGABYTES)
+    ensemble = estimator.fit(materialize(assembly.transform(ordered).select(LABEL, "features")))
+    return TreeModel(inputs, PipelineModel([*assembly.stages, ensemble]))
 
 
 def _leading_input(rows: DataFrame, inputs: Inputs) -> str:
