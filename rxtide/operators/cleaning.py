@@ -14,7 +14,7 @@ from rxtide.functions.seasons import season_of
 from rxtide.functions.stats import SEED, random_key, random_share
 from rxtide.functions.text import parse_moment, parse_number
 from rxtide.operators.quantiles import column_medians
-from rxtide.schema import LABEL, REQUIRED_COLUMNS, ROW_ID, SERIES
+from rxtide.schema import LABEL, REQUIRED_COLUMNS, ROW_ID, SALES_TYPES, SERIES
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,12 @@ def has_columns(rows: DataFrame, *columns: str) -> bool:
     return set(columns) <= set(rows.columns)
 
 
+def select_or_null(sales: DataFrame, *columns: str) -> DataFrame:
+    """The named sales columns. One that the table lacks is null throughout."""
+    absent = {name: F.lit(None).cast(SALES_TYPES[name]) for name in columns if name not in sales.columns}
+    return sales.withColumns(absent).select(*columns)
+
+
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all of ``columns``. Unlike ``dropna``, this filter reaches the file scan."""
     return rows.where(all_filled(*columns))

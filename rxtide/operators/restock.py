@@ -4,6 +4,7 @@ All policies compare stock with a daily demand rate. They differ in where the ra
 their tiers. Rates taken from sales are means per row: days without a row do not count as days without demand.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ from rxtide.functions.core import all_matches, at_least_zero, first_match, named
 from rxtide.functions.dates import sale_position
 from rxtide.functions.exact import Ratio, exact
 from rxtide.functions.seasons import days_per_season, season_multipliers
-from rxtide.operators.cleaning import clean, complete, filter_sales, recent_window
+from rxtide.operators.cleaning import clean, complete, filter_sales, recent_window, select_or_null
 from rxtide.operators.ordering import numbered
 from rxtide.operators.series import last_known, opening_stock, series_sales
 from rxtide.schema import LABEL, ROW_ID, SERIES
@@ -41,8 +42,11 @@ def stocked_sales(sales: DataFrame) -> DataFrame:
     return complete(series_sales(sales), "available_stock")
 
 
-def stock_positions(sales: DataFrame) -> DataFrame:
-    """Per series: rows, units sold, last day and last stock. Fixed state per series, so it also runs on streams."""
+def stock_positions(sales: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
+    """Per series: rows, units sold, last day and last stock. Fixed state per series, so it also runs on streams.
+
+    Each ``traced`` column of the row that gave the stock comes along as ``stock_<name>``.
+    """
     return (
         stocked_sales(sales)
         .groupBy(*SERIES)
@@ -51,15 +55,16 @@ def stock_positions(sales: DataFrame) -> DataFrame:
             F.sum(LABEL).alias("total_sales"),
             F.max("sale_date").alias("last_sale_date"),
             F.max_by("available_stock", sale_position()).alias("current_stock"),
+            *[F.max_by(name, sale_position()).alias(f"stock_{name}") for name in traced],
         )
     )
 
 
 def plan_from_recent_sales(
-    sales: DataFrame, lookback_days: int = PLANNING_DAYS, horizon: int = PLANNING_DAYS
+    sales: DataFrame, lookback_days: int = PLANNING_DAYS, horizon: int = PLANNING_DAYS, traced: Sequence[str] = ()
 ) -> DataFrame:
     """Whole units to order at the recent sales rate. A series exactly on a tier limit takes the more urgent tier."""
-    return stock_positions(recent_window(stocked_sales(sales), lookback_days)).select(
+    return stock_positions(recent_window(stocked_sales(sales), lookback_days), traced).select(
         *SERIES,
         _demand(1).alias("avg_daily_sales"),
         "total_sales",
@@ -68,6 +73,7 @@ def plan_from_recent_sales(
         _demand(horizon).alias(f"forecast_{horizon}_day"),
         at_least_zero(_shortfall(horizon).whole()).alias("restock_needed"),
         _days_left().tier(PRIORITY_DAYS, LOWEST_TIER, inclusive=True).alias("priority"),
+        *[f"stock_{name}" for name in traced],
     )
 
 
@@ -111,7 +117,7 @@ def seasonal_alerts(
 
     Demand is counted in tenths of a unit, the precision of the multipliers, so all arithmetic is exact.
     """
-    needed = sales.select(ROW_ID, *SERIES, "sale_date", LABEL, "province", "atc_code", "available_stock")
+    needed = select_or_null(sales, ROW_ID, *SERIES, "sale_date", LABEL, "province", "atc_code", "available_stock")
     latest = (
         series_sales(filter_sales(clean(needed), pharmacy))
         .groupBy(*SERIES)

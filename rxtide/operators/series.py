@@ -1,6 +1,7 @@
 """Operators on series: the sales of one drug at one pharmacy, in order of date and position in the history."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import ColumnLike, all_filled, or_default
 from rxtide.functions.dates import each_day, sale_order, sale_position
 from rxtide.operators.cleaning import complete, latest_date
+from rxtide.operators.joins import Lookup
 from rxtide.operators.ordering import look_back
 from rxtide.schema import LABEL, ROW_ID, SERIES
 
 WEEK = 7
+EPOCH = date(1970, 1, 1)
 HISTORY_COLUMNS = ("prev_day_sales", "prev_week_sales", "rolling_7day_mean", "prior_7day_mean")
 
 
@@ -20,6 +23,11 @@ def series_sales(sales: DataFrame) -> DataFrame:
     return complete(sales, *SERIES, "sale_date", LABEL)
 
 
+def latest_series_day(sales: DataFrame) -> date:
+    """The last day on which any series sold. Without series every plan is empty, so any fixed day serves."""
+    return latest_date(series_sales(sales)) or EPOCH
+
+
 def distinct_series(sales: DataFrame) -> DataFrame:
     return series_sales(sales).select("drug_id", "pharmacy_name", "province").distinct()
 
@@ -44,16 +52,13 @@ def latest_values(sales: DataFrame) -> DataFrame:
 
 
 def latest_row(sales: DataFrame) -> DataFrame:
-    """Per series, the first whole row of its latest day, with that day's ``series_last_stock``."""
-    return (
-        series_sales(sales)
-        .groupBy(*SERIES)
-        .agg(
-            F.max_by(F.struct(*sales.columns), sale_position(within_day=-1)).alias("latest"),
-            opening_stock().alias("series_last_stock"),
-        )
-        .select("latest.*", "series_last_stock")
-    )
+    """Per series, the first whole row of its latest day, with that day's ``series_last_stock``.
+
+    The row's id is found on narrow columns, without a sort. Ids are unique, so joining them back has no hot key.
+    """
+    rows, first_id = series_sales(sales), F.max_by(ROW_ID, sale_position(within_day=-1))
+    found = rows.groupBy(*SERIES).agg(first_id.alias(ROW_ID), opening_stock().alias("series_last_stock"))
+    return Lookup.of(found.drop(*SERIES), [ROW_ID]).match(rows).select(*sales.columns, "series_last_stock")
 
 
 def with_table_last_stock(latest: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,6 +70,7 @@ def with_table_last_stock(latest: DataFrame, sales: DataFrame) -> DataFrame:
 def with_history(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Add ``HISTORY_COLUMNS``, and the previous row's value of each ``carried`` column as ``prior_<name>``.
 
+    ``seventh_last_sales`` counts back from the row itself: it is the ``prev_week_sales`` of whatever comes next.
     Steps count rows, not days. Missing history is 0. Rows without pharmacy or drug belong to no series: each forms
     a group of its own, so that they do not pile up in one task, and gets 0 throughout.
     """
@@ -74,6 +80,7 @@ def with_history(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         return {
             "prev_day_sales": F.lag(LABEL, 1, 0).over(series),
             "prev_week_sales": F.lag(LABEL, WEEK, 0).over(series),
+            "seventh_last_sales": F.lag(LABEL, WEEK - 1, 0).over(series),
             "rolling_7day_mean": F.when(in_series, F.avg(LABEL).over(series.rowsBetween(1 - WEEK, 0))).otherwise(0.0),
             "prior_7day_mean": or_default(F.avg(LABEL).over(series.rowsBetween(-WEEK, -1)), 0.0),
             **{f"prior_{name}": F.lag(name, 1, 0).over(series) for name in carried},
