@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import or_default
 from rxtide.operators.cleaning import has_columns, present
 from rxtide.operators.encoding import UNSEEN_CODES, Scaler, Vocabulary, code_column
-from rxtide.operators.features import group_means
+from rxtide.operators.features import GroupTotals
 from rxtide.operators.joins import Lookup, attach_all
 from rxtide.session import concurrently
 
@@ -83,22 +83,29 @@ class Encoder(Stage):
 
     @classmethod
     def fit_lookups(cls, rows: DataFrame, features: FeatureSet, encoding: str) -> "Encoder":
-        """Learn the group means and the vocabulary. The result can ``look_up``; ``fit_scaling`` completes it."""
+        """Learn group means and vocabulary in one scan. The result can ``look_up``; ``fit_scaling`` completes it."""
         if encoding not in UNSEEN_CODES:
             raise ValueError(f"The encoding must be one of {list(UNSEEN_CODES)}, not {encoding!r}.")
         features = features.available_in(rows)
+        groups = [*features.means.values(), *([name] for name in features.text)]
+        totals = GroupTotals.of(rows, groups) if groups else None
         means, vocabulary = concurrently(
             rows.sparkSession,
             [
-                lambda: group_means(rows, features.means),
-                lambda: Vocabulary.fit(rows, features.text) if features.text else None,
+                lambda: totals.means(features.means) if features.means else [],
+                lambda: Vocabulary.fit(totals.table, features.text) if features.text else None,
             ],
         )
         return cls(features, encoding, means, vocabulary, Scaler({}, {}))
 
-    def fit_scaling(self, looked_up: DataFrame) -> "Encoder":
-        """Learn the scale of every number, group means and codes included, from training rows after ``look_up``."""
+    def fit_scaling(self, looked_up: DataFrame, wanted: bool = True) -> "Encoder":
+        """Learn the scale of every number, group means and codes included, from training rows after ``look_up``.
+
+        If it is not ``wanted``, and no means are needed to fill nulls, the numbers stay as they are.
+        """
         numbers = [*self.features.numeric, *(() if self.encoding == "onehot" else self.code_columns)]
+        if not wanted and self.features.missing is not None:
+            return replace(self, scaler=Scaler(dict.fromkeys(numbers, 0.0), dict.fromkeys(numbers, 1.0)))
         return replace(self, scaler=Scaler.fit(self._aligned(looked_up), numbers))
 
     @property

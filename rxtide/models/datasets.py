@@ -4,17 +4,17 @@ Turnover and the rolling means contain the very units that a model is to predict
 previous row instead, since otherwise any model scores nearly perfectly and forecasts nothing.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 
 from rxtide.domain import TRAINING
 from rxtide.models.base import FeatureSet
 from rxtide.operators import features
 from rxtide.operators.cleaning import check_columns, clean, complete, present
-from rxtide.operators.ordering import in_sequence, look_back_in_blocks
-from rxtide.operators.request_features import PROXY_FEATURES, proxy_features
+from rxtide.operators.request_features import PROXY_FEATURES, PROXY_VARIANTS, proxy_features
 from rxtide.schema import LABEL, NUMERIC_FACTORS, REQUEST_LEVELS, REQUEST_NAMES, ROW_ID, TEXT_COLUMNS
-from rxtide.workspace import materialize
+from rxtide.workspace import stage
 
 PRIOR_VALUES = {"stock_turnover_ratio": "prior_stock_turnover_ratio", "rolling_7day_mean": "prior_7day_mean"}
 
@@ -41,11 +41,13 @@ WIDE = FeatureSet(
 )
 BASIC = FeatureSet("basic", (*features.ROLLING_FEATURES, *features.BASIC_FILLED))
 STOCK_PROXY = FeatureSet("stock_proxy", PROXY_FEATURES, (*REQUEST_NAMES, *REQUEST_LEVELS))
+# A saved model tells by the name of its feature set which variant of the estimates it was trained on.
+STOCK_PROXIES = {variant: replace(STOCK_PROXY, name=f"stock_proxy_{variant}") for variant in PROXY_VARIANTS}
 
 
 def focused_history(sales: DataFrame) -> DataFrame:
     """The focused features as they stand after each sale, stored for the many passes that training makes."""
-    return materialize(features.focused_rows(check_columns(sales)))
+    return stage(features.focused_rows(check_columns(sales)))
 
 
 def without_label(history: DataFrame) -> DataFrame:
@@ -54,26 +56,22 @@ def without_label(history: DataFrame) -> DataFrame:
 
 
 def focused_rows(sales: DataFrame, leaky: bool = False) -> DataFrame:
-    """Rows for ``FOCUSED`` and ``LABEL_FREE``. ``leaky`` keeps the label in the features, for comparison only."""
+    """Rows for ``FOCUSED``. ``leaky`` keeps the label in the features, for comparison only."""
     history = focused_history(sales)
     return history if leaky else without_label(history)
 
 
+def label_free_rows(sales: DataFrame) -> DataFrame:
+    """Rows for ``LABEL_FREE``, stored without any column that it does not read."""
+    rows = features.focused_rows(check_columns(sales))
+    return stage(rows.select(ROW_ID, LABEL, *present(rows, LABEL_FREE.numeric)))
+
+
 def core_rows(sales: DataFrame) -> DataFrame:
     """Rows for ``CORE``."""
     return features.with_market_features(clean(check_columns(sales)), TRAINING)
 
 
-def basic_rows(basic_features: DataFrame) -> DataFrame:
-    """Rows for ``BASIC``, from the basic feature table: the rolling statistics move down by one row."""
-
-    def previous(sequence: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(name, 1, 0.0).over(sequence) for name in ("rolling_mean_3", "rolling_std_3")}
-
-    in_line = in_sequence(basic_features, [features.SEQUENCE], "place")
-    return materialize(look_back_in_blocks(in_line, "place", 1, previous).drop("place"))
-
-
 def stock_proxy_rows(sales: DataFrame, variant: str) -> DataFrame:
     """Rows for ``STOCK_PROXY``: sales as a request would describe them, so that training and scoring agree."""
     rows = complete(check_columns(sales), LABEL, "sale_date").withColumns(proxy_features(variant, "sale_date"))

@@ -1,14 +1,14 @@
 """Splitting rows, measuring errors and finding out which inputs matter."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import at_least_zero, clamp, first_match, named, or_default, record
 from rxtide.functions.stats import SEED, band_number, random_key, random_share, varies
-from rxtide.models.base import PREDICTION, Stage
+from rxtide.models.base import PREDICTION
 from rxtide.operators.cleaning import require_rows
 from rxtide.operators.quantiles import ranked_values
 from rxtide.operators.statistics import histogram
@@ -92,34 +92,29 @@ def residual_summary(scored: DataFrame) -> DataFrame:
 
 
 def permutation_importances(
-    design: DataFrame, regressor: Stage, columns: Sequence[str], shuffles: int = SHUFFLES, seed: int = SEED
+    scored: DataFrame, weights: Mapping[str, float], shuffles: int = SHUFFLES, seed: int = SEED
 ) -> list[float]:
-    """For each numeric input, the mean fall in R2 when its values are shuffled among the rows.
+    """For each input of a linear model, the mean fall in R2 when its values are shuffled among the ``scored`` rows.
 
     Rows are dealt at random into small rings, whatever their pharmacy, drug or date. Each shuffle hands every row the
-    values from one more place along its ring, so the data moves only once for all shuffles and inputs.
+    values from one more place along its ring, so the data moves only once for all shuffles and inputs. Nothing is
+    scored again: a swap moves a row's error by the input's weight times the difference of the two values.
     """
-    count, variance = design.agg(F.count("*"), F.when(varies(LABEL), F.var_pop(LABEL))).first()
+    count, variance = scored.agg(F.count("*"), F.when(varies(LABEL), F.var_pop(LABEL))).first()
     if variance is None:
-        return [0.0] * len(columns)
+        return [0.0] * len(weights)
     ring = F.pmod(random_key("ring", seed), math.ceil(count / RING_ROWS))
-    member = F.array(random_share("place", seed), LABEL, *columns)
+    member = F.array(random_share("place", seed), F.col(LABEL) - F.col(PREDICTION), *weights)
     own, other, members = F.col("own"), F.col("other"), F.col("members")
-    swaps = {
-        name: F.when(F.col("swapped") == index, other[index + 2]).otherwise(own[index + 2])
-        for index, name in enumerate(columns)
-    }
     along = [members[(F.col("place") + step) % F.size(members)] for step in range(1, shuffles + 1)]
-    variants = (
-        design.select(ring.alias("ring"), member.alias("member"))
-        .repartition(shuffle_partitions(design.sparkSession), "ring")
+    moves = [weight * (own[place] - other[place]) for place, weight in enumerate(weights.values(), start=2)]
+    rises = (
+        scored.select(ring.alias("ring"), member.alias("member"))
+        .repartition(shuffle_partitions(scored.sparkSession), "ring")
         .groupBy("ring")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .select(members, F.posexplode(members).alias("place", "own"))
         .select(own, F.explode(F.array(*along)).alias("other"))
-        .withColumn("swapped", F.explode(F.sequence(F.lit(-1), F.lit(len(columns) - 1))))
-        .select("swapped", own[1].alias(LABEL), *named(swaps))
+        .agg(*[F.avg(move * (2 * own[1] + move)) for move in moves])
     )
-    errors = regressor.transform(variants).select("swapped", (F.col(LABEL) - F.col(PREDICTION)).alias("error"))
-    mse = dict(errors.groupBy("swapped").agg(F.avg(F.col("error") * F.col("error"))).collect())
-    return [(mse[index] - mse[-1]) / variance for index in range(len(columns))]
+    return [rise / variance for rise in rises.first()]

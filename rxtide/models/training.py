@@ -10,16 +10,15 @@ from statistics import fmean, pstdev
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxtide.models.absorption import LevelSums
 from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Learner
 from rxtide.models.evaluation import FOLD, FOLDS, IS_TEST, grade, regression_metrics
-from rxtide.models.linear import fit_linear, solve, split_by_size
+from rxtide.models.linear import solve
 from rxtide.models.moments import Moments, all_but, moments_by
 from rxtide.operators.cleaning import present
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import concurrently
 from rxtide.sources.tables import small_table
-from rxtide.workspace import materialize
+from rxtide.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +53,14 @@ class Experiment:
     design: DataFrame
 
     @classmethod
-    def prepare(cls, rows: DataFrame, features: FeatureSet, encoding: str = "label") -> "Experiment":
-        """Rows marked ``is_test`` are held out. Without that column all rows train."""
+    def prepare(
+        cls, rows: DataFrame, features: FeatureSet, encoding: str = "label", scaled: bool = True
+    ) -> "Experiment":
+        """Rows marked ``is_test`` are held out. Without that column all rows train.
+
+        A linear fit takes the scale of its inputs from its own moments. Unless its weights are to be compared, turning
+        ``scaled`` off gives the same predictions with one pass less.
+        """
         if IS_TEST not in rows.columns:
             rows = rows.withColumn(IS_TEST, F.lit(False))
         kept, is_training = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD])], ~F.col(IS_TEST)
@@ -63,8 +68,8 @@ class Experiment:
         looked_up = encoder.look_up(rows).select(*kept, *encoder.features.numeric, *encoder.code_columns)
         # Repeating broadcast joins on every pass is cheaper than storing their result. Repeating a shuffle is not.
         if not all(lookup.is_small for lookup in encoder.lookups):
-            looked_up = materialize(looked_up)
-        encoder = encoder.fit_scaling(looked_up.where(is_training))
+            looked_up = stage(looked_up)
+        encoder = encoder.fit_scaling(looked_up.where(is_training), scaled)
         return cls(encoder, encoder.compute(looked_up).select(*kept, *encoder.inputs.columns))
 
     def fit(self, learner: Learner) -> DemandModel:
@@ -116,29 +121,6 @@ class LinearFolds:
         return self.experiment.design.withColumn(PREDICTION, F.coalesce(*scores))
 
 
-def linear_fold_scores(experiment: Experiment) -> list[float]:
-    """The R2 of least squares on each fold of the encoded rows.
-
-    With at most one large category, all folds are fitted and scored from sums that are gathered once.
-    """
-    design, spark = experiment.design, experiment.design.sparkSession
-    inputs, large = split_by_size(spark, experiment.encoder.inputs)
-    if not large:
-        return LinearFolds.of(experiment).scores()
-    if len(large) > 1:
-        return experiment.fold_scores(fit_linear)
-    moments, levels = concurrently(
-        spark, [partial(moments_by, design, inputs, F.col(FOLD)), partial(LevelSums.of, design, inputs, *large, FOLD)]
-    )
-    moments = {fold: moments[fold] for fold in FOLD_NUMBERS}
-
-    def score(fold: int) -> float:
-        fit = levels.where(F.col(FOLD) != fold).absorb(all_but(moments, fold))
-        return moments[fold].r2(levels.where(F.col(FOLD) == fold).squared_error(moments[fold], fit))
-
-    return concurrently(spark, [partial(score, fold) for fold in FOLD_NUMBERS])
-
-
 def cross_validate(
     rows: DataFrame, features: FeatureSet, encoding: str, learners: Mapping[str, Learner]
 ) -> dict[str, list[float]]:

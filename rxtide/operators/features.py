@@ -7,9 +7,9 @@ input columns are absent is skipped. Some features contain the label; ``rxtide.m
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.domain import SEASON_PERIODS, SEASON_RISKS, SERVING, TRAINING, Profile
@@ -19,11 +19,10 @@ from rxtide.functions.demand import density_code, income_code
 from rxtide.functions.seasons import drug_category, season_code, season_of, seasonal_multiplier
 from rxtide.operators import cleaning
 from rxtide.operators.cleaning import complete, has_columns, present
-from rxtide.operators.joins import Lookup, attach_all
-from rxtide.operators.ordering import in_sequence, look_back_in_blocks
+from rxtide.operators.joins import Lookup, attach_all, row_bytes
+from rxtide.operators.ordering import sorted_slices, with_lags
 from rxtide.operators.series import series_sales, with_history
 from rxtide.schema import LABEL, NUMERIC_FACTORS, ROW_ID, SERIES
-from rxtide.session import concurrently
 from rxtide.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -127,14 +126,35 @@ def stock_turnover() -> Column:
     return or_default(F.try_divide(LABEL, F.col("available_stock") + 1), 0.0)
 
 
-def group_means(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> list[Lookup]:
-    """For each named grouping whose columns are present, the mean units per group, ready to attach to any rows."""
+@dataclass(frozen=True, eq=False)
+class GroupTotals:
+    """The ``mean_units`` of every group of several groupings, from one scan. Other groupings' columns are null."""
+
+    table: DataFrame
+    columns: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, groupings: Sequence[Sequence[str]]) -> "GroupTotals":
+        distinct = [list(keys) for keys in dict.fromkeys(tuple(sorted(keys)) for keys in groupings)]
+        columns = sorted({name for keys in distinct for name in keys})
+        return cls(materialize(rows.groupingSets(distinct, *columns).agg(F.avg(LABEL).alias("mean_units"))), columns)
+
+    def means(self, groups: Mapping[str, Sequence[str]]) -> list[Lookup]:
+        """For each named grouping, the means of the groups without a null key, ready to attach to any rows."""
+        filled = F.array(*[F.col(name).isNotNull() for name in self.columns])
+        belongs = {name: filled == F.lit([key in keys for key in self.columns]) for name, keys in groups.items()}
+        bytes_of = {name: row_bytes(self.table.select(*keys, "mean_units")) for name, keys in groups.items()}
+        sizes = self.table.agg(*[F.sum(F.when(belongs[name], bytes_of[name])) for name in groups]).first()
+        return [
+            Lookup(self.table.where(belongs[name]).select(*keys, F.col("mean_units").alias(name)), keys, size or 0)
+            for (name, keys), size in zip(groups.items(), sizes)
+        ]
 
-    def learn(name: str, keys: Sequence[str]) -> Lookup:
-        return Lookup.of(complete(rows, *keys).groupBy(*keys).agg(F.avg(LABEL).alias(name)), keys)
 
-    wanted = [partial(learn, name, keys) for name, keys in groups.items() if has_columns(rows, *keys)]
-    return concurrently(rows.sparkSession, wanted)
+def group_means(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> list[Lookup]:
+    """For each named grouping whose columns are present, the mean units per group."""
+    groups = {name: keys for name, keys in groups.items() if has_columns(rows, *keys)}
+    return GroupTotals.of(rows, list(groups.values())).means(groups) if groups else []
 
 
 def with_group_means(
@@ -190,33 +210,34 @@ def wide_features(sales: DataFrame) -> DataFrame:
     return rows.select(ROW_ID, *CALENDAR_FEATURES, *present(rows, names))
 
 
-def with_table_wide_history(sales: DataFrame) -> DataFrame:
+def with_table_wide_history(sales: DataFrame, leak_free: bool = False) -> DataFrame:
     """Number all sales as one sequence, and add the previous units and the mean and deviation of the last three.
 
-    Rows whose window is incomplete or holds an unlabelled row are dropped.
+    Rows whose window is incomplete or holds an unlabelled row are dropped. With ``leak_free``, each remaining row takes
+    the mean and deviation of the one before it, and the first takes 0. The rows are shuffled once either way.
     """
-
-    def previous(sequence: WindowSpec) -> dict[str, Column]:
-        return {f"lag_{steps}_units_sold": F.lag(LABEL, steps).over(sequence) for steps in (1, 2)}
-
     window = [LABEL, "lag_1_units_sold", "lag_2_units_sold"]
     a, b, c = (F.col(name).cast("double") for name in window)
-    rows = look_back_in_blocks(in_sequence(sales, sale_order(), SEQUENCE), SEQUENCE, 2, previous)
+    rows = with_lags(sorted_slices(sales, sale_order()), [LABEL], 2, SEQUENCE)
     # Built from pairwise differences, the deviation of three equal values is exactly 0.
     deviation = F.sqrt(((a - b) ** 2 + (b - c) ** 2 + (c - a) ** 2) / 6)
     rolling = {"rolling_mean_3": (a + b + c) / 3, "rolling_std_3": deviation}
-    return complete(rows, *window).withColumns(rolling).drop("lag_2_units_sold")
+    rows = complete(rows, *window).withColumns(rolling).drop("lag_2_units_sold")
+    if leak_free:
+        moved = {name: or_default(f"lag_1_{name}", 0.0) for name in rolling}
+        rows = with_lags(rows.drop(SEQUENCE), list(rolling), 1, SEQUENCE).withColumns(moved).select(*rows.columns)
+    return rows
 
 
-def basic_features(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+def basic_features(sales: DataFrame, leak_free: bool = False) -> tuple[DataFrame, DataFrame]:
     """The basic model's feature table with its ``sequence_no``, and the profile of its columns before filling.
 
     Columns that are mostly empty are dropped. In the others, nulls become the median.
     """
     numbers = cleaning.drop_empty_rows(sales).select(ROW_ID, "sale_date", LABEL, *present(sales, NUMERIC_FACTORS))
-    rows = with_calendar(with_table_wide_history(numbers))
+    rows = with_calendar(with_table_wide_history(numbers, leak_free))
     filled = present(rows, BASIC_FILLED)
-    rows = materialize(rows.select(ROW_ID, SEQUENCE, LABEL, *ROLLING_FEATURES, *filled))
+    rows = rows.select(ROW_ID, SEQUENCE, LABEL, *ROLLING_FEATURES, *filled)
     profile = materialize(cleaning.profile_columns(rows.select(*ROLLING_FEATURES, *filled)))
     dropped = cleaning.useless_columns(profile)
     if dropped:

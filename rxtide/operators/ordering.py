@@ -1,8 +1,9 @@
 """Ranks, running totals and look-back windows that never put a large group into one task."""
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 BLOCK_ROWS = 1024
 SLICE = "_slice"
 SHIFT = "_shift"
+EARLIER = "_earlier"
 BLOCK = "_block"
 POSITION = "_position"
 
@@ -71,6 +73,50 @@ def in_sequence(rows: DataFrame, order: Sequence[ColumnLike], position: str) ->
     return numbered(rows, order, position, slices=shuffle_partitions(rows.sparkSession))
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+    """Sort fact rows for ``with_lags``, using all shuffle partitions."""
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def with_lags(in_order: DataFrame, columns: Sequence[str], depth: int, position: str) -> DataFrame:
+    """Number rows from 1 as they lie in their partitions, and add ``lag_<steps>_<column>`` for up to ``depth`` steps.
+
+    Nothing is shuffled, so the result can be lagged again. Each slice shifts its own rows, which a window could not do
+    without a shuffle, and is stored. Its first rows are then completed from the last rows of the slices before it.
+    Only those are collected and broadcast: ``depth`` per slice.
+    """
+    lags = {f"lag_{steps}_{name}": (name, steps) for name in columns for steps in range(1, depth + 1)}
+
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {}
+        for batch in batches:
+            for lag, (name, steps) in lags.items():
+                values = pa.concat_arrays([waiting.get(lag, pa.nulls(steps, batch[name].type)), batch[name]])
+                batch, waiting[lag] = batch.append_column(lag, values[:-steps]), values[-steps:]
+            yield batch
+
+    kinds = dict(in_order.dtypes)
+    shape = in_order.withColumns({lag: F.lit(None).cast(kinds[name]) for lag, (name, _) in lags.items()})
+    # The generated id counts a partition's rows in its low 33 bits.
+    places = {SLICE: F.spark_partition_id(), position: F.monotonically_increasing_id() % (1 << 33) + 1}
+    stored = materialize(in_order.mapInArrow(shift, shape.schema).withColumns(places))
+
+    ends = top_n_per_group(stored.select(SLICE, position, *columns), [SLICE], [F.desc(position)], depth, "from_end")
+    handed_on, latest, seen = {}, [], 0
+    for number, place, *values, from_end in sorted(ends.collect()):
+        handed_on.setdefault(number, (number, seen, latest))
+        latest = [dict(zip(columns, values)), *latest][:depth]
+        seen += place * (from_end == 1)
+    types = {SLICE: "int", SHIFT: "bigint", EARLIER: f"array<{in_order.select(*columns).schema.simpleString()}>"}
+    joined = stored.join(F.broadcast(small_table(stored.sparkSession, handed_on.values(), types)), SLICE)
+    place = F.col(position)
+    completed = {
+        lag: F.when(place > steps, F.col(lag)).otherwise(F.get(EARLIER, (steps - place).cast("int"))[name])
+        for lag, (name, steps) in lags.items()
+    }
+    return joined.withColumns({**completed, position: place + F.col(SHIFT)}).select(*shape.columns, position)
+
+
 def ranked_by(rows: DataFrame, measure: Column, tie_break: str, name: str, scope: str | None = None) -> DataFrame:
     """Rank rows from 1 by ``measure``, highest first. The rank is null where the measure is."""
     ranked = numbered(rows, [measure.desc_nulls_last(), tie_break], name, "int", scope)

@@ -64,8 +64,8 @@ def train_basic_models(
     Publishes the leaderboard, each feature's missing values and whether it was dropped for them, and the forest's ten
     most important features. Fails if no row is left to train on.
     """
-    table, profile = features.basic_features(check_columns(read_sales(spark, source)))
-    rows = with_contiguous_folds(with_test_split(datasets.basic_rows(table)), features.SEQUENCE)
+    table, profile = features.basic_features(check_columns(read_sales(spark, source)), leak_free=True)
+    rows = with_contiguous_folds(with_test_split(table), features.SEQUENCE)
     learners = LEARNERS | {"forest": partial(LEARNERS["forest"], depth=forest_depth)}
     leaderboard, trials = training.compare(rows, datasets.BASIC, learners)
     leaderboard = leaderboard.select("model", "total_rows", "test_rows", "mse", "r2", "cv_r2_mean", "cv_r2_std")
@@ -80,7 +80,7 @@ def train_basic_models(
 
 def fit_linear(spark: SparkSession, source: str) -> DataFrame:
     """Fit least squares to 80% of the sales, with the label kept out of the features, and score every row."""
-    return _scored(read_sales(spark, source), linear.fit_linear)
+    return _scored(read_sales(spark, source), linear.fit_linear, scaled=False)
 
 
 def fit_forest(spark: SparkSession, source: str) -> DataFrame:
@@ -100,7 +100,7 @@ def fit_boosted(spark: SparkSession, source: str) -> DataFrame:
 
 def fit_regularized(spark: SparkSession, source: str, penalty: float = 1.0) -> DataFrame:
     """The standardized coefficients of a ridge and a lasso model, which show the features each one keeps."""
-    experiment = Experiment.prepare(datasets.focused_rows(read_sales(spark, source)), datasets.LABEL_FREE)
+    experiment = Experiment.prepare(datasets.label_free_rows(read_sales(spark, source)), datasets.LABEL_FREE)
     moments = moments_of(experiment.design, experiment.encoder.inputs)
     names = [*experiment.encoder.feature_order, importance.INTERCEPT]
     entries = [
@@ -123,7 +123,7 @@ def cross_validate(spark: SparkSession, source: str) -> DataFrame:
 
 def tune_model(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate a grid of ridge penalties and forest depths, then refit the best on all rows and save it."""
-    experiment = _folded(read_sales(spark, source))
+    experiment = _folded(read_sales(spark, source), scaled=True)
     folds = LinearFolds.of(experiment)
     learners = {("ridge", penalty): partial(linear.fit_ridge, penalty=penalty) for penalty in RIDGE_PENALTIES}
     scores = {(model, penalty): training.spread(folds.scores(penalty)) for model, penalty in learners}
@@ -154,7 +154,7 @@ def coefficient_importance(spark: SparkSession, source: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, source: str) -> DataFrame:
     """Rank features by how far the linear model's R2 falls when each one is shuffled."""
-    return importance.shuffled_importances(datasets.focused_rows(read_sales(spark, source)), datasets.LABEL_FREE)
+    return importance.shuffled_importances(datasets.label_free_rows(read_sales(spark, source)), datasets.LABEL_FREE)
 
 
 def residual_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -171,19 +171,20 @@ def rule_accuracy(spark: SparkSession, source: str) -> DataFrame:
 def model_confidence(spark: SparkSession, source: str) -> DataFrame:
     """As ``rule_accuracy``, for the linear model on the rows that it was not trained on."""
     rows = with_test_split(datasets.focused_rows(read_sales(spark, source)))
-    model = Experiment.prepare(rows, datasets.FOCUSED).fit(linear.fit_linear)
+    model = Experiment.prepare(rows, datasets.FOCUSED, scaled=False).fit(linear.fit_linear)
     held_out = complete(rows.where(evaluation.IS_TEST), "pharmacy_name")
     return evaluation.regression_metrics(model.transform(held_out), "pharmacy_name")
 
 
-def _split(sales: DataFrame) -> Experiment:
-    return Experiment.prepare(with_test_split(datasets.focused_rows(sales)), datasets.FOCUSED)
+def _split(sales: DataFrame, scaled: bool = True) -> Experiment:
+    return Experiment.prepare(with_test_split(datasets.focused_rows(sales)), datasets.FOCUSED, scaled=scaled)
 
 
-def _folded(sales: DataFrame) -> Experiment:
-    return Experiment.prepare(with_contiguous_folds(datasets.focused_rows(sales)), datasets.LABEL_FREE)
+def _folded(sales: DataFrame, scaled: bool = False) -> Experiment:
+    rows = with_contiguous_folds(datasets.label_free_rows(sales))
+    return Experiment.prepare(rows, datasets.LABEL_FREE, scaled=scaled)
 
 
-def _scored(sales: DataFrame, learner: Learner) -> DataFrame:
-    experiment = _split(sales)
+def _scored(sales: DataFrame, learner: Learner, scaled: bool = True) -> DataFrame:
+    experiment = _split(sales, scaled)
     return experiment.predictions(experiment.fit(learner))

@@ -1,6 +1,7 @@
 """The building blocks for large and skewed data give the plain answer, and really do split the work."""
 
 import random
+import re
 from fractions import Fraction
 from types import SimpleNamespace
 
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rxtide.operators import ordering
+from rxtide.operators.features import with_table_wide_history
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import look_back, numbered
+from rxtide.operators.ordering import look_back, numbered, sorted_slices, with_lags
 from rxtide.operators.quantiles import column_quantiles, equal_shares
 from rxtide.operators.restock import plan_from_recent_sales
 from rxtide.sources.tables import read_sales
@@ -57,6 +60,26 @@ def test_look_back_splits_a_hot_group(spark_at_scale):
     assert max(values(rows, "step")) <= 9 + 2
 
 
+@pytest.mark.parametrize(("count", "slices"), [(600, 3), (7, 8), (0, 2)])
+def test_lags_reach_across_slices_and_batches_twice_over(spark, count, slices):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", slices)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    lagged = with_lags(sorted_slices(frame(session).where(F.col("id") < count), ["id"]), ["key"], 3, "place")
+    keys = [None] * 3 + [row["key"] for row in sorted(ROWS, key=lambda row: row["id"])]
+    expected = [(index + 1, keys[index + 2], keys[index]) for index in range(count)]
+    assert values(lagged, "place", "lag_1_key", "lag_3_key", by="id") == expected
+    again = with_lags(lagged.where("id % 3 = 0"), ["id"], 1, "third")
+    assert values(again, "lag_1_id", by="third") == [None, *range(0, count, 3)][:-1]
+
+
+@pytest.mark.parametrize("leak_free", [False, True])
+def test_table_wide_history_shuffles_its_rows_once(spark, awkward_source, monkeypatch, capsys, leak_free):
+    monkeypatch.setattr(ordering, "materialize", lambda rows: rows.explain() or materialize(rows))
+    with_table_wide_history(read_sales(spark, awkward_source), leak_free).explain()
+    assert re.findall(r"Exchange (\w+)partitioning", capsys.readouterr().out) == ["range"]
+
+
 def test_quantiles_are_exact(any_spark):
     rows = frame(any_spark).withColumns({"nothing": F.lit(None).cast("int"), "one": F.when(F.col("id") == 4, 2.5)})
     shares = [Fraction(0), *equal_shares(7), Fraction(1)]
