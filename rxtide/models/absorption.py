@@ -1,11 +1,11 @@
-"""Least squares with one effect per level of a category that has too many levels for the normal equations.
+"""Least squares with one effect per level of a category whose levels have no bound, such as the pharmacy.
 
 Subtracting the level means from the equations leaves all other weights exactly as they would be with an indicator per
 level (the Frisch-Waugh-Lovell theorem). A level's effect is then its mean residual. Both steps need only each level's
-column sums, so the rows are read once and nothing that grows with the levels is ever collected.
+column sums. With few levels those are rows of the moments, and with many they stay a table; ``absorb`` solves both.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +22,36 @@ from rxtide.workspace import materialize
 
 
 class AbsorbedFit(NamedTuple):
-    """The weights in the order of the moments, a table of each level's ``effect``, and the training error."""
+    """The weights of the other inputs in the order of their moments, and the training error."""
 
     intercept: float
     weights: np.ndarray
-    effects: DataFrame
     squared_error: float
 
+    @property
+    def residual_factors(self) -> np.ndarray:
+        """What turns a level's column sums into its summed residuals, before its own effect."""
+        return np.array([-self.intercept, *-self.weights, 1.0])
+
+
+def absorb(moments: Moments, between_levels: Moments) -> AbsorbedFit:
+    """Fit from the moments of the rows, and those that they would have if each were the mean of its level."""
+    within = moments - between_levels
+    weights = within.least_squares(scales=moments.scales)
+    # Rows without a level fix the intercept. If there are none, the effects are centred on 0 instead.
+    intercept = (within if within.count else moments).intercept(weights)
+    return AbsorbedFit(intercept, weights, within.squared_error(intercept, weights))
+
+
+def absorb_last_category(moments: Moments, n_levels: int) -> tuple[AbsorbedFit, np.ndarray]:
+    """The fit and each level's effect, from moments whose last ``n_levels`` inputs are the category's indicators."""
+    label = len(moments.products) - 1
+    others = [*range(label - n_levels), label]
+    sums = moments.products[label - n_levels : label, others]
+    means = sums / np.maximum(sums[:, :1], 1)
+    fit = absorb(Moments(moments.products[np.ix_(others, others)]), Moments(sums.T @ means))
+    return fit, means @ fit.residual_factors
+
 
 @dataclass(frozen=True, eq=False)
 class LevelSums:
@@ -38,43 +61,28 @@ class LevelSums:
     code: str
 
     @classmethod
-    def of(cls, design: DataFrame, inputs: Inputs, code: str, *parts: str) -> "LevelSums":
-        """Sum the rows of each level, separately for each value of ``parts``, such as the fold."""
+    def of(cls, design: DataFrame, inputs: Inputs, code: str) -> "LevelSums":
         *starts, label_slot = indicator_slots(inputs)
-        rows, keys = complete(design, code), [code, *parts]
+        rows = complete(design, code)
         totals = {**dict(enumerate([F.count("*"), *map(F.sum, inputs.numeric)])), label_slot: F.sum(LABEL)}
         entries = F.array(*[_entry(F.lit(slot), total) for slot, total in totals.items()])
-        table = rows.groupBy(*keys).agg(F.count("*").alias("size"), entries.alias("entries"))
+        table = rows.groupBy(code).agg(F.count("*").alias("size"), entries.alias("entries"))
         if inputs.categorical:
             slot = F.explode(F.array(*[F.col(name) + start for name, start in zip(inputs.categorical, starts)]))
-            counts = complete(rows.select(*keys, slot.alias("slot")), "slot").groupBy(*keys, "slot").count()
-            counts = counts.groupBy(*keys).agg(F.collect_list(_entry(F.col("slot"), F.col("count"))).alias("counts"))
-            table = table.join(counts, keys, "left").select(
-                *keys, "size", F.concat("entries", or_default("counts", F.array())).alias("entries")
+            counts = complete(rows.select(code, slot.alias("slot")), "slot").groupBy(code, "slot").count()
+            counts = counts.groupBy(code).agg(F.collect_list(_entry(F.col("slot"), F.col("count"))).alias("counts"))
+            table = table.join(counts, code, "left").select(
+                code, "size", F.concat("entries", or_default("counts", F.array())).alias("entries")
             )
         return cls(materialize(table), code)
 
-    def where(self, condition: Column) -> "LevelSums":
-        return replace(self, table=self.table.where(condition))
-
-    def absorb(self, moments: Moments) -> AbsorbedFit:
-        """Fit the rows that these sums and ``moments`` describe."""
-        within = moments - self._between_levels(len(moments.products))
-        weights = within.least_squares(scales=moments.scales)
-        # Rows without a level fix the intercept. If there are none, the effects are centred on 0 instead.
-        intercept = (within if within.count else moments).intercept(weights)
-        effect = F.sum(_residual(intercept, weights)) / F.sum("size")
-        effects = self.table.groupBy(self.code).agg(effect.alias("effect"))
-        return AbsorbedFit(intercept, weights, effects, within.squared_error(intercept, weights))
-
-    def squared_error(self, moments: Moments, fit: AbsorbedFit) -> float:
-        """The error of any fit on the rows that these sums and ``moments`` describe."""
-        effect = F.col("effect")
-        explained = effect * (2 * _residual(fit.intercept, fit.weights) - F.col("size") * effect)
-        by_effects = self.table.join(fit.effects, self.code).agg(F.sum(explained)).first()[0] or 0.0
-        return moments.squared_error(fit.intercept, fit.weights) - by_effects
-
-    def _between_levels(self, width: int) -> Moments:
+    def effects(self, fit: AbsorbedFit) -> DataFrame:
+        """Each level with its mean residual."""
+        factors = constant(fit.residual_factors.tolist(), "array<double>")
+        summed = F.aggregate("entries", F.lit(0.0), lambda so_far, sums: so_far + factors[sums["slot"]] * sums["total"])
+        return self.table.select(self.code, summed / F.col("size"))
+
+    def between_levels(self, width: int) -> Moments:
         """The moments that the rows would have if each were replaced by the mean of its level."""
 
         def products(batch: pa.RecordBatch) -> np.ndarray:
@@ -84,15 +92,8 @@ class LevelSums:
             sums = np.bincount(cells, totals, batch.num_rows * width).reshape(-1, width)
             return sums.T @ (sums / sums[:, :1])
 
-        levels = self.table.groupBy(self.code).agg(F.flatten(F.collect_list("entries")).alias("entries"))
-        return sum_products(levels.select(F.lit(0).alias(PART), "entries"), width, products)[0]
+        return sum_products(self.table.select(F.lit(0).alias(PART), "entries"), width, products)[0]
 
 
 def _entry(slot: Column, total: Column) -> Column:
     return record(slot=slot, total=total.cast("double"))
-
-
-def _residual(intercept: float, weights: np.ndarray) -> Column:
-    """The summed residuals of the rows behind one row of level sums, before any level effect."""
-    factors = constant([-intercept, *(-weights).tolist(), 1.0], "array<double>")
-    return F.aggregate("entries", F.lit(0.0), lambda total, entry: total + factors[entry["slot"]] * entry["total"])

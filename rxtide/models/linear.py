@@ -1,29 +1,28 @@
 """Least squares with an intercept, on numbers and on indicators for any number of category levels.
 
-Small categories get a weight per level in the normal equations. A large one, such as the pharmacy, is absorbed, and
-its effects stay a table.
+Most categories get a weight per level in the normal equations. The pharmacy, whose levels have no bound, is absorbed.
+Indicators are collinear, so many weights fit equally well, and which categories are absorbed decides among them. That
+choice therefore goes by name and never by size: a model means the same on a small table and on a large one.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, or_default
-from rxtide.models.absorption import LevelSums
+from rxtide.models.absorption import LevelSums, absorb, absorb_last_category
 from rxtide.models.base import PREDICTION, Inputs, Stage
-from rxtide.models.moments import Moments, indicator_slots, moments_of
+from rxtide.models.moments import ConvergenceError, Moments, indicator_slots, moments_of
+from rxtide.operators.encoding import code_column
 from rxtide.operators.joins import Lookup, attach_all
 from rxtide.schema import LABEL
-from rxtide.session import MAX_INDICATORS, concurrently
+from rxtide.session import ABSORBED_SETTING, MAX_INDICATORS, absorbed_columns, concurrently
 
-log = logging.getLogger(__name__)
-
-MAX_SWEEPS = 50
+MAX_EQUATIONS = 8192
+MAX_SWEEPS = 200
 SWEEP_TOLERANCE = 1e-6
 
 
@@ -64,29 +63,26 @@ class LinearModel(Stage):
         return rows.withColumn(PREDICTION, self.score())
 
 
-def split_by_size(spark: SparkSession, inputs: Inputs) -> tuple[Inputs, list[str]]:
-    """The inputs that find room in the normal equations, smallest categories first, and the categories that do not."""
-    by_size = sorted(inputs.categorical, key=inputs.categorical.get)
-    totals = accumulate(inputs.categorical[code] for code in by_size)
-    large = [code for code, total in zip(by_size, totals) if total > MAX_INDICATORS.of(spark)]
-    return Inputs(inputs.numeric, {code: size for code, size in inputs.categorical.items() if code not in large}), large
-
-
 def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
-    """Ordinary least squares. Several large categories are absorbed in turn until the error settles."""
-    small, large = split_by_size(design.sparkSession, inputs)
-    if not large:
+    """Ordinary least squares. Several absorbed categories take turns until the error settles, or else it raises."""
+    spark, sizes = design.sparkSession, inputs.categorical
+    absorbed = [code for code in map(code_column, absorbed_columns(spark)) if code in sizes]
+    others = Inputs(inputs.numeric, {code: size for code, size in sizes.items() if code not in absorbed})
+    if sum(others.categorical.values()) > MAX_EQUATIONS:
+        raise ValueError(f"Too many levels in {others.categorical}. Add the largest columns to {ABSORBED_SETTING}.")
+    if not absorbed:
         return fit_ridge(design, inputs, penalty=0.0)
+    if len(absorbed) == 1 and sum(sizes.values()) <= MAX_INDICATORS.of(spark):
+        return _fit_in_one_pass(design, others, absorbed[0], sizes[absorbed[0]])
     model, error = LinearModel(0.0, {}), np.inf
     for _ in range(MAX_SWEEPS):
         before = error
-        for code in large:
-            others = {name: effects for name, effects in model.absorbed.items() if name != code}
-            model, error = _fit_absorbing(design, small, code, others)
-        if len(large) == 1 or before - error <= SWEEP_TOLERANCE * max(error, 1.0):
+        for code in absorbed:
+            known = {name: effects for name, effects in model.absorbed.items() if name != code}
+            model, error = _fit_absorbing(design, others, code, known)
+        if len(absorbed) == 1 or before - error <= SWEEP_TOLERANCE * max(error, 1.0):
             return model
-    log.warning("The effects of %s were still improving after %d sweeps", ", ".join(large), MAX_SWEEPS)
-    return model
+    raise ConvergenceError(f"The effects of {', '.join(absorbed)} were still improving after {MAX_SWEEPS} sweeps.")
 
 
 def fit_ridge(design: DataFrame, inputs: Inputs, penalty: float = 1.0) -> LinearModel:
@@ -99,6 +95,14 @@ def solve(moments: Moments, inputs: Inputs, penalty: float = 0.0) -> LinearModel
     return LinearModel.of(inputs, moments.intercept(weights), weights)
 
 
+def _fit_in_one_pass(design: DataFrame, inputs: Inputs, code: str, n_levels: int) -> LinearModel:
+    """The model of ``_fit_absorbing``, for so few levels that their sums find room in the moments."""
+    moments = moments_of(design, Inputs(inputs.numeric, {**inputs.categorical, code: n_levels}))
+    fit, effects = absorb_last_category(moments, n_levels)
+    model = LinearModel.of(inputs, fit.intercept, fit.weights)
+    return replace(model, listed={**model.listed, code: effects.tolist()})
+
+
 def _fit_absorbing(
     design: DataFrame, inputs: Inputs, code: str, known: Mapping[str, Lookup]
 ) -> tuple[LinearModel, float]:
@@ -108,7 +112,7 @@ def _fit_absorbing(
     moments, levels = concurrently(
         design.sparkSession, [lambda: moments_of(rows, inputs), lambda: LevelSums.of(rows, inputs, code)]
     )
-    fit = levels.absorb(moments)
-    effects = Lookup.of(fit.effects.toDF(code, effect_column(code)), [code])
+    fit = absorb(moments, levels.between_levels(len(moments.products)))
+    effects = Lookup.of(levels.effects(fit).toDF(code, effect_column(code)), [code])
     model = LinearModel.of(inputs, fit.intercept, fit.weights)
     return replace(model, absorbed={**known, code: effects}), fit.squared_error

@@ -25,6 +25,10 @@ LASSO_SWEEPS = 100_000
 LASSO_TOLERANCE = 1e-13
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit ran out of sweeps before it settled."""
+
+
 @dataclass(frozen=True, eq=False)
 class Moments:
     """The matrix of summed products of the columns (1, inputs..., label)."""
@@ -82,8 +86,8 @@ class Moments:
                 free = weights[index] + pull[index] - correlations[index] @ weights
                 weights[index] = free - np.clip(free, -penalty, penalty)
             if np.allclose(weights, before, rtol=LASSO_TOLERANCE, atol=LASSO_TOLERANCE):
-                break
-        return weights * scales
+                return weights * scales
+        raise ConvergenceError(f"The lasso weights were still moving after {LASSO_SWEEPS} sweeps.")
 
     def squared_error(self, intercept: float, weights: np.ndarray) -> float:
         residual = np.array([intercept, *weights, -1.0])

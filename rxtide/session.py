@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,6 +20,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    REPEATED_JSON_KEYS: "true",
 }
 CONCURRENT_ACTIONS = 8
 
@@ -36,6 +38,7 @@ class Limit(NamedTuple):
 MAX_BROADCAST_BYTES = Limit("spark.rxtide.maxBroadcastBytes", 32 * 1024 * 1024)
 MAX_GROUP_ROWS = Limit("spark.rxtide.maxGroupRows", 50_000)
 MAX_INDICATORS = Limit("spark.rxtide.maxIndicators", 1024)
+ABSORBED_SETTING = "spark.rxtide.absorbedColumns"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,6 +47,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_setting(spark: SparkSession, name: str, value: str) -> SparkSession:
+    """A session in which a setting holds: ``spark`` itself if it does there, else a copy, so that it stays as it is."""
+    if spark.conf.get(name) == value:
+        return spark
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, current in (spark.conf.getAll | {name: value}).items():
+        if inherited.get(key) != current:
+            copy.conf.set(key, current)
+    return copy
+
+
+def absorbed_columns(spark: SparkSession) -> list[str]:
+    """The text columns that linear models absorb. Unlike a ``Limit``, this is a choice of model."""
+    return spark.conf.get(ABSORBED_SETTING, "pharmacy_name").replace(",", " ").split()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,16 +8,24 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from rxtide.models import datasets, evaluation, importance, kernel, linear, trees
+from rxtide.models import datasets, evaluation, importance, kernel, linear, moments, trees
 from rxtide.models.base import FeatureSet
-from rxtide.models.training import Experiment, linear_fold_scores
+from rxtide.models.training import Experiment, cross_validate
 from rxtide.operators.cleaning import UnusableSalesError
 from rxtide.operators.features import FOCUSED_NUMERIC, FOCUSED_TEXT, HISTORY_FEATURES
 from rxtide.plans import training
 from rxtide.schema import NUMERIC_FACTORS, TEXT_COLUMNS
-from rxtide.session import MAX_INDICATORS
+from rxtide.session import ABSORBED_SETTING, MAX_INDICATORS
 from rxtide.sources.tables import read_sales
-from tests.helpers import sales_frame, sales_rows, sql_frame, values, write_tables
+from tests.helpers import assert_same_rows, sales_frame, sales_rows, sql_frame, values, write_tables
+
+# The pharmacy's mean is collinear with its indicators, so many weights fit these features equally well.
+WITH_LEVELS = FeatureSet(
+    "test",
+    numeric=["effectiveness_rating", "pharmacy_mean"],
+    text=["pharmacy_name", "drug_id", "center_type"],
+    means={"pharmacy_mean": ["pharmacy_name"]},
+)
 
 
 def standardized(frame, fit_on=None):
@@ -85,6 +93,8 @@ def test_nonlinear_models_beat_a_line_and_the_baselines(spark, small_source, lin
     test, label = scores.is_test, scores.units_sold
     assert test.equals(linear_scores.is_test)
     assert np.isfinite(scores.prediction).all()
+    if job is training.fit_forest:
+        assert scores.prediction.between(label[~test].min(), label[~test].max()).all()
     assert rmse(label[~test], scores.prediction[~test]) < rmse(label[~test], linear_scores.prediction[~test])
     baselines = rmse(label[test], label[~test].mean()), rmse(label[test], focused.prev_day_sales[test])
     assert rmse(label[test], scores.prediction[test]) < min(baselines)
@@ -174,29 +184,78 @@ def test_level_coefficients_reach_the_least_error(spark, awkward_source):
     assert ranked.coefficient.abs().is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("room", [20, 10, 0], ids=["one absorbed", "two absorbed", "all absorbed"])
 @pytest.mark.parametrize("null_levels", [False, True])
-def test_absorbing_large_categories_changes_no_prediction(spark, awkward_source, room, null_levels):
+def test_the_size_limit_changes_no_coefficient_and_no_prediction(spark, awkward_source, null_levels):
+    found = []
+    for room in (1024, 0):
+        session = spark.newSession()
+        session.conf.set(MAX_INDICATORS.setting, room)
+        sales = read_sales(session, awkward_source)
+        rows = sales.dropna(subset=["units_sold", *([] if null_levels else WITH_LEVELS.text)])
+        model = Experiment.prepare(rows, WITH_LEVELS, "onehot").fit(linear.fit_linear)
+        assert bool(model.regressor.absorbed) == (room == 0)
+        strange = {
+            name: F.when(F.col("row_id") % step == 0, "unseen").when(F.col("row_id") % step > 1, F.col(name))
+            for name, step in zip(WITH_LEVELS.text, (3, 5, 7))
+        }
+        predictions = model.transform(sales.withColumns(strange)).select("row_id", "prediction")
+        found.append((importance.coefficients(session, model), predictions))
+    for below, above in zip(*found):
+        assert_same_rows(below, above)
+
+
+@pytest.mark.parametrize("count", [1, 2, 3], ids=["one absorbed", "two absorbed", "all absorbed"])
+@pytest.mark.parametrize("null_levels", [False, True])
+def test_absorbing_categories_reaches_the_least_error(spark, awkward_source, count, null_levels):
+    features = FeatureSet("test", ["effectiveness_rating"], WITH_LEVELS.text)
     session = spark.newSession()
-    session.conf.set(MAX_INDICATORS.setting, room)
-    features = FeatureSet("test", ["effectiveness_rating"], ["pharmacy_name", "drug_id", "center_type"])
+    session.conf.set(MAX_INDICATORS.setting, 0)
+    session.conf.set(ABSORBED_SETTING, ", ".join(features.text[:count]))
     rows = read_sales(session, awkward_source).dropna(subset=["units_sold", *([] if null_levels else features.text)])
     model = Experiment.prepare(rows, features, "onehot").fit(linear.fit_linear)
-    assert len(model.regressor.absorbed) == {20: 1, 10: 2, 0: 3}[room]
+    assert len(model.regressor.absorbed) == count
     scored = model.transform(rows).select("units_sold", "prediction", *features.numeric, *features.text).toPandas()
     x = pd.get_dummies(scored.iloc[:, 2:], dtype=float).fillna(0)
     least = rmse(scored.units_sold, least_squares(x, scored.units_sold, x)[0])
     assert rmse(scored.units_sold, scored.prediction) == pytest.approx(least, rel=1e-6)
 
 
-def test_fold_scores_with_indicators_are_the_same_from_one_pass_and_from_absorbing_fits(spark, awkward_source):
-    features, scores = FeatureSet("test", ["effectiveness_rating"], ["drug_id", "center_type"]), []
-    for room in (100, 5):
-        session = spark.newSession()
-        session.conf.set(MAX_INDICATORS.setting, room)
-        rows = evaluation.with_random_folds(read_sales(session, awkward_source).dropna(subset="units_sold"))
-        scores.append(linear_fold_scores(Experiment.prepare(rows, features, "onehot")))
-    assert scores[0] == pytest.approx(scores[1])
+def test_a_fit_that_cannot_finish_raises(spark, awkward_source, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(ABSORBED_SETTING, "pharmacy_name, drug_id")
+    rows = read_sales(session, awkward_source).dropna(subset="units_sold")
+    experiment = Experiment.prepare(rows, WITH_LEVELS, "onehot")
+    monkeypatch.setattr(linear, "MAX_SWEEPS", 1)
+    monkeypatch.setattr(moments, "LASSO_SWEEPS", 1)
+    with pytest.raises(moments.ConvergenceError):
+        experiment.fit(linear.fit_linear)
+    with pytest.raises(moments.ConvergenceError):
+        moments.moments_of(experiment.design, experiment.encoder.inputs).lasso(0.01)
+    monkeypatch.setattr(linear, "MAX_EQUATIONS", 1)
+    with pytest.raises(ValueError, match=ABSORBED_SETTING):
+        experiment.fit(linear.fit_linear)
+
+
+def test_no_fold_sees_its_own_labels_through_the_group_means(spark):
+    own_drug = {"drug_id": F.col("row_id").cast("string"), "units_sold": F.pmod(F.xxhash64("row_id"), 100)}
+    rows = evaluation.with_random_folds(spark.range(300).toDF("row_id").withColumns(own_drug))
+    features = FeatureSet("test", ["drug_mean"], means={"drug_mean": ["drug_id"]})
+    assert max(cross_validate(rows, features, "onehot", {"linear": linear.fit_linear})["linear"]) <= 0
+
+
+def test_the_importance_job_ranks_all_twenty_inputs(spark, small_source):
+    found = training.tree_importance(spark, small_source).orderBy("importance_rank").toPandas()
+    assert sorted(found.feature) == sorted([*FOCUSED_NUMERIC, *FOCUSED_TEXT])
+    assert list(found.importance_rank) == list(range(1, 21))
+    assert found.importance.is_monotonic_decreasing and found.importance.min() >= 0
+    assert found.importance.sum() == pytest.approx(1)
+    assert found.importance[found.feature.isin(HISTORY_FEATURES)].sum() > 0.2
+
+
+def test_a_grade_needs_more_than_its_limit(spark):
+    scores = spark.createDataFrame([(r2,) for r2 in (-1.0, 0.4, 0.41, 0.6, 0.61, 0.8, 0.81)], "r2 double")
+    expected = ["POOR", "POOR", "MODERATE", "MODERATE", "GOOD", "GOOD", "EXCELLENT"]
+    assert values(scores.withColumn("grade", evaluation.grade(F.col("r2"))), "grade", by="r2") == expected
 
 
 def test_the_forest_leans_on_history_and_ignores_a_constant(spark, small_source):
@@ -209,13 +268,17 @@ def test_the_forest_leans_on_history_and_ignores_a_constant(spark, small_source)
     assert sum(shares[name] for name in HISTORY_FEATURES) > 0.2
 
 
-def test_a_large_forest_grows_all_its_trees_in_groves(spark):
+def test_every_tree_of_a_large_forest_draws_from_all_rows(spark, tmp_path):
     rows = spark.range(40_000).toDF("row_id").withColumn("x", F.col("row_id") % 8)
-    rows = evaluation.with_test_split(rows.withColumn("units_sold", (F.col("x") - 4) ** 2))
-    trial = Experiment.prepare(rows, FeatureSet("test", ["x"])).trial(partial(trees.fit_forest, trees=6, depth=6))
-    forest = trial.model.regressor
-    assert [grove.getNumTrees for grove in forest.pipeline.stages[1:]] == [2, 2, 2]
-    assert (trial.metrics.r2, *forest.importances()) == pytest.approx((1, 1))
+    rows = rows.withColumn("units_sold", (F.col("x") - 4) ** 2 + F.col("row_id") % 3)
+    model = Experiment.prepare(rows, FeatureSet("test", ["x"])).fit(trees.fit_forest)
+    _, forest = model.regressor.pipeline.stages
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getSeed()) == (100, 10, 42)
+    forest.write().session(spark).save(str(tmp_path / "forest"))
+    roots = spark.read.parquet(str(tmp_path / "forest/data")).where("nodeData.id = 0")
+    assert values(roots, "nodeData.rawCount") == pytest.approx([40_000] * 100, rel=0.03)
+    predictions = values(model.transform(rows).select("x", "prediction").distinct(), "prediction", by="x")
+    assert predictions == pytest.approx([(x - 4) ** 2 + 1 for x in range(8)], abs=0.05)
 
 
 def test_the_kernel_learns_a_curve_that_a_line_cannot(spark):
