@@ -14,7 +14,7 @@ from itertools import count
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from rxtide.models.training import Trial
 from rxtide.models.trees import TreeModel
 from rxtide.operators.encoding import Scaler, Vocabulary
 from rxtide.operators.joins import Lookup
-from rxtide.operators.scoring import RULE_NAME
 from rxtide.schema import ddl
 from rxtide.sources.tables import read_if_present, small_table
 from rxtide.workspace import join_path
@@ -109,19 +108,20 @@ class ModelStore:
         self.save(name, trial.model, trial.metrics.r2, trial.seconds)
 
     def find(self, name: str | None = None) -> SavedModel | None:
-        """The newest model called ``name``; None if there is none or its files cannot be read.
+        """The newest model called ``name`` whose files can be read; None if there is none.
 
-        Without a name, the newest model with "pharmacy" in its name wins, and failing that the newest of all.
+        Without a name, the models with "pharmacy" in their name are tried first, and then all others.
         """
         listed = self.catalog() if name is None else self.catalog().where(F.col("name") == name)
-        entry = listed.orderBy(F.lower("name").contains(PREFERRED_NAME).desc(), F.desc("saved_at")).first()
-        if entry is None:
-            return None
-        try:
-            return SavedModel(entry.name, self._read(json.loads(entry.description), join_path(self.root, entry.folder)))
-        except (AnalysisException, Py4JJavaError):
-            log.warning("The model %s in %s cannot be read", entry.name, self.root, exc_info=True)
-            return None
+        in_order = listed.orderBy(F.lower("name").contains(PREFERRED_NAME).desc(), F.desc("saved_at"))
+        for entry in in_order.toLocalIterator():
+            try:
+                model = self._read(json.loads(entry.description), join_path(self.root, entry.folder))
+            except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
+                log.warning("The model %s in %s cannot be read: %s", entry.name, self.root, type(error).__name__)
+            else:
+                return SavedModel(entry.name, model)
+        return None
 
     def load(self, name: str | None = None) -> SavedModel:
         """As ``find``, but having no usable model is an error."""
@@ -135,7 +135,7 @@ class ModelStore:
         if isinstance(value, DataFrame):
             place = f"table-{next(numbers)}"
             value.write.parquet(join_path(folder, place))
-            return {"table": place, "schema": ddl(dict(value.dtypes))}
+            return {"table": place, "schema": ddl(dict(value.dtypes)), "rows": value.count()}
         if isinstance(value, PipelineModel):
             place = f"pipeline-{next(numbers)}"
             value.write().session(self.spark).save(join_path(folder, place))
@@ -152,7 +152,10 @@ class ModelStore:
     def _read(self, described: Any, folder: str) -> Any:
         match described:
             case {"table": place, "schema": schema}:
-                return self.spark.read.schema(schema).parquet(join_path(folder, place))
+                table = self.spark.read.schema(schema).parquet(join_path(folder, place))
+                if "rows" in described and table.count() != described["rows"]:
+                    raise ValueError(f"Rows of {place} are missing.")
+                return table
             case {"pipeline": place}:
                 return PipelineModel.read().session(self.spark).load(join_path(folder, place))
             case {"items": items}:
@@ -161,17 +164,3 @@ class ModelStore:
             case list():
                 return [self._read(item, folder) for item in described]
         return described
-
-
-def serving_model(spark: SparkSession, root: str | None, name: str | None = None) -> tuple[str, DemandModel | None]:
-    """The name and the saved model to answer requests with; no model means the demand rule.
-
-    The rule stands in when there is no store or no usable model in it. A model that is asked for by name must exist.
-    """
-    if root is None:
-        return RULE_NAME, None
-    store = ModelStore(spark, root)
-    saved = store.find() if name is None else store.load(name)
-    if saved is None:
-        log.warning("%s holds no usable model, so requests are answered by the demand rule", root)
-    return saved or (RULE_NAME, None)

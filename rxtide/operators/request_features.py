@@ -1,17 +1,25 @@
-"""Model features for prediction requests, which come without any sales history."""
+"""Model features for prediction requests, and the sales history that requests do not bring along."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtide.domain import DEFAULT_PRICE, DEFAULT_RATING, DEFAULT_SEASON, SERVING
-from rxtide.functions.core import at_least_zero, or_default
-from rxtide.functions.dates import calendar_parts, whole_days
+from rxtide.functions.core import at_least_zero, or_default, record
+from rxtide.functions.dates import calendar_parts, sale_position, whole_days
+from rxtide.operators.cleaning import complete
 from rxtide.operators.features import CORE_FEATURES, DERIVED_FEATURES, with_market_features, with_shelf_life
 from rxtide.operators.joins import Lookup
-from rxtide.operators.series import latest_values
+from rxtide.operators.series import series_sales
 from rxtide.schema import LABEL, REQUEST_NUMBERS, SERIES
+from rxtide.workspace import stage
 
 REQUEST_FEATURES = (*CORE_FEATURES, *DERIVED_FEATURES, "drug_category")
+SERIES_HISTORY = {
+    "prev_day_sales": "bigint",
+    "prev_week_sales": "bigint",
+    "rolling_7day_mean": "double",
+    "stock_turnover_ratio": "double",
+}
 
 # What is assumed where a request is silent, and the share of the stock taken to sell in a day.
 ASSUMED_VALUES = {
@@ -65,22 +73,43 @@ PROXY_FEATURES = (
 
 
 def with_request_features(requests: DataFrame, day: str = "target_date") -> DataFrame:
-    """Add ``REQUEST_FEATURES`` for the day in the column ``day``. None of them is null."""
+    """Add ``REQUEST_FEATURES`` for the day in the column ``day``. None is null. A turnover from history is kept."""
     stock = F.col("available_stock")
     rows = requests.withColumns({name: or_default(name, value) for name, value in ASSUMED_VALUES.items()})
+    if "stock_turnover_ratio" not in rows.columns:
+        rows = rows.withColumn("stock_turnover_ratio", F.try_divide(stock * ASSUMED_TURNOVER, stock + 1))
     shelf_life = {name: or_default(at_least_zero(F.col(name)), days) for name, days in ASSUMED_SHELF_LIFE.items()}
-    return with_shelf_life(with_market_features(rows, SERVING), day).withColumns(
-        {"stock_turnover_ratio": F.try_divide(stock * ASSUMED_TURNOVER, stock + 1), **shelf_life}
+    return with_shelf_life(with_market_features(rows, SERVING), day).withColumns(shelf_life)
+
+
+def daily_history(focused_history: DataFrame) -> DataFrame:
+    """Per series and day with sales, the ``state`` after its last sale: what training gives the sale that follows."""
+    has_stock = "stock_turnover_ratio" in focused_history.columns
+    state = record(
+        prev_day_sales=F.col(LABEL),
+        prev_week_sales=F.col("seventh_last_sales"),
+        rolling_7day_mean=F.col("rolling_7day_mean"),
+        stock_turnover_ratio=F.col("stock_turnover_ratio") if has_stock else 0.0,
     )
+    by_day = series_sales(focused_history).groupBy(*SERIES, F.col("sale_date").alias("history_day"))
+    return stage(by_day.agg(F.max_by(state, sale_position()).alias("state")))
 
 
-def with_series_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Give each request the lags and rolling mean as of its series' latest sale; null for an unknown series.
+def with_series_history(requests: DataFrame, history: DataFrame, day: str) -> DataFrame:
+    """Add ``SERIES_HISTORY`` from the sales before each request's ``day``, or 0, and whether it ``has_history``.
 
-    ``history`` holds the sales with their focused features.
+    This is an as-of join to ``daily_history``. Both sides are first reduced to one row per series and day, so a window
+    is never longer than the calendar, however many sales or requests a series has.
     """
-    lags = [F.col(LABEL).alias("prev_day_sales"), "prev_week_sales", "rolling_7day_mean"]
-    return Lookup.of(latest_values(history).select(*SERIES, *lags), SERIES).attach(requests)
+    keys = [*SERIES, "history_day"]
+    asking = requests.withColumn("history_day", F.col(day).cast("date"))
+    timeline = complete(asking.select(*keys), *keys).distinct().unionByName(history, allowMissingColumns=True)
+    is_sale = F.col("state").isNotNull()
+    so_far = Window.partitionBy(*SERIES).orderBy("history_day", is_sale).rowsBetween(Window.unboundedPreceding, 0)
+    found = timeline.withColumn("known", F.last("state", ignorenulls=True).over(so_far)).where(~is_sale).drop("state")
+    columns = {name: or_default(F.col("known")[name], 0) for name in SERIES_HISTORY}
+    joined = Lookup.of(found, keys).attach(asking)
+    return joined.withColumns({**columns, "has_history": F.col("known").isNotNull()}).drop("history_day", "known")
 
 
 def proxy_features(variant: str, day: str = "target_date") -> dict[str, Column]:

@@ -56,6 +56,7 @@ LOOSELY_REQUIRED = {
     "point": ("pharmacy_name", "province", "drug_id", "target_date"),
 }
 MAX_BATCH_SIZE = {"range": 50, "point": 100}
+UNIQUE_RANGE_FIELDS = (*SERIES, "start_date")
 
 
 def sent(name: str) -> Column:

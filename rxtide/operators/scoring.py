@@ -11,12 +11,12 @@ from rxtide.functions.demand import input_confidence, rule_based_demand, seasona
 from rxtide.functions.exact import round_quotient
 from rxtide.functions.seasons import days_per_season, primary_season, season_index, season_multipliers, season_of
 from rxtide.operators.quantiles import ranked_values, value_at
-from rxtide.operators.request_features import with_request_features
 from rxtide.operators.requests import MISSING_FIELD, REJECTED, if_accepted
 from rxtide.operators.restock import DAYS_WITHOUT_DEMAND
 from rxtide.operators.series import expand_dates
 
 RULE_NAME = "demand_rule"
+BY_MODEL, BY_RULE = "model", "rule"
 DAILY_COLUMNS = ("forecast_date", "season", "base_prediction", "seasonal_multiplier", "final_prediction", "confidence")
 SUMMARY_COLUMNS = (
     "total_days",
@@ -33,51 +33,64 @@ TIER_DAYS = {"URGENT": 7, "HIGH": 14, "MEDIUM": 30, "LOW": 60}
 SAFEST_TIER = "ADEQUATE"
 # Stock is counted in millionths of a unit, so that a decimal fraction is as exact as a whole number.
 STOCK_PRECISION = 1_000_000
+# A score this large, like an infinite or undefined one, is no answer: the longest range could not total it.
+MAX_DAILY_UNITS = 1e15
 
 
 class Predictor(Protocol):
-    """Anything that adds a ``prediction`` column to rows of features."""
+    """A model that joins what it needs once per request, and then adds a ``prediction`` for any of its days."""
 
-    def transform(self, rows: DataFrame) -> DataFrame: ...
+    name: str
+
+    def look_up(self, requests: DataFrame, first_day: str) -> DataFrame: ...
+
+    def compute(self, rows: DataFrame, day: str) -> DataFrame: ...
+
+
+def name_of(model: Predictor | None) -> str:
+    return RULE_NAME if model is None else model.name
 
 
 def score_points(requests: DataFrame, model: Predictor | None = None) -> DataFrame:
-    """Add ``raw_score`` and ``predicted_demand`` to sanitized point requests, or the ``reason`` why there is none."""
-    if model is None:
-        scored = requests.withColumn("prediction", rule_based_demand().cast("double"))
-    else:
-        scored = model.transform(with_request_features(requests))
+    """Add ``raw_score``, ``predicted_demand`` and ``answered_by`` to sanitized point requests, or a ``reason``.
+
+    The rule answers each request that the model cannot score.
+    """
+    rows = requests.withColumn("by_rule", rule_based_demand())
+    scored = _with_raw_score(rows if model is None else model.look_up(rows, "target_date"), model, "target_date")
     return scored.withColumns(
         {
-            "raw_score": if_accepted(F.col("prediction")),
-            "predicted_demand": if_accepted(whole_units("prediction")),
+            "raw_score": if_accepted(F.col("raw_score")),
+            "answered_by": if_accepted(F.col("answered_by")),
+            "predicted_demand": if_accepted(whole_units("raw_score")),
             "reason": F.when(F.col("status") == REJECTED, MISSING_FIELD),
         }
     )
 
 
-def daily_forecasts(requests: DataFrame, model: Predictor | None = None, adjust: bool = True) -> DataFrame:
-    """One row per valid range request and day, with the season taken from the day.
+def score_days(requests: DataFrame, model: Predictor | None = None, adjust: bool = True) -> DataFrame:
+    """One row per valid range request and day, with the season taken from the day, and ``DAILY_COLUMNS``.
 
-    A model already sees the season as a feature. Turn ``adjust`` off to not apply the multiplier on top of that.
+    A model already sees the season as a feature. Turn ``adjust`` off to not apply the multiplier on top of that. The
+    rule answers each day that the model cannot score.
     """
     valid = requests.where(F.col("error_code").isNull()).withColumns(
         {
             "confidence": input_confidence(has_model=model is not None),
-            "base_prediction": rule_based_demand(day_events=False),
+            "by_rule": rule_based_demand(day_events=False),
             "multipliers": season_multipliers("atc_code", SERVING),
         }
     )
-    days = expand_dates(valid, "start_date", "end_date").withColumn("season", season_of("forecast_date"))
-    if model is not None:
-        days = model.transform(with_request_features(days, "forecast_date"))
-        days = days.withColumn("base_prediction", F.coalesce(whole_units("prediction"), "base_prediction"))
+    days = expand_dates(valid if model is None else model.look_up(valid, "start_date"), "start_date", "end_date")
+    scored = _with_raw_score(days.withColumn("season", season_of("forecast_date")), model, "forecast_date")
     multiplier = F.get("multipliers", season_index("forecast_date")) if adjust else F.lit(1.0)
-    return (
-        days.withColumn("seasonal_multiplier", multiplier)
-        .withColumn("final_prediction", seasonally_adjusted("base_prediction", "seasonal_multiplier"))
-        .select("request_id", *DAILY_COLUMNS)
-    )
+    base = {"base_prediction": whole_units("raw_score"), "seasonal_multiplier": multiplier}
+    return scored.withColumns(base).withColumn("final_prediction", seasonally_adjusted(*base))
+
+
+def daily_forecasts(requests: DataFrame, model: Predictor | None = None, adjust: bool = True) -> DataFrame:
+    """``score_days``, without the requests' own fields."""
+    return score_days(requests, model, adjust).select("request_id", *DAILY_COLUMNS)
 
 
 def with_summaries(requests: DataFrame, model_forecasts: DataFrame | None = None) -> DataFrame:
@@ -146,3 +159,11 @@ def batch_outcomes(answers: DataFrame) -> DataFrame:
         "mean_confidence": F.try_divide(F.sum("sum_confidence"), succeeded),
     }
     return ranked_values(answers, batch, "prediction", *named(partial_sums)).groupBy(*batch).agg(*named(outcomes))
+
+
+def _with_raw_score(rows: DataFrame, model: Predictor | None, day: str) -> DataFrame:
+    """The model's output where it can be turned into units, and elsewhere the column ``by_rule``."""
+    rows = rows.withColumn("prediction", F.lit(None).cast("double")) if model is None else model.compute(rows, day)
+    usable = F.abs("prediction") < MAX_DAILY_UNITS
+    raw_score = F.when(usable, F.col("prediction")).otherwise(F.col("by_rule"))
+    return rows.withColumns({"raw_score": raw_score, "answered_by": F.when(usable, BY_MODEL).otherwise(BY_RULE)})

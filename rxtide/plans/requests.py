@@ -9,8 +9,8 @@ from rxtide.operators.cleaning import coerce_numeric, complete
 from rxtide.operators.encoding import hash_code
 from rxtide.operators.request_features import PROXY_VARIANTS, REQUEST_FEATURES, proxy_features, with_request_features
 from rxtide.operators.requests import LOOSELY_REQUIRED, MAX_BATCH_SIZE, OK
-from rxtide.schema import REQUEST_LEVELS, SERIES
-from rxtide.sources.payloads import distinct_payloads, request_records
+from rxtide.schema import REQUEST_LEVELS
+from rxtide.sources.payloads import read_payloads, request_records
 from rxtide.sources.requests import read_point_requests, read_range_requests, read_requests
 from rxtide.sources.tables import read_table
 
@@ -27,8 +27,7 @@ HASHED_CODES = {
 def parse_requests(spark: SparkSession, source: str) -> DataFrame:
     """Unwrap raw JSON bodies into one row per record. Unusable bodies and records stay, as error rows."""
     numbers = dict.fromkeys(["available_stock", "price_per_unit"])
-    payloads = distinct_payloads(read_table(spark, source, "request_payloads"))
-    records = coerce_numeric(request_records(payloads, numbers_in=numbers), numbers)
+    records = coerce_numeric(request_records(read_payloads(spark, source), numbers_in=numbers), numbers)
     dates = ("target_date", "start_date", "end_date")
     return records.select("payload_id", "record_index", "kind", *IDENTITY, "season", *dates, *numbers)
 
@@ -63,7 +62,7 @@ def validate_batches(spark: SparkSession, source: str) -> DataFrame:
         read_range_requests(spark, source),
         F.col("error_code").isNotNull(),
         MAX_BATCH_SIZE["range"],
-        unique_by=[*SERIES, "start_date"],
+        unique_by=requests.UNIQUE_RANGE_FIELDS,
     )
     points = requests.batch_verdicts(read_point_requests(spark, source), F.col("status") != OK, MAX_BATCH_SIZE["point"])
     return ranges.select(F.lit("range").alias("kind"), "*").union(points.select(F.lit("point"), "*"))

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtide.functions.demand import whole_units
 from rxtide.models import datasets
-from rxtide.models.base import PREDICTION
 from rxtide.models.linear import fit_linear
-from rxtide.models.store import ModelStore, serving_model
+from rxtide.models.serving import RequestModel, main_model, serving_model
+from rxtide.models.store import ModelStore
 from rxtide.models.training import Experiment
-from rxtide.operators import documents, requests, scoring
-from rxtide.operators.request_features import proxy_features, with_series_history
+from rxtide.operators import calls, documents, requests, scoring
 from rxtide.operators.scoring import SUMMARY_COLUMNS
 from rxtide.operators.skew import on_all_cores
 from rxtide.session import concurrently
-from rxtide.sources.reports import write_report
+from rxtide.sources.payloads import read_payloads, request_records
+from rxtide.sources.reports import Report, write_report
 from rxtide.sources.requests import read_point_requests, read_range_requests, read_requests
 from rxtide.sources.tables import append_new, read_sales
 from rxtide.workspace import join_path, materialize, output_folder, stage
@@ -45,62 +44,104 @@ def score_with_saved_model(
     a request states, and a baseline that predicts the mean.
     """
     model_store = model_store or _new_request_models(spark, source, out_dir)
-    name, model = serving_model(spark, model_store, model_name)
-    answers = scoring.score_points(read_point_requests(spark, source), model)
-    return answers.select("request_id", "status", F.lit(name).alias("model_name"), "raw_score", "predicted_demand")
+    model = serving_model(spark, source, model_store, model_name)
+    answers, name = scoring.score_points(read_point_requests(spark, source), model), F.lit(scoring.name_of(model))
+    return answers.select("request_id", "status", name.alias("model_name"), "raw_score", "predicted_demand")
 
 
-def score_with_history(spark: SparkSession, source: str) -> DataFrame:
-    """Answer point requests with the main linear model and the recent sales of the requested pharmacy and drug.
+def score_with_history(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    model_store: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Answer point requests with the main model and the requested series' sales before the requested day.
 
-    That model leans on history, so a request for a series without any is answered by a model of the seven features
-    that a request states. ``has_history`` tells the two apart.
+    The model comes from ``model_store``, or else is fitted and saved in ``models``. It leans on history, so a request
+    without any is answered by a model of the seven features that a request states. ``has_history`` tells them apart.
     """
-    history = datasets.focused_history(read_sales(spark, source))
     informed, uninformed = concurrently(
         spark,
         [
-            lambda: Experiment.prepare(datasets.without_label(history), datasets.FOCUSED).fit(fit_linear),
-            lambda: Experiment.prepare(history, datasets.CORE).fit(fit_linear),
+            lambda: main_model(spark, source, output_folder(spark, out_dir), model_store, model_name),
+            lambda: Experiment.prepare(datasets.core_rows(read_sales(spark, source)), datasets.CORE).fit(fit_linear),
         ],
     )
-    known = F.col("rolling_7day_mean").isNotNull()
-    joined = with_series_history(read_point_requests(spark, source), history).withColumn("has_history", known)
-    with_history, without_history = (
-        scoring.score_points(joined.where(applies), model).select(
-            "request_id", "status", "has_history", "raw_score", "predicted_demand"
-        )
-        for applies, model in ((known, informed), (~known, uninformed))
-    )
-    return with_history.union(without_history)
+    columns = ("request_id", "status", "has_history", "raw_score", "predicted_demand")
+    scored = scoring.score_points(read_point_requests(spark, source).withColumn("has_history", F.lit(False)), informed)
+    rescored = scoring.score_points(scored.where(~F.col("has_history")), RequestModel("core_linear", uninformed))
+    return scored.where("has_history").select(*columns).union(rescored.select(*columns))
 
 
-def score_legacy_requests(spark: SparkSession, source: str, variant: str = "full") -> DataFrame:
+def score_legacy_requests(
+    spark: SparkSession, source: str, out_dir: str | None = None, variant: str = "full", model_store: str | None = None
+) -> DataFrame:
     """Answer point requests with the older 35-feature linear model, which estimates sales history from stock.
 
-    The model is fitted to the sales, described by the same estimates. A request without pharmacy, province, drug or
-    date is rejected with the list of its missing fields.
+    The model ``legacy_<variant>`` is loaded from ``model_store``. Without a store it is first fitted to the sales,
+    described by the same estimates, and saved in ``models``. A request without pharmacy, province, drug or date is
+    rejected with the list of its missing fields.
     """
-    rows = datasets.stock_proxy_rows(read_sales(spark, source), variant)
-    model = Experiment.prepare(rows, datasets.STOCK_PROXY).fit(fit_linear)
+    name = f"legacy_{variant}"
+    if model_store is None:
+        rows = datasets.stock_proxy_rows(read_sales(spark, source), variant)
+        trial = Experiment.prepare(rows, datasets.STOCK_PROXIES[variant]).trial(fit_linear, in_sample=True)
+        model_store = join_path(output_folder(spark, out_dir), "models")
+        ModelStore(spark, model_store).save_trial(name, trial)
     checked = requests.check_required(read_requests(spark, source, "point"), "point")
     status = F.when(F.col("error_code").isNull(), requests.OK).otherwise(requests.REJECTED)
-    return model.transform(checked.withColumns({"status": status, **proxy_features(variant)})).select(
-        "request_id",
-        "batch_id",
-        "record_index",
-        "status",
-        "missing_fields",
-        requests.if_accepted(F.col(PREDICTION)).alias("raw_score"),
-        requests.if_accepted(whole_units(PREDICTION)).alias("predicted_demand"),
+    model = serving_model(spark, source, model_store, name)
+    return scoring.score_points(checked.withColumn("status", status), model).select(
+        "request_id", "batch_id", "record_index", "status", "missing_fields", "raw_score", "predicted_demand"
     )
 
 
+def serve_main_model(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    sales: str | None = None,
+    model_store: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Answer raw JSON calls, day by day, with the saved main model and each series' earlier sales.
+
+    ``source`` holds the calls, and the sales too unless ``sales`` names them. Any model that ``train_demand_models``
+    saved in ``model_store`` serves; without a store the linear one is fitted and saved in ``models``. The demand rule
+    answers what the model cannot. Publishes ``answers``, which says what gave each, and ``rejected_records``.
+    """
+    with Report(spark, out_dir) as report:
+        checked, model = _calls_and_model(spark, source, sales, report.folder, model_store, model_name)
+        rejected = checked.where(F.col("error_code").isNotNull()).select(*calls.RECORD_KEY, "kind", "error_code")
+        report.write({"answers": lambda: calls.daily_answers(checked, model), "rejected_records": rejected}, "parquet")
+        return report.read("answers").drop("answered_by")
+
+
+def answer_batch_calls(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    sales: str | None = None,
+    model_store: str | None = None,
+    model_name: str | None = None,
+) -> DataFrame:
+    """Give every raw call, empty and unreadable ones too, its batch verdict and a summary of the model's answers.
+
+    The options are those of ``serve_main_model``. Sound records are answered whatever the verdict on their call.
+    Publishes ``records``, with each record's prediction or its reason for failing.
+    """
+    with Report(spark, out_dir) as report:
+        checked, model = _calls_and_model(spark, source, sales, report.folder, model_store, model_name)
+        report.write({"records": calls.batch_records(checked, model)}, "parquet")
+        return calls.call_outcomes(report.read("records"))
+
+
 def forecast_requests(
     spark: SparkSession, source: str, model_store: str | None = None, model_name: str | None = None, adjust: bool = True
 ) -> DataFrame:
     """Expand each valid range request into daily forecasts, adjusted for the season of each day."""
-    _, model = serving_model(spark, model_store, model_name)
+    model = serving_model(spark, source, model_store, model_name)
     return scoring.daily_forecasts(read_range_requests(spark, source), model, adjust)
 
 
@@ -116,7 +157,7 @@ def answer_range_requests(
     The tables ``daily_forecasts`` and ``range_answers`` get each request once, however often the job is run.
     """
     folder, validated = output_folder(spark, out_dir), read_range_requests(spark, source)
-    _, model = serving_model(spark, model_store, model_name)
+    model = serving_model(spark, source, model_store, model_name)
 
     def write_days() -> DataFrame:
         return append_new(scoring.daily_forecasts(validated, model), join_path(folder, "daily_forecasts"), REQUEST_KEY)
@@ -143,24 +184,41 @@ def result_documents(
 ) -> DataFrame:
     """Publish one line of nested JSON per valid range request, with its days, summary and business advice."""
     validated = on_all_cores(read_range_requests(spark, source), *REQUEST_KEY)
-    name, model = serving_model(spark, model_store, model_name)
+    model = serving_model(spark, source, model_store, model_name)
     days = None if model is None else materialize(scoring.daily_forecasts(validated, model))
-    results = stage(documents.result_documents(validated, days, name))
+    results = stage(documents.result_documents(validated, days, scoring.name_of(model)))
     write_report(spark, out_dir, {"documents": results.select("result_json")}, "text")
     return results
 
 
-def batch_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def batch_outcomes(
+    spark: SparkSession, source: str, model_store: str | None = None, model_name: str | None = None
+) -> DataFrame:
     """Score batches of requests record by record, and sum up each batch's success rate and predictions."""
-    ranges = scoring.with_summaries(read_range_requests(spark, source)).select(
+    model, validated = serving_model(spark, source, model_store, model_name), read_range_requests(spark, source)
+    ranges = scoring.with_summaries(validated, model and scoring.daily_forecasts(validated, model)).select(
         F.lit("range").alias("kind"), "batch_id", F.col("total_demand").alias("prediction"), "confidence"
     )
-    points = scoring.score_points(read_point_requests(spark, source)).select(
+    points = scoring.score_points(read_point_requests(spark, source), model).select(
         F.lit("point").alias("kind"), "batch_id", F.col("predicted_demand").alias("prediction")
     )
     return scoring.batch_outcomes(ranges.unionByName(points, allowMissingColumns=True))
 
 
+def _calls_and_model(
+    spark: SparkSession, source: str, sales: str | None, folder: str, model_store: str | None, model_name: str | None
+) -> tuple[DataFrame, RequestModel | None]:
+    """Parse and check the calls once, while the model is being loaded or fitted."""
+    checked, model = concurrently(
+        spark,
+        [
+            lambda: stage(calls.checked_records(request_records(read_payloads(spark, source)))),
+            lambda: main_model(spark, sales or source, folder, model_store, model_name),
+        ],
+    )
+    return checked, model
+
+
 def _new_request_models(spark: SparkSession, source: str, out_dir: str | None) -> str:
     """Fit the linear request model and the baseline to all sales, save both and return the store's path."""
     store = ModelStore(spark, join_path(output_folder(spark, out_dir), "models"))

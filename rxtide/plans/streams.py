@@ -5,11 +5,13 @@ take in newer files, or give an ``interval`` such as "30 seconds" to keep it run
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxtide.models.store import serving_model
+from rxtide.models.serving import serving_model
 from rxtide.operators.best_sellers import daily_totals
 from rxtide.operators.restock import history_policy, stock_positions
-from rxtide.schema import SERIES
+from rxtide.schema import ROW_ID, SERIES
+from rxtide.sources.payloads import json_session
 from rxtide.streaming.jobs import read_answers, start_answering, start_upserting
 from rxtide.streaming.tables import read_arrivals
 from rxtide.workspace import join_path, output_folder
@@ -26,9 +28,11 @@ def score_stream(
 ) -> DataFrame:
     """Validate and score raw JSON requests as they arrive, appending each record's answer to ``answers`` once.
 
-    Answers come from a model in ``model_store``, or else from the demand rule.
+    Answers come from a model in ``model_store``, or else from the demand rule. A model that needs history takes it
+    from the sales as they are when the stream starts.
     """
-    _, model = serving_model(spark, model_store, model_name)
+    spark = json_session(spark)
+    model = serving_model(spark, source, model_store, model_name)
     payloads = read_arrivals(spark, source, "request_payloads", files_per_batch)
     path = join_path(output_folder(spark, out_dir), "answers")
     start_answering(payloads, path, model, interval).awaitTermination()
@@ -59,9 +63,12 @@ def stream_restock_plan(
 ) -> DataFrame:
     """Keep every series' stock, demand rate and priority current in ``restock_plan``, as ``restock_history`` has them.
 
-    A late, older sale adds to the demand rate but never overwrites newer stock.
+    A late, older sale adds to the demand rate but never overwrites newer stock. A sale without ``row_id`` stops the
+    stream, since it could not be told whether its stock is the day's last.
     """
-    positions = stock_positions(read_arrivals(spark, source, "pharmacy_sales", files_per_batch))
+    row_id = F.coalesce(ROW_ID, F.raise_error(f"Every streamed sale needs a {ROW_ID}."))
+    sales = read_arrivals(spark, source, "pharmacy_sales", files_per_batch)
+    positions = stock_positions(sales.withColumn(ROW_ID, row_id))
     columns = ("row_count", "avg_daily_units", "last_sale_date", "current_stock", "restock_needed", "priority")
     plan = positions.withColumns(history_policy()).select(*SERIES, *columns)
     query, table = start_upserting(plan, join_path(output_folder(spark, out_dir), "restock_plan"), SERIES, interval)

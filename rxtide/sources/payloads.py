@@ -1,14 +1,14 @@
 """The raw JSON bodies of prediction calls."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import first_match, named, or_default
 from rxtide.schema import REQUEST_DAYS, REQUEST_FIELDS, SOURCE_NAMES, ddl
+from rxtide.session import REPEATED_JSON_KEYS, with_setting
+from rxtide.sources.tables import read_table
 
 # The keys under which a body may wrap its records. The first one present counts.
 WRAPPER_KEYS = ("records", "predictions")
@@ -17,19 +17,18 @@ END_MARK = "rxtide: end of body"
 OBJECT_WITH_KEYS = r'^\s*+\{\s*+"'
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """Each payload once, however often it was delivered.
+def json_session(spark: SparkSession) -> SparkSession:
+    """The session to read payloads in. A repeated key is valid JSON, but Spark keeps its last value only on request."""
+    return with_setting(spark, REPEATED_JSON_KEYS, "true")
 
-    On a table, Spark thins out copies before it shuffles them. On a stream it does not, so that is done here, and a
-    flood of one payload cannot swamp the task that holds its state.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column("payload_id"), return_index=True)[1])
+def read_payloads(spark: SparkSession, source: str) -> DataFrame:
+    return distinct_payloads(read_table(json_session(spark), source, "request_payloads"))
 
-    thinned = payloads.mapInArrow(thin_out, payloads.schema) if payloads.isStreaming else payloads
-    return thinned.dropDuplicates(["payload_id"])
+
+def distinct_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload of a table once, however often it was delivered. Copies are thinned out before the shuffle."""
+    return payloads.dropDuplicates(["payload_id"])
 
 
 def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_FIELDS) -> DataFrame:
@@ -38,6 +37,9 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     A body is one record, an array of records, or an object that wraps such an array. One that yields no record gives
     a single ``bad_payload`` row with index -1, and an element that is no object a ``bad_record`` row. Fields take
     JSON strings, and those named in ``numbers_in`` JSON numbers too.
+
+    ``call_kind`` describes the whole payload: range if its records stand under ``predictions`` or any is a range, else
+    point; empty if its array is; and null if it is unreadable. Read the payloads in a ``json_session``.
     """
     fields = F.col("fields")
     as_record = F.col("element").try_cast(f"struct<{ddl({SOURCE_NAMES[name]: 'variant' for name in REQUEST_FIELDS})}>")
@@ -50,12 +52,13 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
     texts = {name: _text(fields[SOURCE_NAMES[name]], name in numbers_in) for name in REQUEST_FIELDS}
     return (
         _with_elements(payloads)
-        .select("payload_id", "received_at", F.posexplode_outer("elements").alias("record_index", "element"))
+        .select("*", F.posexplode_outer("elements").alias("record_index", "element"))
         .withColumn("fields", as_record)
         .select(
             "payload_id",
             or_default("record_index", -1).alias("record_index"),
             first_match(kinds, "point").alias("kind"),
+            "call_kind",
             "received_at",
             *named(texts),
         )
@@ -63,13 +66,11 @@ def request_records(payloads: DataFrame, numbers_in: Collection[str] = REQUEST_F
 
 
 def _with_elements(payloads: DataFrame) -> DataFrame:
-    """Add the JSON ``elements`` that a body offers as records; null unless the body is exactly one JSON value.
+    """Add the JSON ``elements`` that a body offers as records, null unless it is one JSON value, and its kind.
 
     Spark's parser stops after the first value and ignores any text that follows. Parsed as the first item of an
-    array that ends in a mark, the body has to be well-formed up to its last character. A repeated key is valid JSON,
-    but the parser accepts it, keeping the last value, only under a session setting.
+    array that ends in a mark, the body has to be well-formed up to its last character.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def body(path: str = "", kind: str = "variant") -> Column:
         return F.try_variant_get("items", f"$[0]{path}", kind)
@@ -79,7 +80,18 @@ def _with_elements(payloads: DataFrame) -> DataFrame:
         elements = elements.when(body(f".{key}").isNotNull(), body(f".{key}", "array<variant>"))
     is_whole = F.try_variant_get("items", "$[1]", "string") == END_MARK
     parsed = payloads.withColumn("items", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{END_MARK}"]'))))
-    return parsed.withColumn("elements", F.when(is_whole, elements.otherwise(F.array(body()))))
+    call_kinds = {
+        "empty": F.array_size("elements") == 0,
+        "range": (body(".records").isNull() & body(".predictions").isNotNull()) | F.exists("elements", _has_period),
+    }
+    call_kind = F.when(F.col("elements").isNotNull(), first_match(call_kinds, "point"))
+    unwrapped = parsed.withColumn("elements", F.when(is_whole, elements.otherwise(F.array(body()))))
+    return unwrapped.select("payload_id", "received_at", "elements", call_kind.alias("call_kind"))
+
+
+def _has_period(element: Column) -> Column:
+    start, end = (F.try_variant_get(element, f'$["{SOURCE_NAMES[name]}"]', "variant") for name in REQUEST_DAYS)
+    return _is_given(start) & _is_given(end)
 
 
 def _is_given(value: Column) -> Column:

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rxtide.operators.requests import normalize, sanitize, validate
-from rxtide.operators.scoring import Predictor, daily_forecasts, score_points, with_summaries
+from rxtide.operators.calls import RECORD_KEY, checked_records, with_demand
+from rxtide.operators.scoring import Predictor
 from rxtide.schema import ddl
-from rxtide.sources.payloads import BAD_KINDS, distinct_payloads, request_records
+from rxtide.sources.payloads import distinct_payloads, request_records
 from rxtide.sources.tables import append_new, read_if_present, small_table
 from rxtide.streaming.tables import KeyedTable
 from rxtide.workspace import join_path, materialize
 
-RECORD_KEY = ("payload_id", "record_index")
 ANSWER_TYPES = {
     "payload_id": "bigint",
     "record_index": "int",
@@ -24,36 +23,22 @@ ANSWER_TYPES = {
 }
 
 
-def answer_records(records: DataFrame, model: Predictor | None = None) -> DataFrame:
-    """Give each of the ``request_records`` either an ``error_code`` or its ``predicted_demand``.
-
-    The demand rule works row by row, on streams too. A model's days are summed per request, which takes a table.
-    """
-    kind = F.col("kind")
-    ranges = validate(normalize(records.withColumn("request_id", F.struct(*RECORD_KEY))))
-    ranges = with_summaries(ranges, None if model is None else daily_forecasts(ranges, model))
-    error = F.when(kind.isin(*BAD_KINDS), kind).when(kind == "range", F.col("error_code")).otherwise(F.col("reason"))
-    demand = F.when(kind == "range", F.col("total_demand")).when(kind == "point", F.col("predicted_demand"))
-    answers = score_points(sanitize(ranges), model)
-    return answers.select(*RECORD_KEY, kind, error.alias("error_code"), demand.alias("predicted_demand"))
-
-
 def start_answering(
     payloads: DataFrame, path: str, model: Predictor | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Append the answer to every record of a payload stream to the Parquet table at ``path``, exactly once.
 
-    The only state is the set of payload ids seen. It has no watermark, because a payload may be delivered again at
-    any later time. Each batch has a folder of its own, where a replay after a failure adds only what is missing. The
-    model is no part of the state, so it may change from one run to the next.
+    The stream has no state. A payload may be delivered again at any later time, so each batch leaves out those that
+    earlier batches have answered. A batch has a folder of its own, where a replay after a failure adds only what is
+    missing. The model may change from one run to the next.
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        records = request_records(batch)
-        answers = answer_records(records if model is None else materialize(records), model)
-        append_new(answers, join_path(path, f"batch={number}"), RECORD_KEY)
+        checked = checked_records(request_records(_unanswered(batch, path, number)))
+        answers = with_demand(checked if model is None else materialize(checked), model)
+        append_new(answers.select(*ANSWER_TYPES), join_path(path, f"batch={number}"), RECORD_KEY)
 
-    return _start(distinct_payloads(payloads).writeStream.foreachBatch(append), path, interval)
+    return _start(payloads.writeStream.foreachBatch(append), path, interval)
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +55,18 @@ def start_upserting(
     return _start(rows.writeStream.outputMode("update").foreachBatch(table.upsert), path, interval), table
 
 
+def _unanswered(batch: DataFrame, path: str, number: int) -> DataFrame:
+    """The batch's new payloads, once each. Of the answers, only the ids within the batch's range of ids are read."""
+    payloads = distinct_payloads(batch)
+    stored = read_if_present(batch.sparkSession, path, ddl({**ANSWER_TYPES, "batch": "bigint"}))
+    if stored is None:
+        return payloads
+    lowest, highest = map(F.lit, batch.agg(F.min("payload_id"), F.max("payload_id")).first())
+    is_first_record, in_range = F.col("record_index") <= 0, F.col("payload_id").between(lowest, highest)
+    answered = stored.where((F.col("batch") < number) & is_first_record & in_range)
+    return payloads.join(answered.select("payload_id"), "payload_id", "left_anti")
+
+
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Run at every ``interval``, such as "30 seconds", or without one stop when all present files are done."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,10 +119,9 @@ def test_history_makes_answers_follow_the_sales_of_their_series(spark, medium_so
     answers = scoring.score_with_history(spark, medium_source).toPandas()
     answers = answers.merge(sql_frame(medium_source, "sanitize_requests"))
     series = sql_frame(medium_source, "series_sales").groupby(["pharmacy_name", "drug_id"], as_index=False)
-    means = series.units_sold.mean()
-    answers = answers.merge(means, how="left")
+    answers = answers.merge(series.agg({"units_sold": "mean", "sale_date": "min"}), how="left")
     assert answers.request_id.is_unique
-    assert answers.has_history.equals(answers.units_sold.notna())
+    assert answers.has_history.equals(pd.to_datetime(answers.sale_date) < pd.to_datetime(answers.target_date))
     assert answers.predicted_demand.isna().equals(answers.status == "rejected")
     assert answers.predicted_demand.corr(answers.units_sold) > 0.7
 

@@ -1,14 +1,17 @@
 """Streams end at the batch result, however their input is ordered, cut up and interrupted."""
 
 import random
+import re
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rxtide.plans import sql, streams
-from rxtide.sources.tables import small_table
-from rxtide.streaming.tables import KeyedTable
+from rxtide.sources.tables import append_new, small_table
+from rxtide.streaming import jobs
+from rxtide.streaming.tables import KeyedTable, read_arrivals
 from tests.awkward_tables import awkward_tables
-from tests.helpers import assert_same_rows, run_sql, values, write_tables
+from tests.helpers import assert_same_rows, run_sql, sales_rows, values, write_tables
 
 INPUTS = {
     streams.score_stream: "request_payloads",
@@ -34,6 +37,24 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, job)
             marker.unlink()
 
 
+def test_answering_by_the_rule_stays_in_the_jvm(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(jobs, "append_new", lambda rows, *where: rows.explain() or append_new(rows, *where))
+    for _ in range(2):
+        source = write_tables(tmp_path, request_payloads=awkward_tables()["request_payloads"])
+    query = jobs.start_answering(read_arrivals(spark, source, "request_payloads", 1), str(tmp_path / "answers"))
+    query.awaitTermination()
+    query.explain()
+    plans = capsys.readouterr().out
+    assert "LeftAnti" in plans
+    assert not re.search("Python|Arrow|Pandas", plans)
+
+
+def test_the_restock_stream_refuses_sales_without_row_ids(spark, tmp_path):
+    source = write_tables(tmp_path, without=["row_id"], pharmacy_sales=sales_rows({}))
+    with pytest.raises(StreamingQueryException, match="needs a row_id"):
+        streams.stream_restock_plan(spark, source)
+
+
 def test_a_keyed_table_reads_through_its_snapshots(spark, tmp_path):
     types = {"key": "string", "units": "int"}
     table = KeyedTable(spark, str(tmp_path), ["key"], small_table(spark, [], types).schema, snapshot_every=2)
