@@ -11,24 +11,23 @@ from rxtide.operators import cleaning
 from rxtide.schema import LABEL, ROW_ID, SALES_TYPES
 from rxtide.session import concurrently
 from rxtide.sources import exports
-from rxtide.sources.reports import write_report
+from rxtide.sources.reports import Report, write_report
 from rxtide.sources.tables import append_new, read_sales, read_table, table_path
 from rxtide.workspace import join_path, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-LOGGED_EXAMPLES = 20
-
 
 def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Load the outlets' CSV files into a typed sales table, and return every loaded line with its status.
 
-    Usable lines go to the sales table in ``out_dir``, which other jobs can take as their source. The rest go to
-    ``rejected_lines`` with their text and reason. A rerun adds only lines that are not there yet. The report
-    ``missing_columns`` lists the required columns that each file lacks.
+    ``source`` holds the table ``export_lines``, or the ``.csv`` files themselves. Usable lines go to the sales table in
+    ``out_dir``, with a ``row_id`` in order of file and line, and other jobs can take that folder as their source. The
+    rest go to ``rejected_lines`` with their text and reason. A rerun adds only lines that are not there yet. The
+    report ``missing_columns`` lists the required columns that each file lacks.
     """
     folder = output_folder(spark, out_dir)
-    lines = read_table(spark, source, "export_lines")
+    lines = exports.read_lines(spark, source, folder)
     headers = exports.file_headers(lines)
     data = exports.data_lines(lines, headers)
 
@@ -41,7 +40,7 @@ def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = N
     sales, rejected, _ = concurrently(
         spark,
         [
-            lambda: append_new(exports.typed_sales(data), table_path(folder, "pharmacy_sales"), exports.LINE_KEY),
+            lambda: exports.append_sales(exports.typed_sales(data), lines, table_path(folder, "pharmacy_sales")),
             lambda: append_new(exports.rejected_lines(data), join_path(folder, "rejected_lines"), exports.LINE_KEY),
             report_missing_columns,
         ],
@@ -55,22 +54,25 @@ def audit_export_columns(spark: SparkSession, source: str) -> DataFrame:
     return exports.audit_columns(read_table(spark, source, "export_lines"))
 
 
-def clean_sales(spark: SparkSession, source: str) -> DataFrame:
+def clean_sales(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """The sales history ready for modelling: labelled rows only, with defaults and medians filled in.
 
-    Absent required columns, the number of dropped rows and the commonest invalid seasons are logged.
+    Absent required columns and the number of dropped rows are logged. Every invalid season is published, with its
+    number of rows, as ``invalid_seasons``.
     """
     sales = cleaning.check_columns(read_sales(spark, source))
 
     def log_dropped_rows() -> None:
         log.info("Dropped %d rows without %s", sales.where(F.col(LABEL).isNull()).count(), LABEL)
 
-    def log_invalid_seasons() -> None:
-        strays = cleaning.invalid_values(cleaning.complete(sales, LABEL), {"season": SEASONS})
-        for stray in strays.orderBy(F.desc("row_count")).take(LOGGED_EXAMPLES):
-            log.warning("%d rows state the invalid season %r", stray.row_count, stray.invalid_value)
+    def report_invalid_seasons() -> None:
+        strays = cleaning.invalid_values(cleaning.select_or_null(sales, "season"), {"season": SEASONS})
+        with Report(spark, out_dir) as report:
+            count = report.write_result("invalid_seasons", strays).count()
+        if count:
+            log.warning("The sales state %d invalid seasons; the report invalid_seasons lists them", count)
 
-    return concurrently(spark, [lambda: cleaning.clean(sales), log_dropped_rows, log_invalid_seasons])[0]
+    return concurrently(spark, [lambda: cleaning.clean(sales), log_dropped_rows, report_invalid_seasons])[0]
 
 
 def profile_columns(spark: SparkSession, source: str) -> DataFrame:

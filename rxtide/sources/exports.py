@@ -3,20 +3,41 @@
 Every file has its own header, in its lowest line, so columns are matched by name file by file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, first_match, named, once, or_default
 from rxtide.functions.text import parse_as, split_csv, unless_missing
 from rxtide.operators.cleaning import MAX_NULL_SHARE, UNNAMED_PREFIX
 from rxtide.operators.joins import Lookup
-from rxtide.schema import LABEL, REQUIRED_COLUMNS, SALES_TYPES, SOURCE_NAMES
-from rxtide.workspace import materialize
+from rxtide.operators.ordering import in_sequence, numbered
+from rxtide.schema import LABEL, REQUIRED_COLUMNS, ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
+from rxtide.sources.tables import append_new, read_if_present, table_path, with_places
+from rxtide.workspace import join_path, materialize
 
 LINE_KEY = ("file_id", "line_no")
+LINE_BITS = 32
 REQUIRED_NAMES = [SOURCE_NAMES[name] for name in REQUIRED_COLUMNS]
 
 
+def read_lines(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The table ``export_lines`` of ``source``, or if it has none, the lines of the ``.csv`` files in that folder.
+
+    Such files are numbered by name in the table ``files`` of ``folder``. They keep their numbers from run to run, and
+    files that arrive later follow them.
+    """
+    lines = read_if_present(spark, table_path(source, "export_lines"), ddl(TABLE_TYPES["export_lines"]))
+    if lines is not None:
+        return lines
+    lines, register = with_places(spark.read.text(source, pathGlobFilter="*.csv")), join_path(folder, "files")
+    paths, last = lines.select("file_path").distinct(), 0
+    if (known := read_if_present(spark, register, "file_path string, file_id bigint")) is not None:
+        paths, last = paths.join(known, "file_path", "left_anti"), known.agg(F.max("file_id")).first()[0] or 0
+    fresh = numbered(paths, ["file_path"], "file_id").withColumn("file_id", F.col("file_id") + last)
+    files = Lookup.of(append_new(fresh, register, ["file_path"]), ["file_path"])
+    return files.attach(lines).select("file_id", "place_in_file", "value").toDF(*TABLE_TYPES["export_lines"])
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file, the number of its ``header_line`` and the column ``names`` in it. A broken header names nothing."""
     names = or_default(split_csv(F.min_by("line_text", "line_no")), F.array())
@@ -62,6 +83,23 @@ def typed_sales(data: DataFrame) -> DataFrame:
     return data.where(F.col("status") == "ok").select(*LINE_KEY, *named(texts)).select(*LINE_KEY, *named(values))
 
 
+def append_sales(sales: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Add the ``typed_sales`` of ``lines`` to the table at ``path``, with a ``row_id`` in order of file and line.
+
+    The id is the file's number followed by the line's, so it needs no shuffle and does not depend on when a file is
+    loaded. Once any number is too wide for that, new rows are ranked instead, after all those in the table.
+    """
+    file_id, line_no, file_limit = F.col("file_id"), F.col("line_no"), 1 << 62 - LINE_BITS
+    too_wide = (file_id < -file_limit) | (file_id >= file_limit) | (line_no < 0) | (line_no >= 1 << LINE_BITS)
+    stored = read_if_present(sales.sparkSession, path, ddl(dict.fromkeys([ROW_ID, *LINE_KEY], "bigint")))
+    if all(rows is None or rows.where(too_wide).isEmpty() for rows in (lines, stored)):
+        identified = sales.withColumn(ROW_ID, F.shiftleft(file_id, LINE_BITS) + line_no)
+    else:
+        last = 0 if stored is None else stored.agg(F.max(ROW_ID)).first()[0] or 0
+        identified = in_sequence(sales, LINE_KEY, ROW_ID).withColumn(ROW_ID, F.col(ROW_ID) + last)
+    return append_new(identified.select(ROW_ID, *sales.columns), path, LINE_KEY)
+
+
 def rejected_lines(data: DataFrame) -> DataFrame:
     """The other ``data_lines``, with their text and the reason."""
     return data.where(F.col("status") != "ok").select(*LINE_KEY, "status", "line_text")

@@ -4,12 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxtide.functions.core import constant, finite
 from rxtide.functions.text import parse_as, unless_missing
+from rxtide.operators.joins import Lookup
 from rxtide.schema import ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
 from rxtide.workspace import join_path, stage
 
@@ -29,17 +30,37 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
     """The sales history from Parquet or from CSV with a header.
 
     Columns that the table lacks stay absent, so that jobs can warn of them and skip what depends on them. A table
-    without ``row_id`` is numbered in reading order and staged once, which keeps the numbers stable.
+    without ``row_id`` is staged once and numbered by the names of its files and the order within them.
     """
     path = table_path(source, "pharmacy_sales")
     is_csv = path.endswith(".csv")
     stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
+    if ROW_ID not in stored.columns:
+        stored = with_places(stored).drop("file_path", "place_in_file").withColumnRenamed("place_in_table", ROW_ID)
     renames = {SOURCE_NAMES[name]: name for name in SALES_TYPES if SOURCE_NAMES[name] in stored.columns}
     sales = stored.withColumnsRenamed(renames)
     if is_csv:
         sales = sales.withColumns({name: unless_missing(F.col(name)) for name in SALES_TYPES if name in sales.columns})
-    sales = conform_sales(sales)
-    return sales if ROW_ID in sales.columns else stage(sales.select(F.monotonically_increasing_id().alias(ROW_ID), "*"))
+    return conform_sales(sales)
+
+
+def with_places(scanned: DataFrame) -> DataFrame:
+    """Put ``place_in_table``, ``file_path`` and ``place_in_file``, counted from 1, before a file scan's columns.
+
+    Files count in the order of their names, whatever their sizes and however Spark splits or packs them. The rows are
+    staged but not sorted: each split's rows are shifted by the sizes of the splits before it.
+    """
+    split = {"file_path": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
+    rows = stage(scanned.withColumns({**split, "_serial": F.monotonically_increasing_id()}))
+    splits = rows.groupBy(*split).agg(F.max("_serial").alias("last"), F.count("*").alias("size"))
+
+    def shift(*within: str) -> Column:
+        return F.sum("size").over(Window.partitionBy(*within).orderBy(*split)) - F.col("last")
+
+    shifts = splits.select(*split, shift().alias("_in_table"), shift("file_path").alias("_in_file"))
+    in_table, in_file = (F.col("_serial") + F.col(name) for name in ("_in_table", "_in_file"))
+    placed, own = Lookup.of(shifts, list(split)).attach(rows), [f"`{name}`" for name in scanned.columns]
+    return placed.select(in_table.alias("place_in_table"), "file_path", in_file.alias("place_in_file"), *own)
 
 
 def conform_sales(sales: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from datetime import date, datetime
 
 import pytest
 
-from rxtide.plans import advice, quality, requests, restock
+from rxtide.plans import advice, quality, requests, restock, streams, workflow
+from rxtide.session import REPEATED_JSON_KEYS
 from rxtide.sources.reports import Report, read_report, write_report
 from rxtide.sources.tables import read_sales
 from tests.helpers import assert_same_rows, sales_frame, values, write_tables
 
 HEADER = "Drug_ID,Pharmacy_Name,Date,units_sold,available_stock"
+EARLIER_FILE = [HEADER, "A,Hillside,2024-05-01,10,900"]
+LATER_FILE = [HEADER, *["A,Hillside,2024-04-30,10,700"] * 39, "A,Hillside,2024-05-01,10,5", 'A,"open']
 
 
 def export(file_id, *lines):
@@ -77,10 +80,58 @@ def test_ingest_sets_bad_lines_aside_and_never_loads_a_line_twice(spark, tmp_pat
     assert values(restock.restock_worklist(spark, out), "restock_needed") == [15 * 30 - 30]
 
 
-def test_the_last_of_a_repeated_json_key_counts(spark, tmp_path):
+@pytest.mark.parametrize("later_id", [2, 2**62], ids=["packed ids", "ranked ids"])
+def test_the_stock_of_the_later_file_counts_in_every_job(spark, tmp_path, later_id):
+    lines = export(later_id, *LATER_FILE) + export(1, *EARLIER_FILE)
+    source, out = write_tables(tmp_path / "in", export_lines=lines), str(tmp_path / "out")
+    ids = []
+    for _ in range(2):
+        orders = workflow.restock_from_exports(spark, source, out)
+        assert list(map(tuple, orders.collect())) == [("Hillside", "A", 1, "URGENT", 295, 10, 5, 0.5, later_id, 41)]
+        ids.append(values(read_sales(spark, out), "file_id", "line_no", "row_id", by="row_id"))
+    assert ids[0] == ids[1] == sorted(ids[0])
+    assert len({row_id for *_, row_id in ids[0]}) == 41
+    assert all(f"{out}/pharmacy_sales" in path for path in read_sales(spark, out).inputFiles())
+    assert_same_rows(read_report(spark, out, "worklist"), orders)
+    for job in (restock.restock_worklist, streams.stream_restock_plan):
+        assert values(job(spark, out), "current_stock", "priority", "restock_needed") == [(5, "URGENT", 295)]
+
+
+def test_a_file_that_is_loaded_late_keeps_its_place(spark, tmp_path):
+    for lines in (export(2, *LATER_FILE), export(1, *EARLIER_FILE)):
+        source = write_tables(tmp_path / "in", export_lines=lines)
+        assert values(workflow.restock_from_exports(spark, source, str(tmp_path / "out")), "current_stock") == [5]
+
+
+def test_a_folder_of_csv_files_is_loaded_by_name_however_it_is_split(spark, tmp_path):
+    session, folder, out = spark.newSession(), tmp_path / "in", str(tmp_path / "out")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    folder.mkdir()
+    arrivals = [({"b.csv": EARLIER_FILE, "c.csv": LATER_FILE}, (5, 2, 41)), ({"a.csv": EARLIER_FILE}, (900, 3, 2))]
+    for files, expected in arrivals:
+        for name, lines in files.items():
+            (folder / name).write_text("\n".join(lines))
+        orders = workflow.restock_from_exports(session, str(folder), out)
+        assert values(orders, "current_stock", "stock_file_id", "stock_line_no") == [expected]
+    assert read_sales(spark, out).count() == 42
+
+
+def test_sales_without_ids_are_numbered_by_file_name_and_not_by_size(spark, tmp_path):
+    for units in ([0], range(1, 300)):
+        rows = [{"units_sold": count} for count in units]
+        source = write_tables(tmp_path, without=["row_id"], pharmacy_sales=rows)
+    assert values(read_sales(spark, source), "units_sold", by="row_id") == list(range(300))
+
+
+def test_the_last_of_a_repeated_json_key_counts_and_the_session_stays_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(REPEATED_JSON_KEYS, "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
     payload = {"payload_id": 1, "received_at": datetime(2024, 1, 1), "body": '{"Drug_ID": "A", "Drug_ID": "B"}'}
-    parsed = requests.parse_requests(spark, write_tables(tmp_path, request_payloads=[payload]))
+    parsed = requests.parse_requests(session, write_tables(tmp_path, request_payloads=[payload]))
     assert values(parsed, "kind", "drug_id") == [("point", "B")]
+    assert session.conf.get(REPEATED_JSON_KEYS) == "false"
+    assert parsed.sparkSession.conf.get("spark.sql.shuffle.partitions") == "5"
 
 
 def test_market_analyses_are_published_as_json(spark, small_source, tmp_path):
