@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtide.models import datasets, forecast
+from rxtide.models import backtest, datasets, forecast
 from rxtide.models.evaluation import with_test_split
 from rxtide.models.linear import fit_linear
 from rxtide.models.store import ModelStore
@@ -53,3 +53,15 @@ def forecast_range(
         model = ModelStore(spark, model_store).load(model_name).model
     with Report(spark, out_dir) as report:
         return report.write_result("forecast", forecast.forecast_range(rows, model, start, end, pharmacy, drugs))
+
+
+def backtest_forecast(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the main linear model before every month, and set each series' forecast beside the sales that followed.
+
+    Publishes the result as ``backtest``, and each month's errors over the series that sold in it as ``monthly_errors``.
+    """
+    sales = check_columns(read_sales(spark, source))
+    with Report(spark, out_dir) as report:
+        replayed = report.write_result("backtest", backtest.monthly_backtest(sales))
+        report.write({"monthly_errors": backtest.monthly_errors(replayed).orderBy("month_start")})
+        return replayed
