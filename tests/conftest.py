@@ -40,14 +40,20 @@ def any_spark(request):
     return request.getfixturevalue(request.param)
 
 
+def stored_source(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return stored_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
