@@ -15,6 +15,9 @@ STEM_LETTERS = (4, 6)
 MIN_TEXTS = 4
 # A bucket counts as seen in this many more texts of the usual mix, which mutes the evidence of rare words.
 PRIOR_TEXTS = 40.0
+# The share of training texts that are shown by the beginnings of their words alone, as new inflections will be.
+WORD_DROPOUT = 0.25
+NEGATIVE_DECAY = 0.99
 # Where AdaGrad's sums of squared slopes start.
 DAMPING = 1e-3
 
@@ -74,7 +77,10 @@ class TextCnn:
 
 
 def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings: CnnSettings) -> TextCnn:
-    """Minimise the logistic loss with AdaGrad. Without examples of both classes, every text scores 0."""
+    """Minimise the logistic loss with AdaGrad. Without examples of both classes, every text scores 0.
+
+    Filters that speak for a text lose weight at every step, so that much harmless text does not hide a telling word.
+    """
     random = np.random.default_rng(settings.seed)
     taps = np.arange(max(settings.widths))
     in_use = (taps[:, None] < np.repeat(settings.widths, settings.filters_per_width))[:, :, None]
@@ -93,13 +99,16 @@ def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings:
     dense = [model.filters, model.filter_biases, model.weights, model.bias]
     dense_squares = [np.full_like(part, DAMPING) for part in dense]
     bucket_squares = np.full(settings.buckets, DAMPING, np.float32)
+    stems_only = np.arange(1 + len(STEM_LETTERS)) > 0
     for _ in range(settings.steps):
         batch = random.integers(len(examples), size=settings.batch_size)
-        buckets, bucket_slopes, dense_slopes = gradients(model, [examples[place] for place in batch], labels[batch])
+        shown = [examples[place] * (stems_only if random.random() < WORD_DROPOUT else 1) for place in batch]
+        buckets, bucket_slopes, dense_slopes = gradients(model, shown, labels[batch])
         dense_slopes[0] *= in_use
         for part, squares, slope in zip(dense, dense_squares, dense_slopes):
             squares += slope**2
             part -= settings.learning_rate * slope / np.sqrt(squares)
+        model.weights[model.weights < 0] *= NEGATIVE_DECAY
         bucket_slopes *= learnable[buckets, None]
         bucket_squares[buckets] += (bucket_slopes**2).sum(axis=1)
         model.embeddings[buckets] -= settings.learning_rate * bucket_slopes / np.sqrt(bucket_squares[buckets, None])
