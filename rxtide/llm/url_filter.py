@@ -78,7 +78,8 @@ class UrlVocabulary:
         """How often each term stands in the decoded, lower-cased URL with no letter on either side."""
         padded = f" {unquote(url).lower()} "
         found = self._automaton.iter(padded) if len(self._automaton) else ()
-        return Counter(term for end, term in found if not (padded[end - len(term)].isalpha() or padded[end + 1].isalpha()))
+        neighbours = ((term, padded[end - len(term)], padded[end + 1]) for end, term in found)
+        return Counter(term for term, before, after in neighbours if not (before.isalpha() or after.isalpha()))
 
     def judge(self, urls: pa.Array) -> dict[str, tuple]:
         rows = []
