@@ -1,14 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-A step needs only each node's smallest neighbour, which is aggregated before the shuffle and joined back with salts,
-so no task ever holds a node's neighbours. No step adds edges, and each is written to the shared folder.
+A step needs only each node's smallest neighbour, and nodes with many edges are salted, so no task ever holds all the
+neighbours of one. No step adds edges, and every iteration is written to the shared folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import record
-from rxtide.llm.salting import group_sizes, salted_join
+from rxtide.llm.salting import group_sizes, salted_join, with_salt
 from rxtide.workspace import stage
 
 
@@ -18,29 +18,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are their own component are left out. Direction, repeats, loops and null ends make no difference.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = stage(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
+    edges = stage(ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
     while True:
         nodes = stage(_neighbourhoods(edges))
         # The graph is a set of stars once every node that has a smaller neighbour has no other.
-        if nodes.where((F.col("smallest") < F.col("node")) & (F.col("size") > 1)).isEmpty():
-            return edges.toDF("node", "component")
-        edges = stage(_small_star(stage(_large_star(edges, nodes))))
+        attached = nodes.where(F.col("smallest") < F.col("node"))
+        if attached.where(F.col("smallest") < F.col("largest")).isEmpty():
+            return attached.select("node", F.col("smallest").alias("component"))
+        edges = stage(_small_star(_large_star(edges, nodes), nodes))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     high, low = F.col("high"), F.col("low")
     both_ways = edges.select(F.inline(F.array(record(node=high, neighbour=low), record(node=low, neighbour=high))))
-    return group_sizes(both_ways, "node", smallest=F.min("neighbour"))
+    return group_sizes(both_ways, "node", smallest=F.min("neighbour"), largest=F.max("neighbour"))
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest of its neighbours and itself."""
     joined = salted_join(edges, nodes.withColumnRenamed("node", "low"), "low", spread_by="high")
-    return joined.select("high", F.least("low", "smallest").alias("low"))
+    return joined.select("high", F.least("low", "smallest").alias("low"), F.col("low").alias("handed_by"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node ties itself and its smaller neighbours to the smallest of them."""
-    joined = salted_join(edges, stage(group_sizes(edges, "high", smallest=F.min("low"))), "high", spread_by="low")
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every node ties itself and its smaller neighbours to the smallest of them.
+
+    A node with many does so within each of its parts, which leaves it one edge per part for the next iteration.
+    """
+    parts = with_salt(edges, "high", "handed_by", nodes.withColumnRenamed("node", "high")).repartition("high", "salt")
+    low, smallest = F.col("low"), F.min("low").over(Window.partitionBy("high", "salt"))
+    tied = F.when(low == smallest, F.col("high")).otherwise(low)
+    return parts.select("high", "salt", low).distinct().select(tied.alias("high"), smallest.alias("low"))

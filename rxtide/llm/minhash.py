@@ -46,9 +46,13 @@ class MinHash:
         return 100 * common >= self.percent * (size + other_size - common)
 
     def summarize(self, texts: pa.Array) -> dict:
-        """Per text, the size and 128-bit digest of its set, and its bucket in each band."""
+        """Per text, the size and 128-bit digest of its set, its bucket in each band, and its signature.
+
+        The signature keeps one byte of each minimum (Li and Koenig, 2010), which can only add agreement.
+        """
         sets = self.shingle_sets(texts)
-        minima = self.signatures(sets).reshape(len(sets), self.bands, self.band_size)
+        signatures = self.signatures(sets)
+        minima = signatures.reshape(len(sets), self.bands, self.band_size)
         buckets = np.arange(1, self.bands + 1, dtype=np.uint64)
         for place in range(self.band_size):
             buckets = _mixed(buckets * HASH_BASE + minima[:, :, place])
@@ -56,13 +60,12 @@ class MinHash:
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "buckets": _rows(buckets.view(np.int64)),
+            "signature": _rows(signatures.astype(np.int8)),
         }
 
-    def describe(self, texts: pa.Array) -> dict:
-        """Per text, its signature and its full set."""
+    def list_shingles(self, texts: pa.Array) -> dict:
         sets = self.shingle_sets(texts)
-        shingles = as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))
-        return {"signature": _rows(self.signatures(sets).view(np.int32)), "shingles": shingles}
+        return {"shingles": as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))}
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles. A text of too few words is one shingle."""
@@ -84,7 +87,8 @@ class MinHash:
         keys = (np.concatenate(sets) >> 32).astype(np.uint32)
         factors, shifts = np.random.RandomState(self.seed).randint(1 << 32, size=(2, self.n_hashes), dtype=np.uint32)
         minima = np.zeros((len(sets), self.n_hashes), np.uint32)
-        minima[sizes > 0] = np.transpose([np.minimum.reduceat(keys * a + b, starts) for a, b in zip(factors | 1, shifts)])
+        for place, (a, b) in enumerate(zip(factors | 1, shifts)):
+            minima[sizes > 0, place] = np.minimum.reduceat(keys * a + b, starts)
         return minima
 
 

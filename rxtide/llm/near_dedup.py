@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import record
+from rxtide.functions.core import named, record
 from rxtide.llm.blocks import whole_text, with_fields
 from rxtide.llm.components import connected_components
 from rxtide.llm.minhash import MinHash
 from rxtide.llm.salting import group_sizes, salted_join
 from rxtide.llm.text import run_sums
+from rxtide.operators.joins import Lookup
 from rxtide.workspace import stage
 
 # The sets along one side of a tile: about this many at most, with about this many shingles in all.
@@ -37,40 +38,38 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: st
     are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(text).alias("text"))
-    summary = "n_shingles bigint, digest binary, buckets array<bigint>"
+    summary = "n_shingles bigint, digest binary, buckets array<bigint>, signature array<tinyint>"
     summaries = stage(with_fields(texts, F.col("text"), minhash.summarize, summary).drop("text"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    shared = {name: F.any_value(name) for name in ("n_shingles", "buckets")}
+    shared = {name: F.any_value(name) for name in ("n_shingles", "buckets", "signature")}
     nodes = stage(group_sizes(summaries.where(linkable), "digest", node=F.min("doc_id"), **shared))
 
-    members = stage(_bucket_members(nodes))
-    sets = stage(_full_sets(texts, members, minhash))
-    components = connected_components(_hub_links(members, sets, minhash))
-    if (missed := _stray_links(members, components, sets, minhash)) is not None:
+    members, buckets = _shared_buckets(nodes)
+    sets = stage(_full_sets(texts, members, _likely_pairs(members, buckets, nodes, minhash), minhash))
+    components = connected_components(_hub_links(sets, minhash))
+    if (missed := _stray_links(_unsettled(members, buckets, components), buckets, sets, minhash)) is not None:
         components = connected_components(components.union(missed))
 
     by_digest = stage(_with_component(nodes, components).select("digest", "size", "component"))
-    rows = summaries.drop("buckets")
-    grouped = salted_join(rows.where(linkable), by_digest, "digest", spread_by="doc_id")
+    grouped = salted_join(summaries.where(linkable), by_digest, "digest", spread_by="doc_id")
     component = F.coalesce("component", "doc_id")
-    return grouped.unionByName(rows.where(~linkable), allowMissingColumns=True).select(
+    return grouped.unionByName(summaries.where(~linkable), allowMissingColumns=True).select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: str = "text") -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all columns. Rows that share an id stay if any of them does."""
+    """The rows that ``find_near_duplicates`` keeps, with all columns. Rows that share an id stay if one does."""
     verdicts = find_near_duplicates(docs, minhash, text).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    dropped = stage(verdicts.where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return Lookup.of(verdicts.where(~F.col("kept")).select("doc_id"), ["doc_id"]).match(docs, "left_anti")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets of two or more. A node's ``popularity`` is the total size of its buckets."""
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and the sizes of all buckets of two or more. ``popularity`` is the total size of a node's buckets."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = stage(group_sizes(entries, "bucket").where(F.col("size") > 1))
     members = salted_join(entries, buckets, "bucket", spread_by="node")
-    return members.withColumn("popularity", F.sum("size").over(Window.partitionBy("node")))
+    return stage(members.withColumn("popularity", F.sum("size").over(Window.partitionBy("node")))), buckets
 
 
 def _of_hub(name: str) -> Column:
@@ -78,48 +77,77 @@ def _of_hub(name: str) -> Column:
     return F.min_by(name, F.struct(-F.col("popularity"), "node"))
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Signatures and shingles, which take more room than texts, for only those nodes that share a bucket."""
-    wanted = texts.toDF("node", "text").join(members.select("node").distinct(), "node", "left_semi").distinct()
-    fields = "signature array<int>, shingles array<bigint>"
-    return with_fields(wanted, F.col("text"), minhash.describe, fields).drop("text")
+def _likely_pairs(members: DataFrame, buckets: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs of a member and the hub of one of its buckets whose signatures agree enough."""
+    hubs = members.groupBy("bucket").agg(_of_hub("node").alias("hub"))
+    paired = salted_join(members.select("bucket", "node"), hubs, "bucket", spread_by="node", sizes=buckets)
+    signatures = nodes.select("node", "signature")
+    pairs = stage(paired.where(F.col("node") != F.col("hub")).select("node", "hub").distinct().join(signatures, "node"))
+    both = salted_join(pairs, signatures.toDF("hub", "theirs"), "hub", "node", sizes=group_sizes(pairs, "hub"))
+    equal_places = F.array_remove(F.zip_with("signature", "theirs", lambda own, theirs: own == theirs), False)
+    return both.where(F.size(equal_places) >= minhash.min_agreement).select("node", "hub")
 
 
-def _hub_links(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of a member and its hub whose signatures agree enough and whose full sets are then found similar."""
-    hubs = stage(group_sizes(members, "bucket", hub=_of_hub("node")))
-    paired = salted_join(members.select("bucket", "node"), hubs, "bucket", spread_by="node")
-    pairs = stage(paired.where(F.col("node") != F.col("hub")).select("node", "hub").distinct())
-    hub_sets = sets.toDF("hub", "hub_signature", "hub_shingles")
-    both = salted_join(pairs.join(sets, "node"), hub_sets, "hub", spread_by="node", sizes=group_sizes(pairs, "hub"))
+def _full_sets(texts: DataFrame, members: DataFrame, pairs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``shingles``, which take more room than texts, of only those nodes that may be compared.
 
-    equal_places = F.array_remove(F.zip_with("signature", "hub_signature", lambda own, hub: own == hub), False)
-    common = F.array_intersect("shingles", "hub_shingles")
-    similar = minhash.similar(*(F.size(shingles).cast("bigint") for shingles in (common, "shingles", "hub_shingles")))
-    return both.where(F.when(F.size(equal_places) >= minhash.min_agreement, similar)).select("node", "hub")
+    Each comes with what it is needed for, so that later steps shuffle no set in vain: the ``hubs`` to compare it with,
+    the number of pairs that it is the hub of as ``size``, and whether it is ``in_crowd``, a bucket of three or more.
+    """
+    ends = F.array(record(node=F.col("node"), hub=F.col("hub")), record(node=F.col("hub"), hub=F.col("hub")))
+    uses = pairs.select(F.inline(ends)).unionByName(_crowds(members).select("node"), allowMissingColumns=True)
+    is_hub = F.col("hub") == F.col("node")
+    purposes = {
+        "hubs": F.collect_set(F.when(~is_hub, F.col("hub"))),
+        "size": F.count_if(is_hub),
+        "in_crowd": F.bool_or(F.col("hub").isNull()),
+    }
+    needs = stage(uses.groupBy("node").agg(*named(purposes)))
+    wanted = Lookup.of(needs.select("node"), ["node"]).match(texts.toDF("node", "text"), "left_semi")
+    described = wanted.repartition("node").distinct().join(needs, "node")
+    return with_fields(described, F.col("text"), minhash.list_shingles, "shingles array<bigint>").drop("text")
+
+
+def _hub_links(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The likely pairs whose full sets are similar."""
+    pairs = sets.select("node", "shingles", F.explode("hubs").alias("hub"))
+    hubs = sets.where(F.col("size") > 0).select("node", "shingles", "size").toDF("hub", "theirs", "size")
+    common = F.array_intersect("shingles", "theirs")
+    similar = minhash.similar(*(F.size(shingles).cast("bigint") for shingles in (common, "shingles", "theirs")))
+    return salted_join(pairs, hubs, "hub", spread_by="node").where(similar).select("node", "hub")
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """The members of buckets in which some pair does not include the hub."""
+    return members.where(F.col("size") > 2).drop("size")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _stray_links(members: DataFrame, components: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame | None:
+def _unsettled(members: DataFrame, buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the crowds that still hold several components, with their ``component`` and ``is_stray``."""
+    placed = stage(_with_component(_crowds(members), components))
+    mixed = _spanning_components(placed, "bucket", hub_component=_of_hub("component"), smallest=F.min("n_shingles"))
+    unsettled = salted_join(placed, mixed, "bucket", spread_by="node", sizes=buckets)
+    return stage(unsettled.withColumn("is_stray", F.col("component") != F.col("hub_component")))
+
+
+def _stray_links(unsettled: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame | None:
     """Links that join components which the hubs left apart, or None if there are none."""
-    placed = stage(_with_component(members.where(F.col("size") > 2).drop("size"), components))
-    facts = {"hub_component": _of_hub("component"), "smallest": F.min("n_shingles")}
-    mixed = stage(_spanning_components(placed, "bucket", **facts))
-    if mixed.isEmpty():
+    if unsettled.isEmpty():
         return None
-    is_stray = F.col("component") != F.col("hub_component")
-    unsettled = stage(salted_join(placed, mixed, "bucket", spread_by="node").withColumn("is_stray", is_stray))
+    nodes = unsettled.groupBy("node").agg(F.min("component").alias("component"), F.max("is_stray").alias("is_stray"))
+    sets = stage(sets.where("in_crowd").select("node", "shingles").join(nodes.hint("shuffle_hash"), "node"))
 
     # A stray has at most ``foreign`` shingles in common with a partner, which has at least ``smallest`` of its own.
-    strays = unsettled.where("is_stray").join(_foreign_shingles(unsettled, sets), "node")
+    strays = unsettled.where("is_stray").join(_foreign_shingles(sets), "node")
     best_case = minhash.similar(F.col("foreign"), F.col("n_shingles"), F.greatest("smallest", "foreign"))
     hopeful = stage(strays.where(best_case).drop("foreign"))
     if hopeful.isEmpty():
         return None
-    links = stage(_compare_in_tiles(hopeful.unionByName(unsettled.where(~F.col("is_stray"))), sets, minhash))
+    links = stage(_compare_in_tiles(hopeful.unionByName(unsettled.where(~F.col("is_stray"))), buckets, sets, minhash))
     return None if links.isEmpty() else links
 
 
@@ -128,16 +156,15 @@ def _spanning_components(rows: DataFrame, key: str, **facts: Column) -> DataFram
     return group_sizes(rows, key, spans=F.min("component") < F.max("component"), **facts).where("spans").drop("spans")
 
 
-def _foreign_shingles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+def _foreign_shingles(sets: DataFrame) -> DataFrame:
     """For each stray, how many of its shingles also occur in an unsettled node of another component."""
-    nodes = unsettled.groupBy("node").agg(F.min("component").alias("component"), F.max("is_stray").alias("is_stray"))
-    shingles = stage(sets.join(nodes, "node").drop("signature")).withColumn("shingle", F.explode("shingles"))
+    shingles = sets.withColumn("shingle", F.explode("shingles"))
     foreign = stage(_spanning_components(shingles, "shingle"))
     found = salted_join(shingles.where("is_stray").select("shingle", "node"), foreign, "shingle", spread_by="node")
     return found.groupBy("node").agg(F.count("*").alias("foreign"))
 
 
-def _compare_in_tiles(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _compare_in_tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Lay each bucket out as a grid, its strays along one side and all its members along the other."""
 
     def parts(along: Column) -> Column:
@@ -145,7 +172,8 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, minhash: MinHash) ->
 
     grids = _spanning_components(members, "bucket", height=parts(F.col("is_stray")), width=parts(F.lit(True)))
     narrow = members.select("bucket", "node", "component", "is_stray")
-    laid_out = salted_join(narrow, stage(grids.dropna()), "bucket", spread_by="node").join(sets, "node")
+    gridded = salted_join(narrow, grids.dropna(), "bucket", spread_by="node", sizes=buckets)
+    laid_out = sets.select("node", "shingles").join(gridded.hint("shuffle_hash"), "node")
 
     own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("height", "width"))
     all_rows, all_columns = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("height", "width"))

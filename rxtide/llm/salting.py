@@ -1,34 +1,43 @@
-"""Joins in which one key may hold any share of the rows."""
+"""Joins and groups in which one key may hold any share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import or_default
+from rxtide.functions.core import named, or_default
 from rxtide.operators.joins import SALTS_PER_PARTITION
 from rxtide.session import shuffle_partitions
 
 ROWS_PER_SALT = 64
 
 
+def group_sizes(rows: DataFrame, key: str, **others: Column) -> DataFrame:
+    """Each key's ``size``, and further aggregates by name."""
+    return rows.groupBy(key).agg(F.count("*").alias("size"), *named(others))
+
+
+def with_salt(rows: DataFrame, key: str, spread_by: str, sizes: DataFrame) -> DataFrame:
+    """Add a ``salt`` that deals the rows of large keys into parts by the hash of ``spread_by``, and is 0 for others.
+
+    ``sizes`` holds each key's number of rows, or an upper bound, as ``size``.
+    """
+    return _with_parts(rows, key, sizes).withColumn("salt", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", sizes: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` with one row per key, dealing the rows of large keys over many tasks.
+    """Join ``rows``, dealt as by ``with_salt``, to a ``table`` with one row per key, which is copied to each part.
 
-    ``sizes``, by default the table itself, holds each key's number of rows as ``size``. The rows of a large key are
-    dealt by the hash of ``spread_by``, and its row of the table is copied to each part. Only the list of the largest
-    keys, four per shuffle partition, is broadcast; any other key has less than a quarter of a partition's share.
+    By default the sizes are those in the table, which should then be stored.
     """
+    sizes = table if sizes is None else sizes
+    copies = _with_parts(table, key, sizes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return with_salt(rows, key, spread_by, sizes).join(copies.drop("parts"), [key, "salt"]).drop("salt")
+
+
+def _with_parts(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """Only the largest keys, four per shuffle partition, are broadcast. Any other fills under a quarter of one."""
     most = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    large = (table if sizes is None else sizes).where(F.col("size") > ROWS_PER_SALT)
-    parts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(most)).alias("salts")
-    largest = F.broadcast(large.orderBy(F.desc("size"), key).limit(most).select(key, parts))
-    salts = or_default("salts", 1)
-    dealt = rows.join(largest, key, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = table.join(largest, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
-
-
-def group_sizes(rows: DataFrame, key: str, **others) -> DataFrame:
-    """Each key's ``size`` and further aggregates by name."""
-    return rows.groupBy(key).agg(F.count("*").alias("size"), *(value.alias(name) for name, value in others.items()))
+    largest = sizes.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), key).limit(most)
+    parts = largest.select(key, F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(most)).alias("parts"))
+    return rows.join(F.broadcast(parts), key, "left").withColumn("parts", or_default("parts", 1))
