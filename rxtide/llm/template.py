@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
-TAG = re.compile(r"\{([{%#])(-?)(.*?)(-?)[}%#]\}", re.DOTALL)
+TAG = re.compile(r"\{(?:\{|([%#]))(-?)(.*?)(-?)(?(1)\1|\})\}", re.DOTALL)
 LOOP = "message in messages"
 CONTROL_START = re.compile(r"<(\\*)\|")
 ESCAPED_START = re.compile(r"<\\(\\*)\|")
@@ -206,7 +206,7 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
             yield "plain text", text
         if tag:
             position, trim_start = tag.end(), bool(tag[4])
-            if tag[1] == "{":
+            if tag[1] is None:
                 yield "an expression", tag[3]
             elif tag[1] == "%":
                 yield re.fullmatch(r"\s*(\w*)(.*)", tag[3], re.DOTALL).groups()

@@ -37,7 +37,7 @@ def test_chatml_marks_the_assistants_text_and_on_request_its_end():
 
 
 def test_branches_loop_variables_and_trimming_render_alike_in_parts():
-    source = """{{ bos }}{# a comment #}
+    source = """{{ bos }}{# a comment, with {{ a tag }} #}
         {%- for message in messages %}
             {%- if loop.first and message.role == "system" %}[{{ upper(trim(message.content)) }}]
             {%- elif loop.index0 % 2 == 1 or "?" in message.content %}{{ loop.index0 + 1 }}/{{ loop.length }}
@@ -68,6 +68,7 @@ def test_constants_are_folded_away():
         looped("{{ unknown }}"),
         looped("{{ 1 + }}"),
         looped("{{ message.role"),
+        looped("{{ message.role %}"),
         looped("{% if loop.first %}"),
         looped("{% include 'other' %}"),
         looped(looped("")),
