@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class KeyedTable:
 
     A micro-batch appends only the rows it changed, under its batch number, and readers take the newest row of each
     key. A batch that is replayed after a failure writes the same rows again, which changes nothing. Regular
-    snapshots keep reading from growing with the age of the stream.
+    snapshots keep reading from growing with the age of the stream: only the changes since the last one are listed.
     """
 
     spark: SparkSession
@@ -43,19 +44,23 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         writer = changed.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION)
-        writer.parquet(join_path(self.path, "changes"))
+        writer.parquet(self._changes_beside(version))
         if (version + 1) % self.snapshot_every == 0:
             snapshot = self.read().withColumn(VERSION, F.lit(version).cast("bigint"))
             write_report(self.spark, self.path, {"snapshot": snapshot}, "parquet")
 
     def read(self) -> DataFrame:
         versioned = StructType([*self.schema, StructField(VERSION, LongType())])
-        rows = read_if_present(self.spark, join_path(self.path, "changes"), versioned)
-        if rows is None:
-            return self.spark.createDataFrame([], self.schema)
         snapshot = find_report(self.spark, self.path, "snapshot")
         taken_at = None if snapshot is None else snapshot.select(VERSION).first()
-        if taken_at is not None:
-            rows = snapshot.unionByName(rows.where(F.col(VERSION) > taken_at[VERSION]))
+        folder = join_path(self.path, "changes") if taken_at is None else self._changes_beside(taken_at[VERSION] + 1)
+        parts = [part for part in (snapshot, read_if_present(self.spark, folder, versioned)) if part is not None]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        rows = reduce(DataFrame.union, (part.select(*versioned.names) for part in parts))
         newest = F.max_by(F.struct(*self.schema.names), VERSION)
         return rows.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+
+    def _changes_beside(self, version: int) -> str:
+        """The folder of all versions between the same two snapshots as ``version``."""
+        return join_path(self.path, "changes", f"era={version // self.snapshot_every}")
