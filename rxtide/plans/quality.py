@@ -68,9 +68,10 @@ def clean_sales(spark: SparkSession, source: str, out_dir: str | None = None) ->
     def report_invalid_seasons() -> None:
         strays = cleaning.invalid_values(cleaning.select_or_null(sales, "season"), {"season": SEASONS})
         with Report(spark, out_dir) as report:
-            count = report.write_result("invalid_seasons", strays).count()
-        if count:
-            log.warning("The sales state %d invalid seasons; the report invalid_seasons lists them", count)
+            strays = report.write_result("invalid_seasons", strays)
+        if commonest := strays.orderBy(F.desc("row_count"), "invalid_value").first():
+            log.warning("%d rows state the invalid season %r", commonest.row_count, commonest.invalid_value)
+            log.warning("The report invalid_seasons lists all %d invalid seasons", strays.count())
 
     return concurrently(spark, [lambda: cleaning.clean(sales), log_dropped_rows, report_invalid_seasons])[0]
 
