@@ -158,6 +158,16 @@ def test_saved_models_reproduce_their_test_scores(spark, rows, full_run):
     assert described.count() == 3
 
 
+def test_every_trained_model_serves_raw_calls(spark, small_source, full_run):
+    store, key = str(full_run[0] / "demand_models/models"), ["payload_id", "record_index", "forecast_date"]
+    served = [
+        scoring.serve_main_model(spark, small_source, model_store=store, model_name=f"pharmacy_{name}")
+        for name in ("linear", "forest", "kernel")
+    ]
+    scores = [values(answers.orderBy(key), "raw_score") for answers in served]
+    assert all(0.7 < link < 0.9999 for link in np.corrcoef(scores)[0, 1:])
+
+
 def test_the_workflow_plans_with_the_best_model(spark, small_source, full_run):
     folder, plan = full_run
     best = read_report(spark, folder / "demand_models", "leaderboard").orderBy(F.desc("r2")).first()

@@ -5,18 +5,21 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rxtide.models import datasets, linear
 from rxtide.models.store import ModelStore
 from rxtide.models.training import Experiment
+from rxtide.operators.features import FOCUSED_NUMERIC, FOCUSED_TEXT
 from rxtide.operators.request_features import SERIES_HISTORY, daily_history, with_series_history
 from rxtide.plans import scoring, streams
 from rxtide.sources.reports import read_report
 from rxtide.sources.tables import read_sales
-from tests.helpers import assert_same_rows, request_rows, sales_frame, sales_rows, values, write_tables
+from tests.helpers import assert_same_rows, request_rows, sales_frame, sales_rows, sql_frame, values, write_tables
 
+SERIES = ["pharmacy_name", "drug_id"]
 POINT = {"Pharmacy_Name": " Hillside ", "Drug_ID": "DRUG A", "Date": "2024-08-03"}
 # The multipliers of these two days are 0.7 and 1.6.
 RANGE = {
@@ -58,13 +61,42 @@ def store_of(spark, tmp_path, fitted):
 
 def test_a_request_gets_what_training_gives_the_first_sale_of_that_day(any_spark, awkward_source):
     history = datasets.focused_history(read_sales(any_spark, awkward_source))
-    keys = ["pharmacy_name", "drug_id", "sale_date"]
+    keys = [*SERIES, "sale_date"]
     requests = history.dropna(subset=keys).groupBy(*keys).agg(F.min("row_id").alias("row_id"))
     served = with_series_history(requests, daily_history(history), "sale_date")
     trained = datasets.without_label(history).join(requests, "row_id", "left_semi")
     assert_same_rows(*(rows.select("row_id", *SERIES_HISTORY) for rows in (served, trained)))
 
 
+def test_scores_are_least_squares_on_the_sales_before_each_request(spark, small_source):
+    def frame(name, *columns):
+        return sql_frame(small_source, name)[list(columns)] if columns else sql_frame(small_source, name)
+
+    sales = frame("focused_features").merge(frame("labelled_sales", "row_id", "drug_id", "atc_code", "sale_date"))
+    sales = sales.assign(day=pd.to_datetime(sales.sale_date)).sort_values(["day", "row_id"])
+    series, own_values = sales.groupby(SERIES), ["rolling_7day_mean", "stock_turnover_ratio"]
+    train = sales.assign(**series[own_values].shift().fillna(0))
+    after = sales.assign(prev_day_sales=sales.units_sold, prev_week_sales=series.units_sold.shift(6))
+
+    asked = frame("sanitize_requests", "request_id", *SERIES, "province", "atc_code", "target_date")
+    asked = frame("request_features").drop(columns="stock_turnover_ratio").merge(asked)
+    asked = asked.assign(day=pd.to_datetime(asked.target_date)).sort_values("day")
+    known = after[[*SERIES, "day", *SERIES_HISTORY]].dropna(subset=[*SERIES, "day"])
+    asked = pd.merge_asof(asked, known, on="day", by=SERIES, allow_exact_matches=False).dropna(subset="prev_day_sales")
+    asked = asked.merge(sales[["province", "drug_id", "province_drug_avg"]].drop_duplicates(), how="left")
+    asked["drug_category"] = asked.atc_code.map(dict(zip(sales.atc_code, sales.drug_category))).fillna("Other")
+
+    def design(rows):
+        codes = {name: pd.Categorical(rows[name], sorted(set(sales[name].dropna()))).codes for name in FOCUSED_TEXT}
+        numbers = rows[list(FOCUSED_NUMERIC)].fillna(0).assign(one=1)
+        return np.column_stack([numbers.astype(float), *np.maximum(list(codes.values()), 0)])
+
+    expected = design(asked.sort_values("request_id")) @ np.linalg.lstsq(design(train), train.units_sold)[0]
+    answers = scoring.score_with_history(spark, small_source).where("has_history")
+    assert len(expected) > 50
+    np.testing.assert_allclose(values(answers, "raw_score", by="request_id"), expected, atol=1e-6)
+
+
 def test_calls_are_answered_from_earlier_sales_only(spark, tmp_path, store_of):
     days = [POINT | {"Date": day} for day in ("2024-08-01", "2024-08-03", "2024-08-11")]
     early = RANGE | {"s-Date": "2024-08-09", "E-Date": "2024-08-10"}
