@@ -35,12 +35,16 @@ def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str, siz
     arrow_fields = list(to_arrow_type(schema))
     shipped = rows.sparkSession.sparkContext.broadcast(_Packed(kernel))
 
+    def run_kernel(block: pa.Array) -> pa.Array:
+        found = shipped.value(block)
+        arrays = [_as_array(found[field.name], field.type) for field in arrow_fields]
+        return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for block in blocks(batch, size):
-                found = shipped.value(block)
-                arrays = [_as_array(found[field.name], field.type) for field in arrow_fields]
-                yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+                yield run_kernel(block)
+                _release_memory()
 
     # Unpacking with a generator keeps the optimizer from copying the call into later filters.
     result = f"result_{uuid.uuid4().hex}"
@@ -72,6 +76,12 @@ def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many kernels, and would else keep the peaks of them all."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     if pa.types.is_struct(values.type):
         return _sizes(values.field(0))

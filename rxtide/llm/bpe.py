@@ -16,8 +16,8 @@ from rxtide.llm.blocks import as_lists, bounds_of, whole_text, with_fields
 from rxtide.llm.text import WHITE_SPACE, as_strings, from_bytes, to_bytes
 
 # The cache is searched once per block, so blocks are larger here than elsewhere.
-BLOCK_BYTES = 4 << 20
-CACHE_BYTES = 40 << 20
+BLOCK_BYTES = 2 << 20
+CACHE_BYTES = 24 << 20
 TOKEN_FIELDS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
