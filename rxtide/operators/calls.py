@@ -35,8 +35,8 @@ def daily_answers(checked: DataFrame, model: Predictor | None) -> DataFrame:
     accepted, kind = checked.where(F.col("error_code").isNull()), F.col("kind")
     points = scoring.score_points(accepted.where(kind == "point"), model)
     days = scoring.score_days(accepted.where(kind == "range"), model)
-    absent = {name: F.lit(None).cast(to).alias(name) for name, to in SERIES_HISTORY.items() if name not in days.columns}
-    history = [absent.get(name, name) for name in SERIES_HISTORY]
+    given = {name: F.col(name) if name in days.columns else F.lit(None) for name in SERIES_HISTORY}
+    history = [given[name].cast(declared).alias(name) for name, declared in SERIES_HISTORY.items()]
     columns = [*RECORD_KEY, "forecast_date", kind, *history, "raw_score", "predicted_demand", "answered_by"]
     points = points.withColumnRenamed("target_date", "forecast_date").select(*columns)
     return points.union(days.withColumnRenamed("final_prediction", "predicted_demand").select(*columns))

@@ -103,6 +103,7 @@ def test_calls_are_answered_from_earlier_sales_only(spark, tmp_path, store_of):
     source = calls_source(tmp_path, [*days, POINT | {"Drug_ID": "NEW"}, RANGE, early, {}, 7], "{")
     store = store_of(0.5, prev_day_sales=10.0, prev_week_sales=1.0)
     answers = scoring.serve_main_model(spark, source, str(tmp_path / "out"), model_store=store)
+    assert dict(answers.select(*SERIES_HISTORY).dtypes) == SERIES_HISTORY
     columns = ("record_index", *SERIES_HISTORY, "raw_score", "predicted_demand")
     assert values(answers.orderBy("record_index", "forecast_date"), *columns) == [
         (0, 0, 0, 0, 0, 0.5, 0),
