@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxtide.functions.core import record
 from rxtide.llm.salting import group_sizes, salted_join, with_salt
-from rxtide.workspace import stage
+from rxtide.workspace import materialize, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = stage(ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
     while True:
-        nodes = stage(_neighbourhoods(edges))
+        nodes = materialize(_neighbourhoods(edges))
         # The graph is a set of stars once every node that has a smaller neighbour has no other.
         attached = nodes.where(F.col("smallest") < F.col("node"))
         if attached.where(F.col("smallest") < F.col("largest")).isEmpty():

@@ -7,6 +7,8 @@ No bucket is ever expanded into its pairs, however large it is:
 3. Where a bucket still holds several components, its *strays*, the members outside the hub's component, may have
    further links. An exact bound rules out most strays, such as those that merely share a passage. The others are
    compared with the whole bucket, in tiles of bounded size that return no more links than they have members.
+
+Wide intermediate tables, which are read a few columns at a time, are staged as Parquet; narrow ones are checkpoints.
 """
 
 import numpy as np
@@ -21,7 +23,7 @@ from rxtide.llm.minhash import MinHash
 from rxtide.llm.salting import group_sizes, salted_join
 from rxtide.llm.text import run_sums
 from rxtide.operators.joins import Lookup
-from rxtide.workspace import stage
+from rxtide.workspace import materialize, stage
 
 # The sets along one side of a tile: about this many at most, with about this many shingles in all.
 TILE_SETS = 128
@@ -67,9 +69,9 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: st
 def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The members and the sizes of all buckets of two or more. ``popularity`` is the total size of a node's buckets."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = stage(group_sizes(entries, "bucket").where(F.col("size") > 1))
+    buckets = materialize(group_sizes(entries, "bucket").where(F.col("size") > 1))
     members = salted_join(entries, buckets, "bucket", spread_by="node")
-    return stage(members.withColumn("popularity", F.sum("size").over(Window.partitionBy("node")))), buckets
+    return materialize(members.withColumn("popularity", F.sum("size").over(Window.partitionBy("node")))), buckets
 
 
 def _of_hub(name: str) -> Column:
@@ -82,7 +84,7 @@ def _likely_pairs(members: DataFrame, buckets: DataFrame, nodes: DataFrame, minh
     hubs = members.groupBy("bucket").agg(_of_hub("node").alias("hub"))
     paired = salted_join(members.select("bucket", "node"), hubs, "bucket", spread_by="node", sizes=buckets)
     signatures = nodes.select("node", "signature")
-    pairs = stage(paired.where(F.col("node") != F.col("hub")).select("node", "hub").distinct().join(signatures, "node"))
+    pairs = materialize(paired.where("node != hub").select("node", "hub").distinct().join(signatures, "node"))
     both = salted_join(pairs, signatures.toDF("hub", "theirs"), "hub", "node", sizes=group_sizes(pairs, "hub"))
     equal_places = F.array_remove(F.zip_with("signature", "theirs", lambda own, theirs: own == theirs), False)
     return both.where(F.size(equal_places) >= minhash.min_agreement).select("node", "hub")
@@ -102,7 +104,7 @@ def _full_sets(texts: DataFrame, members: DataFrame, pairs: DataFrame, minhash:
         "size": F.count_if(is_hub),
         "in_crowd": F.bool_or(F.col("hub").isNull()),
     }
-    needs = stage(uses.groupBy("node").agg(*named(purposes)))
+    needs = materialize(uses.groupBy("node").agg(*named(purposes)))
     wanted = Lookup.of(needs.select("node"), ["node"]).match(texts.toDF("node", "text"), "left_semi")
     described = wanted.repartition("node").distinct().join(needs, "node")
     return with_fields(described, F.col("text"), minhash.list_shingles, "shingles array<bigint>").drop("text")
@@ -128,10 +130,10 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, buckets: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the crowds that still hold several components, with their ``component`` and ``is_stray``."""
-    placed = stage(_with_component(_crowds(members), components))
+    placed = materialize(_with_component(_crowds(members), components))
     mixed = _spanning_components(placed, "bucket", hub_component=_of_hub("component"), smallest=F.min("n_shingles"))
     unsettled = salted_join(placed, mixed, "bucket", spread_by="node", sizes=buckets)
-    return stage(unsettled.withColumn("is_stray", F.col("component") != F.col("hub_component")))
+    return materialize(unsettled.withColumn("is_stray", F.col("component") != F.col("hub_component")))
 
 
 def _stray_links(unsettled: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame | None:
@@ -144,10 +146,11 @@ def _stray_links(unsettled: DataFrame, buckets: DataFrame, sets: DataFrame, minh
     # A stray has at most ``foreign`` shingles in common with a partner, which has at least ``smallest`` of its own.
     strays = unsettled.where("is_stray").join(_foreign_shingles(sets), "node")
     best_case = minhash.similar(F.col("foreign"), F.col("n_shingles"), F.greatest("smallest", "foreign"))
-    hopeful = stage(strays.where(best_case).drop("foreign"))
+    hopeful = materialize(strays.where(best_case).drop("foreign"))
     if hopeful.isEmpty():
         return None
-    links = stage(_compare_in_tiles(hopeful.unionByName(unsettled.where(~F.col("is_stray"))), buckets, sets, minhash))
+    remaining = hopeful.unionByName(unsettled.where(~F.col("is_stray")))
+    links = materialize(_compare_in_tiles(remaining, buckets, sets, minhash))
     return None if links.isEmpty() else links
 
 
@@ -159,7 +162,7 @@ def _spanning_components(rows: DataFrame, key: str, **facts: Column) -> DataFram
 def _foreign_shingles(sets: DataFrame) -> DataFrame:
     """For each stray, how many of its shingles also occur in an unsettled node of another component."""
     shingles = sets.withColumn("shingle", F.explode("shingles"))
-    foreign = stage(_spanning_components(shingles, "shingle"))
+    foreign = materialize(_spanning_components(shingles, "shingle"))
     found = salted_join(shingles.where("is_stray").select("shingle", "node"), foreign, "shingle", spread_by="node")
     return found.groupBy("node").agg(F.count("*").alias("foreign"))
 
