@@ -79,7 +79,7 @@ class TextCnn:
 def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings: CnnSettings) -> TextCnn:
     """Minimise the logistic loss with AdaGrad. Without examples of both classes, every text scores 0.
 
-    Filters that speak for a text lose weight at every step, so that much harmless text does not hide a telling word.
+    Filters that lower the score lose weight at every step, so that much harmless text does not hide a telling word.
     """
     random = np.random.default_rng(settings.seed)
     taps = np.arange(max(settings.widths))
