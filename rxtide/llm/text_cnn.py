@@ -1,6 +1,10 @@
-"""A convolutional text classifier in NumPy (Kim, 2014): hashed embeddings, filters of several widths, max pooling."""
+"""A convolutional text classifier in NumPy (Kim, 2014): hashed embeddings, filters of several widths, max pooling.
 
-from dataclasses import dataclass
+Pooling keeps each filter's few highest maxima (Kalchbrenner et al., 2014), so that the network can tell one doubtful
+word from several.
+"""
+
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +27,13 @@ DAMPING = 1e-3
 
 
 class CnnSettings(NamedTuple):
-    """The shape of the network and the length of its training."""
+    """The shape of the network and the length of its training. Pooling keeps ``maxima`` responses per filter."""
 
     buckets: int = 1 << 19
-    dimensions: int = 8
+    dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 3
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.1
@@ -40,7 +45,7 @@ class TextCnn:
     """A word is a sum of hashed embeddings: its own and those of its beginnings, which inflected forms share.
 
     ``filters`` is indexed by tap, filter and dimension; narrow filters have zeros in their later taps. Bucket 0 of
-    ``embeddings`` stays zero and pads the texts.
+    ``embeddings`` stays zero and pads the texts. ``weights`` is indexed by the rank of a maximum and by filter.
     """
 
     embeddings: np.ndarray
@@ -53,11 +58,10 @@ class TextCnn:
         """The chance of the positive class for each whole text of a block."""
         words, buckets = _hashed_words(texts, len(self.embeddings))
         vectors, bounds = words.spaced(self.embed(buckets)[words.codes], len(self.filters))
-        pooled = np.maximum.reduceat(self.convolve(vectors), self.window_ranges(bounds).ravel(), axis=1)[:, ::2]
-        return self.classify(pooled.T)[1]
+        return self.classify(self.pool(self.convolve(vectors), bounds)[1])[1]
 
     def embed(self, buckets: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(column, axis=0) for column in buckets.T)
+        return sum(self.embeddings.take(column, axis=0).astype(np.float32, copy=False) for column in buckets.T)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response to the window that starts at each position."""
@@ -66,20 +70,33 @@ class TextCnn:
             responses[:, : len(vectors) - tap] += weights @ vectors[tap:].T
         return responses
 
-    def window_ranges(self, bounds: np.ndarray) -> np.ndarray:
-        """From where to where each padded text's windows start: at its words, and once on padding alone."""
-        return np.column_stack([bounds[:-1], bounds[1:] - len(self.filters) + 1])
+    def pool(self, responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and the values of the strongest responses, by padded text, rank and filter.
+
+        A text's windows start at its words, and a last one on padding alone, which may take any number of ranks.
+        """
+        filters = np.arange(len(responses))
+        winners = np.empty((len(bounds) - 1, *self.weights.shape), np.int64)
+        for ranked, start, stop in zip(winners, bounds[:-1].tolist(), (bounds[1:] - len(self.filters)).tolist()):
+            left = responses[:, start : stop + 1].copy()
+            for best in ranked:
+                left[filters, left.argmax(axis=1, out=best)] = -np.inf
+                left[:, -1] = responses[:, stop]
+        winners += bounds[:-1, None, None]
+        return winners, responses[filters, winners]
 
     def classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rectified features and the probability of each text, from its filters' strongest responses."""
         features = np.maximum(pooled + self.filter_biases, 0)
-        return features, (1 + np.tanh((features.astype(np.float64) @ self.weights + self.bias) / 2)) / 2
+        log_odds = (features * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.bias
+        return features, (1 + np.tanh(log_odds / 2)) / 2
 
 
 def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings: CnnSettings) -> TextCnn:
     """Minimise the logistic loss with AdaGrad. Without examples of both classes, every text scores 0.
 
-    Filters that lower the score lose weight at every step, so that much harmless text does not hide a telling word.
+    Only a filter's first maximum may lower the score, and it then loses weight at every step, so that much harmless
+    text does not hide a telling word. The finished embeddings are in half precision, since every worker holds a copy.
     """
     random = np.random.default_rng(settings.seed)
     taps = np.arange(max(settings.widths))
@@ -109,10 +126,11 @@ def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings:
             squares += slope**2
             part -= settings.learning_rate * slope / np.sqrt(squares)
         model.weights[model.weights < 0] *= NEGATIVE_DECAY
+        model.weights[1:] = np.maximum(model.weights[1:], 0)
         bucket_slopes *= learnable[buckets, None]
         bucket_squares[buckets] += (bucket_slopes**2).sum(axis=1)
         model.embeddings[buckets] -= settings.learning_rate * bucket_slopes / np.sqrt(bucket_squares[buckets, None])
-    return model
+    return replace(model, embeddings=model.embeddings.astype(np.float16))
 
 
 def gradients(
@@ -120,24 +138,28 @@ def gradients(
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The slopes of the mean loss: the buckets that have any, theirs, and those of the model's other four parts.
 
-    Only the window that wins a filter's pooling passes anything back.
+    Only the windows that win a filter's pooling pass anything back.
     """
     buckets = np.concatenate(examples)
     vectors = model.embed(buckets)
-    responses = model.convolve(vectors)
-    ranges = model.window_ranges(bounds_of([len(example) for example in examples]))
-    winners = np.array([start + responses[:, start:stop].argmax(axis=1) for start, stop in ranges])
-    features, probabilities = model.classify(responses[np.arange(len(responses)), winners])
+    winners, pooled = model.pool(model.convolve(vectors), bounds_of([len(example) for example in examples]))
+    features, probabilities = model.classify(pooled)
 
     errors = (probabilities - labels) / len(labels)
-    by_feature = np.outer(errors, model.weights) * (features > 0)
-    windows = winners + np.arange(len(model.filters))[:, None, None]
-    by_filter = np.einsum("ef,tefd->tfd", by_feature, vectors[windows])
-    by_vector = np.einsum("ef,tfd->tefd", by_feature, model.filters)
-    touched, places = np.unique(buckets[windows], return_inverse=True)
-    by_bucket = np.zeros((len(touched), vectors.shape[1]))
-    np.add.at(by_bucket, places, by_vector[..., None, :])
-    return touched, by_bucket, [by_filter, by_feature.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
+    by_feature = errors[:, None, None] * model.weights * (features > 0)
+    windows = np.add.outer(np.arange(len(model.filters)), winners)
+    by_filter = np.einsum("erf,terfd->tfd", by_feature, vectors[windows])
+    by_vector = np.einsum("erf,tfd->terfd", by_feature, model.filters)
+    positions, by_position = _sums_by(windows.ravel(), by_vector.reshape(-1, vectors.shape[1]))
+    touched, by_bucket = _sums_by(buckets[positions].ravel(), np.repeat(by_position, buckets.shape[1], axis=0))
+    by_weight = np.einsum("e,erf->rf", errors, features)
+    return touched, by_bucket, [by_filter, by_feature.sum(axis=(0, 1)), by_weight, errors.sum(keepdims=True)]
+
+
+def _sums_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of its rows."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.column_stack([np.bincount(places, column) for column in rows.T])
 
 
 def _hashed_words(texts: pa.Array, n_buckets: int) -> tuple[Tokens, np.ndarray]:
@@ -160,13 +182,16 @@ def _padded_buckets(texts: pa.Array, settings: CnnSettings) -> list[np.ndarray]:
 
 
 def _initial_model(in_use: np.ndarray, settings: CnnSettings, random: np.random.Generator) -> TextCnn:
-    """Small random values, but every filter starts as an average of dimension 0, which holds the evidence."""
+    """Small random values, but every filter starts as an average of dimension 0, which holds the evidence.
+
+    Each further maximum starts with half the weight of the one before.
+    """
     taps, n_filters, _ = in_use.shape
     embeddings = 0.05 * random.standard_normal((settings.buckets, settings.dimensions), np.float32)
     embeddings[0] = 0
     filters = 0.3 * random.standard_normal((taps, n_filters, settings.dimensions), np.float32)
     filters[:, :, :1] += 1 / in_use.sum(axis=0)
-    weights = np.full(n_filters, 1 / n_filters, np.float32)
+    weights = np.outer(0.5 ** np.arange(settings.maxima), np.full(n_filters, 1 / n_filters)).astype(np.float32)
     return TextCnn(embeddings, filters * in_use, np.zeros(n_filters, np.float32), weights, np.zeros(1, np.float32))
 
 

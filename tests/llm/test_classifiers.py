@@ -38,6 +38,12 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def pooled_by_sorting(model, example):
+    ranks, on_padding = len(model.weights), len(example) - len(model.filters)
+    responses = model.convolve(model.embed(example))[:, [*range(on_padding), *[on_padding] * ranks]]
+    return -np.sort(-responses)[:, :ranks].T
+
+
 def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
     texts = [None if number % 50 == 1 else prose(number % 700, 20) for number in range(1400)]
     docs = documents(spark, texts, lang=["rare" if number % 70 == 0 else "common" for number in range(1400)])
@@ -52,12 +58,12 @@ def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
 
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
-    parts = [draw.standard_normal(shape).astype(np.float32) / 2 for shape in ((9, 4), (3, 5, 4), 5, 5, 1)]
+    parts = [draw.standard_normal(shape).astype(np.float32) / 2 for shape in ((9, 4), (3, 5, 4), 5, (2, 5), 1)]
     model, labels = text_cnn.TextCnn(*parts), np.array([0.0, 1.0])
     examples = [draw.integers(9, size=(length, 3)) for length in (7, 10)]
 
     def loss():
-        pooled = [model.convolve(model.embed(example))[:, : len(example) - 2].max(axis=1) for example in examples]
+        pooled = [pooled_by_sorting(model, example) for example in examples]
         return -np.log(np.abs(1 - labels - model.classify(np.array(pooled))[1])).mean()
 
     touched, by_bucket, dense = text_cnn.gradients(model, examples, labels)
@@ -77,6 +83,23 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert (model.probabilities(apart[300:]) >= 0.5).mean() < 0.05
 
 
+def test_pooling_equals_sorting_each_text_alone():
+    draw = np.random.default_rng(1)
+    model = text_cnn.TextCnn(*(draw.standard_normal(shape) for shape in ((9, 4), (3, 5, 4), 5, (3, 5), 1)))
+    examples = [draw.integers(9, size=(n_words + 3, 3)) for n_words in (0, 1, 2, 40, 0)]
+    responses = model.convolve(model.embed(np.concatenate(examples)))
+    _, pooled = model.pool(responses, np.cumsum([0, *map(len, examples)]))
+    assert pooled == pytest.approx(np.array([pooled_by_sorting(model, example) for example in examples]), abs=1e-4)
+
+
+def test_pooling_tells_one_doubtful_word_from_several():
+    once = pa.array([with_phrases(seed, "mud") for seed in range(400)])
+    thrice = pa.array([with_phrases(seed, "mud", "mud", "mud") for seed in range(400, 800)])
+    model = text_cnn.train_cnn(once[:300], thrice[:300], SMALL_CNN)
+    assert (model.probabilities(thrice[300:]) >= 0.5).mean() > 0.95
+    assert (model.probabilities(once[300:]) >= 0.5).mean() < 0.05
+
+
 def test_toxicity_of_odd_rows_and_of_the_very_end_of_a_long_text(spark):
     texts = [with_phrases(seed, *["Blorptard!"] * (seed % 4 == 0)) for seed in range(200)]
     labels = [*((seed, int(seed % 4 == 0)) for seed in range(200)), (0, 0), (1, None), (2, 7), (None, 1), (200, 1)]
