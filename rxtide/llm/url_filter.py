@@ -1,17 +1,17 @@
 """Judging URLs by rules on host and path, and where no rule fits, by the words in them."""
 
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import or_default, translate
+from rxtide.functions.core import or_default
 from rxtide.llm.blocks import whole_text, with_fields
 from rxtide.llm.text import as_strings
 
@@ -57,6 +57,28 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
+class RuleIndex:
+    """Rules by host, so that a URL is compared only with those of its own host and its parent domains."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._by_host = defaultdict(list)
+        for precedence, rule in enumerate(sorted(rules, key=lambda rule: -len(rule.name))):
+            self._by_host[rule.host].append((precedence, rule))
+        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=0)
+
+    def longest_fit(self, host: str, path: str) -> Rule | None:
+        """The longest rule that fits, and of equally long ones the first."""
+        labels = host.rsplit(".", self._most_labels)
+        domains = (".".join(labels[start:]) for start in range(len(labels)))
+        listed = (entry for domain in domains for entry in self._by_host.get(domain, ()))
+        fitting = [(precedence, rule) for precedence, rule in listed if path.startswith(rule.path)]
+        return min(fitting)[1] if fitting else None
+
+    def judge(self, hosts: pa.Array, paths: pa.Array) -> dict[str, list]:
+        found = list(map(self.longest_fit, as_strings(hosts), as_strings(paths)))
+        return {"rule": [rule and rule.name for rule in found], "verdict": [rule and rule.verdict for rule in found]}
+
+
 class UrlVocabulary:
     """Strict and weighted soft terms, in lower case, all searched at once by an Aho-Corasick automaton."""
 
@@ -102,23 +124,15 @@ def judge_urls(
     ``soft_weight``. ``terms`` lists those found. Every row is treated on its own, so repeated rows stay repeated and an
     empty table stays empty. Columns of the same names are replaced.
     """
+    index, vocabulary = RuleIndex(rules), vocabulary or UrlVocabulary()
+
+    def kernel(block: pa.StructArray) -> dict:
+        urls, hosts, paths = block.flatten()
+        return vocabulary.judge(urls) | {"host": hosts, "path": paths} | index.judge(hosts, paths)
+
     address = whole_text(url)
     host = F.translate(F.regexp_extract(address, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(address, HOST_AND_PATH, 2)
-    verdicts = {rule.name: rule.verdict for rule in reversed(rules)}
-    by_terms = F.when(F.col("terms_block"), BLOCK).otherwise(ALLOW)
-    return (
-        with_fields(pages, address, (vocabulary or UrlVocabulary()).judge, HITS)
-        .withColumns({"host": host, "path": path})
-        .withColumn("rule", _longest_fit(rules))
-        .withColumn("verdict", or_default(translate("rule", verdicts, "string"), by_terms))
-    )
-
-
-def _longest_fit(rules: Sequence[Rule]) -> Column:
-    dotted_host = F.concat(F.lit("."), F.col("host"))
-    fitting = (
-        F.when(dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path), rule.name)
-        for rule in sorted(rules, key=lambda rule: -len(rule.name))
-    )
-    return F.coalesce(*fitting, F.lit(None).cast("string"))
+    fields = f"{HITS}, host string, path string, rule string, verdict string"
+    judged = with_fields(pages, F.struct(address, host, path), kernel, fields)
+    return judged.withColumn("verdict", or_default("verdict", F.when(F.col("terms_block"), BLOCK).otherwise(ALLOW)))

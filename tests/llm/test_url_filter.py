@@ -7,10 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rxtide.llm.jobs import URL_RULES
-from rxtide.llm.url_filter import Rule, UrlVocabulary, judge_urls
+from rxtide.llm.url_filter import Rule, RuleIndex, UrlVocabulary, judge_urls
 from tests.helpers import values
 from tests.llm.helpers import with_clashing_columns
 
+HOSTS, PATHS = st.text("a.", max_size=5), st.text("a/", max_size=2)
+
 
 def judged(spark, urls, *options):
     pages = spark.createDataFrame(enumerate(urls), "page_id bigint, url string").coalesce(2)
@@ -58,6 +60,20 @@ def test_equally_long_rules_an_empty_vocabulary_and_an_empty_table(spark):
     assert judged(spark, []).collect() == []
 
 
+def test_a_long_block_list_and_a_host_of_very_many_labels(spark):
+    rules = [*(Rule("block", f"site{n}.test", "/") for n in range(100_000)), Rule("allow", "site7.test", "/help/")]
+    hosts = ["www.site99999.test", "site7.test", "site100000.test", "a." * 300_000 + "site5.test"]
+    found = values(judged(spark, [f"x://{host}/help/" for host in hosts], rules), "rule", "verdict", by="page_id")
+    assert [rule for rule, _ in found] == ["site99999.test/", "site7.test/help/", None, "site5.test/"]
+    assert [verdict for _, verdict in found] == ["block", "allow", "allow", "block"]
+
+
+@given(st.lists(st.builds(Rule, st.sampled_from(["allow", "block"]), HOSTS, PATHS)), HOSTS, PATHS)
+def test_the_index_equals_trying_every_rule(rules, host, path):
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    assert RuleIndex(rules).longest_fit(host, path) == max(fitting, key=lambda rule: len(rule.name), default=None)
+
+
 @given(st.text("ab-1", max_size=15))
 def test_counts_equal_a_search_for_each_term(url):
     terms = ["a", "ab", "aba", "a-a"]
