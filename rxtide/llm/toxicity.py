@@ -58,6 +58,17 @@ def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = MIN_CLAS
     return Lookup.of(trials.where(F.col("examples") >= min_examples).groupBy("lang").agg(best), ["lang"])
 
 
+def calibrate_model(docs: DataFrame, model: TextCnn, labels: DataFrame) -> Lookup:
+    """As ``calibrate``, for documents that have no score yet.
+
+    If the labels are few enough to broadcast, only their documents are scored. Otherwise all are, which spares
+    shuffling the texts. The thresholds are the same either way.
+    """
+    texts, labelled = docs.select("doc_id", "lang", "text"), Lookup.of(_one_label_each(labels), ["doc_id"])
+    wanted = labelled.match(texts, "left_semi") if labelled.is_small else texts
+    return calibrate(with_toxicity(wanted, model), labelled.table)
+
+
 def with_verdict(scored: DataFrame, thresholds: Lookup) -> DataFrame:
     """Add the ``threshold`` of each row's ``lang``, by default 0.5, and ``rejected``: the score reaches it."""
     scored = scored.drop("threshold", "rejected")

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -131,6 +132,14 @@ def test_thresholds_are_calibrated_by_language(spark):
     assert set(values(judged.where(F.col("rejected") != (F.col("toxic") == 1)), "lang")) == {"rare", None}
 
 
+def test_a_model_is_calibrated_on_all_labels_whether_or_not_they_are_broadcast(any_spark):
+    reads_its_score = SimpleNamespace(probabilities=lambda texts: texts.cast(pa.float64()))
+    docs = documents(any_spark, [*["0.605", "0.9"] * 20, "0.705", "0.805"], lang=["en"] * 42)
+    labels = any_spark.createDataFrame([(doc_id, doc_id % 2) for doc_id in range(41)], LABELS)
+    thresholds = toxicity.calibrate_model(with_clashing_columns(docs, "toxic", "score"), reads_its_score, labels)
+    assert values(thresholds.table, "lang", "threshold") == [("en", 0.71)]
+
+
 def test_languages_are_told_apart_within_their_families(spark):
     langs = [[*SYLLABLES, "xx", None][number % 6] for number in range(360)]
     texts = [prose(n, 40, lang) if lang in SYLLABLES else "ыж жы" + "ш" * (n // 6) for n, lang in enumerate(langs)]
