@@ -64,24 +64,29 @@ class TextCnn:
         return sum(self.embeddings.take(column, axis=0).astype(np.float32, copy=False) for column in buckets.T)
 
     def convolve(self, vectors: np.ndarray) -> np.ndarray:
-        """Each filter's response to the window that starts at each position."""
-        responses = np.zeros((self.filters.shape[1], len(vectors) + 1), np.float32)
+        """Each filter's response to the window that ends at each position.
+
+        The padding after a text also serves before the next, and the last text's before the first, so that every tap
+        sees every word, wherever it stands.
+        """
+        responses = np.zeros((self.filters.shape[1], len(vectors)), np.float32)
         for tap, weights in enumerate(self.filters):
-            responses[:, : len(vectors) - tap] += weights @ vectors[tap:].T
+            responses[:, tap:] += weights @ vectors[: len(vectors) - tap].T
+            responses[:, :tap] += weights @ vectors[len(vectors) - tap :].T
         return responses
 
     def pool(self, responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions and the values of the strongest responses, by padded text, rank and filter.
 
-        A text's windows start at its words, and a last one on padding alone, which may take any number of ranks.
+        A text's last window lies on padding alone, and may take any number of ranks.
         """
         filters = np.arange(len(responses))
         winners = np.empty((len(bounds) - 1, *self.weights.shape), np.int64)
-        for ranked, start, stop in zip(winners, bounds[:-1].tolist(), (bounds[1:] - len(self.filters)).tolist()):
-            left = responses[:, start : stop + 1].copy()
+        for ranked, start, stop in zip(winners, bounds[:-1].tolist(), bounds[1:].tolist()):
+            left = responses[:, start:stop].copy()
             for best in ranked:
                 left[filters, left.argmax(axis=1, out=best)] = -np.inf
-                left[:, -1] = responses[:, stop]
+                left[:, -1] = responses[:, stop - 1]
         winners += bounds[:-1, None, None]
         return winners, responses[filters, winners]
 
@@ -147,7 +152,7 @@ def gradients(
 
     errors = (probabilities - labels) / len(labels)
     by_feature = errors[:, None, None] * model.weights * (features > 0)
-    windows = np.add.outer(np.arange(len(model.filters)), winners)
+    windows = np.add.outer(-np.arange(len(model.filters)), winners)
     by_filter = np.einsum("erf,terfd->tfd", by_feature, vectors[windows])
     by_vector = np.einsum("erf,tfd->terfd", by_feature, model.filters)
     positions, by_position = _sums_by(windows.ravel(), by_vector.reshape(-1, vectors.shape[1]))

@@ -39,8 +39,12 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def padded_examples(draw, *lengths):
+    return [np.pad(draw.integers(9, size=(n_words, 3)), ((0, 3), (0, 0))) for n_words in lengths]
+
+
 def pooled_by_sorting(model, example):
-    ranks, on_padding = len(model.weights), len(example) - len(model.filters)
+    ranks, on_padding = len(model.weights), len(example) - 1
     responses = model.convolve(model.embed(example))[:, [*range(on_padding), *[on_padding] * ranks]]
     return -np.sort(-responses)[:, :ranks].T
 
@@ -61,7 +65,7 @@ def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     parts = [draw.standard_normal(shape).astype(np.float32) / 2 for shape in ((9, 4), (3, 5, 4), 5, (2, 5), 1)]
     model, labels = text_cnn.TextCnn(*parts), np.array([0.0, 1.0])
-    examples = [draw.integers(9, size=(length, 3)) for length in (7, 10)]
+    examples = padded_examples(draw, 7, 10)
 
     def loss():
         pooled = [pooled_by_sorting(model, example) for example in examples]
@@ -87,7 +91,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
 def test_pooling_equals_sorting_each_text_alone():
     draw = np.random.default_rng(1)
     model = text_cnn.TextCnn(*(draw.standard_normal(shape) for shape in ((9, 4), (3, 5, 4), 5, (3, 5), 1)))
-    examples = [draw.integers(9, size=(n_words + 3, 3)) for n_words in (0, 1, 2, 40, 0)]
+    examples = padded_examples(draw, 0, 1, 2, 40, 0)
     responses = model.convolve(model.embed(np.concatenate(examples)))
     _, pooled = model.pool(responses, np.cumsum([0, *map(len, examples)]))
     assert pooled == pytest.approx(np.array([pooled_by_sorting(model, example) for example in examples]), abs=1e-4)
@@ -101,6 +105,13 @@ def test_pooling_tells_one_doubtful_word_from_several():
     assert (model.probabilities(once[300:]) >= 0.5).mean() < 0.05
 
 
+def test_a_word_learned_at_the_end_of_texts_counts_anywhere():
+    clean = [prose(seed, 60) for seed in range(161)]
+    model = text_cnn.train_cnn(pa.array(clean[1:121]), pa.array(f"{text} blorptard" for text in clean[121:]), SMALL_CNN)
+    placed = [f"blorptard {clean[0]}", f"{clean[0]} blorptard {clean[0]}", "blorptard"]
+    assert (model.probabilities(pa.array(placed)) >= 0.5).all()
+
+
 def test_toxicity_of_odd_rows_and_of_the_very_end_of_a_long_text(spark):
     texts = [with_phrases(seed, *["Blorptard!"] * (seed % 4 == 0)) for seed in range(200)]
     labels = [*((seed, int(seed % 4 == 0)) for seed in range(200)), (0, 0), (1, None), (2, 7), (None, 1), (200, 1)]
