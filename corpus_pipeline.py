@@ -20,12 +20,13 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches their language's threshold. Without labels of both kinds, all stay.
 
-    A null text scores as an empty one, and a null language has the threshold 0.5. The texts are scored once for
-    calibration and once for the verdict, which spares storing or shuffling them.
+    A null text scores as an empty one, and a null language has the threshold 0.5. Thresholds are calibrated
+    first, so that the verdict is a filter on the scan and no text is stored or shuffled for it.
     """
     labels = training_labels(spark, sf_dir)
-    scored = toxicity.with_toxicity(docs.select(*DOCUMENT_COLUMNS), toxicity.fit_toxicity(docs, labels))
-    judged = toxicity.with_verdict(scored, toxicity.calibrate(scored, labels))
+    model = toxicity.fit_toxicity(docs, labels)
+    scored = toxicity.with_toxicity(docs.select(*DOCUMENT_COLUMNS), model)
+    judged = toxicity.with_verdict(scored, toxicity.calibrate_model(docs, model, labels))
     return judged.where(~F.col("rejected")).select(*DOCUMENT_COLUMNS)
 
 
