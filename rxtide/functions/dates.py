@@ -45,10 +45,16 @@ def sale_order() -> list[Column]:
     return [F.asc_nulls_last("sale_date"), F.asc(ROW_ID)]
 
 
+def sale_key() -> list[Column]:
+    """Two integers whose ascending order is ``sale_order``."""
+    return [or_default(F.unix_date("sale_date"), AFTER_ALL_DAYS), F.col(ROW_ID)]
+
+
 def sale_position(within_day: int = 1) -> Column:
     """One number that sorts like ``sale_order``; with ``within_day=-1`` each day's rows run backwards.
 
     Unlike a struct, a decimal fits a fixed-width buffer, so ``max_by`` over it needs no sort.
     """
-    day = or_default(F.unix_date("sale_date"), AFTER_ALL_DAYS) * F.lit(str(2**64)).cast("decimal(20, 0)")
-    return day + F.col(ROW_ID) if within_day > 0 else day - F.col(ROW_ID)
+    day, row_id = sale_key()
+    start = day * F.lit(str(2**64)).cast("decimal(20, 0)")
+    return start + row_id if within_day > 0 else start - row_id

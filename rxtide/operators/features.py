@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from rxtide.domain import SEASON_PERIODS, SEASON_RISKS, SERVING, TRAINING, Profile
 from rxtide.functions.core import ColumnLike, or_default, translate
-from rxtide.functions.dates import calendar_parts, sale_order, whole_days
+from rxtide.functions.dates import calendar_parts, sale_key, whole_days
 from rxtide.functions.demand import density_code, income_code
 from rxtide.functions.seasons import drug_category, season_code, season_of, seasonal_multiplier
 from rxtide.operators import cleaning
 from rxtide.operators.cleaning import complete, has_columns, present
 from rxtide.operators.joins import Lookup, attach_all, row_bytes
-from rxtide.operators.ordering import sorted_slices, with_lags
 from rxtide.operators.series import series_sales, with_history
+from rxtide.operators.slices import Slices
 from rxtide.schema import LABEL, NUMERIC_FACTORS, ROW_ID, SERIES
 from rxtide.workspace import materialize
 
@@ -210,23 +210,28 @@ def wide_features(sales: DataFrame) -> DataFrame:
     return rows.select(ROW_ID, *CALENDAR_FEATURES, *present(rows, names))
 
 
-def with_table_wide_history(sales: DataFrame, leak_free: bool = False) -> DataFrame:
-    """Number all sales as one sequence, and add the previous units and the mean and deviation of the last three.
+def table_wide_history(sales: DataFrame, carried: Sequence[str] = (), leak_free: bool = False) -> DataFrame:
+    """Number all sales as one sequence, with the previous units and the mean and deviation of the last three.
 
-    Rows whose window is incomplete or holds an unlabelled row are dropped. With ``leak_free``, each remaining row takes
-    the mean and deviation of the one before it, and the first takes 0. The rows are shuffled once either way.
+    Id, date, units and the ``carried`` columns are kept. Rows that hold nothing but an id are no part of the sequence,
+    and rows whose window is incomplete or holds an unlabelled row are dropped. With ``leak_free``, each remaining row
+    takes the mean and deviation of the one before it, and the first takes 0. The rows are shuffled once either way.
     """
     window = [LABEL, "lag_1_units_sold", "lag_2_units_sold"]
     a, b, c = (F.col(name).cast("double") for name in window)
-    rows = with_lags(sorted_slices(sales, sale_order()), [LABEL], 2, SEQUENCE)
     # Built from pairwise differences, the deviation of three equal values is exactly 0.
     deviation = F.sqrt(((a - b) ** 2 + (b - c) ** 2 + (c - a) ** 2) / 6)
     rolling = {"rolling_mean_3": (a + b + c) / 3, "rolling_std_3": deviation}
-    rows = complete(rows, *window).withColumns(rolling).drop("lag_2_units_sold")
+
+    kept, slices = [ROW_ID, "sale_date", LABEL, *carried], Slices.of(sales, sale_key())
+    assigned = slices.assign(cleaning.drop_empty_rows(sales).select(*kept))
     if leak_free:
-        moved = {name: or_default(f"lag_1_{name}", 0.0) for name in rolling}
-        rows = with_lags(rows.drop(SEQUENCE), list(rolling), 1, SEQUENCE).withColumns(moved).select(*rows.columns)
-    return rows
+        rows = slices.with_lags(slices.gather(assigned), [LABEL], 2, ends_from=assigned)
+        rows = slices.with_lags(complete(rows, *window).withColumns(rolling), list(rolling), 1, SEQUENCE)
+        rows = rows.withColumns({name: or_default(f"lag_1_{name}", 0.0) for name in rolling})
+    else:
+        rows = complete(slices.with_lags(slices.gather(assigned), [LABEL], 2, SEQUENCE), *window).withColumns(rolling)
+    return rows.select(*kept, SEQUENCE, *ROLLING_FEATURES)
 
 
 def basic_features(sales: DataFrame, leak_free: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -234,8 +239,7 @@ def basic_features(sales: DataFrame, leak_free: bool = False) -> tuple[DataFrame
 
     Columns that are mostly empty are dropped. In the others, nulls become the median.
     """
-    numbers = cleaning.drop_empty_rows(sales).select(ROW_ID, "sale_date", LABEL, *present(sales, NUMERIC_FACTORS))
-    rows = with_calendar(with_table_wide_history(numbers, leak_free))
+    rows = with_calendar(table_wide_history(sales, present(sales, NUMERIC_FACTORS), leak_free))
     filled = present(rows, BASIC_FILLED)
     rows = rows.select(ROW_ID, SEQUENCE, LABEL, *ROLLING_FEATURES, *filled)
     profile = materialize(cleaning.profile_columns(rows.select(*ROLLING_FEATURES, *filled)))

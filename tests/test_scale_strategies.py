@@ -10,14 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rxtide.operators import ordering
-from rxtide.operators.features import with_table_wide_history
+from rxtide.operators.features import table_wide_history
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import look_back, numbered, sorted_slices, with_lags
+from rxtide.operators.ordering import look_back, numbered
 from rxtide.operators.quantiles import column_quantiles, equal_shares
 from rxtide.operators.restock import plan_from_recent_sales
+from rxtide.operators.slices import Slices
 from rxtide.sources.tables import read_sales
-from rxtide.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder
+from rxtide.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder, stage
 from tests.helpers import values
 
 DRAW = random.Random(3)
@@ -60,24 +60,38 @@ def test_look_back_splits_a_hot_group(spark_at_scale):
     assert max(values(rows, "step")) <= 9 + 2
 
 
-@pytest.mark.parametrize(("count", "slices"), [(600, 3), (7, 8), (0, 2)])
-def test_lags_reach_across_slices_and_batches_twice_over(spark, count, slices):
+def test_slices_follow_the_order_and_split_a_hot_value_evenly(spark):
+    rows = spark.range(30_000).withColumn("day", F.greatest(F.col("id") * 7 % 90, F.lit(30)))
+    slices = Slices.of(rows, ["day", "id"])
+    placed = slices.gather(slices.assign(rows)).withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.sort_values(["day", "id"]).task.is_monotonic_increasing
+    assert placed.task.nunique() == slices.count == 8
+    assert placed.task.value_counts().max() < 1.5 * 30_000 / 8
+
+
+@pytest.mark.parametrize(("count", "partitions"), [(600, 3), (7, 8), (0, 2)])
+def test_lags_reach_across_slices_twice_over(spark, count, partitions):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", slices)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    lagged = with_lags(sorted_slices(frame(session).where(F.col("id") < count), ["id"]), ["key"], 3, "place")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = frame(session).where(F.col("id") < count)
+    slices = Slices.of(rows, ["id"])
+    assigned = slices.assign(rows)
+    lagged = slices.with_lags(slices.gather(assigned), ["key"], 3, "place", ends_from=assigned)
     keys = [None] * 3 + [row["key"] for row in sorted(ROWS, key=lambda row: row["id"])]
     expected = [(index + 1, keys[index + 2], keys[index]) for index in range(count)]
     assert values(lagged, "place", "lag_1_key", "lag_3_key", by="id") == expected
-    again = with_lags(lagged.where("id % 3 = 0"), ["id"], 1, "third")
-    assert values(again, "lag_1_id", by="third") == [None, *range(0, count, 3)][:-1]
+    again = slices.with_lags(lagged.where("id % 3 = 0"), ["id"], 1, "third")
+    assert values(again, "third", "lag_1_id", by="id") == list(enumerate([None, *range(0, count, 3)][:-1], 1))
 
 
 @pytest.mark.parametrize("leak_free", [False, True])
-def test_table_wide_history_shuffles_its_rows_once(spark, awkward_source, monkeypatch, capsys, leak_free):
-    monkeypatch.setattr(ordering, "materialize", lambda rows: rows.explain() or materialize(rows))
-    with_table_wide_history(read_sales(spark, awkward_source), leak_free).explain()
-    assert re.findall(r"Exchange (\w+)partitioning", capsys.readouterr().out) == ["range"]
+def test_table_wide_history_takes_one_shuffle_and_no_python(spark, awkward_source, monkeypatch, capsys, leak_free):
+    monkeypatch.setattr("rxtide.operators.slices.stage", lambda rows: rows.explain() or stage(rows))
+    table_wide_history(read_sales(spark, awkward_source), leak_free=leak_free).explain()
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"\bExchange ", plans)) == 1
+    assert plans.count("Window [") == 1 + leak_free
+    assert not re.search("Python|Arrow|Pandas", plans)
 
 
 def test_quantiles_are_exact(any_spark):
