@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtide.llm import bpe, chat, exact_dedup, language, licenses, near_dedup, packing, repetition, toxicity, url_filter
+from rxtide.functions.core import first_match
+from rxtide.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    fingerprints,
+    infilling,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    repetition,
+    toxicity,
+    url_filter,
+)
 from rxtide.llm.corpus import read_corpus_table, training_labels, vocabulary_file
+from rxtide.llm.manifest import FANOUT, Manifest
 from rxtide.llm.sampling import held_out
 from rxtide.llm.url_filter import ALLOW, BLOCK, Rule
-from rxtide.workspace import stage
+from rxtide.workspace import join_path, stage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -112,3 +127,61 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     docs = read_corpus_table(spark, source, "documents")
     predicted = language.with_language(docs, language.fit_languages(docs.where(~held_out())))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def rearrange_for_infilling(
+    spark: SparkSession,
+    source: str,
+    unit: str = infilling.LINES,
+    percent: int = infilling.Infilling.percent,
+    spm_percent: int = infilling.Infilling.spm_percent,
+    seed: int = infilling.Infilling.seed,
+    with_output: bool = False,
+) -> DataFrame:
+    """Move a random run of lines, or of another ``unit``, to the end of every document, and undo that again.
+
+    Per document: its ``n`` units, its form, the sizes of prefix and middle, and the SHA-256 of the output and of the
+    text restored from it. ``with_output`` adds the output itself.
+    """
+    settings = infilling.Infilling(unit, percent, spm_percent, seed)
+    return infilling.with_infilling(read_corpus_table(spark, source, "documents"), settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+        *(["output"] if with_output else []),
+    )
+
+
+def publish_manifest(spark: SparkSession, source: str, out_dir: str | None = None, fanout: int = FANOUT) -> DataFrame:
+    """Hash all documents into a Merkle manifest in ``out_dir``. Per source: its documents, subroot and the root."""
+    manifest = Manifest.of(read_corpus_table(spark, source, "documents"), fanout=fanout)
+    manifest.write(out_dir)
+    return manifest.subroots()
+
+
+def verify_documents(spark: SparkSession, source: str, manifest_dir: str | None = None) -> DataFrame:
+    """List where the documents depart from their published manifest. An intact corpus gives no row.
+
+    The manifest lies in ``manifest_dir``, by default the folder ``manifest`` of the source. A leaf's ``finding`` is
+    ``missing`` or ``changed``; that of a row which is no leaf is ``unlisted``.
+    """
+    docs = read_corpus_table(spark, source, "documents")
+    manifest = Manifest.read(spark, manifest_dir or join_path(source, "manifest"))
+    finding = first_match({"missing": F.col("found_leaf").isNull()}, "changed").alias("finding")
+    failed = manifest.verify(docs).where(~F.col("verified")).select("doc_id", "leaf", finding)
+    return failed.union(manifest.unlisted(docs).withColumn("finding", F.lit("unlisted")))
+
+
+def fingerprint_documents(
+    spark: SparkSession,
+    source: str,
+    bins: int = fingerprints.Fingerprinter.bins,
+    bits: int = fingerprints.Fingerprinter.bits,
+) -> DataFrame:
+    """Give every document a fingerprint of ``bins`` times ``bits`` bits, by which texts can be compared later."""
+    docs, fingerprinter = read_corpus_table(spark, source, "documents"), fingerprints.Fingerprinter(bins, bits)
+    return fingerprints.with_fingerprint(docs, fingerprinter).select("doc_id", "fingerprint")

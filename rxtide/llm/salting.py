@@ -24,15 +24,15 @@ def with_salt(rows: DataFrame, key: str, spread_by: str, sizes: DataFrame) -> Da
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, dealt as by ``with_salt``, to a ``table`` with one row per key, which is copied to each part.
 
-    By default the sizes are those in the table, which should then be stored.
+    By default the sizes are those in the table, which should then be stored. ``how`` is inner or left.
     """
     sizes = table if sizes is None else sizes
     copies = _with_parts(table, key, sizes).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return with_salt(rows, key, spread_by, sizes).join(copies.drop("parts"), [key, "salt"]).drop("salt")
+    return with_salt(rows, key, spread_by, sizes).join(copies.drop("parts"), [key, "salt"], how).drop("salt")
 
 
 def _with_parts(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:

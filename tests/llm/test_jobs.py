@@ -21,6 +21,7 @@ STATEMENTS = {
     "repetition_counts": jobs.judge_repetition,
     "url_rules": jobs.judge_urls,
     "license_names": jobs.scan_licenses,
+    "infilled_texts": jobs.rearrange_for_infilling,
 }
 
 
