@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import ColumnLike
 from rxtide.operators.skew import hot_groups, in_one_task
 from rxtide.session import MAX_GROUP_ROWS, shuffle_partitions
-from rxtide.sources.tables import small_table
-from rxtide.workspace import materialize
+from rxtide.workspace import materialize, small_table
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 BLOCK_ROWS = 1024
 SLICE = "_slice"
 SHIFT = "_shift"
+WHOLE = "_whole"
 BLOCK = "_block"
 POSITION = "_position"
 
@@ -80,8 +80,11 @@ def ranked_by(rows: DataFrame, measure: Column, tie_break: str, name: str, scope
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of all its rows.
 
-    Keys must not be null. If any group is oversized, the rows are cut into range slices that are summed separately.
+    Keys must not be null, and without any the table is one group. If a group is oversized, the rows are cut into range
+    slices that are summed separately.
     """
+    if not keys:
+        return running_totals(rows.withColumn(WHOLE, F.lit(True)), [WHOLE], order, weight).drop(WHOLE)
     rows = materialize(rows)
     if in_one_task(rows):
         return rows.coalesce(1).withColumns(_running_totals(keys, order, weight))

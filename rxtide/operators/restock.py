@@ -42,11 +42,13 @@ def stocked_sales(sales: DataFrame) -> DataFrame:
     return complete(series_sales(sales), "available_stock")
 
 
-def stock_positions(sales: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
+def stock_positions(sales: DataFrame, traced: Sequence[str] = (), position: Column | None = None) -> DataFrame:
     """Per series: rows, units sold, last day and last stock. Fixed state per series, so it also runs on streams.
 
-    Each ``traced`` column of the row that gave the stock comes along as ``stock_<name>``.
+    The stock is that of the row with the highest ``position``, by default ``sale_position``. Each ``traced`` column of
+    that row comes along as ``stock_<name>``.
     """
+    position = sale_position() if position is None else position
     return (
         stocked_sales(sales)
         .groupBy(*SERIES)
@@ -54,8 +56,8 @@ def stock_positions(sales: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
             F.count("*").alias("row_count"),
             F.sum(LABEL).alias("total_sales"),
             F.max("sale_date").alias("last_sale_date"),
-            F.max_by("available_stock", sale_position()).alias("current_stock"),
-            *[F.max_by(name, sale_position()).alias(f"stock_{name}") for name in traced],
+            F.max_by("available_stock", position).alias("current_stock"),
+            *[F.max_by(name, position).alias(f"stock_{name}") for name in traced],
         )
     )
 

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rxtide.functions.core import ColumnLike, column
+from rxtide.functions.core import ColumnLike, column, constant
 from rxtide.functions.stats import SEED
 from rxtide.operators.ordering import POSITION, SHIFT, SLICE, top_n_per_group
 from rxtide.session import concurrently, shuffle_partitions
-from rxtide.sources.tables import small_table
-from rxtide.workspace import stage
+from rxtide.workspace import small_table, stage
 
 SAMPLES_PER_SLICE = 64
 EARLIER = "_earlier"
@@ -24,7 +23,7 @@ EARLIER = "_earlier"
 
 @dataclass(frozen=True, eq=False)
 class Slices:
-    """``count`` ranges of an ascending ``order``. Slice ``i`` starts at ``bounds[i - 1]``, the key of an actual row."""
+    """``count`` ranges of an ascending ``order``. Slice ``i`` starts at the key ``bounds[i - 1]``."""
 
     order: Sequence[Column]
     bounds: Column
@@ -34,8 +33,8 @@ class Slices:
     def of(cls, rows: DataFrame, order: Sequence[ColumnLike]) -> "Slices":
         """Slices of about equally many rows, one per shuffle partition. ``order`` holds integers, dates or text.
 
-        The bounds come from a sample of ``SAMPLES_PER_SLICE`` keys per slice. They decide only how work is shared, so
-        they serve as well for any rows that are distributed about like these.
+        The bounds are keys of actual rows, from a sample of ``SAMPLES_PER_SLICE`` per slice. They decide only how work
+        is shared, so they serve as well for any rows that are distributed about like these.
         """
         order, wanted = [column(part) for part in order], shuffle_partitions(rows.sparkSession)
         keys = rows.select(_key(order).alias("key"))
@@ -46,6 +45,12 @@ class Slices:
         listed, count = sample.select(F.to_json(bounds), F.size(bounds) + 1).first()
         return cls(order, F.from_json(F.lit(listed), ArrayType(keys.schema[0].dataType)), count)
 
+    @classmethod
+    def at(cls, number: ColumnLike, starts: Sequence[int]) -> "Slices":
+        """The slices of an integer column: one before the ascending ``starts``, and one from each of them on."""
+        bounds = constant([{"part_0": start} for start in starts], "array<struct<part_0: bigint>>")
+        return cls([column(number).cast("bigint")], bounds, len(starts) + 1)
+
     @property
     def key(self) -> Column:
         return _key(self.order)

@@ -15,8 +15,7 @@ from rxtide.operators.joins import Lookup
 from rxtide.operators.ordering import top_n
 from rxtide.operators.quantiles import MEDIAN, equal_shares, quantile, ranked_values
 from rxtide.schema import LABEL
-from rxtide.sources.tables import small_table
-from rxtide.workspace import materialize
+from rxtide.workspace import materialize, small_table
 
 SIGNIFICANCE = 0.05
 WHISKER_REACH = 1.5

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rxtide.domain import SEASONS
 from rxtide.functions.stats import SEED
 from rxtide.operators import cleaning
-from rxtide.schema import LABEL, ROW_ID, SALES_TYPES
+from rxtide.schema import LABEL, ROW_ID, TABLE_TYPES, ddl
 from rxtide.session import concurrently
-from rxtide.sources import exports
+from rxtide.sources import exports, inbox
 from rxtide.sources.reports import Report, write_report
-from rxtide.sources.tables import append_new, read_sales, read_table, table_path
-from rxtide.workspace import join_path, materialize, output_folder
+from rxtide.sources.tables import read_if_present, read_sales, read_table, table_path
+from rxtide.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,32 +21,39 @@ log = logging.getLogger(__name__)
 def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Load the outlets' CSV files into a typed sales table, and return every loaded line with its status.
 
-    ``source`` holds the table ``export_lines``, or the ``.csv`` files themselves. Usable lines go to the sales table in
-    ``out_dir``, with a ``row_id`` in order of file and line, and other jobs can take that folder as their source. The
-    rest go to ``rejected_lines`` with their text and reason. A rerun adds only lines that are not there yet. The
-    report ``missing_columns`` lists the required columns that each file lacks.
+    ``source`` holds the table ``export_lines``, or else is an inbox of the files themselves, which is loaded as by
+    ``reconcile_sales_inbox``. Usable lines go to the sales table in ``out_dir``, in order of file and line, and other
+    jobs can take that folder as their source. The rest go to ``rejected_lines`` with their text and reason. A rerun
+    adds only lines that are not there yet. The report ``missing_columns`` lists the required columns that a file lacks.
     """
     folder = output_folder(spark, out_dir)
-    lines = exports.read_lines(spark, source, folder)
-    headers = exports.file_headers(lines)
-    data = exports.data_lines(lines, headers)
-
-    def report_missing_columns() -> None:
-        missing = exports.missing_columns(headers)
-        write_report(spark, folder, {"missing_columns": missing})
-        for name, files in missing.groupBy("column_name").count().collect():
-            log.warning("%d files lack the required column %s; the report missing_columns lists them", files, name)
-
-    sales, rejected, _ = concurrently(
-        spark,
-        [
-            lambda: exports.append_sales(exports.typed_sales(data), lines, table_path(folder, "pharmacy_sales")),
-            lambda: append_new(exports.rejected_lines(data), join_path(folder, "rejected_lines"), exports.LINE_KEY),
-            report_missing_columns,
-        ],
-    )
-    loaded = sales.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
-    return loaded.select(*exports.LINE_KEY, "status", *SALES_TYPES)
+    path = table_path(source, "export_lines")
+    lines = read_if_present(spark, path, ddl(TABLE_TYPES["export_lines"])) if path.endswith(".parquet") else None
+    if lines is None:
+        reconcile_sales_inbox(spark, source, folder)
+    else:
+        files = exports.Exports.of(lines)
+        lacking = files.headers.withColumn("missing_columns", exports.lacking_columns())
+        concurrently(spark, [lambda: files.append_to(folder), lambda: _report_missing_columns(lacking, folder)])
+    return exports.loaded_lines(spark, folder)
+
+
+def reconcile_sales_inbox(
+    spark: SparkSession, source: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the new files of the inbox ``source``, whatever their names, and account for every file in a manifest.
+
+    The tables in ``out_dir`` are those of ``ingest_sales_files``. The ``manifest`` beside them is kept between runs. It
+    has each file's first run, status, counts of lines, units and last day, or the ``reason`` why it cannot be read, and
+    ``is_reconciled`` says that the tables hold just that. Unreadable and unreconciled files are logged. With ``strict``
+    they also fail the job, after all else is loaded and published.
+    """
+    folder = output_folder(spark, out_dir)
+    manifest = inbox.load_inbox(spark, source, folder)
+    _report_missing_columns(manifest, folder)
+    if strict and (count := manifest.where((F.col("status") == inbox.UNREADABLE) | ~F.col("is_reconciled")).count()):
+        raise ValueError(f"{count} files are unreadable or do not add up; the manifest in {folder} lists them.")
+    return manifest
 
 
 def audit_export_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -109,3 +116,10 @@ def sample_rows(spark: SparkSession, source: str, size: int = 5000, seed: int =
     """Draw a repeatable sample of labelled sales, small enough to plot how the demand factors combine."""
     columns = (ROW_ID, "pharmacy_name", "sale_date", "season", "availability_score", "disease_outbreak", LABEL)
     return cleaning.sample_rows(cleaning.complete(read_sales(spark, source), LABEL).select(*columns), size, seed)
+
+
+def _report_missing_columns(files: DataFrame, folder: str) -> None:
+    missing = files.select("file_id", F.explode("missing_columns").alias("column_name"))
+    write_report(files.sparkSession, folder, {"missing_columns": missing})
+    for name, count in missing.groupBy("column_name").count().collect():
+        log.warning("%d files lack the required column %s; the report missing_columns lists them", count, name)

@@ -3,39 +3,89 @@
 Every file has its own header, in its lowest line, so columns are matched by name file by file.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, first_match, named, once, or_default
 from rxtide.functions.text import parse_as, split_csv, unless_missing
-from rxtide.operators.cleaning import MAX_NULL_SHARE, UNNAMED_PREFIX
+from rxtide.operators.cleaning import MAX_NULL_SHARE, UNNAMED_PREFIX, present
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import in_sequence, numbered
-from rxtide.schema import LABEL, REQUIRED_COLUMNS, ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
-from rxtide.sources.tables import append_new, read_if_present, table_path, with_places
-from rxtide.workspace import join_path, materialize
+from rxtide.schema import LABEL, LINE_KEY, REQUIRED_COLUMNS, ROW_ID, SALES_TYPES, SOURCE_NAMES, ddl
+from rxtide.session import concurrently
+from rxtide.sources.order import can_pack, counted_after, counted_through, packed_id
+from rxtide.sources.tables import append_new, read_if_present, read_or_empty, table_path
+from rxtide.workspace import join_path, materialize, stage
 
-LINE_KEY = ("file_id", "line_no")
-LINE_BITS = 32
+OK = "ok"
 REQUIRED_NAMES = [SOURCE_NAMES[name] for name in REQUIRED_COLUMNS]
-
-
-def read_lines(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """The table ``export_lines`` of ``source``, or if it has none, the lines of the ``.csv`` files in that folder.
-
-    Such files are numbered by name in the table ``files`` of ``folder``. They keep their numbers from run to run, and
-    files that arrive later follow them.
-    """
-    lines = read_if_present(spark, table_path(source, "export_lines"), ddl(TABLE_TYPES["export_lines"]))
-    if lines is not None:
-        return lines
-    lines, register = with_places(spark.read.text(source, pathGlobFilter="*.csv")), join_path(folder, "files")
-    paths, last = lines.select("file_path").distinct(), 0
-    if (known := read_if_present(spark, register, "file_path string, file_id bigint")) is not None:
-        paths, last = paths.join(known, "file_path", "left_anti"), known.agg(F.max("file_id")).first()[0] or 0
-    fresh = numbered(paths, ["file_path"], "file_id").withColumn("file_id", F.col("file_id") + last)
-    files = Lookup.of(append_new(fresh, register, ["file_path"]), ["file_path"])
-    return files.attach(lines).select("file_id", "place_in_file", "value").toDF(*TABLE_TYPES["export_lines"])
+LINE_KEY_TYPES = dict.fromkeys(LINE_KEY, "bigint")
+
+
+@dataclass(frozen=True, eq=False)
+class Exports:
+    """Some files as their ``lines``, their ``file_headers`` and their ``data_lines``."""
+
+    lines: DataFrame
+    headers: DataFrame
+    data: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Exports":
+        headers = file_headers(lines)
+        return cls(lines, headers, data_lines(lines, headers))
+
+    def typed(self, *columns: str) -> DataFrame:
+        """Every data line with its ``status`` and, if it is usable, the values of the given sales columns.
+
+        Absent columns and unparsable values are null.
+        """
+        places, fields = F.col("places"), F.when(F.col("status") == OK, F.col("fields"))
+        texts = {name: F.get("usable", places[index]) for index, name in enumerate(SALES_TYPES) if name in columns}
+        values = {
+            name: unless_missing(F.col(name)) if SALES_TYPES[name] == "string" else parse_as(name, SALES_TYPES[name])
+            for name in columns
+        }
+        rows = self.data.withColumn("usable", fields).select(*LINE_KEY, "status", *named(texts))
+        return rows.select(*LINE_KEY, "status", *named(values))
+
+    def append_to(self, folder: str) -> list[DataFrame]:
+        """Add the usable lines to the sales table in ``folder`` and the others to ``rejected_lines``; return both.
+
+        Lines that are there already stay as they are. To find them, the rows of files with lower numbers are not read.
+        """
+        same_files = F.col("file_id") >= self.headers.agg(F.min("file_id")).scalar()
+        rejected = self.data.where(F.col("status") != OK)
+        rejected = rejected.select(*LINE_KEY, *present(rejected, ["file_name"]), "status", "line_text")
+        sales_path, rejected_path = _table_paths(folder)
+        return concurrently(
+            self.lines.sparkSession,
+            [
+                lambda: self._append_sales(sales_path, same_files),
+                lambda: append_new(rejected, rejected_path, LINE_KEY, same_files),
+            ],
+        )
+
+    def _append_sales(self, path: str, same_files: Column) -> DataFrame:
+        """Every row gets a ``row_id``, which it keeps, as ``rxtide.sources.order`` describes."""
+        sales = self.typed(*SALES_TYPES).where(F.col("status") == OK).drop("status")
+        stored = read_if_present(sales.sparkSession, path, ddl({ROW_ID: "bigint", **LINE_KEY_TYPES}))
+        if can_pack(self.lines) and (stored is None or can_pack(stored)):
+            identified = sales.withColumn(ROW_ID, packed_id())
+        elif stored is None:
+            identified = counted_through(stage(sales))
+        else:
+            identified = counted_after(stage(sales.join(stored.where(same_files), list(LINE_KEY), "left_anti")), stored)
+        return append_new(identified.select(ROW_ID, *sales.columns), path, LINE_KEY, same_files)
+
+
+def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All data lines that were added to ``folder``, with their ``status`` and, if they were usable, their values."""
+    sales_path, rejected_path = _table_paths(folder)
+    sales = read_or_empty(spark, sales_path, LINE_KEY_TYPES | SALES_TYPES).withColumn("status", F.lit(OK))
+    rejected = read_or_empty(spark, rejected_path, LINE_KEY_TYPES | {"status": "string"})
+    return sales.unionByName(rejected, allowMissingColumns=True).select(*LINE_KEY, "status", *SALES_TYPES)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -44,10 +94,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("header_line"), names.alias("names")))
 
 
-def missing_columns(headers: DataFrame) -> DataFrame:
-    """One row per file and required column that its header lacks."""
-    missing = F.array_except(constant(REQUIRED_NAMES, "array<string>"), "names")
-    return headers.select("file_id", F.explode(missing).alias("column_name"))
+def lacking_columns() -> Column:
+    """The required columns that a row of ``file_headers`` does not name."""
+    return F.array_except(constant(REQUIRED_NAMES, "array<string>"), "names")
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -69,42 +118,10 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .attach(lines.where(F.col("line_text") != ""))
         .where(F.col("line_no") != F.col("header_line"))
         .withColumn("fields", once(split_csv("line_text")))
-        .withColumn("status", first_match(faults, "ok"))
+        .withColumn("status", first_match(faults, OK))
     )
 
 
-def typed_sales(data: DataFrame) -> DataFrame:
-    """The usable ``data_lines`` as typed sales rows. Absent columns and unparsable values are null."""
-    texts = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(SALES_TYPES)}
-    values = {
-        name: unless_missing(F.col(name)) if kind == "string" else parse_as(name, kind)
-        for name, kind in SALES_TYPES.items()
-    }
-    return data.where(F.col("status") == "ok").select(*LINE_KEY, *named(texts)).select(*LINE_KEY, *named(values))
-
-
-def append_sales(sales: DataFrame, lines: DataFrame, path: str) -> DataFrame:
-    """Add the ``typed_sales`` of ``lines`` to the table at ``path``, with a ``row_id`` in order of file and line.
-
-    The id is the file's number followed by the line's, so it needs no shuffle and does not depend on when a file is
-    loaded. Once any number is too wide for that, new rows are ranked instead, after all those in the table.
-    """
-    file_id, line_no, file_limit = F.col("file_id"), F.col("line_no"), 1 << 62 - LINE_BITS
-    too_wide = (file_id < -file_limit) | (file_id >= file_limit) | (line_no < 0) | (line_no >= 1 << LINE_BITS)
-    stored = read_if_present(sales.sparkSession, path, ddl(dict.fromkeys([ROW_ID, *LINE_KEY], "bigint")))
-    if all(rows is None or rows.where(too_wide).isEmpty() for rows in (lines, stored)):
-        identified = sales.withColumn(ROW_ID, F.shiftleft(file_id, LINE_BITS) + line_no)
-    else:
-        last = 0 if stored is None else stored.agg(F.max(ROW_ID)).first()[0] or 0
-        identified = in_sequence(sales, LINE_KEY, ROW_ID).withColumn(ROW_ID, F.col(ROW_ID) + last)
-    return append_new(identified.select(ROW_ID, *sales.columns), path, LINE_KEY)
-
-
-def rejected_lines(data: DataFrame) -> DataFrame:
-    """The other ``data_lines``, with their text and the reason."""
-    return data.where(F.col("status") != "ok").select(*LINE_KEY, "status", "line_text")
-
-
 def audit_columns(lines: DataFrame) -> DataFrame:
     """Per file and column that it has or should have: the missing values, and whether the column is worth keeping."""
     headers = file_headers(lines)
@@ -126,7 +143,7 @@ def audit_columns(lines: DataFrame) -> DataFrame:
         "data_rows": data_rows,
         "null_count": F.when(place > 0, null_count),
         "is_dropped": (place > 0) & (name.startswith(UNNAMED_PREFIX) | (null_count > data_rows * MAX_NULL_SHARE)),
-        "file_status": first_match({"no_label": ~_has_label(), "empty": data_rows == 0}, "ok"),
+        "file_status": first_match({"no_label": ~_has_label(), "empty": data_rows == 0}, OK),
     }
     return (
         headers.join(filled, "file_id", "left")
@@ -135,5 +152,9 @@ def audit_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def _table_paths(folder: str) -> tuple[str, str]:
+    return table_path(folder, "pharmacy_sales"), join_path(folder, "rejected_lines")
+
+
 def _has_label() -> Column:
     return F.array_contains("names", SOURCE_NAMES[LABEL])

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rxtide.schema import ddl
 from rxtide.session import concurrently
-from rxtide.sources.tables import read_if_present, small_table
-from rxtide.workspace import join_path, materialize, output_folder
+from rxtide.sources.tables import read_if_present
+from rxtide.workspace import join_path, materialize, output_folder, small_table
 
 log = logging.getLogger(__name__)
 

@@ -1,24 +1,25 @@
 """Reading the input tables and keeping result tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxtide.functions.core import constant, finite
+from rxtide.functions.core import finite
 from rxtide.functions.text import parse_as, unless_missing
-from rxtide.operators.joins import Lookup
 from rxtide.schema import ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
-from rxtide.workspace import join_path, stage
+from rxtide.sources.order import in_load_order, with_place_in_table
+from rxtide.workspace import join_path, small_table
+
+CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".txt")
 
 
 def table_path(source: str, table: str) -> str:
     """``source`` itself if it names a Parquet or CSV table, else the table's place in the folder ``source``."""
     source = join_path(source)
-    return source if source.endswith((".parquet", ".csv")) else join_path(source, f"{table}.parquet")
+    return source if source.endswith(".parquet") or _is_csv(source) else join_path(source, f"{table}.parquet")
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -30,13 +31,13 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
     """The sales history from Parquet or from CSV with a header.
 
     Columns that the table lacks stay absent, so that jobs can warn of them and skip what depends on them. A table
-    without ``row_id`` is staged once and numbered by the names of its files and the order within them.
+    without ``row_id`` is staged once and numbered by the names of its files and the order within them. One that
+    was loaded from the outlets' files comes in order of file and line, in whatever order those arrived.
     """
     path = table_path(source, "pharmacy_sales")
-    is_csv = path.endswith(".csv")
+    is_csv = _is_csv(path)
     stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
-    if ROW_ID not in stored.columns:
-        stored = with_places(stored).drop("file_path", "place_in_file").withColumnRenamed("place_in_table", ROW_ID)
+    stored = in_load_order(stored) if ROW_ID in stored.columns else with_place_in_table(stored, ROW_ID)
     renames = {SOURCE_NAMES[name]: name for name in SALES_TYPES if SOURCE_NAMES[name] in stored.columns}
     sales = stored.withColumnsRenamed(renames)
     if is_csv:
@@ -44,25 +45,6 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
     return conform_sales(sales)
 
 
-def with_places(scanned: DataFrame) -> DataFrame:
-    """Put ``place_in_table``, ``file_path`` and ``place_in_file``, counted from 1, before a file scan's columns.
-
-    Files count in the order of their names, whatever their sizes and however Spark splits or packs them. The rows are
-    staged but not sorted: each split's rows are shifted by the sizes of the splits before it.
-    """
-    split = {"file_path": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
-    rows = stage(scanned.withColumns({**split, "_serial": F.monotonically_increasing_id()}))
-    splits = rows.groupBy(*split).agg(F.max("_serial").alias("last"), F.count("*").alias("size"))
-
-    def shift(*within: str) -> Column:
-        return F.sum("size").over(Window.partitionBy(*within).orderBy(*split)) - F.col("last")
-
-    shifts = splits.select(*split, shift().alias("_in_table"), shift("file_path").alias("_in_file"))
-    in_table, in_file = (F.col("_serial") + F.col(name) for name in ("_in_table", "_in_file"))
-    placed, own = Lookup.of(shifts, list(split)).attach(rows), [f"`{name}`" for name in scanned.columns]
-    return placed.select(in_table.alias("place_in_table"), "file_path", in_file.alias("place_in_file"), *own)
-
-
 def conform_sales(sales: DataFrame) -> DataFrame:
     """Give the known sales columns their declared types. Unparsable text, NaN and infinities become null."""
     conformed = {}
@@ -75,12 +57,6 @@ def conform_sales(sales: DataFrame) -> DataFrame:
     return sales.withColumns(conformed)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], types: Mapping[str, str]) -> DataFrame:
-    """A handful of computed rows, such as model scores, as a DataFrame that needs no Python worker to read."""
-    records = [dict(zip(types, row, strict=True)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{ddl(types)}>>")))
-
-
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet."""
     try:
@@ -91,13 +67,26 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
         return None
 
 
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The given columns of the Parquet table at ``path``, without rows if nothing has been written there yet."""
+    stored = read_if_present(spark, path, ddl(types))
+    return small_table(spark, [], types) if stored is None else stored.select(*types)
+
+
+def append_new(rows: DataFrame, path: str, keys: Sequence[str], within: Column | None = None) -> DataFrame:
     """Add to a Parquet table the rows whose key it does not hold yet, and return the whole table.
 
-    Running a job again, after a failure or on overlapping input, therefore adds no row twice.
+    Running a job again, after a failure or on overlapping input, therefore adds no row twice. ``within`` is a condition
+    on the keys that all of ``rows`` meet, so that the rest of the table need not be read.
     """
     spark = rows.sparkSession
     stored = read_if_present(spark, path, rows.schema)
+    if stored is not None and within is not None:
+        stored = stored.where(within)
     fresh = rows if stored is None else rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    fresh.write.mode("append").parquet(path)
+    fresh.select(*rows.columns).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(CSV_ENDINGS)

@@ -17,10 +17,15 @@ VERSION = "version"
 SNAPSHOT_EVERY = 50
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of an input table as a stream with its declared schema, those still to arrive included."""
+def read_arrivals(
+    spark: SparkSession, source: str, table: str, files_per_batch: int | None = None, **further_types: str
+) -> DataFrame:
+    """The Parquet files of an input table as a stream with its declared schema, those still to arrive included.
+
+    Columns that a file lacks are null, the ``further_types`` among them.
+    """
     folder, _, name = table_path(source, table).rpartition("/")
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[table]))
+    reader = spark.readStream.schema(ddl(TABLE_TYPES[table] | further_types))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder. A pattern matches a table that is a single file as well.

@@ -1,10 +1,16 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results. All but the tiniest go to the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxtide.functions.core import constant
+from rxtide.schema import ddl
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,3 +53,9 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = output_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], types: Mapping[str, str]) -> DataFrame:
+    """A handful of computed rows, such as model scores, as a DataFrame that needs no Python worker to read."""
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{ddl(types)}>>")))
