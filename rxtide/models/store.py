@@ -1,15 +1,18 @@
 """A folder of saved demand models, with a catalog table that describes them.
 
-A model is stored as a JSON description, Parquet tables and MLlib pipelines. The catalog row is written last,
-so a model that is listed is complete.
+A model is stored as a JSON description, Parquet tables and MLlib pipelines. Its entry in the catalog is written last,
+so a model that is listed was complete. Every entry is a file of its own, in a folder that is named after the day of
+release. Damage to an entry or a model therefore affects no other, and it is still known which release was hit.
 """
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import fields, is_dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from functools import lru_cache
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -28,15 +31,19 @@ from rxtide.models.trees import TreeModel
 from rxtide.operators.encoding import Scaler, Vocabulary
 from rxtide.operators.joins import Lookup
 from rxtide.schema import ddl
-from rxtide.sources.tables import read_if_present, small_table
-from rxtide.workspace import join_path
+from rxtide.sources import files
+from rxtide.workspace import join_path, small_table
 
 log = logging.getLogger(__name__)
 
 PREFERRED_NAME = "pharmacy"
+OPEN_MODELS = 16
+# What reading damaged files, or putting a model together from a damaged description, may raise.
+DAMAGE = (PySparkException, Py4JJavaError, AttributeError, ImportError, LookupError, TypeError, ValueError)
 CATALOG_TYPES = {
     "name": "string",
     "saved_at": "timestamp",
+    "released_on": "date",
     "r2": "double",
     "training_seconds": "double",
     "encoding": "string",
@@ -69,29 +76,92 @@ TRAINING_LOOKUPS = {
 }
 
 
+class UnusableModelError(RuntimeError):
+    """A saved model, or its entry in the catalog, is damaged."""
+
+
 class SavedModel(NamedTuple):
     name: str
     model: DemandModel
 
 
+class Entry(NamedTuple):
+    """A ``file`` of the catalog. If it is damaged, only what its path and its time tell is known."""
+
+    file: str
+    released_on: date
+    saved_micros: int
+    name: str | None = None
+    folder: str | None = None
+    description: str | None = None
+
+    @property
+    def precedence(self) -> tuple[bool, int]:
+        """Models with "pharmacy" in their name go before all others, and newer ones before older ones."""
+        return PREFERRED_NAME in (self.name or PREFERRED_NAME).lower(), self.saved_micros
+
+
 class ModelStore:
-    """Saves models under ``root`` and loads them back. Saving never touches an earlier model."""
+    """Saves models under ``root`` and loads them back. Saving never touches an earlier model.
+
+    Any number of jobs may save and load at once. A store keeps the models it has opened until their files change.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
+        self._catalog = join_path(self.root, "catalog")
+        self._opened = lru_cache(OPEN_MODELS)(self._read_model)
 
     def catalog(self) -> DataFrame:
-        """One row per saved model."""
-        listed = read_if_present(self.spark, join_path(self.root, "catalog"), ddl(CATALOG_TYPES))
-        return small_table(self.spark, [], CATALOG_TYPES) if listed is None else listed
+        """One row per entry that can be read, with the name of its ``entry_file``."""
+        if not files.exists(self.spark, self._catalog):
+            return small_table(self.spark, [], CATALOG_TYPES | {"entry_file": "string"})
+        reader = self.spark.read.schema(ddl(CATALOG_TYPES)).options(ignoreCorruptFiles=True, recursiveFileLookup=True)
+        listed = reader.parquet(self._catalog).withColumn("entry_file", F.col("_metadata.file_name"))
+        return listed.dropna(subset=["name", "saved_at", "folder", "description"])
+
+    def entries(self) -> list[Entry]:
+        """All entries, damaged ones too, by falling ``precedence``."""
+        listed = files.list_files(self.spark, self._catalog)
+        listed = [file for file in listed if not any(map(files.is_hidden, file.name.split("/")))]
+        read = self.catalog().select("entry_file", F.unix_micros("saved_at"), "name", "folder", "description")
+        contents = {name: content for name, *content in read.collect()} if listed else {}
+
+        def entry_of(file: files.StoredFile) -> Entry:
+            saved_micros, *content = contents.get(file.name.rpartition("/")[2], [file.modified * 1000])
+            return Entry(file.name, _release_day(file.name, saved_micros), saved_micros, *content)
+
+        return sorted(map(entry_of, listed), key=lambda entry: entry.precedence, reverse=True)
 
-    def save(self, name: str, model: DemandModel, r2: float, training_seconds: float | None = None) -> None:
+    def releases(self) -> dict[date, Entry]:
+        """The days on which models were released, in order, each with its entry of the highest ``precedence``.
+
+        A damaged entry stands for its day until any other model is released for that day.
+        """
+        by_day = {}
+        for entry in sorted(self.entries(), key=lambda entry: (entry.released_on, entry.saved_micros)):
+            earlier = by_day.get(entry.released_on, entry)
+            if earlier.name is None or entry.precedence >= earlier.precedence:
+                by_day[entry.released_on] = entry
+        return by_day
+
+    def save(
+        self,
+        name: str,
+        model: DemandModel,
+        r2: float,
+        training_seconds: float | None = None,
+        released_on: date | None = None,
+    ) -> None:
+        """Add a model. Unless it is ``released_on`` another day, it is released today, in UTC."""
         folder, encoder = uuid.uuid4().hex, model.encoder
-        description = self._write(model, join_path(self.root, folder), count())
+        description, now = self._write(model, join_path(self.root, folder), count()), datetime.now(timezone.utc)
+        released_on = released_on or now.date()
         entry = (
             name,
-            datetime.now(timezone.utc).isoformat(),
+            now.isoformat(),
+            released_on,
             r2,
             training_seconds,
             encoder.encoding,
@@ -101,26 +171,34 @@ class ModelStore:
             folder,
             json.dumps(description),
         )
-        small_table(self.spark, [entry], CATALOG_TYPES).write.mode("append").parquet(join_path(self.root, "catalog"))
+        place = join_path(self._catalog, f"release={released_on}_{folder}")
+        small_table(self.spark, [entry], CATALOG_TYPES).write.parquet(place)
         log.info("Saved the model %s in %s", name, self.root)
 
-    def save_trial(self, name: str, trial: Trial) -> None:
-        self.save(name, trial.model, trial.metrics.r2, trial.seconds)
+    def save_trial(self, name: str, trial: Trial, released_on: date | None = None) -> None:
+        self.save(name, trial.model, trial.metrics.r2, trial.seconds, released_on)
+
+    def open(self, entry: Entry) -> SavedModel:
+        """An entry's model, with every table checked against its checksum. Raises ``UnusableModelError`` if damaged."""
+        if entry.folder is None:
+            raise UnusableModelError(f"The catalog entry {entry.file} cannot be read.")
+        folder = join_path(self.root, entry.folder)
+        try:
+            return SavedModel(entry.name, self._opened(entry.description, folder, files.extent(self.spark, folder)))
+        except DAMAGE as error:
+            raise UnusableModelError(f"The model {entry.name} cannot be read: {files.root_cause(error)}") from error
 
     def find(self, name: str | None = None) -> SavedModel | None:
-        """The newest model called ``name`` whose files can be read; None if there is none.
+        """The newest model called ``name`` that is not damaged; None if there is none. Damage is logged.
 
         Without a name, the models with "pharmacy" in their name are tried first, and then all others.
         """
-        listed = self.catalog() if name is None else self.catalog().where(F.col("name") == name)
-        in_order = listed.orderBy(F.lower("name").contains(PREFERRED_NAME).desc(), F.desc("saved_at"))
-        for entry in in_order.toLocalIterator():
-            try:
-                model = self._read(json.loads(entry.description), join_path(self.root, entry.folder))
-            except (PySparkException, Py4JJavaError, KeyError, TypeError, ValueError) as error:
-                log.warning("The model %s in %s cannot be read: %s", entry.name, self.root, type(error).__name__)
-            else:
-                return SavedModel(entry.name, model)
+        for entry in self.entries():
+            if name is None or entry.name in (name, None):
+                try:
+                    return self.open(entry)
+                except UnusableModelError as error:
+                    log.warning("Passing over a model in %s. %s", self.root, error)
         return None
 
     def load(self, name: str | None = None) -> SavedModel:
@@ -135,7 +213,8 @@ class ModelStore:
         if isinstance(value, DataFrame):
             place = f"table-{next(numbers)}"
             value.write.parquet(join_path(folder, place))
-            return {"table": place, "schema": ddl(dict(value.dtypes)), "rows": value.count()}
+            written = self.spark.read.schema(value.schema).parquet(join_path(folder, place))
+            return {"table": place, "schema": ddl(dict(value.dtypes)), "checksum": _checksum(written)}
         if isinstance(value, PipelineModel):
             place = f"pipeline-{next(numbers)}"
             value.write().session(self.spark).save(join_path(folder, place))
@@ -149,12 +228,19 @@ class ModelStore:
             return [self._write(item, folder, numbers) for item in value]
         return value
 
+    def _read_model(self, description: str, folder: str, _extent: object) -> DemandModel:
+        """``_extent`` is only there to make a model whose files have changed count as another."""
+        model = self._read(json.loads(description), folder)
+        if not isinstance(model, DemandModel):
+            raise TypeError("The description is not that of a demand model.")
+        return model
+
     def _read(self, described: Any, folder: str) -> Any:
         match described:
             case {"table": place, "schema": schema}:
                 table = self.spark.read.schema(schema).parquet(join_path(folder, place))
-                if "rows" in described and table.count() != described["rows"]:
-                    raise ValueError(f"Rows of {place} are missing.")
+                if (found := _checksum(table)) != described.get("checksum", found):
+                    raise ValueError(f"The rows of {place} are not those that were saved.")
                 return table
             case {"pipeline": place}:
                 return PipelineModel.read().session(self.spark).load(join_path(folder, place))
@@ -164,3 +250,14 @@ class ModelStore:
             case list():
                 return [self._read(item, folder) for item in described]
         return described
+
+
+def _checksum(table: DataFrame) -> list[int | None]:
+    return list(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first())
+
+
+def _release_day(entry_file: str, saved_micros: int) -> date:
+    """The day that an entry's folder is named after, or if there is none, the day on which it was saved."""
+    if named := re.match(r"release=(\d{4}-\d\d-\d\d)", entry_file):
+        return date.fromisoformat(named[1])
+    return datetime.fromtimestamp(saved_micros / 1e6, timezone.utc).date()

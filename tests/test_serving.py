@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxtide.models import datasets, linear
-from rxtide.models.store import ModelStore
+from rxtide.models.store import ModelStore, UnusableModelError
 from rxtide.models.training import Experiment
 from rxtide.operators.features import FOCUSED_NUMERIC, FOCUSED_TEXT
 from rxtide.operators.request_features import SERIES_HISTORY, daily_history, with_series_history
@@ -156,6 +156,36 @@ def test_a_broken_newest_model_yields_to_the_next(spark, tmp_path, store_of):
     assert values(answers, "model_name", "predicted_demand") == [("pharmacy_older", 7)]
 
 
+def test_a_damaged_catalog_entry_yields_to_the_next_model_and_then_to_the_rule(spark, tmp_path, store_of, caplog):
+    source, store = calls_source(tmp_path, POINT, point_requests=request_rows({})), store_of(7.0, "pharmacy_older")
+    (older,) = (tmp_path / "store/catalog").rglob("*.parquet")
+    store_of(9.0, "pharmacy_newer")
+    (newer,) = set((tmp_path / "store/catalog").rglob("*.parquet")) - {older}
+
+    newer.write_text("corrupted on purpose")
+    assert values(scoring.serve_main_model(spark, source, model_store=store), "predicted_demand") == [7]
+    assert f"{newer.name} cannot be read" in caplog.text
+    older.write_bytes(b"")
+    assert values(scoring.serve_main_model(spark, source, model_store=store), "predicted_demand") == [170]
+    assert values(scoring.answer_batch_calls(spark, source, model_store=store), "max_prediction") == [170]
+    assert values(scoring.score_with_saved_model(spark, source, model_store=store), "model_name") == ["demand_rule"]
+
+
+def test_every_kind_of_damage_to_a_model_is_reported_as_such(spark, tmp_path, store_of):
+    store = ModelStore(spark, store_of())
+    (entry,) = store.entries()
+    assert store.open(entry).model is store.open(entry).model
+    descriptions = ["{", "[1]", '{"part": "Unknown", "items": {}}', '{"part": "DemandModel", "items": 3}']
+    for damaged in [entry._replace(folder="gone"), *(entry._replace(description=text) for text in descriptions)]:
+        with pytest.raises(UnusableModelError, match="pharmacy_by_hand"):
+            store.open(damaged)
+
+    table = str(tmp_path / "store" / entry.folder / "table-0")
+    spark.read.parquet(table).write.mode("append").parquet(table)
+    with pytest.raises(UnusableModelError, match="not those that were saved"):
+        store.open(entry)
+
+
 def test_the_table_jobs_give_a_stored_model_its_history(spark, tmp_path, store_of):
     rows = request_rows({"target_date": "2024-08-05", "start_date": "2024-08-04", "end_date": "2024-08-05"}, {})
     source, store = calls_source(tmp_path, point_requests=rows, range_requests=rows[:1]), store_of(prev_day_sales=10.0)
