@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from rxtide.models.base import DemandModel
 from rxtide.models.linear import fit_linear
 from rxtide.models.store import ModelStore, SavedModel
 from rxtide.models.training import Experiment
+from rxtide.operators.cleaning import check_columns, clean, complete, present, select_or_null
+from rxtide.operators.features import with_turnover
+from rxtide.operators.joins import Lookup
 from rxtide.operators.request_features import (
     SERIES_HISTORY,
     daily_history,
@@ -20,8 +24,11 @@ from rxtide.operators.request_features import (
     with_request_features,
     with_series_history,
 )
-from rxtide.sources.tables import read_sales
-from rxtide.workspace import join_path
+from rxtide.operators.series import series_sales, with_history
+from rxtide.schema import LABEL, ROW_ID, SERIES
+from rxtide.sources.files import extent
+from rxtide.sources.tables import read_sales, table_path
+from rxtide.workspace import join_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +45,9 @@ class RequestModel:
     history: DataFrame | None = None
 
     @classmethod
-    def of(cls, saved: SavedModel, focused_history: Callable[[], DataFrame]) -> "RequestModel":
+    def of(cls, saved: SavedModel, history: Callable[[], DataFrame]) -> "RequestModel":
         """The sales are read only for a model that needs them."""
-        needs_history = not set(SERIES_HISTORY).isdisjoint(saved.model.encoder.features.numeric)
-        is_estimated = saved.model.encoder.features.name in VARIANT_OF
-        return cls(*saved, daily_history(focused_history()) if needs_history and not is_estimated else None)
+        return cls(*saved, history() if needs_history(saved.model) else None)
 
     def look_up(self, requests: DataFrame, first_day: str) -> DataFrame:
         if self.history is not None:
@@ -55,13 +60,45 @@ class RequestModel:
         return self.model.compute(with_request_features(rows, day))
 
 
+class LiveSales:
+    """The sales that a long-running service takes history from. They are opened again whenever their files change."""
+
+    def __init__(self, spark: SparkSession, source: str) -> None:
+        self.spark, self.path = spark, table_path(source, "pharmacy_sales")
+        self._cleaned = lru_cache(1)(self._clean)
+
+    def history_for(self, requests: DataFrame) -> DataFrame:
+        """The ``daily_history`` of just the series that the requests name. Other sales get no further than the scan."""
+        asked = Lookup.of(complete(requests, *SERIES).select(*SERIES).distinct(), SERIES)
+        sales = stage(asked.match(self._cleaned(extent(self.spark, self.path)), "left_semi"))
+        return daily_history(with_history(with_turnover(sales)))
+
+    def _clean(self, _extent: object) -> DataFrame:
+        """The series' sales, with missing stock filled as in training. Another ``_extent`` calls for another median."""
+        sales = check_columns(read_sales(self.spark, self.path))
+        needed = select_or_null(sales, ROW_ID, *SERIES, "sale_date", LABEL, *present(sales, ["available_stock"]))
+        return series_sales(clean(needed))
+
+
+def needs_history(model: DemandModel) -> bool:
+    """Whether a model learned from the lags of real sales, and not from estimates of them."""
+    features = model.encoder.features
+    return features.name not in VARIANT_OF and not set(SERIES_HISTORY).isdisjoint(features.numeric)
+
+
+def newest_model(store: ModelStore, name: str | None, sales: LiveSales, requests: DataFrame) -> RequestModel | None:
+    """As ``serving_model``, for one batch of a stream: the model and the sales as they are now."""
+    saved = _usable(store, name)
+    return saved and RequestModel.of(saved, lambda: sales.history_for(requests))
+
+
 def serving_model(spark: SparkSession, source: str, root: str | None, name: str | None = None) -> RequestModel | None:
     """The saved model to answer requests with, drawing on the sales in ``source``. None means the demand rule.
 
     The rule stands in when there is no store or no usable model in it. A model that is asked for by name must exist.
     """
     saved = None if root is None else _usable(ModelStore(spark, root), name)
-    return saved and RequestModel.of(saved, lambda: datasets.focused_history(read_sales(spark, source)))
+    return saved and RequestModel.of(saved, lambda: daily_history(datasets.focused_history(read_sales(spark, source))))
 
 
 def main_model(
@@ -73,7 +110,7 @@ def main_model(
     history, store = datasets.focused_history(read_sales(spark, source)), ModelStore(spark, join_path(folder, "models"))
     experiment = Experiment.prepare(datasets.without_label(history), datasets.FOCUSED)
     store.save_trial(MAIN_MODEL, experiment.trial(fit_linear, in_sample=True))
-    return RequestModel.of(store.load(MAIN_MODEL), lambda: history)
+    return RequestModel.of(store.load(MAIN_MODEL), lambda: daily_history(history))
 
 
 def _usable(store: ModelStore, name: str | None) -> SavedModel | None:

@@ -126,6 +126,10 @@ def stock_turnover() -> Column:
     return or_default(F.try_divide(LABEL, F.col("available_stock") + 1), 0.0)
 
 
+def with_turnover(rows: DataFrame) -> DataFrame:
+    return derive(rows, {"stock_turnover_ratio": (["available_stock"], stock_turnover())})
+
+
 @dataclass(frozen=True, eq=False)
 class GroupTotals:
     """The ``mean_units`` of every group of several groupings, from one scan. Other groupings' columns are null."""
@@ -166,8 +170,7 @@ def with_group_means(
 
 def focused_rows(sales: DataFrame) -> DataFrame:
     """Cleaned sales with all focused features that need no group mean, and the previous row's turnover."""
-    rows = with_shelf_life(with_market_features(cleaning.clean(sales), TRAINING), clip=True)
-    rows = derive(rows, {"stock_turnover_ratio": (["available_stock"], stock_turnover())})
+    rows = with_turnover(with_shelf_life(with_market_features(cleaning.clean(sales), TRAINING), clip=True))
     kept = present(rows, ["sale_date", "drug_id", "atc_code", *FOCUSED_NUMERIC, *FOCUSED_TEXT])
     rows = rows.select(ROW_ID, LABEL, *kept)
     if has_columns(rows, *SERIES, "sale_date"):

@@ -4,15 +4,21 @@ Each works off the files that have arrived and returns its result table. Run it
 take in newer files, or give an ``interval`` such as "30 seconds" to keep it running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtide.models.serving import serving_model
+from rxtide.models.releases import DAILY_ANSWER_TYPES, ReleaseDesk
+from rxtide.models.serving import LiveSales, newest_model
+from rxtide.models.store import ModelStore
 from rxtide.operators.best_sellers import daily_totals
 from rxtide.operators.restock import history_policy, stock_positions
 from rxtide.schema import ROW_ID, SERIES
+from rxtide.sources.exports import LINE_KEY_TYPES
 from rxtide.sources.payloads import json_session
-from rxtide.streaming.jobs import read_answers, start_answering, start_upserting
+from rxtide.sources.tables import read_or_empty
+from rxtide.streaming.jobs import ANSWER_TYPES, start_answering, start_serving, start_upserting
 from rxtide.streaming.tables import read_arrivals
 from rxtide.workspace import join_path, output_folder
 
@@ -28,15 +34,41 @@ def score_stream(
 ) -> DataFrame:
     """Validate and score raw JSON requests as they arrive, appending each record's answer to ``answers`` once.
 
-    Answers come from a model in ``model_store``, or else from the demand rule. A model that needs history takes it
-    from the sales as they are when the stream starts.
+    Answers come from the newest usable model in ``model_store``, or else from the demand rule. Every batch takes the
+    model, and any history that it needs, from the store and the sales as they are at that moment.
     """
-    spark = json_session(spark)
-    model = serving_model(spark, source, model_store, model_name)
+    spark, model_for = json_session(spark), None
+    if model_store is not None:
+        model_for = partial(newest_model, ModelStore(spark, model_store), model_name, LiveSales(spark, source))
     payloads = read_arrivals(spark, source, "request_payloads", files_per_batch)
     path = join_path(output_folder(spark, out_dir), "answers")
-    start_answering(payloads, path, model, interval).awaitTermination()
-    return read_answers(spark, path)
+    start_answering(payloads, path, model_for, interval).awaitTermination()
+    return read_or_empty(spark, path, ANSWER_TYPES)
+
+
+def serve_with_reload(
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    sales: str | None = None,
+    model_store: str | None = None,
+) -> DataFrame:
+    """Answer arriving raw JSON calls day by day, each with the model that was released when the call came in.
+
+    ``source`` holds the calls, and the sales too unless ``sales`` names them. ``model_store`` is by default ``models``
+    in ``out_dir``. New releases and new sales count from the next batch on, without a restart. The demand rule answers
+    before the first release, and in place of one that fails to load. Appends to ``answers``, which name their release
+    or the rule, to ``rejected_records`` and to ``failed_releases``. An answer that was written never changes.
+    """
+    spark = json_session(spark)
+    folder = output_folder(spark, out_dir)
+    store, path = ModelStore(spark, model_store or join_path(folder, "models")), join_path(folder, "answers")
+    desk = ReleaseDesk(store, LiveSales(spark, sales or source), join_path(folder, "failed_releases"))
+    payloads = read_arrivals(spark, source, "request_payloads", files_per_batch)
+    start_serving(payloads, path, join_path(folder, "rejected_records"), desk, interval).awaitTermination()
+    return read_or_empty(spark, path, DAILY_ANSWER_TYPES)
 
 
 def stream_daily_sales(
@@ -64,11 +96,12 @@ def stream_restock_plan(
     """Keep every series' stock, demand rate and priority current in ``restock_plan``, as ``restock_history`` has them.
 
     A late, older sale adds to the demand rate but never overwrites newer stock. A sale without ``row_id`` stops the
-    stream, since it could not be told whether its stock is the day's last.
+    stream, since it could not be told whether its stock is the day's last. Sales that were loaded from the outlets'
+    files go by file and line, in whatever order those were loaded.
     """
     row_id = F.coalesce(ROW_ID, F.raise_error(f"Every streamed sale needs a {ROW_ID}."))
-    sales = read_arrivals(spark, source, "pharmacy_sales", files_per_batch)
-    positions = stock_positions(sales.withColumn(ROW_ID, row_id))
+    sales = read_arrivals(spark, source, "pharmacy_sales", files_per_batch, **LINE_KEY_TYPES)
+    positions = stock_positions(sales, position=F.struct("sale_date", *LINE_KEY_TYPES, row_id.alias(ROW_ID)))
     columns = ("row_count", "avg_daily_units", "last_sale_date", "current_stock", "restock_needed", "priority")
     plan = positions.withColumns(history_policy()).select(*SERIES, *columns)
     query, table = start_upserting(plan, join_path(output_folder(spark, out_dir), "restock_plan"), SERIES, interval)

@@ -1,5 +1,6 @@
 """Jobs that train, compare and explain demand models."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,17 @@ from rxtide.models import datasets, evaluation, importance, kernel, linear, trai
 from rxtide.models.base import PREDICTION, Learner
 from rxtide.models.evaluation import FOLDS, with_contiguous_folds, with_random_folds, with_test_split
 from rxtide.models.moments import moments_of
+from rxtide.models.serving import MAIN_MODEL
 from rxtide.models.store import ModelStore
 from rxtide.models.training import FOLD_NUMBERS, Experiment, LinearFolds
 from rxtide.operators import features
-from rxtide.operators.cleaning import check_columns, complete, has_columns, impute_median
+from rxtide.operators.cleaning import check_columns, complete, has_columns, impute_median, require_rows
 from rxtide.operators.demand_factors import season_category_matrix
-from rxtide.operators.series import series_sales
+from rxtide.operators.series import latest_series_day, series_sales
 from rxtide.schema import LABEL, NUMERIC_FACTORS
 from rxtide.sources.reports import write_report
-from rxtide.sources.tables import read_sales, small_table
-from rxtide.workspace import join_path, output_folder
+from rxtide.sources.tables import read_sales
+from rxtide.workspace import join_path, output_folder, small_table
 
 LEARNERS = {
     "linear": linear.fit_linear,
@@ -78,6 +80,24 @@ def train_basic_models(
     return leaderboard
 
 
+def release_model(
+    spark: SparkSession, source: str, model_store: str | None = None, released_on: date | None = None
+) -> DataFrame:
+    """Fit the main linear model to all sales dated before a day, and release it into ``model_store`` for that day.
+
+    The day is by default the one after the last sale. ``serve_with_reload`` gives the model the calls received from
+    then on, until the next release. Returns the release with its training errors, and fails without a row to train on.
+    """
+    sales = check_columns(read_sales(spark, source))
+    released_on = released_on or latest_series_day(sales) + timedelta(days=1)
+    rows = datasets.focused_rows(sales.where(F.col("sale_date") < released_on))
+    count = require_rows(rows.count())
+    trial = Experiment.prepare(rows, datasets.FOCUSED).trial(linear.fit_linear, in_sample=True)
+    ModelStore(spark, output_folder(spark, model_store)).save_trial(MAIN_MODEL, trial, released_on)
+    types = {"name": "string", "released_on": "date", "training_rows": "bigint", "rmse": "double", "r2": "double"}
+    return small_table(spark, [(MAIN_MODEL, released_on, count, trial.metrics.rmse, trial.metrics.r2)], types)
+
+
 def fit_linear(spark: SparkSession, source: str) -> DataFrame:
     """Fit least squares to 80% of the sales, with the label kept out of the features, and score every row."""
     return _scored(read_sales(spark, source), linear.fit_linear, scaled=False)

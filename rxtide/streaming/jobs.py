@@ -1,50 +1,57 @@
 """Starting the streams. Each keeps its progress and state in its output folder and resumes from there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rxtide.models.releases import DAILY_KEY, ReleaseDesk
 from rxtide.operators.calls import RECORD_KEY, checked_records, with_demand
 from rxtide.operators.scoring import Predictor
-from rxtide.schema import ddl
+from rxtide.session import concurrently
 from rxtide.sources.payloads import distinct_payloads, request_records
-from rxtide.sources.tables import append_new, read_if_present, small_table
+from rxtide.sources.tables import append_new
+from rxtide.streaming.index import IdIndex
 from rxtide.streaming.tables import KeyedTable
 from rxtide.workspace import join_path, materialize
 
-ANSWER_TYPES = {
-    "payload_id": "bigint",
-    "record_index": "int",
-    "kind": "string",
-    "error_code": "string",
-    "predicted_demand": "bigint",
-}
+REJECTED_TYPES = {"payload_id": "bigint", "record_index": "int", "kind": "string", "error_code": "string"}
+ANSWER_TYPES = {**REJECTED_TYPES, "predicted_demand": "bigint"}
 
 
 def start_answering(
-    payloads: DataFrame, path: str, model: Predictor | None = None, interval: str | None = None
+    payloads: DataFrame,
+    path: str,
+    model_for: Callable[[DataFrame], Predictor | None] | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the answer to every record of a payload stream to the Parquet table at ``path``, exactly once.
 
-    The stream has no state. A payload may be delivered again at any later time, so each batch leaves out those that
-    earlier batches have answered. A batch has a folder of its own, where a replay after a failure adds only what is
-    missing. The model may change from one run to the next.
+    ``model_for`` is asked for the model anew for the records of each batch. Without it the demand rule answers.
     """
 
-    def append(batch: DataFrame, number: int) -> None:
-        checked = checked_records(request_records(_unanswered(batch, path, number)))
-        answers = with_demand(checked if model is None else materialize(checked), model)
-        append_new(answers.select(*ANSWER_TYPES), join_path(path, f"batch={number}"), RECORD_KEY)
+    def append(checked: DataFrame, batch: str) -> None:
+        if model_for is not None:
+            checked = materialize(checked)
+        answers = with_demand(checked, model_for and model_for(checked))
+        append_new(answers.select(*ANSWER_TYPES), join_path(path, batch), RECORD_KEY)
 
-    return _start(payloads.writeStream.foreachBatch(append), path, interval)
+    return _start_on_new_records(payloads, path, append, interval)
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    """All answers that ``start_answering`` has written so far."""
-    stored = read_if_present(spark, path, ddl(ANSWER_TYPES))
-    return small_table(spark, [], ANSWER_TYPES) if stored is None else stored.select(*ANSWER_TYPES)
+def start_serving(
+    payloads: DataFrame, path: str, rejected_path: str, desk: ReleaseDesk, interval: str | None = None
+) -> StreamingQuery:
+    """Append every record of a payload stream exactly once: its daily answers, or else why it was rejected."""
+
+    def append(checked: DataFrame, batch: str) -> None:
+        checked = materialize(checked)
+        rejected = checked.where(F.col("error_code").isNotNull()).select(*REJECTED_TYPES)
+        append_new(rejected, join_path(rejected_path, batch), RECORD_KEY)
+        append_new(desk.answer(checked), join_path(path, batch), DAILY_KEY)
+
+    return _start_on_new_records(payloads, path, append, interval)
 
 
 def start_upserting(
@@ -55,16 +62,25 @@ def start_upserting(
     return _start(rows.writeStream.outputMode("update").foreachBatch(table.upsert), path, interval), table
 
 
-def _unanswered(batch: DataFrame, path: str, number: int) -> DataFrame:
-    """The batch's new payloads, once each. Of the answers, only the ids within the batch's range of ids are read."""
-    payloads = distinct_payloads(batch)
-    stored = read_if_present(batch.sparkSession, path, ddl({**ANSWER_TYPES, "batch": "bigint"}))
-    if stored is None:
-        return payloads
-    lowest, highest = map(F.lit, batch.agg(F.min("payload_id"), F.max("payload_id")).first())
-    is_first_record, in_range = F.col("record_index") <= 0, F.col("payload_id").between(lowest, highest)
-    answered = stored.where((F.col("batch") < number) & is_first_record & in_range)
-    return payloads.join(answered.select("payload_id"), "payload_id", "left_anti")
+def _start_on_new_records(
+    payloads: DataFrame, path: str, append: Callable[[DataFrame, str], None], interval: str | None
+) -> StreamingQuery:
+    """Hand ``append`` the checked records of each batch's new payloads, and the name of the batch's folder.
+
+    A payload may be delivered again at any later time, so an index of all earlier ids is kept beside the table. A
+    replay after a failure gets the same payloads and folder, where it must add only what is missing.
+    """
+    spark = payloads.sparkSession
+    index = IdIndex(spark, f"{join_path(path)}_index", "payload_id")
+
+    def run(batch: DataFrame, number: int) -> None:
+        def answer() -> None:
+            fresh = distinct_payloads(index.unseen(batch, number))
+            append(checked_records(request_records(fresh)), f"batch={number}")
+
+        concurrently(spark, [answer, lambda: index.add(batch, number)])
+
+    return _start(payloads.writeStream.foreachBatch(run), path, interval)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

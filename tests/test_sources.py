@@ -7,8 +7,10 @@ import pytest
 
 from rxtide.plans import advice, quality, requests, restock, streams, workflow
 from rxtide.session import REPEATED_JSON_KEYS
+from rxtide.sources.order import counted_through
 from rxtide.sources.reports import Report, read_report, write_report
 from rxtide.sources.tables import read_sales
+from rxtide.workspace import small_table
 from tests.helpers import assert_same_rows, sales_frame, values, write_tables
 
 HEADER = "Drug_ID,Pharmacy_Name,Date,units_sold,available_stock"
@@ -21,7 +23,7 @@ def export(file_id, *lines):
 
 
 def test_csv_sales_are_typed_by_name_and_numbered_in_order(spark, tmp_path):
-    path = tmp_path / "sales.csv"
+    path = tmp_path / "sales.CSV"
     lines = [
         f"Unnamed: 0,{HEADER},Supply_Chain_Delay",
         '0,A,"Lake, ""North""",2024-05-01,12.0,NA,None',
@@ -97,10 +99,27 @@ def test_the_stock_of_the_later_file_counts_in_every_job(spark, tmp_path, later_
         assert values(job(spark, out), "current_stock", "priority", "restock_needed") == [(5, "URGENT", 295)]
 
 
-def test_a_file_that_is_loaded_late_keeps_its_place(spark, tmp_path):
-    for lines in (export(2, *LATER_FILE), export(1, *EARLIER_FILE)):
-        source = write_tables(tmp_path / "in", export_lines=lines)
-        assert values(workflow.restock_from_exports(spark, source, str(tmp_path / "out")), "current_stock") == [5]
+@pytest.mark.parametrize(
+    ("earlier_id", "later_id"), [(1, 2), (2**40 + 1, 2**40 + 2), (-(2**63), 5)], ids=["small", "wide", "mixed"]
+)
+def test_a_file_that_is_loaded_late_keeps_its_place(spark, tmp_path, earlier_id, later_id):
+    out, live, stored = str(tmp_path / "out"), str(tmp_path / "live"), []
+    for lines in (export(later_id, *LATER_FILE), export(earlier_id, *EARLIER_FILE)):
+        orders = workflow.restock_from_exports(spark, write_tables(tmp_path / "in", export_lines=lines), out)
+        for plan in (orders, streams.stream_restock_plan(spark, out, live)):
+            assert values(plan, "current_stock", "priority", "restock_needed") == [(5, "URGENT", 295)]
+        stored.append(set(values(spark.read.parquet(f"{out}/pharmacy_sales.parquet"), "row_id", "file_id", "line_no")))
+    assert stored[0] < stored[1] and len({row_id for row_id, *_ in stored[1]}) == 41
+    assert values(read_sales(spark, out), "file_id", "line_no", by="row_id") == sorted(row[1:] for row in stored[1])
+
+
+@pytest.mark.parametrize("line_numbers", [(-3, 0, 7), (-(2**63), 0, 2**63 - 1)], ids=["close", "far apart"])
+def test_rows_are_counted_through_whatever_their_numbers(any_spark, line_numbers):
+    keys = [(file_id, line_no) for file_id in (-(2**63), -1, 2**40, 2**63 - 1) for line_no in line_numbers]
+    counted = counted_through(small_table(any_spark, reversed(keys), {"file_id": "bigint", "line_no": "bigint"}))
+    found = values(counted, "row_id", "file_id", "line_no", by="row_id")
+    assert [row[1:] for row in found] == keys
+    assert len({row_id for row_id, *_ in found if row_id > 0}) == len(keys)
 
 
 def test_a_folder_of_csv_files_is_loaded_by_name_however_it_is_split(spark, tmp_path):

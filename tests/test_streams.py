@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rxtide.plans import sql, streams
-from rxtide.sources.tables import append_new, small_table
+from rxtide.sources.tables import append_new
 from rxtide.streaming import jobs
 from rxtide.streaming.tables import KeyedTable, read_arrivals
+from rxtide.workspace import small_table
 from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, run_sql, sales_rows, values, write_tables
 
