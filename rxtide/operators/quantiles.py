@@ -2,17 +2,35 @@
 
 Spark's own ``percentile`` gathers a group's values in the memory of one task. Here values are first counted, the
 counts get running totals, and a quantile is read off the row whose ranks contain it.
+
+Counting saves nothing where most values differ. For whole columns, a sketch of a sample therefore first gives a narrow
+*bracket* around each wanted rank (Floyd and Rivest, 1975). Values outside count as one value per gap, so only those
+near the ranks are shuffled. The result shows whether the brackets held, and if not, all values are ranked after all.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtide.functions.stats import SEED
 from rxtide.operators.ordering import running_totals
+from rxtide.session import MAX_GROUP_ROWS
 
 MEDIAN = Fraction(1, 2)
+# The sample has as many rows as this many groups of the largest size. A table of no more is ranked as it is.
+SAMPLE_GROUPS = 20
+SKETCH_ACCURACY = 10_000
+# A bracket reaches at least this many standard errors of the sample to either side, by one of these shares of ranks.
+STANDARD_ERRORS = 5
+REACHES = [0.5**halvings for halvings in range(1, 11)]
+
+# A period and the place of a column, and for each share three numbers: the quantile and the values next to its rank.
+Group = tuple[int, int]
+Selection = Mapping[Group, Sequence[Sequence[float]]]
 
 
 def equal_shares(parts: int) -> list[Fraction]:
@@ -36,23 +54,96 @@ def value_at(rank: Column) -> Column:
 
 def quantile(share: Fraction) -> Column:
     """Aggregate: the linearly interpolated quantile. Its position is worked out in integers, so it is exact."""
-    steps = (F.col("group_weight") - 1) * share.numerator
-    rank = F.call_function("div", steps, F.lit(share.denominator))
-    below, above = value_at(rank).cast("double"), value_at(rank + 1).cast("double")
-    return below + (above - below) * (F.max(steps % share.denominator) / share.denominator)
+    return _with_neighbours(share)[0]
 
 
 def column_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]
 ) -> dict[str, list[float | None]]:
-    """The quantiles of several columns from one scan. They are None for a column without values."""
+    """The quantiles of several columns at once. They are None for a column without values."""
+    return running_quantiles(rows, columns, shares, F.lit(0), 1)[0]
+
+
+def running_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], period: Column, n_periods: int
+) -> list[dict[str, list[float | None]]]:
+    """For each value of ``period``, which counts from 0, the ``column_quantiles`` of its rows and all earlier ones."""
     found = {}
-    if columns:
-        values = rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])))
-        ranked = ranked_values(values, ["pos"], "col")
-        found = dict(ranked.groupBy("pos").agg(F.array(*[quantile(share) for share in shares])).collect())
-    return {name: found.get(index, [None] * len(shares)) for index, name in enumerate(columns)}
+    if columns and n_periods:
+        values = F.array(*[F.col(name).cast("double") for name in columns])
+        found = _select_by_sketch(rows.select(period, values).toDF("period", "values"), len(columns), shares, n_periods)
+    nothing = [[None]] * len(shares)
+    return [
+        {name: [value for value, *_ in found.get((number, place), nothing)] for place, name in enumerate(columns)}
+        for number in range(n_periods)
+    ]
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {name: median for name, (median,) in column_quantiles(rows, columns, [MEDIAN]).items()}
+
+
+def _with_neighbours(share: Fraction) -> tuple[Column, Column, Column]:
+    steps = (F.col("group_weight") - 1) * share.numerator
+    rank = F.call_function("div", steps, F.lit(share.denominator))
+    below, above = value_at(rank).cast("double"), value_at(rank + 1).cast("double")
+    return below + (above - below) * (F.max(steps % share.denominator) / share.denominator), below, above
+
+
+def _select_by_sketch(rows: DataFrame, n_columns: int, shares: Sequence[Fraction], n_periods: int) -> Selection:
+    sampled = SAMPLE_GROUPS * MAX_GROUP_ROWS.of(rows.sparkSession) / max(rows.count(), 1)
+    if sampled < 1:
+        lows, highs = _brackets(_cells(rows.sample(sampled, SEED)), n_columns, shares, n_periods)
+        found = _select(_narrowed(_cells(rows), lows, highs), shares, n_periods)
+        checks = (check for group, own in found.items() for check in zip(own, lows[group], highs[group]))
+        if all(low <= below and above <= high for (_, below, above), low, high in checks):
+            return found
+    return _select(_cells(rows), shares, n_periods)
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.select("period", F.posexplode("values").alias("place", "value")).where(F.col("value").isNotNull())
+
+
+def _onward(rows: DataFrame, n_periods: int) -> DataFrame:
+    """Each row once for its own period and for every later one."""
+    return rows.withColumn("period", F.explode(F.sequence("period", F.lit(n_periods - 1))))
+
+
+def _select(cells: DataFrame, shares: Sequence[Fraction], n_periods: int) -> Selection:
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("weight"))
+    if n_periods > 1:
+        counts = _onward(counts, n_periods).groupBy(*cells.columns).agg(F.sum("weight").alias("weight"))
+    ranked = running_totals(counts, ["period", "place"], "value", "weight")
+    found = ranked.groupBy("period", "place").agg(F.array(*[F.array(*_with_neighbours(share)) for share in shares]))
+    return {(period, place): own for period, place, own in found.collect()}
+
+
+def _brackets(
+    sample: DataFrame, n_columns: int, shares: Sequence[Fraction], n_periods: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The brackets' ends by period, column and share. They are open where the sample is too small to tell."""
+    ends = {float(share) + side * reach for share in shares for reach in REACHES for side in (-1, 1)}
+    probes = sorted(end for end in ends if 0 < end < 1)
+    sketch = F.percentile_approx("value", probes, SKETCH_ACCURACY)
+    sketched = _onward(sample, n_periods).groupBy("period", "place").agg(F.count("*"), sketch)
+    lows, highs = (np.full((n_periods, n_columns, len(shares)), end) for end in (-np.inf, np.inf))
+    for period, place, size, values in sketched.collect():
+        needed = STANDARD_ERRORS / (2 * math.sqrt(size)) + 1 / size + 2 / SKETCH_ACCURACY
+        reach, value_of = min((reach for reach in REACHES if reach >= needed), default=1), dict(zip(probes, values))
+        lows[period, place] = [value_of.get(float(share) - reach, -np.inf) for share in shares]
+        highs[period, place] = [value_of.get(float(share) + reach, np.inf) for share in shares]
+    return lows, highs
+
+
+def _narrowed(cells: DataFrame, lows: np.ndarray, highs: np.ndarray) -> DataFrame:
+    """Move each value that no bracket of its own or a later period spans to just outside one, on the same side."""
+    lows, highs = np.sort(np.minimum.accumulate(lows[::-1])[::-1]), np.sort(np.maximum.accumulate(highs[::-1])[::-1])
+
+    def own(ends: np.ndarray) -> Column:
+        return F.lit(ends.ravel().tolist())[F.col("period") * ends.shape[1] + F.col("place")]
+
+    value, moved = F.col("value"), F
+    for low, high in zip(np.moveaxis(lows, 2, 0), np.moveaxis(highs, 2, 0)):
+        moved = moved.when(value < own(low), own(np.nextafter(low, -np.inf))).when(value <= own(high), value)
+    return cells.withColumn("value", moved.otherwise(own(np.nextafter(highs[:, :, -1], np.inf))))

@@ -10,12 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rxtide.operators import quantiles
 from rxtide.operators.features import table_wide_history
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import look_back, numbered
-from rxtide.operators.quantiles import column_quantiles, equal_shares
+from rxtide.operators.ordering import look_back, numbered, running_totals
+from rxtide.operators.quantiles import MEDIAN, column_quantiles, equal_shares, running_quantiles
 from rxtide.operators.restock import plan_from_recent_sales
 from rxtide.operators.slices import Slices
+from rxtide.session import MAX_GROUP_ROWS
 from rxtide.sources.tables import read_sales
 from rxtide.workspace import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder, stage
 from tests.helpers import values
@@ -102,6 +104,40 @@ def test_quantiles_are_exact(any_spark):
     assert (found["nothing"], found["one"]) == ([None] * 8, [2.5] * 8)
 
 
+@pytest.fixture
+def distinct_values(spark, monkeypatch):
+    """Skewed values that all differ and far outnumber the sample, and how many of them each selection has ranked."""
+    session, ranked = spark.newSession(), []
+    session.conf.set(MAX_GROUP_ROWS.setting, 2000)
+    monkeypatch.setattr(
+        quantiles, "running_totals", lambda rows, *others: ranked.append(rows.count()) or running_totals(rows, *others)
+    )
+    return session.range(200_000).withColumn("x", F.exp(F.randn(1) * 3) + F.col("id") / 1e6), ranked
+
+
+def test_only_values_near_the_wanted_ranks_are_ranked(distinct_values):
+    (rows, ranked), shares = distinct_values, [Fraction(9, 10), MEDIAN]
+    rows = rows.withColumns({"tied": F.col("id") % 3, "rare": F.when(F.col("id") < 5, F.col("id"))})
+    found, table = column_quantiles(rows, ["x", "tied", "rare"], shares), rows.drop("id").toPandas()
+    assert found == {name: pytest.approx(list(table[name].quantile([0.9, 0.5])), rel=1e-12) for name in table}
+    assert len(ranked) == 1 and ranked[0] < 0.07 * len(table)
+
+
+def test_a_sketch_that_misleads_changes_no_quantile(distinct_values, monkeypatch):
+    rows, ranked = distinct_values
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: (np.full((1, 1, 1), 50.0), np.full((1, 1, 1), 60.0)))
+    assert column_quantiles(rows, ["x"], [MEDIAN]) == {"x": [pytest.approx(rows.toPandas().x.median(), rel=1e-12)]}
+    assert len(ranked) == 2
+
+
+def test_running_quantiles_cover_each_period_and_all_before_it(distinct_values):
+    (rows, ranked), ends = distinct_values, [0, 3, 3, 90_000, 200_000]
+    period = sum((F.col("id") >= end).cast("int") for end in ends)
+    found, x = running_quantiles(rows, ["x"], [MEDIAN], period, len(ends)), rows.toPandas().x
+    assert found == [{"x": [pytest.approx(x[:end].median(), rel=1e-12) if end else None]} for end in ends]
+    assert len(ranked) == 1 and ranked[0] < 0.15 * len(x)
+
+
 def test_lookup_keeps_every_row_once(any_spark):
     rows = frame(any_spark)
     lengths = rows.where("key != '7'").select("key", F.length("key").alias("length")).distinct()
