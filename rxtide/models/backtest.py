@@ -1,55 +1,86 @@
 """Replaying history: the main linear model as it would have been trained before each month, against that month.
 
-A replay may know nothing of its own month or any later one: no median, group mean or text code. All of these add up
-over months, so each comes from one pass of monthly totals, and one more pass sums the moments of all replays at once.
+A replay may know nothing of its own month or any later one: no median, group mean or text code. A sale thus has other
+inputs in every replay. It is nevertheless summed only once, because its inputs are of just two kinds:
+
+- A number that involves a median is a sum of *terms*, each a value of the row times a factor of the replay. A price,
+  for one, is the given price times 1, plus "the price is missing" times the median price.
+- A group mean or code is the same for all rows of a group, so its products need only the group's sums.
+
+Sums are taken per month and added up over the months before each replay, whose factors, means and codes come last.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtide.domain import TRAINING
-from rxtide.functions.core import constant, or_default
+from rxtide.functions.core import constant, named, or_default
 from rxtide.functions.dates import sale_position
 from rxtide.functions.demand import whole_units
 from rxtide.functions.seasons import drug_category, season_of
 from rxtide.models.base import PREDICTION, Inputs
 from rxtide.models.evaluation import regression_metrics
-from rxtide.models.moments import moments_by
+from rxtide.models.moments import PART, Moments, moments_by, sum_products
 from rxtide.operators import features
 from rxtide.operators.cleaning import MEDIAN_FILLED, complete, impute_defaults, select_or_null
 from rxtide.operators.encoding import code_column
 from rxtide.operators.joins import Lookup, attach_all
-from rxtide.operators.ordering import numbered, running_totals
-from rxtide.operators.quantiles import MEDIAN, quantile
+from rxtide.operators.ordering import numbered
+from rxtide.operators.quantiles import MEDIAN, running_quantiles
 from rxtide.operators.series import series_sales, with_history
 from rxtide.schema import LABEL, REQUIRED_COLUMNS, ROW_ID, SERIES
 from rxtide.session import concurrently
-from rxtide.sources.tables import small_table
-from rxtide.workspace import stage
+from rxtide.workspace import small_table, stage
 
-# Months are numbered by their first day: ``MONTH`` is that of a sale, and ``REPLAY`` the one being forecast.
+# The months with sales are numbered from 0: ``MONTH`` is that of a sale, and ``REPLAY`` the one being forecast.
 MONTH, REPLAY = "month", "replay"
-INPUTS = Inputs([*features.FOCUSED_NUMERIC, *map(code_column, features.FOCUSED_TEXT)])
+GROUP = ("drug_id", *features.FOCUSED_TEXT)
+GROUP_INPUTS = (*features.FOCUSED_MEANS, *map(code_column, features.FOCUSED_TEXT))
+ROW_INPUTS = tuple(name for name in features.FOCUSED_NUMERIC if name not in GROUP_INPUTS)
+
+
+class Term(NamedTuple):
+    """A value of the row, never null, and its factor in each replay or in all of them."""
+
+    value: Column
+    factors: np.ndarray | float = 1.0
 
 
 def monthly_backtest(sales: DataFrame) -> DataFrame:
     """Per month but the first, and series that sold before it: the daily forecast, and its rows and mean units."""
-    rows = stage(_monthly_rows(sales))
-    replays = sorted(month for (month,) in rows.select(MONTH).distinct().collect())[1:]
-    learned = [_medians, _province_drug_means, *(partial(_codes, name=name) for name in features.FOCUSED_TEXT)]
-    lookups = concurrently(rows.sparkSession, [partial(learn, rows, replays) for learn in learned])
-    moments = moments_by(_with_inputs(_for_later_months(rows, replays), lookups), INPUTS, F.col(REPLAY))
-    weights = {replay: moments[replay].least_squares() for replay in replays}
-    fits = [(replay, moments[replay].intercept(weights[replay]), weights[replay].tolist()) for replay in replays]
-    models = small_table(rows.sparkSession, fits, {REPLAY: "int", "intercept": "double", "weights": "array<double>"})
-
-    terms = (F.col(name) * F.col("weights")[place] for place, name in enumerate(INPUTS.numeric))
-    scored = _with_inputs(_states(rows, replays), lookups).join(F.broadcast(models), REPLAY)
-    return scored.withColumn("raw_score", sum(terms, F.col("intercept"))).select(
-        F.date_from_unix_date(REPLAY).alias("month_start"),
+    spark, rows = sales.sparkSession, stage(_monthly_rows(sales))
+    months = sorted(day for (day,) in rows.select(MONTH).distinct().collect())
+    first_days, last = constant(months, "array<int>"), max(len(months) - 1, 0)
+    rows = rows.withColumn(MONTH, F.array_position(first_days, F.col(MONTH)).cast("int") - 1)
+    known = rows.where(F.col(MONTH) < last)
+
+    values, encodings = _basis(_terms(_medians(known, last)), last)
+    design = features.with_market_features(known, TRAINING).select(MONTH, *GROUP, *named(values), LABEL)
+    by_month, (lookups, by_replay) = concurrently(
+        spark, [partial(moments_by, design, Inputs(list(values)), F.col(MONTH)), partial(_group_products, design, last)]
+    )
+    fits = []
+    for replay, so_far in enumerate(accumulate(by_month[month].products for month in range(last)), start=1):
+        encoding, products = encodings[replay - 1], np.pad(so_far, (0, len(GROUP_INPUTS))) + by_replay[replay].products
+        moments = Moments(encoding @ products @ encoding.T)
+        weights = moments.least_squares()
+        fits.append((replay, (np.array([moments.intercept(weights), *weights, 0.0]) @ encoding).tolist()))
+
+    models = small_table(spark, fits, {REPLAY: "int", "weights": "array<double>"})
+    states = _states(rows, last).withColumn("month_start", F.date_from_unix_date(first_days[F.col(REPLAY)]))
+    moved = features.with_market_features(states.withColumn("season", season_of("month_start")), TRAINING)
+    basis = [F.lit(1.0), *values.values(), F.lit(0.0), *map(F.col, GROUP_INPUTS)]
+    score = sum(value * F.col("weights")[place] for place, value in enumerate(basis))
+    scored = _with_group_inputs(moved, lookups).join(F.broadcast(models), REPLAY).withColumn("raw_score", score)
+    return scored.select(
+        "month_start",
         *SERIES,
         "raw_score",
         whole_units("raw_score").alias("predicted_units"),
@@ -73,57 +104,101 @@ def _monthly_rows(sales: DataFrame) -> DataFrame:
     return with_history(rows.drop("expiration_date", "stock_entry_timestamp"), ["available_stock"]).withColumns(fixed)
 
 
-def _for_later_months(rows: DataFrame, replays: Sequence[int]) -> DataFrame:
-    """A copy of each row for every replay that may know of it."""
-    return rows.withColumn(REPLAY, F.explode(constant(replays, "array<int>"))).where(F.col(REPLAY) > F.col(MONTH))
+def _medians(known: DataFrame, n_replays: int) -> dict[str, np.ndarray]:
+    """Per column, its median in each replay; 0 where it has had no value yet."""
+    found = running_quantiles(known, MEDIAN_FILLED, [MEDIAN], F.col(MONTH), n_replays)
+    return {name: np.array([medians[name][0] or 0.0 for medians in found]) for name in MEDIAN_FILLED}
+
+
+def _terms(medians: Mapping[str, np.ndarray]) -> list[list[Term]]:
+    """Each of ``ROW_INPUTS`` as a sum of terms, with turnover and rolling mean as they stood before the sale."""
+
+    def filled(name: str) -> list[Term]:
+        return [Term(or_default(name, 0.0)), Term(F.isnull(name).cast("double"), medians[name])]
+
+    def one_over(name: str, median: np.ndarray, offset: float) -> list[Term]:
+        inverse = np.divide(1, median + offset, out=np.zeros_like(median), where=median + offset != 0)
+        given = or_default(F.try_divide(F.lit(1.0), F.col(name) + offset), 0.0)
+        return [Term(given), Term(F.isnull(name).cast("double"), inverse)]
+
+    def times(some: list[Term], others: list[Term]) -> list[Term]:
+        return [Term(one.value * other.value, one.factors * other.factors) for one in some for other in others]
 
+    per_stock = one_over("prior_available_stock", medians["available_stock"], 1.0)
+    per_rating = one_over("effectiveness_rating", medians["effectiveness_rating"], features.RATING_OFFSET)
+    terms = {
+        **{name: filled(name) for name in MEDIAN_FILLED},
+        "stock_turnover_ratio": times([Term(F.col("prev_day_sales"))], per_stock),
+        "price_effectiveness_ratio": times(filled("price_per_unit"), per_rating),
+        "promo_demo_impact": times(filled("promotion"), [Term(F.col("density_numeric") * F.col("income_numeric"))]),
+        "rolling_7day_mean": [Term(F.col("prior_7day_mean"))],
+    }
+    return [terms.get(name, [Term(or_default(name, 0.0))]) for name in ROW_INPUTS]
 
-def _medians(rows: DataFrame, replays: Sequence[int]) -> Lookup:
-    cells = rows.select(MONTH, F.posexplode(F.array(*MEDIAN_FILLED)).alias("place", "value"))
-    counts = _for_later_months(complete(cells, "value").groupBy(MONTH, "place", "value").count(), replays)
-    weighted = counts.groupBy(REPLAY, "place", "value").agg(F.sum("count").alias("weight"))
-    ranked = running_totals(weighted, [REPLAY, "place"], "value", "weight")
-    medians = ranked.groupBy(REPLAY, "place").agg(quantile(MEDIAN).alias("median"))
-    by_name = [
-        F.max(F.when(F.col("place") == place, F.col("median"))).alias(f"median_{name}")
-        for place, name in enumerate(MEDIAN_FILLED)
-    ]
-    return Lookup.of(medians.groupBy(REPLAY).agg(*by_name), [REPLAY])
 
+def _basis(inputs: Sequence[Sequence[Term]], n_replays: int) -> tuple[dict[str, Column], np.ndarray]:
+    """The terms' values by name, and each replay's *encoding*.
 
-def _province_drug_means(rows: DataFrame, replays: Sequence[int]) -> Lookup:
+    That is the matrix which turns (1, values, label, ``GROUP_INPUTS``) into (1, all inputs, label).
+    """
+    terms = [(row, term) for row, own in enumerate(inputs, start=1) for term in own]
+    label, n_grouped = len(terms) + 1, len(GROUP_INPUTS)
+    encodings = np.zeros((n_replays, len(inputs) + n_grouped + 2, label + 1 + n_grouped))
+    encodings[:, 0, 0] = encodings[:, -1, label] = 1
+    encodings[:, len(inputs) + 1 : -1, label + 1 :] = np.eye(n_grouped)
+    for place, (row, term) in enumerate(terms, start=1):
+        encodings[:, row, place] = term.factors
+    return {f"term_{place}": term.value for place, (_, term) in enumerate(terms, start=1)}, encodings
+
+
+def _group_products(design: DataFrame, last: int) -> tuple[list[Lookup], Mapping[int, Moments]]:
+    """Every replay's ``GROUP_INPUTS``, and their summed products with the basis, which are 0 for all other pairs."""
+    totals = {"rows": F.count("*"), **{name: F.sum(F.col(name) * 1.0) for name in design.drop(MONTH, *GROUP).columns}}
+    monthly = stage(design.groupBy(*GROUP, MONTH).agg(*named(totals)))
+    learned = [_province_drug_means, *(partial(_codes, name=name) for name in features.FOCUSED_TEXT)]
+    lookups = concurrently(design.sparkSession, [partial(learn, monthly, last) for learn in learned])
+
+    in_group, n_sums = Window.partitionBy(*GROUP).orderBy(MONTH), len(totals)
+    so_far = {name: F.sum(name).over(in_group.rowsBetween(Window.unboundedPreceding, 0)) for name in totals}
+    running = monthly.withColumns({**so_far, "until": F.lead(MONTH, default=last).over(in_group)})
+    groups = _with_group_inputs(_for_replays(running, F.col("until")), lookups)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        sums, inputs = np.hsplit(np.column_stack(batch.columns), [n_sums])
+        return np.pad(np.hstack([sums, inputs * sums[:, :1]]).T @ inputs, ((0, 0), (n_sums, 0)))
+
+    summed = groups.select(F.col(REPLAY).alias(PART), *totals, *GROUP_INPUTS)
+    return lookups, sum_products(summed, n_sums + len(GROUP_INPUTS), products)
+
+
+def _for_replays(monthly: DataFrame, until: Column) -> DataFrame:
+    """Each monthly total once for every replay after its month, up to and including ``until``."""
+    return monthly.where(F.col(MONTH) < until).withColumn(REPLAY, F.explode(F.sequence(F.col(MONTH) + 1, until)))
+
+
+def _province_drug_means(monthly: DataFrame, last: int) -> Lookup:
     ((name, keys),) = features.FOCUSED_MEANS.items()
-    totals = complete(rows, *keys).groupBy(MONTH, *keys).agg(F.avg(LABEL).alias("mean"), F.count("*").alias("count"))
-    mean = F.sum(F.col("mean") * F.col("count")) / F.sum("count")
-    return Lookup.of(_for_later_months(totals, replays).groupBy(REPLAY, *keys).agg(mean.alias(name)), [REPLAY, *keys])
+    totals = complete(monthly, *keys).groupBy(MONTH, *keys).agg(F.sum(LABEL).alias(LABEL), F.sum("rows").alias("rows"))
+    means = _for_replays(totals, F.lit(last)).groupBy(REPLAY, *keys).agg((F.sum(LABEL) / F.sum("rows")).alias(name))
+    return Lookup.of(means, [REPLAY, *keys])
 
 
-def _codes(rows: DataFrame, replays: Sequence[int], name: str) -> Lookup:
-    known = _for_later_months(complete(rows, name).groupBy(name).agg(F.min(MONTH).alias(MONTH)), replays)
+def _codes(monthly: DataFrame, last: int, name: str) -> Lookup:
+    known = _for_replays(complete(monthly, name).groupBy(name).agg(F.min(MONTH).alias(MONTH)), F.lit(last))
     ranked = numbered(known.withColumn("scope", F.col(REPLAY).cast("string")), [name], "rank", scope="scope")
     return Lookup.of(ranked.select(REPLAY, name, (F.col("rank") - 1).alias(code_column(name))), [REPLAY, name])
 
 
-def _with_inputs(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """``INPUTS`` as each row's replay sees them, with turnover and rolling mean as they stood before the sale."""
-
-    def filled(name: str, median_of: str) -> Column:
-        return F.coalesce(name, f"median_{median_of}", F.lit(0.0))
-
-    rows = attach_all(rows, lookups).withColumns({name: filled(name, name) for name in MEDIAN_FILLED})
-    turnover = F.try_divide("prev_day_sales", filled("prior_available_stock", "available_stock") + 1)
-    before = {"stock_turnover_ratio": turnover, "rolling_7day_mean": F.col("prior_7day_mean")}
-    rows = features.with_market_features(rows, TRAINING).withColumns(before)
-    return rows.withColumns({name: or_default(name, 0.0) for name in INPUTS.numeric})
+def _with_group_inputs(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    return attach_all(rows, lookups).withColumns({name: or_default(name, 0.0) for name in GROUP_INPUTS})
 
 
-def _states(rows: DataFrame, replays: Sequence[int]) -> DataFrame:
-    """Per replay, each series' last earlier row in the replay's season, with the ``actual`` sales that followed."""
-    last = F.max_by(F.struct(*rows.drop(*SERIES, MONTH).columns), sale_position())
+def _states(rows: DataFrame, last: int) -> DataFrame:
+    """Per replay, each series' last earlier row, with the ``actual`` sales that followed."""
+    latest = F.max_by(F.struct(*rows.drop(*SERIES, MONTH).columns), sale_position())
     sold = F.struct(MONTH, F.count("*").alias("row_count"), F.avg(LABEL).alias("actual_units"))
-    monthly = rows.groupBy(*SERIES, MONTH).agg(last.alias("last"), sold.alias("sold"))
-    upcoming = F.lead("sold").over(Window.partitionBy(*SERIES).orderBy(MONTH))
-    states = _for_later_months(monthly.select(*SERIES, MONTH, "last.*", upcoming.alias("next")), replays)
-    replay, next_month = F.col(REPLAY), F.col("next")[MONTH]
-    moved = {"season": season_of(F.date_from_unix_date(replay)), "actual": F.when(replay == next_month, F.col("next"))}
-    return states.where(next_month.isNull() | (replay <= next_month)).withColumns(moved)
+    monthly = rows.groupBy(*SERIES, MONTH).agg(latest.alias("last"), sold.alias("sold"))
+    upcoming, next_month = F.lead("sold").over(Window.partitionBy(*SERIES).orderBy(MONTH)), F.col("next")[MONTH]
+    states = monthly.select(*SERIES, MONTH, "last.*", upcoming.alias("next"))
+    states = _for_replays(states, or_default(next_month, last))
+    return states.withColumn("actual", F.when(F.col(REPLAY) == next_month, F.col("next")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxtide.domain import TRAINING
 from rxtide.functions.seasons import season_code, seasonal_multiplier
-from rxtide.models import datasets, linear
+from rxtide.models import backtest, datasets, linear, moments
 from rxtide.models.training import Experiment
 from rxtide.operators.series import series_sales
 from rxtide.plans import forecasts
@@ -56,3 +56,24 @@ def test_months_without_sales_are_skipped_and_errors_are_reported(spark, tmp_pat
 
 def test_a_single_month_has_nothing_to_replay(spark, tmp_path):
     assert forecasts.backtest_forecast(spark, write_tables(tmp_path, pharmacy_sales=sales_rows({}))).isEmpty()
+
+
+def test_a_sale_is_summed_once_however_many_months_follow(spark, monkeypatch):
+    summed, sum_products = [], moments.sum_products
+
+    def counting(rows, *others):
+        summed.append(rows.count())
+        return sum_products(rows, *others)
+
+    for module in (moments, backtest):
+        monkeypatch.setattr(module, "sum_products", counting)
+    number, n_months, n_series = F.col("row_id"), 120, 7
+    sold = {
+        "pharmacy_name": F.lit("Hillside"),
+        "drug_id": (number % n_series).cast("string"),
+        "sale_date": F.add_months(F.lit(date(2015, 1, 9)), (number % n_months).cast("int")),
+        "units_sold": number % 11,
+    }
+    replayed = backtest.monthly_backtest(spark.range(100 * n_months).toDF("row_id").withColumns(sold))
+    assert replayed.count() == n_series * (n_months - 1)
+    assert sorted(summed) == [n_series * (n_months - 1), 100 * (n_months - 1)]
