@@ -2,7 +2,8 @@
 
 Most categories get a weight per level in the normal equations. The pharmacy, whose levels have no bound, is absorbed.
 Indicators are collinear, so many weights fit equally well, and which categories are absorbed decides among them. That
-choice therefore goes by name and never by size: a model means the same on a small table and on a large one.
+choice therefore goes by name and never by size: a model means the same on a small table and on a large one. Size
+decides only whether the equations are written out or solved from sparse sums.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,12 +17,12 @@ from rxtide.functions.core import constant, or_default
 from rxtide.models.absorption import LevelSums, absorb, absorb_last_category
 from rxtide.models.base import PREDICTION, Inputs, Stage
 from rxtide.models.moments import ConvergenceError, Moments, indicator_slots, moments_of
+from rxtide.models.sparse import fit_sparse
 from rxtide.operators.encoding import code_column
 from rxtide.operators.joins import Lookup, attach_all
 from rxtide.schema import LABEL
-from rxtide.session import ABSORBED_SETTING, MAX_INDICATORS, absorbed_columns, concurrently
+from rxtide.session import MAX_EQUATIONS, MAX_INDICATORS, absorbed_columns, concurrently
 
-MAX_EQUATIONS = 8192
 MAX_SWEEPS = 200
 SWEEP_TOLERANCE = 1e-6
 
@@ -68,11 +69,11 @@ def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
     spark, sizes = design.sparkSession, inputs.categorical
     absorbed = [code for code in map(code_column, absorbed_columns(spark)) if code in sizes]
     others = Inputs(inputs.numeric, {code: size for code, size in sizes.items() if code not in absorbed})
-    if sum(others.categorical.values()) > MAX_EQUATIONS:
-        raise ValueError(f"Too many levels in {others.categorical}. Add the largest columns to {ABSORBED_SETTING}.")
+    if not absorbed and _is_wide(design, inputs):
+        return LinearModel.of(inputs, *fit_sparse(design, inputs)[:2])
     if not absorbed:
         return fit_ridge(design, inputs, penalty=0.0)
-    if len(absorbed) == 1 and sum(sizes.values()) <= MAX_INDICATORS.of(spark):
+    if len(absorbed) == 1 and sum(sizes.values()) <= MAX_INDICATORS.of(spark) and not _is_wide(design, inputs):
         return _fit_in_one_pass(design, others, absorbed[0], sizes[absorbed[0]])
     model, error = LinearModel(0.0, {}), np.inf
     for _ in range(MAX_SWEEPS):
@@ -95,6 +96,10 @@ def solve(moments: Moments, inputs: Inputs, penalty: float = 0.0) -> LinearModel
     return LinearModel.of(inputs, moments.intercept(weights), weights)
 
 
+def _is_wide(design: DataFrame, inputs: Inputs) -> bool:
+    return sum(inputs.categorical.values()) > MAX_EQUATIONS.of(design.sparkSession)
+
+
 def _fit_in_one_pass(design: DataFrame, inputs: Inputs, code: str, n_levels: int) -> LinearModel:
     """The model of ``_fit_absorbing``, for so few levels that their sums find room in the moments."""
     moments = moments_of(design, Inputs(inputs.numeric, {**inputs.categorical, code: n_levels}))
@@ -109,10 +114,14 @@ def _fit_absorbing(
     """The best model, and its squared error, with the category ``code`` absorbed and the ``known`` effects fixed."""
     offsets = LinearModel(0.0, {}, absorbed=known)
     rows = offsets.look_up(design).withColumn(LABEL, F.col(LABEL) - offsets.score())
-    moments, levels = concurrently(
-        design.sparkSession, [lambda: moments_of(rows, inputs), lambda: LevelSums.of(rows, inputs, code)]
-    )
-    fit = absorb(moments, levels.between_levels(len(moments.products)))
+    if _is_wide(design, inputs):
+        levels = LevelSums.of(rows, inputs, code)
+        fit = fit_sparse(rows, inputs, levels)
+    else:
+        moments, levels = concurrently(
+            design.sparkSession, [lambda: moments_of(rows, inputs), lambda: LevelSums.of(rows, inputs, code)]
+        )
+        fit = absorb(moments, levels.between_levels(len(moments.products)))
     effects = Lookup.of(levels.effects(fit).toDF(code, effect_column(code)), [code])
     model = LinearModel.of(inputs, fit.intercept, fit.weights)
     return replace(model, absorbed={**known, code: effects}), fit.squared_error

@@ -38,6 +38,7 @@ class Limit(NamedTuple):
 MAX_BROADCAST_BYTES = Limit("spark.rxtide.maxBroadcastBytes", 32 * 1024 * 1024)
 MAX_GROUP_ROWS = Limit("spark.rxtide.maxGroupRows", 50_000)
 MAX_INDICATORS = Limit("spark.rxtide.maxIndicators", 1024)
+MAX_EQUATIONS = Limit("spark.rxtide.maxEquations", 2048)
 ABSORBED_SETTING = "spark.rxtide.absorbedColumns"
 
 
