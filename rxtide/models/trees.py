@@ -1,12 +1,17 @@
-"""Random forests and gradient-boosted trees, trained by MLlib."""
+"""Random forests and gradient-boosted trees, trained by MLlib.
+
+A category enters as one number, its level's mean units in training. Under squared error the best way to part a set of
+levels in two is a cut in the order of their means (Breiman et al., 1984), so one split can do what would take an
+indicator per level. The vector, the split candidates and the histograms then do not grow with the network.
+"""
 
 import math
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,8 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import or_default
 from rxtide.functions.stats import SEED
 from rxtide.models.base import PREDICTION, Inputs, Stage
+from rxtide.operators.features import group_means
+from rxtide.operators.joins import Lookup, attach_all
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.workspace import materialize, stage
 
@@ -31,19 +38,26 @@ HISTOGRAM_MEGABYTES = 64
 
 @dataclass(frozen=True, eq=False)
 class TreeModel(Stage):
-    """A pipeline that assembles the inputs and ends in one ensemble of trees."""
+    """A pipeline that assembles the inputs and ends in one ensemble of trees.
+
+    ``level_means`` gives each category's column. A null or unseen level takes the ``overall_mean``.
+    """
 
     inputs: Inputs
     pipeline: PipelineModel
+    level_means: Mapping[str, Lookup] = field(default_factory=dict)
+    overall_mean: float | None = None
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        filled = {name: or_default(name, self.overall_mean) for name in self.level_means}
+        return attach_all(rows.drop(*self.level_means), self.level_means.values()).withColumns(filled)
 
     def compute(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(_with_slots(rows, self.inputs)).select(*rows.columns, PREDICTION)
+        return self.pipeline.transform(rows).select(*rows.columns, PREDICTION)
 
     def importances(self) -> list[float]:
-        """Each input's share of the reduction in squared error. A category gets the sum over its indicators."""
-        levels = self.pipeline.stages[0].categorySizes if self.inputs.categorical else []
-        *starts, _ = accumulate([*[1] * len(self.inputs.numeric), *levels], initial=0)
-        return np.add.reduceat(self.pipeline.stages[-1].featureImportances.toArray(), starts).tolist()
+        """Each input's share of the reduction in squared error."""
+        return self.pipeline.stages[-1].featureImportances.toArray().tolist()
 
 
 def fit_forest(
@@ -70,27 +84,23 @@ def fit_boosted(
 
 
 def _fit(estimator: Estimator, design: DataFrame, inputs: Inputs, side_by_side: int = 1) -> TreeModel:
-    slots, vectors = ([f"{code}_{suffix}" for code in inputs.categorical] for suffix in ("slot", "vector"))
-    one_hot = [OneHotEncoder(inputCols=slots, outputCols=vectors, handleInvalid="keep")] if slots else []
-    assembler = VectorAssembler(inputCols=[*inputs.numeric, *vectors], outputCol="features")
+    categories = {f"{code}_mean": [code] for code in inputs.categorical}
+    assembler = VectorAssembler(inputCols=[*inputs.numeric, *categories], outputCol="features")
+    rows, model = stage(design.select(ROW_ID, LABEL, *inputs.columns)), TreeModel(inputs, PipelineModel([assembler]))
+    if categories:
+        level_means = dict(zip(categories, group_means(rows, categories)))
+        model = replace(model, level_means=level_means, overall_mean=rows.agg(F.avg(LABEL)).first()[0])
 
-    rows = stage(_with_slots(design, inputs).select(ROW_ID, LABEL, *inputs.numeric, *slots))
-    assembly = Pipeline(stages=[*one_hot, assembler]).fit(rows)
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism / side_by_side
     tasks = math.ceil(max(1, min(cores, count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
     # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
-    ordered = rows.repartition(tasks, ROW_ID).sortWithinPartitions(_leading_input(rows, inputs), ROW_ID)
+    ordered = model.look_up(rows).repartition(tasks, ROW_ID).sortWithinPartitions(_leading_input(rows, inputs), ROW_ID)
     estimator.setParams(labelCol=LABEL, predictionCol=PREDICTION, seed=SEED, maxMemoryInMB=HISTOGRAM_MEGABYTES)
-    ensemble = estimator.fit(materialize(assembly.transform(ordered).select(LABEL, "features")))
-    return TreeModel(inputs, PipelineModel([*assembly.stages, ensemble]))
+    ensemble = estimator.fit(materialize(assembler.transform(ordered).select(LABEL, "features")))
+    return replace(model, pipeline=PipelineModel([assembler, ensemble]))
 
 
 def _leading_input(rows: DataFrame, inputs: Inputs) -> str:
     """The input that tracks the label best. Rows sorted by it take the same branches in turn, which trains faster."""
     links = rows.agg(*[or_default(F.abs(F.covar_pop(name, LABEL)), 0.0) for name in inputs.numeric]).first()
     return inputs.numeric[np.argmax(links)]
-
-
-def _with_slots(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """MLlib's encoder takes no nulls, so rows without a level share the slot after the last level."""
-    return rows.withColumns({f"{code}_slot": or_default(code, size) for code, size in inputs.categorical.items()})
