@@ -31,6 +31,11 @@ class FeatureSet:
     means: Mapping[str, Sequence[str]] = field(default_factory=dict)
     missing: float | None = 0.0
 
+    @property
+    def groupings(self) -> list[Sequence[str]]:
+        """The keys of the groups about which something is learned: a mean or a code."""
+        return [*self.means.values(), *([name] for name in self.text)]
+
     def available_in(self, rows: DataFrame) -> "FeatureSet":
         means = {name: keys for name, keys in self.means.items() if has_columns(rows, *keys)}
         numeric = [name for name in self.numeric if name in rows.columns or name in means]
@@ -84,13 +89,19 @@ class Encoder(Stage):
     @classmethod
     def fit_lookups(cls, rows: DataFrame, features: FeatureSet, encoding: str) -> "Encoder":
         """Learn group means and vocabulary in one scan. The result can ``look_up``; ``fit_scaling`` completes it."""
+        features = features.available_in(rows)
+        totals = GroupTotals.of(rows, features.groupings) if features.groupings else None
+        return cls.from_totals(totals, features, encoding)
+
+    @classmethod
+    def from_totals(cls, totals: GroupTotals | None, features: FeatureSet, encoding: str) -> "Encoder":
+        """As ``fit_lookups``, from the totals of the features' ``groupings``."""
         if encoding not in UNSEEN_CODES:
             raise ValueError(f"The encoding must be one of {list(UNSEEN_CODES)}, not {encoding!r}.")
-        features = features.available_in(rows)
-        groups = [*features.means.values(), *([name] for name in features.text)]
-        totals = GroupTotals.of(rows, groups) if groups else None
+        if not features.groupings:
+            return cls(features, encoding, [], None, Scaler({}, {}))
         means, vocabulary = concurrently(
-            rows.sparkSession,
+            totals.table.sparkSession,
             [
                 lambda: totals.means(features.means) if features.means else [],
                 lambda: Vocabulary.fit(totals.table, features.text) if features.text else None,
@@ -103,10 +114,15 @@ class Encoder(Stage):
 
         If it is not ``wanted``, and no means are needed to fill nulls, the numbers stay as they are.
         """
-        numbers = [*self.features.numeric, *(() if self.encoding == "onehot" else self.code_columns)]
+        numbers = self.numbers
         if not wanted and self.features.missing is not None:
             return replace(self, scaler=Scaler(dict.fromkeys(numbers, 0.0), dict.fromkeys(numbers, 1.0)))
-        return replace(self, scaler=Scaler.fit(self._aligned(looked_up), numbers))
+        return replace(self, scaler=Scaler.fit(self.aligned(looked_up), numbers))
+
+    @property
+    def numbers(self) -> list[str]:
+        """The columns that are scaled."""
+        return [*self.features.numeric, *(() if self.encoding == "onehot" else self.code_columns)]
 
     @property
     def code_columns(self) -> list[str]:
@@ -138,9 +154,9 @@ class Encoder(Stage):
 
     def compute(self, rows: DataFrame) -> DataFrame:
         scaled = (or_default(self.scaler.scaled(name), 0.0) for name in self.scaler.means)
-        return self._aligned(rows).withColumns(dict(zip(self.inputs.numeric, scaled)))
+        return self.aligned(rows).withColumns(dict(zip(self.inputs.numeric, scaled)))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
+    def aligned(self, rows: DataFrame) -> DataFrame:
         """Give every numeric feature a column, filling null and absent ones."""
         missing, given = F.lit(self.features.missing).cast("double"), set(rows.columns)
         return rows.withColumns(

@@ -14,14 +14,15 @@ from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Lea
 from rxtide.models.evaluation import FOLD, FOLDS, IS_TEST, grade, regression_metrics
 from rxtide.models.linear import solve
 from rxtide.models.moments import Moments, all_but, moments_by
+from rxtide.models.splits import PartTotals
 from rxtide.operators.cleaning import present
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import concurrently
-from rxtide.sources.tables import small_table
-from rxtide.workspace import stage
+from rxtide.workspace import small_table, stage
 
 log = logging.getLogger(__name__)
 
+KEPT = (ROW_ID, LABEL, IS_TEST, FOLD)
 FOLD_NUMBERS = range(1, FOLDS + 1)
 LEADERBOARD_TYPES = {
     "model": "string",
@@ -63,14 +64,13 @@ class Experiment:
         """
         if IS_TEST not in rows.columns:
             rows = rows.withColumn(IS_TEST, F.lit(False))
-        kept, is_training = [ROW_ID, LABEL, IS_TEST, *present(rows, [FOLD])], ~F.col(IS_TEST)
-        encoder = Encoder.fit_lookups(rows.where(is_training), features, encoding)
-        looked_up = encoder.look_up(rows).select(*kept, *encoder.features.numeric, *encoder.code_columns)
-        # Repeating broadcast joins on every pass is cheaper than storing their result. Repeating a shuffle is not.
-        if not all(lookup.is_small for lookup in encoder.lookups):
-            looked_up = stage(looked_up)
-        encoder = encoder.fit_scaling(looked_up.where(is_training), scaled)
-        return cls(encoder, encoder.compute(looked_up).select(*kept, *encoder.inputs.columns))
+        encoder = Encoder.fit_lookups(rows.where(~F.col(IS_TEST)), features, encoding)
+        looked_up = _looked_up(rows, encoder)
+        return cls.of(looked_up, encoder.fit_scaling(looked_up.where(~F.col(IS_TEST)), scaled))
+
+    @classmethod
+    def of(cls, looked_up: DataFrame, encoder: Encoder) -> "Experiment":
+        return cls(encoder, encoder.compute(looked_up).select(*present(looked_up, KEPT), *encoder.inputs.columns))
 
     def fit(self, learner: Learner) -> DemandModel:
         return DemandModel(self.encoder, learner(self.design.where(~F.col(IS_TEST)), self.encoder.inputs))
@@ -121,17 +121,33 @@ class LinearFolds:
         return self.experiment.design.withColumn(PREDICTION, F.coalesce(*scores))
 
 
-def cross_validate(
-    rows: DataFrame, features: FeatureSet, encoding: str, learners: Mapping[str, Learner]
-) -> dict[str, list[float]]:
-    """Each learner's held-out R2 for every value of ``fold``. Encoder and model are fitted anew for each fold."""
+@dataclass(frozen=True, eq=False)
+class Splits:
+    """Rows with ``fold`` and perhaps ``is_test``. One scan serves the encoders of all ways to hold some of them out."""
+
+    rows: DataFrame
+    totals: PartTotals
+    encoding: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: FeatureSet, encoding: str = "label") -> "Splits":
+        return cls(rows, PartTotals.of(rows, features, present(rows, [FOLD, IS_TEST])), encoding)
+
+    def experiment(self, fold: int | None = None) -> Experiment:
+        """The experiment that holds out one fold, or by default the test rows. Its encoder knows nothing of those."""
+        held_out = F.col(IS_TEST) if fold is None else F.col(FOLD) == fold
+        encoder = self.totals.encoder(~held_out, self.encoding)
+        return Experiment.of(_looked_up(self.rows.withColumn(IS_TEST, held_out), encoder), encoder)
+
+    def cross_validate(self, learners: Mapping[str, Learner]) -> dict[str, list[float]]:
+        """Each learner's held-out R2 for every fold."""
 
-    def score(fold: int) -> dict[str, float]:
-        experiment = Experiment.prepare(rows.withColumn(IS_TEST, F.col(FOLD) == fold), features, encoding)
-        return {name: experiment.trial(learner).metrics.r2 for name, learner in learners.items()}
+        def score(fold: int) -> dict[str, float]:
+            experiment = self.experiment(fold)
+            return {name: experiment.trial(learner).metrics.r2 for name, learner in learners.items()}
 
-    by_fold = concurrently(rows.sparkSession, [partial(score, fold) for fold in FOLD_NUMBERS])
-    return {name: [scores[name] for scores in by_fold] for name in learners}
+        by_fold = concurrently(self.rows.sparkSession, [partial(score, fold) for fold in FOLD_NUMBERS])
+        return {name: [scores[name] for scores in by_fold] for name in learners}
 
 
 def compare(
@@ -146,9 +162,10 @@ def compare(
     The highest test R2 is the best, the earlier learner winning a tie. ``on_trial`` sees each model as soon as it is
     evaluated, so that a later failure does not lose it.
     """
+    spark, splits = rows.sparkSession, Splits.of(rows, features, encoding)
 
     def run_trials() -> dict[str, Trial]:
-        experiment, trials = Experiment.prepare(rows, features, encoding), {}
+        experiment, trials = splits.experiment(), {}
         for name, learner in learners.items():
             trials[name] = experiment.trial(learner)
             log.info("The %s model reached R2 %.4f in %.1f s", name, trials[name].metrics.r2, trials[name].seconds)
@@ -156,10 +173,7 @@ def compare(
                 on_trial(name, trials[name])
         return trials
 
-    spark = rows.sparkSession
-    trials, folds, total = concurrently(
-        spark, [run_trials, partial(cross_validate, rows, features, encoding, learners), rows.count]
-    )
+    trials, folds, total = concurrently(spark, [run_trials, partial(splits.cross_validate, learners), rows.count])
     entries = [
         (name, total, *(trial.metrics[key] for key in ("row_count", "mse", "rmse", "mae", "r2")), *spread(folds[name]))
         for name, trial in trials.items()
@@ -175,3 +189,9 @@ def best(trials: Mapping[str, Trial]) -> str:
 def spread(scores: Sequence[float]) -> tuple[float, float]:
     """The mean and population deviation of fold scores."""
     return fmean(scores), pstdev(scores)
+
+
+def _looked_up(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Repeating broadcast joins on every pass is cheaper than storing their result. Repeating a shuffle is not."""
+    looked_up = encoder.look_up(rows).select(*present(rows, KEPT), *encoder.features.numeric, *encoder.code_columns)
+    return looked_up if all(lookup.is_small for lookup in encoder.lookups) else stage(looked_up)

@@ -8,14 +8,14 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from rxtide.models import datasets, evaluation, importance, kernel, linear, moments, trees
+from rxtide.models import datasets, evaluation, importance, kernel, linear, moments, sparse, trees
 from rxtide.models.base import FeatureSet
-from rxtide.models.training import Experiment, cross_validate
+from rxtide.models.training import Experiment, Splits
 from rxtide.operators.cleaning import UnusableSalesError
 from rxtide.operators.features import FOCUSED_NUMERIC, FOCUSED_TEXT, HISTORY_FEATURES
 from rxtide.plans import training
 from rxtide.schema import NUMERIC_FACTORS, TEXT_COLUMNS
-from rxtide.session import ABSORBED_SETTING, MAX_INDICATORS
+from rxtide.session import ABSORBED_SETTING, MAX_EQUATIONS, MAX_INDICATORS
 from rxtide.sources.tables import read_sales
 from tests.helpers import assert_same_rows, sales_frame, sales_rows, sql_frame, values, write_tables
 
@@ -231,8 +231,9 @@ def test_a_fit_that_cannot_finish_raises(spark, awkward_source, monkeypatch):
         experiment.fit(linear.fit_linear)
     with pytest.raises(moments.ConvergenceError):
         moments.moments_of(experiment.design, experiment.encoder.inputs).lasso(0.01)
-    monkeypatch.setattr(linear, "MAX_EQUATIONS", 1)
-    with pytest.raises(ValueError, match=ABSORBED_SETTING):
+    monkeypatch.setattr(sparse, "MAX_STEPS", 1)
+    session.conf.set(MAX_EQUATIONS.setting, 0)
+    with pytest.raises(moments.ConvergenceError, match="steps"):
         experiment.fit(linear.fit_linear)
 
 
@@ -240,7 +241,7 @@ def test_no_fold_sees_its_own_labels_through_the_group_means(spark):
     own_drug = {"drug_id": F.col("row_id").cast("string"), "units_sold": F.pmod(F.xxhash64("row_id"), 100)}
     rows = evaluation.with_random_folds(spark.range(300).toDF("row_id").withColumns(own_drug))
     features = FeatureSet("test", ["drug_mean"], means={"drug_mean": ["drug_id"]})
-    assert max(cross_validate(rows, features, "onehot", {"linear": linear.fit_linear})["linear"]) <= 0
+    assert max(Splits.of(rows, features, "onehot").cross_validate({"linear": linear.fit_linear})["linear"]) <= 0
 
 
 def test_the_importance_job_ranks_all_twenty_inputs(spark, small_source):

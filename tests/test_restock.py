@@ -78,3 +78,28 @@ def test_alerts_take_a_pharmacy_a_date_and_a_horizon(spark, tmp_path):
     alerts = restock.restock_alerts(spark, source, str(tmp_path), pharmacy="Lakeside", as_of=date(2024, 11, 29), days=2)
     assert values(alerts, "pharmacy_name", "predicted_demand", "urgency") == [("Lakeside", 16 + 11, "CRITICAL")]
     assert len(csv_rows(tmp_path, "restock_alerts_2024-11-29")) == len(csv_rows(tmp_path, "first_critical")) == 1
+
+
+def test_a_budget_funds_the_worklist_in_order_and_stops_where_it_runs_out(spark, tmp_path):
+    # Every series sells 10 a day, so it needs 300 units less its stock.
+    series = {"A": (0, 0.125), "B": (10, None), "C": (20, 2.0), "D": (100, 0.001), "E": (900, 1.0)}
+    rows = [{"drug_id": drug, "available_stock": left, "price_per_unit": cost} for drug, (left, cost) in series.items()]
+    later = [{"drug_id": "C", "units_sold": None, "price_per_unit": price} for price in (3.0, 0.0, float("inf"))]
+    source, out = write_tables(tmp_path, pharmacy_sales=sales_rows(*rows, *later)), tmp_path / "out"
+    funded = restock.allocate_restock_budget(spark, source, str(out), budget_cents=4499)
+    assert values(funded, "drug_id", *funded.columns[4:], by="work_rank") == [
+        ("A", 300, 12, 3600, 300, 3600, "full"),
+        ("B", 290, None, None, 0, 0, "unpriced"),
+        ("C", 280, 300, 84_000, 2, 600, "partial"),
+        ("D", 200, 1, 200, 0, 0, "unfunded"),
+    ]
+    assert [row["drug_id"] for row in csv_rows(out, "orders")] == list("ABCD")
+
+    restock.allocate_restock_budget(spark, source, str(out))
+    spending = read_report(spark, out, "spending_by_priority")
+    assert values(spending, "priority", "needed_cents", "spent_cents", "unpriced_orders", by="needed_cents") == [
+        ("HIGH", 200, 0, 0),
+        ("URGENT", 87_600, 3600 + (87_800 // 2 - 3600) // 300 * 300, 1),
+    ]
+    with pytest.raises(ValueError, match="negative"):
+        restock.allocate_restock_budget(spark, source, budget_cents=-1)
