@@ -17,8 +17,7 @@ from rxtide.llm.salting import group_sizes, salted_join
 from rxtide.operators.joins import Lookup
 from rxtide.operators.ordering import numbered
 from rxtide.sources.reports import read_report, write_report
-from rxtide.sources.tables import small_table
-from rxtide.workspace import materialize, stage
+from rxtide.workspace import materialize, small_table, stage
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 3
