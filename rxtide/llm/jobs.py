@@ -20,7 +20,7 @@ from rxtide.llm import (
 )
 from rxtide.llm.corpus import read_corpus_table, training_labels, vocabulary_file
 from rxtide.llm.manifest import FANOUT, Manifest
-from rxtide.llm.sampling import held_out
+from rxtide.llm.sampling import SampleBound, held_out
 from rxtide.llm.url_filter import ALLOW, BLOCK, Rule
 from rxtide.workspace import join_path, stage
 
@@ -52,13 +52,19 @@ def tokenize_documents(spark: SparkSession, source: str, tokenizer_dir: str | No
     )
 
 
-def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
-    """Learn toxicity from the labels that are not held out, and score every document.
+def score_toxicity(
+    spark: SparkSession,
+    source: str,
+    sample_rows: int = SampleBound().rows,
+    sample_bytes: int = SampleBound().text_bytes,
+) -> DataFrame:
+    """Learn toxicity from a sample of the labelled documents that are not held out, and score every document.
 
     ``predicted`` is 1 from a score of 0.5 on; ``rejected`` applies the ``threshold`` calibrated for the language.
     """
     docs, labels = read_corpus_table(spark, source, "documents"), training_labels(spark, source)
-    scored = stage(toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select("doc_id", "lang", "score"))
+    model = toxicity.fit_toxicity(docs, labels, SampleBound(sample_rows, sample_bytes))
+    scored = stage(toxicity.with_toxicity(docs, model).select("doc_id", "lang", "score", "unseen_score"))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
     return toxicity.with_verdict(scored, toxicity.calibrate(scored, labels)).select(
         "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
@@ -122,10 +128,16 @@ def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def identify_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Learn the languages of the documents that are not held out, and predict that of every document."""
+def identify_languages(
+    spark: SparkSession,
+    source: str,
+    sample_rows: int = language.SAMPLE.rows,
+    sample_bytes: int = language.SAMPLE.text_bytes,
+) -> DataFrame:
+    """Learn the languages from a sample of the documents that are not held out, and predict that of every document."""
     docs = read_corpus_table(spark, source, "documents")
-    predicted = language.with_language(docs, language.fit_languages(docs.where(~held_out())))
+    model = language.fit_languages(docs.where(~held_out()), SampleBound(sample_rows, sample_bytes))
+    predicted = language.with_language(docs, model)
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 

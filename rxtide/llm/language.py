@@ -3,6 +3,7 @@
 Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ FAMILIES = {
     "austronesian": ("id", "ms", "tl"),
 }
 UNDETERMINED = "und"
+SAMPLE = SampleBound(4000, 12 << 20)
 LONGEST_NGRAM = 4
 BUCKET_BITS = 15
 HASH_BASE = np.uint32(0x9E3779B1)
@@ -105,11 +107,11 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, bound: SampleBound = SampleBound(4000, 12 << 20), families: Mapping[str, Sequence[str]] = FAMILIES
+    docs: DataFrame, bound: SampleBound = SAMPLE, families: Mapping[str, Sequence[str]] = FAMILIES
 ) -> LanguageModel:
     """Train on ``text`` and ``lang`` of a sample within ``bound``. Rows with a null doc_id, text or lang teach nothing.
 
-    A language that ``families`` does not list is a family of its own.
+    Every language is learned. Those that ``families`` does not list are put into families by how alike their texts are.
     """
     return train_languages(sample_texts(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), bound), families)
 
@@ -126,10 +128,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
 def train_languages(texts: Mapping[str, pa.Array], families: Mapping[str, Sequence[str]]) -> LanguageModel:
     """Fit both steps to texts by language. A few words from each text are a further example, to teach short texts."""
+    examples = {language: [*_examples(own), *_examples(_excerpts(own))] for language, own in texts.items()}
     family_of = {language: family for family, languages in families.items() for language in languages}
+    family_of |= _found_families({language: own for language, own in examples.items() if language not in family_of})
     by_family: dict[str, dict[str, list[Example]]] = defaultdict(dict)
-    for language, own in texts.items():
-        by_family[family_of.get(language, language)][language] = [*_examples(own), *_examples(_excerpts(own))]
+    for language, own in examples.items():
+        by_family[family_of[language]][language] = own
     first = OneVersusOne.fit({family: sum(members.values(), []) for family, members in by_family.items()})
     return LanguageModel(first, [OneVersusOne.fit(by_family[family]) for family in first.classes])
 
@@ -153,6 +157,24 @@ def ngram_features(texts: pa.Array) -> Features:
     return Features((keys % (1 << BUCKET_BITS)).astype(np.uint16), np.sqrt(shares, dtype=np.float32), bounds)
 
 
+def _found_families(examples: Mapping[str, list[Example]]) -> dict[str, str]:
+    """Group ``n`` languages into families of about ``sqrt(n)``: the first one left, and those closest to it.
+
+    Were each a family of its own, the machines would grow with the square of their number.
+    """
+    names, profiles = sorted(examples), np.zeros((len(examples), 1 << BUCKET_BITS), np.float32)
+    for profile, name in zip(profiles, names):
+        for buckets, values in examples[name]:
+            profile[buckets] += values
+        profile /= np.linalg.norm(profile) or 1
+    left, family_of, closeness = list(range(len(names))), {}, profiles @ profiles.T
+    while left:
+        members = sorted(sorted(left, key=lambda other: -closeness[left[0], other])[: math.ceil(len(names) ** 0.5)])
+        family_of |= {names[member]: "+".join(names[other] for other in members) for member in members}
+        left = [other for other in left if other not in members]
+    return family_of
+
+
 def _examples(texts: pa.Array) -> list[Example]:
     found = []
     for buckets, values, bounds in map(ngram_features, blocks(texts)):

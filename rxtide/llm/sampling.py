@@ -1,5 +1,6 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+import logging
 from collections import Counter
 from typing import NamedTuple
 
@@ -12,16 +13,17 @@ from rxtide.functions.core import translate
 from rxtide.llm.blocks import whole_text
 from rxtide.workspace import stage
 
+log = logging.getLogger(__name__)
+
 FOLDS = 5
 DRAW_RANGE = 1 << 52
 
 
 class SampleBound(NamedTuple):
-    """The most texts, and bytes of text, that a fit sees. The ``labels`` most frequent labels share them equally."""
+    """The most texts, and bytes of text, that a fit sees. All labels share them equally."""
 
     rows: int = 8000
     text_bytes: int = 24 << 20
-    labels: int = 64
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -32,12 +34,15 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> dict[str, pa.Array]:
     """Whole texts by label, from ``docs`` (id, text) and ``labels`` (id, label), in an order fixed by their content.
 
-    Ids are drawn from the narrow table of labels, so only the chosen texts are shuffled. Rare labels are taken in
-    full. Copies of a text count once, and rows without id, label or text not at all.
+    Ids are drawn from the narrow table of labels, so only the chosen texts are shuffled. All ids in it should be those
+    of ``docs``. Rare labels are taken in full. Copies of a text count once, and rows without id, label or text not at
+    all. A label that is left without any text is logged, and more labels than the bound has rows are an error.
     """
     docs, labels = docs.toDF("id", "text"), labels.toDF("id", "label").dropna()
     labels = labels.withColumn("label", F.col("label").cast("string"))
-    counts = dict(labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(bound.labels).collect())
+    counts = dict(labels.groupBy("label").count().take(bound.rows + 1))
+    if len(counts) > bound.rows:
+        raise ValueError(f"A sample of {bound.rows} rows has no room for a text of every label. Raise the bound.")
     if not counts:
         return {}
     share = translate("label", {label: bound.rows / len(counts) / count for label, count in counts.items()}, "double")
@@ -47,6 +52,8 @@ def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> dict
     described = {"key": F.xxhash64("text"), "size": F.octet_length("text"), "serial": F.monotonically_increasing_id()}
     sample = _within_budget(stage(texts.withColumns(described)), bound.text_bytes // len(counts))
     found = sorted(sample["label"].unique().to_pylist())
+    if missed := sorted(counts.keys() - found):
+        log.warning("The sample holds no text of these labels, so they are never predicted: %s", ", ".join(missed))
     return {label: sample.filter(pc.field("label") == label).sort_by("key")["text"].combine_chunks() for label in found}
 
 

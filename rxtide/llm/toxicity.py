@@ -1,47 +1,76 @@
 """Toxicity: scoring texts with a convolutional classifier, and rejecting them by a threshold for each language."""
 
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import or_default
-from rxtide.llm.blocks import whole_text, with_fields
+from rxtide.llm.blocks import blocks, whole_text, with_fields
 from rxtide.llm.sampling import SampleBound, sample_texts
+from rxtide.llm.text import hash_texts
 from rxtide.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from rxtide.operators.joins import Lookup
+from rxtide.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 MIN_CLASS_EXAMPLES = 20
+CALIBRATION_FOLDS = 2
+
+
+@dataclass(frozen=True, eq=False)
+class ToxicityModel:
+    """A ``network``, and by the hash of each text that it was trained on, the score of another network that was not."""
+
+    network: TextCnn
+    out_of_fold: Mapping[int, float]
+
+    def scores(self, texts: pa.Array) -> dict:
+        scores = np.asarray(self.network.probabilities(texts))
+        return {"score": scores, "unseen_score": list(map(self.out_of_fold.get, hash_texts(texts).tolist(), scores))}
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), settings: CnnSettings = CnnSettings()
-) -> TextCnn:
+) -> ToxicityModel:
     """Train on the ``text`` of a sample, within ``bound``, of the documents that ``labels`` (doc_id, toxic) covers.
 
-    Labels other than 0 and 1 are ignored, and a document with both is toxic. If either class has no text, as with an
-    empty table, the model scores everything 0.
+    Labels of absent documents and labels other than 0 and 1 are ignored, and a document with both is toxic. If either
+    class has no text, as with an empty table, that is logged and the model scores everything 0.
     """
-    sample = sample_texts(docs.select("doc_id", "text"), _one_label_each(labels), bound)
-    return train_cnn(sample.get("0"), sample.get("1"), settings)
+    of_present = _one_label_each(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = sample_texts(docs.select("doc_id", "text"), materialize(of_present), bound)
+    classes = [sample.get(label, pa.array([], pa.string())) for label in ("0", "1")]
+    if not all(classes):
+        log.warning("There are %d clean and %d toxic texts to learn from, so nothing is toxic", *map(len, classes))
+    out_of_fold = _out_of_fold_scores(classes, settings)
+    return ToxicityModel(train_cnn(*classes, settings), out_of_fold)
 
 
-def with_toxicity(docs: DataFrame, model: TextCnn, text: str = "text") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the text is toxic. It depends on the text alone, and on all of it.
 
-    A null text scores as an empty one. Every row is treated on its own, so repeated rows stay repeated and an empty
-    table stays empty. A column of the same name is replaced.
+    A network flatters its own training texts. For those, ``unseen_score`` comes from a network that never saw them, and
+    for all others it is the score. A null text scores as an empty one. Every row is treated on its own, so repeated
+    rows stay repeated and an empty table stays empty. Columns of the same names are replaced.
     """
-    return with_fields(docs, whole_text(text), lambda texts: {"score": model.probabilities(texts)}, "score double")
+    return with_fields(docs, whole_text(text), model.scores, "score double, unseen_score double")
 
 
 def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = MIN_CLASS_EXAMPLES) -> Lookup:
-    """For each ``lang``, the threshold that misjudges the fewest of all its labelled documents.
+    """For each ``lang``, the threshold that misjudges the fewest of all its labelled documents by ``unseen_score``.
 
     Thresholds go in steps of 0.01, and of equally good ones the nearest to 0.5 wins, then the lower. A language with
-    fewer than ``min_examples`` of either class gets none, and neither does a null one.
+    fewer than ``min_examples`` of either class gets none, and neither does a null one. Repeated rows count each time.
     """
-    level = F.floor(F.col("score") * THRESHOLD_STEPS).alias("level")
+    level = F.floor(F.col("unseen_score") * THRESHOLD_STEPS).alias("level")
     levels = scored.select("doc_id", "lang", level).dropna()
     histogram = levels.join(_one_label_each(labels), "doc_id").groupBy("lang", "level", "toxic").count()
     step, toxic, count = F.col("step"), F.col("toxic") == 1, F.col("count")
@@ -58,7 +87,7 @@ def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = MIN_CLAS
     return Lookup.of(trials.where(F.col("examples") >= min_examples).groupBy("lang").agg(best), ["lang"])
 
 
-def calibrate_model(docs: DataFrame, model: TextCnn, labels: DataFrame) -> Lookup:
+def calibrate_model(docs: DataFrame, model: ToxicityModel, labels: DataFrame) -> Lookup:
     """As ``calibrate``, for documents that have no score yet.
 
     If the labels are few enough to broadcast, only their documents are scored. Otherwise all are, which spares
@@ -76,6 +105,16 @@ def with_verdict(scored: DataFrame, thresholds: Lookup) -> DataFrame:
     return thresholds.attach(scored).withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 
 
+def _out_of_fold_scores(classes: list[pa.Array], settings: CnnSettings) -> dict[int, float]:
+    """Deal the sample into folds by the hash of its texts, and score each fold with a network trained on the others."""
+    texts, scores = pa.concat_arrays([own.cast(pa.large_string()) for own in classes]), {}
+    for fold in range(CALIBRATION_FOLDS):
+        network = train_cnn(*(own.filter(hash_texts(own) % CALIBRATION_FOLDS != fold) for own in classes), settings)
+        for block in blocks(texts.filter(hash_texts(texts) % CALIBRATION_FOLDS == fold)):
+            scores.update(zip(hash_texts(block).tolist(), network.probabilities(block).tolist()))
+    return scores
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     marked = labels.select("doc_id", F.col("toxic").try_cast("int")).where(F.col("toxic").isin(0, 1))
     return marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -2,6 +2,8 @@
 
 import random
 import zlib
+from collections import Counter
+from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rxtide.llm import jobs, language, text_cnn, toxicity
 from rxtide.llm.sampling import SampleBound, sample_texts
+from rxtide.llm.text import hash_texts
+from tests.conftest import stored_source
 from tests.helpers import assert_same_rows, values
 from tests.llm.helpers import (
     ODD_TEXTS,
@@ -57,8 +61,10 @@ def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
     assert len(sample["rare"]) == 10
     assert 60 < len(sample["common"]) == len(sample["common"].unique()) < 140
     assert sample == sample_texts(*(table.repartition(5) for table in tables), SampleBound(rows=200))
-    (tight,) = sample_texts(*tables, SampleBound(text_bytes=1000, labels=1)).values()
-    assert 800 < sum(map(len, tight.to_pylist())) <= 1000
+    tight = sample_texts(*tables, SampleBound(text_bytes=2000))
+    assert [800 < sum(map(len, own.to_pylist())) <= 1000 for own in tight.values()] == [True, True]
+    with pytest.raises(ValueError, match="every label"):
+        sample_texts(*tables, SampleBound(rows=1))
 
 
 def test_gradients_equal_finite_differences():
@@ -126,11 +132,12 @@ def test_toxicity_of_odd_rows_and_of_the_very_end_of_a_long_text(spark):
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)]], ids=["no labels", "one class"])
-def test_without_both_classes_nothing_is_toxic(spark, labels):
+def test_without_both_classes_nothing_is_toxic(spark, labels, caplog):
     docs, labels = documents(spark, ["some words"]), spark.createDataFrame(labels, LABELS)
     scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels, settings=SMALL_CNN))
     judged = toxicity.with_verdict(scored, toxicity.calibrate(scored, labels))
     assert values(judged, "score", "rejected") == [(0, False)]
+    assert "so nothing is toxic" in caplog.text
 
 
 def test_thresholds_are_calibrated_by_language(spark):
@@ -138,19 +145,78 @@ def test_thresholds_are_calibrated_by_language(spark):
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1) for _ in range(20)]
     rows += [("rare", 0.705, 0), ("rare", 0.9, 1)]
     table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], ["doc_id", "lang", "score", "toxic"])
+    table = table.withColumn("unseen_score", F.col("score"))
     judged = toxicity.with_verdict(with_clashing_columns(table, "threshold"), toxicity.calibrate(table, table))
     assert dict(values(judged, "lang", "threshold")) == {"high": 0.71, "low": 0.3, "plain": 0.5, "rare": 0.5, None: 0.5}
     assert set(values(judged.where(F.col("rejected") != (F.col("toxic") == 1)), "lang")) == {"rare", None}
 
 
 def test_a_model_is_calibrated_on_all_labels_whether_or_not_they_are_broadcast(any_spark):
-    reads_its_score = SimpleNamespace(probabilities=lambda texts: texts.cast(pa.float64()))
+    reads_its_score = toxicity.ToxicityModel(SimpleNamespace(probabilities=lambda texts: texts.cast(pa.float64())), {})
     docs = documents(any_spark, [*["0.605", "0.9"] * 20, "0.705", "0.805"], lang=["en"] * 42)
     labels = any_spark.createDataFrame([(doc_id, doc_id % 2) for doc_id in range(41)], LABELS)
     thresholds = toxicity.calibrate_model(with_clashing_columns(docs, "toxic", "score"), reads_its_score, labels)
     assert values(thresholds.table, "lang", "threshold") == [("en", 0.71)]
 
 
+def test_thresholds_equal_trying_every_step(spark):
+    draw = random.Random(3)
+    rows = [(n, "ab"[n % 2], draw.betavariate(2 + 2 * (n % 3 == 0) + n % 2, 3), int(n % 3 == 0)) for n in range(400)]
+    rows += rows[:40]
+    table = spark.createDataFrame(rows, ["doc_id", "lang", "unseen_score", "toxic"])
+
+    def merit(lang, step):
+        return sum((score >= step / 100) != toxic for _, own, score, toxic in rows if own == lang), abs(step - 50)
+
+    expected = {lang: min(range(1, 100), key=lambda step: merit(lang, step)) / 100 for lang in "ab"}
+    assert dict(toxicity.calibrate(table, table).table.collect()) == expected
+
+
+def test_no_score_for_calibration_comes_from_a_network_that_saw_the_text(spark, monkeypatch):
+    def memorise(negatives, positives, _):
+        seen = {*negatives.to_pylist(), *positives.to_pylist()}
+        return SimpleNamespace(probabilities=lambda texts: np.array([float(t in seen) for t in texts.to_pylist()]))
+
+    monkeypatch.setattr(toxicity, "train_cnn", memorise)
+    docs = documents(spark, [prose(n % 60, 9) for n in range(120)])
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(n, n % 2) for n in range(50)], LABELS))
+    assert Counter(values(toxicity.with_toxicity(docs, model), "score", "unseen_score")) == {(1, 0): 100, (0, 0): 20}
+
+
+def test_labels_of_absent_documents_do_not_crowd_out_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train_cnn", lambda *_: SimpleNamespace(probabilities=lambda own: np.zeros(len(own))))
+    texts = [prose(n, 9) for n in range(40)]
+    labels = spark.range(300_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    model = toxicity.fit_toxicity(documents(spark, texts), labels, SampleBound(rows=100))
+    assert set(model.out_of_fold) == set(hash_texts(pa.array(texts)).tolist())
+
+
+def test_every_one_of_a_hundred_languages_is_learned(spark):
+    def text_in(number, seed):
+        draw, letters = random.Random(seed), [chr(0x4E00 + 12 * number + place) for place in range(12)]
+        return " ".join("".join(draw.choices(letters, k=4)) for _ in range(25))
+
+    langs = [f"l{n % 100}" for n in range(500)]
+    docs = documents(spark, [text_in(n % 100, n) for n in range(500)], lang=langs)
+    model = language.fit_languages(docs.where("doc_id < 400"))
+    assert values(language.with_language(docs.where("doc_id >= 400"), model), "lang_pred", by="doc_id") == langs[400:]
+    assert sum(len(machines.weights) for machines in (model.families, *model.languages)) < 500
+
+
+def test_votes_equal_counting_the_wins_of_every_pair_and_ties_go_to_the_first():
+    draw, pairs = np.random.default_rng(2), list(combinations(range(4), 2))
+    weights = draw.standard_normal((len(pairs), 1 << language.BUCKET_BITS)) / 4
+    features = language.ngram_features(pa.array([prose(seed, 5) for seed in range(200)]))
+    expected = []
+    for start, stop in zip(features.bounds, features.bounds[1:]):
+        margins = dict(zip(pairs, weights[:, features.buckets[start:stop]] @ features.values[start:stop]))
+        margins |= {(other, one): -margin for (one, other), margin in margins.items()}
+        leads = [[margins[one, other] for other in range(4) if other != one] for one in range(4)]
+        expected.append(max(range(4), key=lambda one: (sum(lead > 0 for lead in leads[one]), min(leads[one]))))
+    assert list(language.OneVersusOne("abcd", weights).choose(features)[0]) == expected
+    assert not language.OneVersusOne("abcd", weights * 0).choose(features)[0].any()
+
+
 def test_languages_are_told_apart_within_their_families(spark):
     langs = [[*SYLLABLES, "xx", None][number % 6] for number in range(360)]
     texts = [prose(n, 40, lang) if lang in SYLLABLES else "ыж жы" + "ш" * (n // 6) for n, lang in enumerate(langs)]
@@ -192,6 +258,20 @@ def test_held_out_accuracy_of_the_jobs(spark, medium_source):
     assert unseen.predicted[unseen.toxic == 0].mean() < 0.05
 
 
+def test_nine_in_ten_held_out_toxic_documents_are_caught(spark):
+    source = stored_source("sf0.1")
+    unseen = jobs.score_toxicity(spark, source).where("held_out").toPandas()
+    shares = unseen.merge(pq.read_table(f"{source}/labels.parquet").to_pandas()).groupby("toxic").mean()
+    for verdict in ("predicted", "rejected"):
+        assert shares[verdict][1] >= 0.9 and shares[verdict][0] <= 0.01, shares[verdict]
+
+
+@pytest.mark.parametrize("job", [jobs.score_toxicity, jobs.identify_languages])
+def test_the_jobs_take_an_empty_table(spark, tmp_path, job):
+    labels = pa.table({"doc_id": [1, 2], "toxic": [0, 1]})
+    assert job(spark, write_source(tmp_path, documents=documents_table([]), labels=labels)).collect() == []
+
+
 @pytest.mark.parametrize("job", [jobs.score_toxicity, jobs.identify_languages])
 def test_held_out_labels_change_no_score(spark, tmp_path_factory, job):
     def scores(spoiled):
