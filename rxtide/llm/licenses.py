@@ -26,18 +26,22 @@ MATCH = "struct<label: string, notice: string, edits: int, first_word: bigint, s
 
 
 class Notice(NamedTuple):
-    """Lower-case words with single spaces, which stand for ``label`` with up to ``max_edits`` characters changed."""
+    """Lower-case words with single spaces, which stand for ``label`` with up to ``max_edits`` characters changed.
+
+    The word ``intact`` must stand as it is: one edit can turn a short name into that of another license.
+    """
 
     label: str
     text: str
     max_edits: int = 0
+    intact: str | None = None
 
 
 # The names of licenses.
 NAMES = (Notice("mit", "mit license"), Notice("apache", "apache license"), Notice("gpl", "general public license"))
 # The wording of common notices. Each allows fewer edits than would turn it into the notice of another license.
 WORDINGS = (
-    Notice("mit", "under the mit license", 1),
+    Notice("mit", "under the mit license", 1, intact="mit"),
     Notice("mit", "permission is hereby granted free of charge", 3),
     Notice("apache", "under the apache license", 2),
     Notice("apache", "apache license version 2 0", 2),
@@ -45,13 +49,18 @@ WORDINGS = (
     Notice("lgpl", "lesser general public license", 2),
     Notice("agpl", "affero general public license", 2),
     Notice("mpl", "mozilla public license", 2),
-    Notice("bsd", "under the bsd license", 1),
+    Notice("bsd", "under the bsd license", 1, intact="bsd"),
     Notice("bsd", "redistribution and use in source and binary forms", 3),
     Notice("cc0", "cc0 1 0"),
     Notice("cc-by", "cc by 4 0"),
     Notice("cc-by", "creative commons attribution 4 0", 1),
     Notice("cc-by-nc", "cc by nc"),
     Notice("cc-by-nc", "attribution noncommercial", 2),
+    Notice("cc-by-nc-nd", "cc by nc nd"),
+    Notice("cc-by-nc-nd", "attribution noncommercial noderivatives", 3),
+    Notice("cc-by-nc-nd", "attribution noncommercial noderivs", 2),
+    Notice("cc-by-nc-sa", "cc by nc sa"),
+    Notice("cc-by-nc-sa", "attribution noncommercial sharealike", 3),
     Notice("cc-by-nd", "cc by nd"),
     Notice("cc-by-nd", "attribution noderivatives", 2),
     Notice("cc-by-sa", "cc by sa"),
@@ -67,10 +76,11 @@ class NoticeFinder:
     def __init__(self, notices: Sequence[Notice]):
         self._notices = notices
         self._patterns = [
-            regex.compile(f" ((?:{regex.escape(text)}){{e<={edits}}}) ", regex.BESTMATCH) for _, text, edits in notices
+            regex.compile(f" ((?:{regex.escape(notice.text)}){{e<={notice.max_edits}}}) ", regex.BESTMATCH)
+            for notice in notices
         ]
         self._seeds = ahocorasick.Automaton()
-        for number, (_, text, edits) in enumerate(notices):
+        for number, (_, text, edits, _) in enumerate(notices):
             if text != _words_of(text.encode()) or len(text) <= edits:
                 raise ValueError(f"{text!r} must be lower-case words with single spaces, and longer than its edits.")
             for start, stop in pairwise(len(text) * cut // (edits + 1) for cut in range(edits + 2)):
@@ -91,8 +101,9 @@ class NoticeFinder:
         guesses = {(number, end + 1 - stop) for end, seeds in self._seeds.iter(padded) for number, stop in seeds}
         found = []
         for number, guess in sorted(guesses):
-            _, text, slack = self._notices[number]
-            if match := self._patterns[number].search(padded, max(guess - slack - 1, 0), guess + len(text) + slack + 1):
+            _, text, slack, intact = self._notices[number]
+            match = self._patterns[number].search(padded, max(guess - slack - 1, 0), guess + len(text) + slack + 1)
+            if match and (intact is None or intact in match[1].split(" ")):
                 new = (match.start(1) - 1, match.end(1) - 1, number, sum(match.fuzzy_counts))
                 if not found or found[-1][2] != number or found[-1][1] <= new[0]:
                     found.append(new)

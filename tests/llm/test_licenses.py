@@ -61,6 +61,10 @@ def test_odd_rows_and_near_misses(spark):
         *((text, [], 0) for text in ODD_TEXTS),
         ("submit license forms, mit licenses, émit license", [], 0),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"], 1),
+        ("CC BY-NC-SA 4.0", ["cc-by-nc", "cc-by-nc-sa"], 1),
+        ("Attribution-NonCommercial-NoDerivatives (CC BY-NC-ND 4.0)", ["cc-by-nc", "cc-by-nc-nd"], 1),
+        ("Released under the BSL license, or under the MIP license", [], 0),
+        ("Released under the BSD licence", ["bsd"], pytest.approx(20 / 21)),
         ("All rights reservd", ["reserved"], pytest.approx(18 / 19)),
         (f"{long_text()} GNU Lesser General Public License", ["gpl", "lgpl"], 1),
     ]
