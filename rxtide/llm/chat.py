@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxtide.functions.core import record
+from rxtide.functions.core import clamp, named, record
 from rxtide.llm.blocks import BLOCK_ROWS, whole_text, with_fields
 from rxtide.llm.template import Template, unescape
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import numbered
+from rxtide.operators.ordering import numbered, running_totals
 from rxtide.workspace import stage
 
 CHATML = """\
@@ -33,6 +33,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 CHATML_TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
 TURNS_PER_PART = 256
+PART_BYTES = 4 << 20
 TURN_ORDER = ("unnumbered", "turn", "role", "tie_break")
 AUDIT = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -45,11 +46,14 @@ def chatml(learned_role: str = "assistant", learn_to_stop: bool = False) -> Temp
     return Template(CHATML, turn_start=TURN_START, turn_end=TURN_END, **options)
 
 
-def format_conversations(turns: DataFrame, template: Template, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template, turns_per_part: int = TURNS_PER_PART, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """From rows of (conv_id, turn, role, text): ``conv_id``, ``part``, ``n_parts``, ``text`` and ``loss_spans``.
 
-    A conversation is one row, unless it has more than ``turns_per_part`` turns. It is then numbered by a distributed
-    sort and rendered in parts, from 0, whose texts join to the whole. Spans are code points of their row's text.
+    A conversation is one row, unless it has more than ``turns_per_part`` turns or ``part_bytes`` of text. It is then
+    numbered by a distributed sort and rendered in parts, from 0, whose texts join to the whole. No turn is cut, so a
+    part may pass the bytes by its last one. Spans are code points of their row's text.
 
     A null role or text is empty, and long texts are rendered whole. Null turns come last, and ties go by role and
     then by text. Repeated rows are repeated turns, and rows without id are one conversation. Other columns are
@@ -66,11 +70,12 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
         F.concat(F.substring(text, 1, 32), F.lit("\0"), F.md5(text)).alias("tie_break"),
         text.alias("text"),
     )
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n_turns"))
-    long = Lookup.of(sizes.where(F.col("n_turns") > turns_per_part), ["key"])
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n_turns"), F.sum(F.octet_length("text")).alias("n_bytes"))
+    oversized = (F.col("n_turns") > turns_per_part) | (F.col("n_bytes") > part_bytes)
+    long = Lookup.of(sizes.where(oversized).drop("n_bytes"), ["key"])
     if long.size_bytes:
         marked, is_long = long.attach(rows), F.col("n_turns").isNotNull()
-        parts = _whole(marked.where(~is_long)).unionByName(_in_parts(marked.where(is_long), turns_per_part))
+        parts = _whole(marked.where(~is_long)).unionByName(_in_parts(marked.where(is_long), turns_per_part, part_bytes))
     else:
         parts = _whole(rows)
 
@@ -116,14 +121,18 @@ def _whole(rows: DataFrame) -> DataFrame:
     return whole.withColumns({name: value.cast("bigint") for name, value in place.items()})
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+def _in_parts(rows: DataFrame, turns_per_part: int, part_bytes: int) -> DataFrame:
+    """A turn fills a part by its share of the turns or of the bytes, whichever is more, but at most one part."""
     distinct = stage(rows.withColumn("serial", F.monotonically_increasing_id()))
     placed = numbered(distinct, ["key", *TURN_ORDER, "serial"], "position")
-    starts = Lookup.of(placed.groupBy("key").agg(F.min("position").alias("start")), ["key"])
-    part = F.expr(f"(position - start) div {turns_per_part}").alias("part")
-    parts = starts.attach(placed).groupBy("key", "n_turns", part).agg(_in_order("position"))
-    place = {"n_parts": F.ceil(F.col("n_turns") / turns_per_part), "first_index": F.col("part") * turns_per_part}
-    return parts.withColumns(place)
+    room, size = turns_per_part * part_bytes, F.octet_length("text").cast("bigint")
+    loads = placed.select("key", "position", clamp(size * turns_per_part, part_bytes, room).alias("load"))
+    dealt = running_totals(loads, ["key"], "position", "load").withColumn("part", F.expr(f"weight_before div {room}"))
+    extent = {"start": F.min("position"), "n_parts": F.max("part") + 1}
+    extents = Lookup.of(dealt.groupBy("key").agg(*named(extent)), ["key"])
+    turns = extents.attach(Lookup.of(dealt.select("position", "part"), ["position"]).match(placed))
+    first_index = F.min(F.col("position") - F.col("start")).alias("first_index")
+    return turns.groupBy("key", "n_turns", "part", "n_parts").agg(_in_order("position"), first_index)
 
 
 def _read_back(conv_id: int | None, parts: Iterator[dict]) -> tuple:

@@ -1,5 +1,6 @@
 """The template compiler and chat formatting. All conversations, and the forged turns in them, are made up."""
 
+import re
 from hashlib import sha256
 
 import pytest
@@ -121,3 +122,19 @@ def test_the_job_masks_every_assistant_turn(spark, small_source):
     spans = jobs.format_conversations(spark, small_source).select(F.explode("loss_spans"))
     turns = spark.read.parquet(f"{small_source}/conversations.parquet")
     assert spans.count() == turns.where("role = 'assistant'").count()
+
+
+def test_parts_are_bounded_by_bytes_too_and_join_to_what_is_written_by_hand(spark):
+    texts = ["a" * 40, "é" * 20, "b" * 40, "c" * 500, FORGERY, *"defghijk"]
+    turns = [(("user", "assistant")[place % 2], text) for place, text in enumerate(texts)]
+    rows = [(conv_id, place, *turn) for conv_id, size in ((1, 13), (2, 4)) for place, turn in enumerate(turns[:size])]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, TURNS), chat.chatml(), 5, part_bytes=100)
+
+    escaped = [(role, re.sub(r"<(\\*)\|", r"<\1\\|", text)) for role, text in turns]
+    by_hand = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in escaped]
+    cuts = {1: [0, 3, 4, 7, 12, 13], 2: [0, 3, 4]}
+    assert sorted(values(formatted, "conv_id", "part", "n_parts", "text")) == [
+        (conv_id, part, len(own) - 1, "".join(by_hand[start:stop]))
+        for conv_id, own in cuts.items()
+        for part, (start, stop) in enumerate(zip(own, own[1:]))
+    ]
