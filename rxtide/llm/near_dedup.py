@@ -5,8 +5,10 @@ No bucket is ever expanded into its pairs, however large it is:
 1. Documents with the same set are one node.
 2. Each member of a bucket is compared with the bucket's hub only, which connects nearly all that is similar.
 3. Where a bucket still holds several components, its *strays*, the members outside the hub's component, may have
-   further links. An exact bound rules out most strays, such as those that merely share a passage. The others are
-   compared with the whole bucket, in tiles of bounded size that return no more links than they have members.
+   further links. An exact bound rules out most strays, such as those that merely share a passage.
+4. The buckets that are still open overlap in *families*, such as all pages of one template. A family is cut into blocks
+   of bounded size, and two blocks that share a bucket meet once, in a *tile*, however many bands they share. A tile
+   returns no more links than it has members.
 
 Wide intermediate tables, which are read a few columns at a time, are staged as Parquet; narrow ones are checkpoints.
 """
@@ -20,14 +22,14 @@ from rxtide.functions.core import named, record
 from rxtide.llm.blocks import whole_text, with_fields
 from rxtide.llm.components import connected_components
 from rxtide.llm.minhash import MinHash
+from rxtide.llm.overlaps import overlaps
 from rxtide.llm.salting import group_sizes, salted_join
-from rxtide.llm.text import run_sums
 from rxtide.operators.joins import Lookup
 from rxtide.workspace import materialize, stage
 
-# The sets along one side of a tile: about this many at most, with about this many shingles in all.
-TILE_SETS = 128
-TILE_SHINGLES = 1 << 18
+# The sets of a block, along one side of a tile: about this many at most, with about this many shingles in all.
+TILE_SETS = 1 << 14
+TILE_SHINGLES = 1 << 20
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: str = "text") -> DataFrame:
@@ -150,7 +152,7 @@ def _stray_links(unsettled: DataFrame, buckets: DataFrame, sets: DataFrame, minh
     if hopeful.isEmpty():
         return None
     remaining = hopeful.unionByName(unsettled.where(~F.col("is_stray")))
-    links = materialize(_compare_in_tiles(remaining, buckets, sets, minhash))
+    links = materialize(_compare_in_tiles(_blocks(remaining, buckets), buckets, sets, minhash))
     return None if links.isEmpty() else links
 
 
@@ -167,40 +169,51 @@ def _foreign_shingles(sets: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.count("*").alias("foreign"))
 
 
-def _compare_in_tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Lay each bucket out as a grid, its strays along one side and all its members along the other."""
+def _blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Each node of an open bucket with its ``block`` and ``places``: those buckets, and whether it is a stray there.
 
-    def parts(along: Column) -> Column:
-        return F.ceil(F.sum(F.when(along, 1 / TILE_SETS + F.col("n_shingles") / TILE_SHINGLES)))
-
-    grids = _spanning_components(members, "bucket", height=parts(F.col("is_stray")), width=parts(F.lit(True)))
-    narrow = members.select("bucket", "node", "component", "is_stray")
-    gridded = salted_join(narrow, grids.dropna(), "bucket", spread_by="node", sizes=buckets)
-    laid_out = sets.select("node", "shingles").join(gridded.hint("shuffle_hash"), "node")
-
-    own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in ("height", "width"))
-    all_rows, all_columns = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("height", "width"))
-    as_target = F.transform(all_rows, lambda row: record(row=row, column=own_column, probes=False))
-    as_probe = F.transform(all_columns, lambda column: record(row=own_row, column=column, probes=True))
-    places = F.when(F.col("is_stray"), F.concat(as_target, as_probe)).otherwise(as_target)
-    tiles = laid_out.select("bucket", "component", "shingles", F.inline(places)).groupBy("bucket", "row", "column")
+    Strays get blocks of their own, which sort first. A few of them beside many settled copies then meet those once.
+    """
+    still_open = _spanning_components(members, "bucket", anchor=F.min("node")).drop("size")
+    placed = salted_join(members, still_open, "bucket", spread_by="node", sizes=buckets)
+    described = {
+        "places": F.collect_list(F.struct("bucket", "is_stray")),
+        "anchors": F.collect_set("anchor"),
+        "is_settled": ~F.bool_or("is_stray"),
+        "load": F.greatest(F.lit(1 / TILE_SETS), F.max("n_shingles") / TILE_SHINGLES),
+    }
+    nodes = materialize(placed.groupBy("node").agg(*named(described)))
+    families = connected_components(nodes.select("node", F.explode("anchors")))
+    nodes = materialize(_with_component(nodes, families).withColumn("side", F.struct("is_settled", "component")))
+    sides = materialize(group_sizes(nodes, "side", n_blocks=F.ceil(F.sum("load"))))
+    block = record(side=F.col("side"), number=F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
+    return materialize(salted_join(nodes, sides, "side", spread_by="node").select("node", block, "places"))
+
+
+def _compare_in_tiles(blocks: DataFrame, buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Send a set to the tile of its block and each one with which it shares a bucket that either is a stray of."""
+    places, block, is_stray = blocks.select("node", "block", F.inline("places")), F.col("block"), F.col("is_stray")
+    present = {"all_blocks": F.collect_set(block), "stray_blocks": F.collect_set(F.when(is_stray, block))}
+    met = salted_join(places, places.groupBy("bucket").agg(*named(present)), "bucket", spread_by="node", sizes=buckets)
+    other = F.explode(F.when(is_stray, F.col("all_blocks")).otherwise(F.col("stray_blocks"))).alias("other")
+    visits = met.select("node", block, other).distinct()
+
+    row, column = F.least(block, "other"), F.greatest(block, "other")
+    sides = {"row": row, "column": column, "probes": block == row, "targets": block == column}
+    laid_out = sets.join(visits.hint("shuffle_hash"), "node").select("component", "shingles", *named(sides))
+    tiles = laid_out.groupBy("row", "column")
     return tiles.applyInArrow(lambda tile: _link_tile(tile, minhash), "node bigint, component bigint")
 
 
 def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """A spanning forest of the links between the components of a tile's probes and those of its targets."""
-    sets, probes = tile["shingles"].combine_chunks(), tile["probes"].to_numpy()
-    components = tile["component"].to_numpy().copy()
-    encoded = sets.flatten().dictionary_encode()
-    codes, sizes = encoded.indices.to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
-    bounds, links = np.append(0, np.cumsum(sizes)), []
-    for probe in np.flatnonzero(probes):
-        apart = ~probes & (components != components[probe])
-        if apart.any():
-            in_probe = np.zeros(len(encoded.dictionary), bool)
-            in_probe[codes[bounds[probe] : bounds[probe + 1]]] = True
-            similar = minhash.similar(run_sums(in_probe[codes], bounds), sizes[probe], sizes)
-            reached = np.unique(components[apart & similar])
+    sets, components, links = tile["shingles"].combine_chunks(), tile["component"].to_numpy().copy(), []
+    probes, targets = (np.flatnonzero(tile[side].to_numpy()) for side in ("probes", "targets"))
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    target_sizes = sizes[targets]
+    for probe, common in zip(probes, overlaps(sets, probes, targets)):
+        similar = components[targets[minhash.similar(common, sizes[probe], target_sizes)]]
+        if len(reached := np.unique(similar[similar != components[probe]])):
             links += [(components[probe], other) for other in reached]
             components[np.isin(components, reached)] = components[probe]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "component"])

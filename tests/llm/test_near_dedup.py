@@ -12,6 +12,7 @@ from rxtide.llm import near_dedup
 from rxtide.llm.components import connected_components
 from rxtide.llm.minhash import MinHash
 from rxtide.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from rxtide.llm.overlaps import overlaps
 from rxtide.llm.salting import group_sizes, salted_join
 from tests.helpers import values
 from tests.llm.helpers import ODD_TEXTS, documents, long_text, with_clashing_columns, words_of
@@ -36,10 +37,11 @@ def smallest_reachable(nodes, links):
 
 
 def assert_grouped_right(grouped, texts):
-    sets = list(map(shingles, texts))
+    numbers = {}
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text)} for text in texts]
     pairs = combinations([place for place, own in enumerate(sets) if own], 2)
-    overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in pairs)
-    links = [(one, other) for one, other, n in overlaps if 100 * n >= 75 * (len(sets[one]) + len(sets[other]) - n)]
+    common = ((one, other, len(sets[one] & sets[other])) for one, other in pairs)
+    links = [(one, other) for one, other, n in common if 100 * n >= 75 * (len(sets[one]) + len(sets[other]) - n)]
     components = smallest_reachable(range(len(texts)), links)
     expected = [(len(own), components[place], components[place] == place) for place, own in enumerate(sets)]
     assert values(grouped, "n_shingles", "component_id", "kept", by="doc_id") == expected
@@ -70,6 +72,30 @@ def test_crowded_buckets_lose_no_link(spark_at_scale, monkeypatch):
     assert_grouped_right(find_near_duplicates(documents(spark_at_scale, texts)), texts)
 
 
+def test_the_pages_of_one_template_visit_at_most_two_tiles_and_lose_no_link(spark, monkeypatch):
+    shipped, link_tile, draw = spark.sparkContext.accumulator(0), near_dedup._link_tile, random.Random(8)
+    monkeypatch.setattr(near_dedup, "_link_tile", lambda tile, *rest: shipped.add(len(tile)) or link_tile(tile, *rest))
+
+    def page():
+        words = run_of(0, 200).split()
+        for place in draw.sample(range(200), 6):
+            words[place] = f"other{draw.randrange(20)}"
+        return " ".join(words)
+
+    texts = [page() for _ in range(2000)]
+    assert_grouped_right(find_near_duplicates(documents(spark, texts)), texts)
+    assert 1000 < shipped.value <= 2 * len(texts)
+
+
+def test_overlaps_equal_intersecting_every_pair():
+    draw = random.Random(4)
+    sets = [set(), *({*draw.sample(range(30), 20), *draw.sample(range(900), draw.randrange(40))} for _ in range(199))]
+    listed = pa.array(map(list, sets), pa.list_(pa.int64()))
+    for probes, targets in ((range(200), range(200)), (range(90), range(90, 200)), (range(3), ())):
+        found = overlaps(listed, np.array(probes, int), np.array(targets, int))
+        assert list(map(list, found)) == [[len(sets[probe] & sets[target]) for target in targets] for probe in probes]
+
+
 def test_links_that_no_hub_takes_part_in_are_found(spark):
     one_bucket = MinHash(bands=1, band_size=1)
     variants = [f"{run_of(0, 50)} {run_of(100 * n, 100 * n + 30)}{end}" for n in range(1, 12) for end in ("", " x")]
