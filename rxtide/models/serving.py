@@ -27,7 +27,7 @@ from rxtide.operators.request_features import (
 from rxtide.operators.series import series_sales, with_history
 from rxtide.schema import LABEL, ROW_ID, SERIES
 from rxtide.sources.files import extent
-from rxtide.sources.tables import read_sales, table_path
+from rxtide.sources.tables import read_sales, sales_path
 from rxtide.workspace import join_path, stage
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ class LiveSales:
     """The sales that a long-running service takes history from. They are opened again whenever their files change."""
 
     def __init__(self, spark: SparkSession, source: str) -> None:
-        self.spark, self.path = spark, table_path(source, "pharmacy_sales")
+        self.spark, self.path = spark, sales_path(spark, source)
         self._cleaned = lru_cache(1)(self._clean)
 
     def history_for(self, requests: DataFrame) -> DataFrame:

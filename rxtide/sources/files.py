@@ -38,6 +38,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(place)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, place = locate(spark, path)
+    return system.isFile(place)
+
+
 def list_files(spark: SparkSession, folder: str, except_in: str | None = None) -> list[StoredFile]:
     """Every file in and below a folder, whatever its name or size, by name. A folder that is absent has none."""
     system, root = locate(spark, folder)

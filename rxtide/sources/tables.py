@@ -10,16 +10,20 @@ from pyspark.sql.types import StructType
 from rxtide.functions.core import finite
 from rxtide.functions.text import parse_as, unless_missing
 from rxtide.schema import ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
+from rxtide.sources.files import is_file
 from rxtide.sources.order import in_load_order, with_place_in_table
 from rxtide.workspace import join_path, small_table
 
-CSV_ENDINGS = (".csv", ".csv.gz", ".csv.bz2", ".txt")
-
 
 def table_path(source: str, table: str) -> str:
     """``source`` itself if it names a Parquet or CSV table, else the table's place in the folder ``source``."""
     source = join_path(source)
-    return source if source.endswith(".parquet") or _is_csv(source) else join_path(source, f"{table}.parquet")
+    return source if source.lower().endswith((".parquet", ".csv")) else join_path(source, f"{table}.parquet")
+
+
+def sales_path(spark: SparkSession, source: str) -> str:
+    """As ``table_path``, but a single file is the sales table whatever its name."""
+    return str(source) if is_file(spark, source) else table_path(source, "pharmacy_sales")
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -28,14 +32,14 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, source: str) -> DataFrame:
-    """The sales history from Parquet or from CSV with a header.
+    """The sales history from a ``.parquet`` table, or from any other file as CSV with a header.
 
     Columns that the table lacks stay absent, so that jobs can warn of them and skip what depends on them. A table
     without ``row_id`` is staged once and numbered by the names of its files and the order within them. One that
     was loaded from the outlets' files comes in order of file and line, in whatever order those arrived.
     """
-    path = table_path(source, "pharmacy_sales")
-    is_csv = _is_csv(path)
+    path = sales_path(spark, source)
+    is_csv = not path.lower().endswith(".parquet")
     stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
     stored = in_load_order(stored) if ROW_ID in stored.columns else with_place_in_table(stored, ROW_ID)
     renames = {SOURCE_NAMES[name]: name for name in SALES_TYPES if SOURCE_NAMES[name] in stored.columns}
@@ -86,7 +90,3 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], within: Column |
     fresh = rows if stored is None else rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     fresh.select(*rows.columns).write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def _is_csv(path: str) -> bool:
-    return path.lower().endswith(CSV_ENDINGS)

@@ -22,8 +22,9 @@ def export(file_id, *lines):
     return [{"file_id": file_id, "line_no": number, "line_text": text} for number, text in enumerate(lines, start=1)]
 
 
-def test_csv_sales_are_typed_by_name_and_numbered_in_order(spark, tmp_path):
-    path = tmp_path / "sales.CSV"
+@pytest.mark.parametrize("name", ["sales.csv", "SALES.CSV", "sales of may"])
+def test_csv_sales_are_typed_by_name_and_numbered_in_order(spark, tmp_path, name):
+    path = tmp_path / name
     lines = [
         f"Unnamed: 0,{HEADER},Supply_Chain_Delay",
         '0,A,"Lake, ""North""",2024-05-01,12.0,NA,None',
