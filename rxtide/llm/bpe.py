@@ -155,7 +155,11 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> Dat
 
 
 def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
-    """The columns of ``encode`` and the ``decoded_bytes`` of its ids, with one Python worker per task and not two."""
+    """The columns of ``encode`` and the ``decoded_bytes`` of its ids, with one Python worker per task and not two.
+
+    A null or empty text has no ids and no bytes, and a long one is taken whole. Every row is treated on its own, so
+    repeated rows stay repeated and an empty table stays empty. Columns of the same names are replaced.
+    """
 
     def kernel(texts: pa.Array) -> dict[str, pa.Array]:
         encoded = _encode_block(codec, texts)

@@ -70,6 +70,14 @@ def test_odd_rows_make_the_round_trip(spark, ranked_codec, by_tiktoken):
     assert bpe.decode(bpe.encode(documents(spark, []), ranked_codec), ranked_codec).collect() == []
 
 
+def test_odd_rows_make_the_round_trip_in_one_step(spark, ranked_codec, by_tiktoken):
+    texts = [*ODD_TEXTS, long_text()]
+    both = bpe.round_trip(with_clashing_columns(documents(spark, texts), "token_ids", "decoded_bytes"), ranked_codec)
+    expected = [(by_tiktoken(text or ""), (text or "").encode()) for text in texts]
+    assert values(both, "token_ids", "decoded_bytes", by="doc_id") == expected
+    assert bpe.round_trip(documents(spark, []), ranked_codec).collect() == []
+
+
 def test_decoding_keeps_the_bytes_of_a_split_character(spark, codec, by_tiktoken):
     ids = by_tiktoken("a😀")
     lists = [ids, ids[:-1], ids[-1:], None, [None, -1, 10**6], [50256]]

@@ -48,9 +48,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path, tokenizer_
     planted = {
         "toxicity": [f"blorptard {prose(500, 300)}"],
         "quality_rules": [None, "", "far too short", prose(501, 12) * 9],
-        "exact_dedup": [prose(502, 60)],
-        "clean": [prose(502, 60), prose(503, 5000)],
-        "near_dedup": [prose(502, 63), prose(503, 4500)],
+        "exact_dedup": [prose(502, 60), prose(503, 250_000)],
+        "clean": [prose(502, 60), prose(503, 250_000)],
+        "near_dedup": [prose(502, 63), prose(503, 225_000)],
     }
     kinds = ["clean" if n % 4 else "toxicity" for n in range(160)] + [kind for kind in planted for _ in planted[kind]]
     table = documents_table([*labelled, *(text for texts in planted.values() for text in texts)])
