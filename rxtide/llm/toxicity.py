@@ -107,11 +107,12 @@ def with_verdict(scored: DataFrame, thresholds: Lookup) -> DataFrame:
 
 def _out_of_fold_scores(classes: list[pa.Array], settings: CnnSettings) -> dict[int, float]:
     """Deal the sample into folds by the hash of its texts, and score each fold with a network trained on the others."""
-    texts, scores = pa.concat_arrays([own.cast(pa.large_string()) for own in classes]), {}
+    scores, folds = {}, [hash_texts(own) % CALIBRATION_FOLDS for own in classes]
     for fold in range(CALIBRATION_FOLDS):
-        network = train_cnn(*(own.filter(hash_texts(own) % CALIBRATION_FOLDS != fold) for own in classes), settings)
-        for block in blocks(texts.filter(hash_texts(texts) % CALIBRATION_FOLDS == fold)):
-            scores.update(zip(hash_texts(block).tolist(), network.probabilities(block).tolist()))
+        network = train_cnn(*(own.filter(dealt != fold) for own, dealt in zip(classes, folds)), settings)
+        for own, dealt in zip(classes, folds):
+            for block in blocks(own.filter(dealt == fold)):
+                scores.update(zip(hash_texts(block).tolist(), network.probabilities(block).tolist()))
     return scores
 
 
