@@ -44,7 +44,7 @@ def with_fields(rows: DataFrame, value: Column, kernel: Kernel, fields: str, siz
         for batch in batches:
             for block in blocks(batch, size):
                 yield run_kernel(block)
-                _release_memory()
+                release_memory()
 
     # Unpacking with a generator keeps the optimizer from copying the call into later filters.
     result = f"result_{uuid.uuid4().hex}"
@@ -76,7 +76,7 @@ def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. A worker serves many kernels, and would else keep the peaks of them all."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

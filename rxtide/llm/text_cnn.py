@@ -24,6 +24,8 @@ WORD_DROPOUT = 0.25
 NEGATIVE_DECAY = 0.99
 # Where AdaGrad's sums of squared slopes start.
 DAMPING = 1e-3
+# Training shares its machine with Spark's driver. Small blocks keep down what it needs beside the sample and the model.
+TRAINING_BLOCK_BYTES = 1 << 17
 
 
 class CnnSettings(NamedTuple):
@@ -135,6 +137,7 @@ def train_cnn(negatives: pa.Array | None, positives: pa.Array | None, settings:
         bucket_slopes *= learnable[buckets, None]
         bucket_squares[buckets] += (bucket_slopes**2).sum(axis=1)
         model.embeddings[buckets] -= settings.learning_rate * bucket_slopes / np.sqrt(bucket_squares[buckets, None])
+    examples.clear()
     return replace(model, embeddings=model.embeddings.astype(np.float16))
 
 
@@ -179,7 +182,7 @@ def _hashed_words(texts: pa.Array, n_buckets: int) -> tuple[Tokens, np.ndarray]:
 
 def _padded_buckets(texts: pa.Array, settings: CnnSettings) -> list[np.ndarray]:
     examples = []
-    for block in blocks(texts):
+    for block in blocks(texts, TRAINING_BLOCK_BYTES):
         words, buckets = _hashed_words(block, settings.buckets)
         padded, bounds = words.spaced(buckets[words.codes], max(settings.widths))
         examples += np.split(padded, bounds[1:-1])
@@ -192,7 +195,8 @@ def _initial_model(in_use: np.ndarray, settings: CnnSettings, random: np.random.
     Each further maximum starts with half the weight of the one before.
     """
     taps, n_filters, _ = in_use.shape
-    embeddings = 0.05 * random.standard_normal((settings.buckets, settings.dimensions), np.float32)
+    embeddings = random.standard_normal((settings.buckets, settings.dimensions), np.float32)
+    embeddings *= 0.05
     embeddings[0] = 0
     filters = 0.3 * random.standard_normal((taps, n_filters, settings.dimensions), np.float32)
     filters[:, :, :1] += 1 / in_use.sum(axis=0)

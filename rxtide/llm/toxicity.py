@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import or_default
-from rxtide.llm.blocks import blocks, whole_text, with_fields
+from rxtide.llm.blocks import blocks, release_memory, whole_text, with_fields
 from rxtide.llm.sampling import SampleBound, sample_texts
 from rxtide.llm.text import hash_texts
-from rxtide.llm.text_cnn import CnnSettings, TextCnn, train_cnn
+from rxtide.llm.text_cnn import TRAINING_BLOCK_BYTES, CnnSettings, TextCnn, train_cnn
 from rxtide.operators.joins import Lookup
 from rxtide.workspace import materialize
 
@@ -50,8 +50,7 @@ def fit_toxicity(
     classes = [sample.get(label, pa.array([], pa.string())) for label in ("0", "1")]
     if not all(classes):
         log.warning("There are %d clean and %d toxic texts to learn from, so nothing is toxic", *map(len, classes))
-    out_of_fold = _out_of_fold_scores(classes, settings)
-    return ToxicityModel(train_cnn(*classes, settings), out_of_fold)
+    return _cross_fit(classes, settings)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -105,14 +104,25 @@ def with_verdict(scored: DataFrame, thresholds: Lookup) -> DataFrame:
     return thresholds.attach(scored).withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 
 
-def _out_of_fold_scores(classes: list[pa.Array], settings: CnnSettings) -> dict[int, float]:
-    """Deal the sample into folds by the hash of its texts, and score each fold with a network trained on the others."""
-    scores, folds = {}, [hash_texts(own) % CALIBRATION_FOLDS for own in classes]
+def _cross_fit(classes: list[pa.Array], settings: CnnSettings) -> ToxicityModel:
+    """One network at a time, with its memory handed back before the next, so that all need no more than one."""
+    out_of_fold = {}
     for fold in range(CALIBRATION_FOLDS):
-        network = train_cnn(*(own.filter(dealt != fold) for own, dealt in zip(classes, folds)), settings)
-        for own, dealt in zip(classes, folds):
-            for block in blocks(own.filter(dealt == fold)):
-                scores.update(zip(hash_texts(block).tolist(), network.probabilities(block).tolist()))
+        release_memory()
+        out_of_fold |= _fold_scores(classes, fold, settings)
+    release_memory()
+    network = train_cnn(*classes, settings)
+    release_memory()
+    return ToxicityModel(network, out_of_fold)
+
+
+def _fold_scores(classes: list[pa.Array], fold: int, settings: CnnSettings) -> dict[int, float]:
+    """The scores of the texts whose hash deals them into ``fold``, from a network that is trained on the others."""
+    held_out = [hash_texts(own) % CALIBRATION_FOLDS == fold for own in classes]
+    network, scores = train_cnn(*(own.filter(~held) for own, held in zip(classes, held_out)), settings), {}
+    for own, held in zip(classes, held_out):
+        for block in blocks(own.filter(held), TRAINING_BLOCK_BYTES):
+            scores.update(zip(hash_texts(block).tolist(), network.probabilities(block).tolist()))
     return scores
 
 
