@@ -2,9 +2,9 @@
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but the last return the
 rows that stay, with the columns of ``documents``; further columns are left behind. Repeated rows pass the filters alike
-and become one in exact deduplication, and an empty table stays empty throughout. Every stage takes a text whole, however
-long. For the sequences' ids themselves, give the documents that stay to ``cut_pieces``, ``pack`` and ``assemble`` in
-``rxtide.llm.packing``.
+and become one in exact deduplication, and an empty table stays empty throughout. Every stage takes a text whole,
+however long. For the sequences' ids themselves, give the documents that stay to ``cut_pieces``, ``pack`` and
+``assemble`` in ``rxtide.llm.packing``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
