@@ -78,9 +78,7 @@ class LevelSums:
 
     def effects(self, fit: AbsorbedFit) -> DataFrame:
         """Each level with its mean residual."""
-        factors = constant(fit.residual_factors.tolist(), "array<double>")
-        summed = F.aggregate("entries", F.lit(0.0), lambda so_far, sums: so_far + factors[sums["slot"]] * sums["total"])
-        return self.table.select(self.code, summed / F.col("size"))
+        return self.table.select(self.code, weighted_sum("entries", fit.residual_factors) / F.col("size"))
 
     def between_levels(self, width: int) -> Moments:
         """The moments that the rows would have if each were replaced by the mean of its level."""
@@ -95,5 +93,11 @@ class LevelSums:
         return sum_products(self.table.select(F.lit(0).alias(PART), "entries"), width, products)[0]
 
 
+def weighted_sum(entries: str, factors: np.ndarray) -> Column:
+    """The sum of some sparse entries, each times the factor of its slot."""
+    by_slot = constant(factors.tolist(), "array<double>")
+    return F.aggregate(entries, F.lit(0.0), lambda so_far, sums: so_far + by_slot[sums["slot"]] * sums["total"])
+
+
 def _entry(slot: Column, total: Column) -> Column:
     return record(slot=slot, total=total.cast("double"))

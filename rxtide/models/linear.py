@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, or_default
@@ -67,13 +67,12 @@ class LinearModel(Stage):
 def fit_linear(design: DataFrame, inputs: Inputs) -> LinearModel:
     """Ordinary least squares. Several absorbed categories take turns until the error settles, or else it raises."""
     spark, sizes = design.sparkSession, inputs.categorical
-    absorbed = [code for code in map(code_column, absorbed_columns(spark)) if code in sizes]
-    others = Inputs(inputs.numeric, {code: size for code, size in sizes.items() if code not in absorbed})
-    if not absorbed and _is_wide(design, inputs):
+    absorbed, others = split_absorbed(spark, inputs)
+    if not absorbed and is_wide(spark, inputs):
         return LinearModel.of(inputs, *fit_sparse(design, inputs)[:2])
     if not absorbed:
         return fit_ridge(design, inputs, penalty=0.0)
-    if len(absorbed) == 1 and sum(sizes.values()) <= MAX_INDICATORS.of(spark) and not _is_wide(design, inputs):
+    if len(absorbed) == 1 and sum(sizes.values()) <= MAX_INDICATORS.of(spark) and not is_wide(spark, inputs):
         return _fit_in_one_pass(design, others, absorbed[0], sizes[absorbed[0]])
     model, error = LinearModel(0.0, {}), np.inf
     for _ in range(MAX_SWEEPS):
@@ -96,8 +95,16 @@ def solve(moments: Moments, inputs: Inputs, penalty: float = 0.0) -> LinearModel
     return LinearModel.of(inputs, moments.intercept(weights), weights)
 
 
-def _is_wide(design: DataFrame, inputs: Inputs) -> bool:
-    return sum(inputs.categorical.values()) > MAX_EQUATIONS.of(design.sparkSession)
+def split_absorbed(spark: SparkSession, inputs: Inputs) -> tuple[list[str], Inputs]:
+    """The codes that the session has linear models absorb, and the other inputs."""
+    sizes = inputs.categorical
+    absorbed = [code for code in map(code_column, absorbed_columns(spark)) if code in sizes]
+    return absorbed, Inputs(inputs.numeric, {code: size for code, size in sizes.items() if code not in absorbed})
+
+
+def is_wide(spark: SparkSession, inputs: Inputs) -> bool:
+    """Whether there are too many levels to write their equations out."""
+    return sum(inputs.categorical.values()) > MAX_EQUATIONS.of(spark)
 
 
 def _fit_in_one_pass(design: DataFrame, inputs: Inputs, code: str, n_levels: int) -> LinearModel:
@@ -114,7 +121,7 @@ def _fit_absorbing(
     """The best model, and its squared error, with the category ``code`` absorbed and the ``known`` effects fixed."""
     offsets = LinearModel(0.0, {}, absorbed=known)
     rows = offsets.look_up(design).withColumn(LABEL, F.col(LABEL) - offsets.score())
-    if _is_wide(design, inputs):
+    if is_wide(design.sparkSession, inputs):
         levels = LevelSums.of(rows, inputs, code)
         fit = fit_sparse(rows, inputs, levels)
     else:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Learner
-from rxtide.models.evaluation import FOLD, FOLDS, IS_TEST, grade, regression_metrics
-from rxtide.models.linear import solve
+from rxtide.models.evaluation import FOLD, FOLD_NUMBERS, IS_TEST, grade, regression_metrics
+from rxtide.models.folds import FoldSums
+from rxtide.models.linear import fit_linear, solve
 from rxtide.models.moments import Moments, all_but, moments_by
 from rxtide.models.splits import PartTotals
 from rxtide.operators.cleaning import present
@@ -23,7 +24,6 @@ from rxtide.workspace import small_table, stage
 log = logging.getLogger(__name__)
 
 KEPT = (ROW_ID, LABEL, IS_TEST, FOLD)
-FOLD_NUMBERS = range(1, FOLDS + 1)
 LEADERBOARD_TYPES = {
     "model": "string",
     "total_rows": "bigint",
@@ -149,6 +149,11 @@ class Splits:
         by_fold = concurrently(self.rows.sparkSession, [partial(score, fold) for fold in FOLD_NUMBERS])
         return {name: [scores[name] for scores in by_fold] for name in learners}
 
+    def linear_scores(self) -> list[float]:
+        """What ``cross_validate`` gives for ``fit_linear``; where it can, from sums that all folds share."""
+        sums = FoldSums.of(self.rows, self.totals.encoder(F.lit(True), self.encoding))
+        return sums.scores() if sums else self.cross_validate({"linear": fit_linear})["linear"]
+
 
 def compare(
     rows: DataFrame,

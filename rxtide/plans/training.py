@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from rxtide.functions.demand import rule_based_demand
 from rxtide.models import datasets, evaluation, importance, kernel, linear, training, trees
 from rxtide.models.base import PREDICTION, Learner
-from rxtide.models.evaluation import FOLDS, with_contiguous_folds, with_random_folds, with_test_split
+from rxtide.models.evaluation import FOLD_NUMBERS, FOLDS, with_contiguous_folds, with_random_folds, with_test_split
 from rxtide.models.moments import moments_of
 from rxtide.models.serving import MAIN_MODEL
 from rxtide.models.store import ModelStore
-from rxtide.models.training import FOLD_NUMBERS, Experiment, LinearFolds
+from rxtide.models.training import Experiment, LinearFolds
 from rxtide.operators import features
 from rxtide.operators.cleaning import check_columns, complete, has_columns, impute_median, require_rows
 from rxtide.operators.demand_factors import season_category_matrix

@@ -32,6 +32,18 @@ def weights_of(model):
     return [regressor.intercept, *regressor.weights.values(), *listed]
 
 
+def counted(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    scanned = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), scanned
+
+
 def test_conjugate_gradients_give_the_shortest_solution():
     draw = np.random.default_rng(0)
     factor = draw.standard_normal((30, 12))
@@ -101,15 +113,53 @@ def test_an_encoder_from_totals_equals_one_fitted_to_its_rows(spark, awkward_sou
 
 
 def test_the_encoders_of_all_splits_take_one_scan(spark, awkward_source):
-    scanned = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            scanned.add(batch.num_rows)
-            yield batch
-
     rows = with_random_folds(with_test_split(wide_rows(read_sales(spark, awkward_source))))
-    splits = Splits.of(rows.mapInArrow(counting, rows.schema), COLLINEAR, "onehot")
+    watched, scanned = counted(rows)
+    splits = Splits.of(watched, COLLINEAR, "onehot")
     for fold in (None, 1, 2, 3, 4, 5):
         splits.experiment(fold)
     assert scanned.value == rows.count()
+
+
+def assert_scores_equal_refitting(splits):
+    refitted = splits.cross_validate({"linear": linear.fit_linear})["linear"]
+    np.testing.assert_allclose(splits.linear_scores(), refitted, rtol=1e-6, atol=1e-6)
+
+
+def test_fold_scores_from_shared_sums_equal_fitting_every_fold(any_spark, awkward_source):
+    rows = with_random_folds(wide_rows(read_sales(any_spark, awkward_source)))
+    assert_scores_equal_refitting(Splits.of(rows, datasets.WIDE, "onehot"))
+
+
+@pytest.mark.parametrize(("absorbed", "missing"), [("pharmacy_name", None), ("pharmacy_name", 3.0), ("", None)])
+def test_shared_sums_with_null_levels_an_empty_fold_and_values_of_one_fold_only(spark, absorbed, missing):
+    session, fold = spark.newSession(), F.col("fold")
+    session.conf.set(ABSORBED_SETTING, absorbed)
+    drug, pharmacy = level(5, 1) * F.when(fold == 1, 2).otherwise(1), level(7, 2) * F.when(fold == 2, 2).otherwise(1)
+    columns = {
+        "drug_id": F.when(drug > 0, drug.cast("string")),
+        "pharmacy_name": F.when(pharmacy > 0, pharmacy.cast("string")),
+        "x": F.when(level(4, 3) > 0, level(50, 4) + 10 * fold),
+        "given_once": F.when(fold == 3, level(9, 5)),
+        "varying_once": F.when(fold == 4, level(9, 6)).otherwise(1),
+        "units_sold": drug * drug + 3 * pharmacy + level(50, 4) + level(9, 7),
+    }
+    rows = session.range(600, numPartitions=2).toDF("row_id").withColumn("fold", (level(4, 0) + 1).cast("int"))
+    means = {"drug_mean": ["drug_id"], "pharmacy_mean": ["pharmacy_name"]}
+    numeric = ["x", "given_once", "varying_once", *means]
+    features = FeatureSet("test", numeric, ["drug_id", "pharmacy_name"], means, missing)
+    assert_scores_equal_refitting(Splits.of(rows.withColumns(columns), features, "onehot"))
+
+
+def test_folds_are_fitted_one_by_one_where_sums_cannot_serve(spark, awkward_source):
+    rows = with_random_folds(wide_rows(read_sales(spark, awkward_source)))
+    assert_scores_equal_refitting(Splits.of(rows, COLLINEAR, "label"))
+
+
+def test_the_fits_and_errors_of_all_folds_take_three_scans(spark, awkward_source):
+    rows = with_random_folds(wide_rows(read_sales(spark, awkward_source)))
+    watched, scanned = counted(rows)
+    splits = Splits.of(watched, COLLINEAR, "onehot")
+    scanned.value = 0
+    assert len(splits.linear_scores()) == 5
+    assert scanned.value <= 3 * rows.count()
