@@ -11,12 +11,11 @@ from rxtide.domain import TRAINING
 from rxtide.functions.seasons import drug_category
 from rxtide.models import datasets
 from rxtide.models.base import DemandModel
+from rxtide.models.history import SalesHistory
 from rxtide.models.linear import fit_linear
 from rxtide.models.store import ModelStore, SavedModel
 from rxtide.models.training import Experiment
-from rxtide.operators.cleaning import check_columns, clean, complete, present, select_or_null
-from rxtide.operators.features import with_turnover
-from rxtide.operators.joins import Lookup
+from rxtide.operators.cleaning import check_columns, clean, present, select_or_null
 from rxtide.operators.request_features import (
     SERIES_HISTORY,
     daily_history,
@@ -24,11 +23,11 @@ from rxtide.operators.request_features import (
     with_request_features,
     with_series_history,
 )
-from rxtide.operators.series import series_sales, with_history
+from rxtide.operators.series import series_sales
 from rxtide.schema import LABEL, ROW_ID, SERIES
 from rxtide.sources.files import extent
 from rxtide.sources.tables import read_sales, sales_path
-from rxtide.workspace import join_path, stage
+from rxtide.workspace import join_path
 
 log = logging.getLogger(__name__)
 
@@ -65,19 +64,17 @@ class LiveSales:
 
     def __init__(self, spark: SparkSession, source: str) -> None:
         self.spark, self.path = spark, sales_path(spark, source)
-        self._cleaned = lru_cache(1)(self._clean)
+        self._opened = lru_cache(1)(self._open)
 
     def history_for(self, requests: DataFrame) -> DataFrame:
-        """The ``daily_history`` of just the series that the requests name. Other sales get no further than the scan."""
-        asked = Lookup.of(complete(requests, *SERIES).select(*SERIES).distinct(), SERIES)
-        sales = stage(asked.match(self._cleaned(extent(self.spark, self.path)), "left_semi"))
-        return daily_history(with_history(with_turnover(sales)))
+        """The ``daily_history`` of just the series that the requests name, from the sales as they are now."""
+        return self._opened(extent(self.spark, self.path)).asked_by(requests)
 
-    def _clean(self, _extent: object) -> DataFrame:
+    def _open(self, _extent: object) -> SalesHistory:
         """The series' sales, with missing stock filled as in training. Another ``_extent`` calls for another median."""
         sales = check_columns(read_sales(self.spark, self.path))
         needed = select_or_null(sales, ROW_ID, *SERIES, "sale_date", LABEL, *present(sales, ["available_stock"]))
-        return series_sales(clean(needed))
+        return SalesHistory(series_sales(clean(needed)))
 
 
 def needs_history(model: DemandModel) -> bool:

@@ -14,7 +14,7 @@ from rxtide.models.training import Experiment, Splits
 from rxtide.operators.features import wide_rows
 from rxtide.session import ABSORBED_SETTING, MAX_BROADCAST_BYTES, MAX_EQUATIONS
 from rxtide.sources.tables import read_sales
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, counted, values
 
 # The drug's mean is collinear with its indicators, so many weights fit these features equally well.
 COLLINEAR = FeatureSet(
@@ -32,18 +32,6 @@ def weights_of(model):
     return [regressor.intercept, *regressor.weights.values(), *listed]
 
 
-def counted(rows):
-    """The same rows, and a counter of how many of them have been read."""
-    scanned = rows.sparkSession.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            scanned.add(batch.num_rows)
-            yield batch
-
-    return rows.mapInArrow(counting, rows.schema), scanned
-
-
 def test_conjugate_gradients_give_the_shortest_solution():
     draw = np.random.default_rng(0)
     factor = draw.standard_normal((30, 12))
