@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rxtide.llm import jobs, language, text_cnn, toxicity
@@ -30,6 +31,7 @@ from tests.llm.helpers import (
 
 SMALL_CNN = text_cnn.CnnSettings(buckets=1 << 14, steps=300)
 LABELS = "doc_id bigint, toxic int"
+MIXED_TEXTS = ["One", "", "Two  WORDS!", "12 ?", " é-ü, 漢字 x", prose(1, 60, "de"), prose(2, 200, "fr"), "a"]
 
 
 def with_phrases(seed, *phrases):
@@ -39,6 +41,10 @@ def with_phrases(seed, *phrases):
     return " ".join(words)
 
 
+def letter_runs(text):
+    return "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+
+
 def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
@@ -103,6 +109,28 @@ def test_pooling_equals_sorting_each_text_alone():
     assert pooled == pytest.approx(np.array([pooled_by_sorting(model, example) for example in examples]), abs=1e-4)
 
 
+def test_scores_equal_a_forward_pass_word_by_word():
+    draw = np.random.default_rng(2)
+    model = text_cnn.TextCnn(*(draw.standard_normal(shape) / 3 for shape in ((99, 4), (3, 5, 4), 5, (3, 5), 1)))
+    model.embeddings[0] = 0
+
+    def vector(word):
+        forms = [word, *(word[:size] for size in text_cnn.STEM_LETTERS)]
+        hashes = [xxhash.xxh3_64_intdigest(form.encode()) + number for number, form in enumerate(forms)]
+        return sum(model.embeddings[1 + hashed % 98] for hashed in hashes)
+
+    def probability(text):
+        vectors, log_odds = dict(enumerate(map(vector, letter_runs(text)))), model.bias[0]
+        for number, bias in enumerate(model.filter_biases):
+            taps, ends = list(enumerate(model.filters[:, number])), range(len(vectors) + 5)
+            responses = [sum(tap @ vectors.get(end - back, np.zeros(4)) for back, tap in taps) for end in ends]
+            strongest = zip(model.weights[:, number], sorted(responses, reverse=True))
+            log_odds += sum(weight * max(response + bias, 0) for weight, response in strongest)
+        return 1 / (1 + np.exp(-log_odds))
+
+    assert model.probabilities(pa.array(MIXED_TEXTS)) == pytest.approx(list(map(probability, MIXED_TEXTS)), abs=1e-5)
+
+
 def test_pooling_tells_one_doubtful_word_from_several():
     once = pa.array([with_phrases(seed, "mud") for seed in range(400)])
     thrice = pa.array([with_phrases(seed, "mud", "mud", "mud") for seed in range(400, 800)])
@@ -233,6 +261,41 @@ def test_languages_are_told_apart_within_their_families(spark):
     assert all(score == 0 if lang == "und" else 0.25 < score <= 1 for lang, score in zip(predicted, scores))
 
 
+def test_features_equal_counting_every_ngram():
+    def bucket(ngram):
+        hashed = 0
+        for letter in reversed(ngram):
+            hashed = (hashed ^ ord(letter)) * int(language.HASH_BASE) % 2**32
+        return hashed >> (32 - language.BUCKET_BITS)
+
+    found = language.ngram_features(pa.array(MIXED_TEXTS))
+    for text, start, stop in zip(MIXED_TEXTS, found.bounds, found.bounds[1:]):
+        spaced, sizes = " ".join(["", *letter_runs(text), ""]), range(1, language.LONGEST_NGRAM + 1)
+        # The space before the first word is part of longer n-grams, but is not one itself.
+        ends = range(2, len(spaced) + 1)
+        counts = Counter(bucket(spaced[end - size : end]) for size in sizes for end in ends if size <= end)
+        expected = {key: (count / counts.total()) ** 0.5 for key, count in counts.items()}
+        assert dict(zip(found.buckets[start:stop].tolist(), found.values[start:stop])) == pytest.approx(expected)
+
+
+def test_a_machine_comes_close_to_the_least_hinge_loss():
+    texts = [prose(seed, 1 + seed % 6, lang) for lang in ("es", "fr") for seed in range(60)]
+    found, signs = language.ngram_features(pa.array(texts)), np.repeat([1, -1], 60)
+    examples = list(zip(np.split(found.buckets, found.bounds[1:-1]), np.split(found.values, found.bounds[1:-1])))
+    (weights,) = language.OneVersusOne.fit({"es": examples[:60], "fr": examples[60:]}).weights
+    signed = np.zeros((len(texts), len(weights)))
+    for row, sign, (buckets, shares) in zip(signed, signs, examples):
+        row[buckets] = sign * shares
+    loss = weights @ weights / 2 + language.ERROR_COST * np.maximum(1 - signed @ weights, 0).sum()
+
+    # Any feasible point of the dual problem bounds the least loss from below.
+    products, multipliers = signed @ signed.T, np.zeros(len(texts))
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers + (1 - products @ multipliers) / len(texts), 0, language.ERROR_COST)
+    bound = multipliers.sum() - multipliers @ products @ multipliers / 2
+    assert bound <= loss <= 1.02 * bound
+
+
 def test_features_do_not_depend_on_the_neighbours_in_a_block():
     texts = ["", " Ab, c", "!", "d", "é  f ", "d"]
     together = language.ngram_features(pa.array(texts))
