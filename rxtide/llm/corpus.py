@@ -1,11 +1,15 @@
-"""The inputs of the corpus jobs: tables in a source folder, and vocabulary files."""
+"""The inputs of the corpus jobs: tables in a source folder, the user's own lists, and vocabulary files."""
 
 import os
+from collections.abc import Mapping
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rxtide.llm.sampling import held_out
+from rxtide.operators.joins import Lookup
+from rxtide.session import MAX_BROADCAST_BYTES
 from rxtide.sources.tables import table_path
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -21,6 +25,21 @@ def training_labels(spark: SparkSession, source: str) -> DataFrame:
     return read_corpus_table(spark, source, "labels").where(~held_out())
 
 
+def read_list(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The columns ``types`` of a ``.parquet`` table, or of any other as CSV with a header."""
+    is_parquet = str(path).rstrip("/").lower().endswith(".parquet")
+    listed = spark.read.parquet(path) if is_parquet else spark.read.csv(path, header=True, escape='"')
+    return listed.select(*[F.col(name).cast(kind) for name, kind in types.items()])
+
+
+def collect_list(spark: SparkSession, path: str, types: Mapping[str, str]) -> list[Row]:
+    """The distinct rows of a list that every worker must hold, in order. One too large to broadcast is an error."""
+    listed = Lookup.of(read_list(spark, path, types).distinct(), list(types))
+    if not listed.is_small:
+        raise ValueError(f"{path} holds {listed.size_bytes} bytes, more than {MAX_BROADCAST_BYTES.setting} allows.")
+    return listed.table.orderBy(*types).collect()
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
     """A file in ``folder``, by default ``$TOKENIZER_DIR``. Only the process that submits the job needs to see it."""
     folder = folder or os.environ.get(TOKENIZER_DIR_VARIABLE)

@@ -18,7 +18,7 @@ from rxtide.llm import (
     toxicity,
     url_filter,
 )
-from rxtide.llm.corpus import read_corpus_table, training_labels, vocabulary_file
+from rxtide.llm.corpus import collect_list, read_corpus_table, read_list, training_labels, vocabulary_file
 from rxtide.llm.manifest import FANOUT, Manifest
 from rxtide.llm.sampling import SampleBound, held_out
 from rxtide.llm.url_filter import ALLOW, BLOCK, Rule
@@ -33,6 +33,8 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+RULE_TYPES = {"verdict": "string", "host": "string", "path": "string"}
+TERM_TYPES = {"term": "string", "weight": "int"}
 
 
 def tokenize_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -96,9 +98,20 @@ def format_conversations(spark: SparkSession, source: str, learn_to_stop: bool =
     return chat.format_conversations(turns, chat.chatml(learn_to_stop=learn_to_stop))
 
 
-def judge_urls(spark: SparkSession, source: str) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL, or else by the terms in the URL."""
-    judged = url_filter.judge_urls(read_corpus_table(spark, source, "pages"), URL_RULES)
+def judge_urls(spark: SparkSession, source: str, rules: str | None = None, terms: str | None = None) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL, or else by the terms in the URL.
+
+    ``rules`` is a CSV or Parquet table of any size with ``verdict``, ``host`` and ``path``; it replaces the five
+    example rules. ``terms`` is one with ``term`` and ``weight``, where a term without weight is strict; it replaces the
+    built-in terms.
+    """
+    vocabulary = None
+    if terms is not None:
+        listed = [(term.lower(), weight) for term, weight in collect_list(spark, terms, TERM_TYPES) if term]
+        soft = {term: weight for term, weight in listed if weight is not None}
+        vocabulary = url_filter.UrlVocabulary([term for term, weight in listed if weight is None], soft)
+    own_rules = URL_RULES if rules is None else read_list(spark, rules, RULE_TYPES)
+    judged = url_filter.judge_urls(read_corpus_table(spark, source, "pages"), own_rules, vocabulary)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
 
 

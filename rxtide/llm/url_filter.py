@@ -8,12 +8,15 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import or_default
+from rxtide.functions.core import or_default, record
 from rxtide.llm.blocks import whole_text, with_fields
 from rxtide.llm.text import as_strings
+from rxtide.operators.joins import Lookup
+from rxtide.session import MAX_BROADCAST_BYTES
+from rxtide.workspace import stage
 
 # Words of adult, gambling and piracy sites. A strict one condemns a URL; soft ones, by weight, only do so together.
 STRICT_TERMS = ("porn", "porno", "pornography", "xxx", "hentai", "camgirl", "camgirls", "warez", "keygen")
@@ -41,6 +44,8 @@ MIN_SOFT_TERMS = 2
 MIN_SOFT_WEIGHT = 3
 
 ALLOW, BLOCK = "allow", "block"
+# What a rule takes beside its host and path.
+RULE_BYTES = 64
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 HITS = "strict_hits bigint, soft_hits bigint, soft_weight bigint, terms array<string>, terms_block boolean"
 
@@ -114,7 +119,7 @@ class UrlVocabulary:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: UrlVocabulary | None = None, url: str = "url"
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame = (), vocabulary: UrlVocabulary | None = None, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, what the vocabulary finds, and the ``verdict``: allow or block.
 
@@ -123,16 +128,78 @@ def judge_urls(
     Without one, ``terms_block`` does: the whole URL has ``strict_hits``, or several distinct ``soft_hits`` of enough
     ``soft_weight``. ``terms`` lists those found. Every row is treated on its own, so repeated rows stay repeated and an
     empty table stays empty. Columns of the same names are replaced.
+
+    ``rules`` may also be a table of any size with the columns of ``Rule``. There a null path is empty, a rule without
+    host or with another verdict is an error, and ties go to the longer host and then to block. The rules are measured:
+    few travel with the tasks, and many are joined, with the same result.
     """
-    index, vocabulary = RuleIndex(rules), vocabulary or UrlVocabulary()
+    rules, vocabulary = _by_size(pages.sparkSession, rules), vocabulary or UrlVocabulary()
+    index = rules if isinstance(rules, RuleIndex) else RuleIndex(())
 
     def kernel(block: pa.StructArray) -> dict:
         urls, hosts, paths = block.flatten()
         return vocabulary.judge(urls) | {"host": hosts, "path": paths} | index.judge(hosts, paths)
 
     address = whole_text(url)
-    host = F.translate(F.regexp_extract(address, HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
-    path = F.regexp_extract(address, HOST_AND_PATH, 2)
+    host, path = _lower_ascii(F.regexp_extract(address, HOST_AND_PATH, 1)), F.regexp_extract(address, HOST_AND_PATH, 2)
     fields = f"{HITS}, host string, path string, rule string, verdict string"
     judged = with_fields(pages, F.struct(address, host, path), kernel, fields)
+    if isinstance(rules, Lookup):
+        judged = _with_joined_rules(judged, _longest_fits(pages.select(host.alias("host"), path.alias("path")), rules))
     return judged.withColumn("verdict", or_default("verdict", F.when(F.col("terms_block"), BLOCK).otherwise(ALLOW)))
+
+
+def _by_size(spark: SparkSession, rules: Sequence[Rule] | DataFrame) -> RuleIndex | Lookup:
+    """An index of rules that may be broadcast, or else a table of the ``winner`` per ``domain`` and ``prefix``."""
+    if isinstance(rules, DataFrame):
+        rules = _checked(rules).withColumn("place", (F.col("verdict") == ALLOW).cast("int") - 2 * F.length("host"))
+    elif sum(len(rule.name.encode()) + RULE_BYTES for rule in rules) <= MAX_BROADCAST_BYTES.of(spark):
+        return RuleIndex(rules)
+    else:
+        rules = spark.createDataFrame(pa.table([*map(list, zip(*rules)), range(len(rules))], [*Rule._fields, "place"]))
+    first = rules.groupBy("host", "path").agg(F.min("place"), F.min_by("verdict", "place"))
+    table = Lookup.of(first.toDF("domain", "prefix", "place", "winner"), ["domain", "prefix"])
+    if not table.is_small:
+        return table
+    return RuleIndex([Rule(row.winner, row.domain, row.prefix) for row in table.table.orderBy("place").collect()])
+
+
+def _checked(rules: DataFrame) -> DataFrame:
+    is_sound = F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").isNotNull()
+    fault = F.concat(F.lit(f"A rule needs a host and must {ALLOW} or {BLOCK}: "), F.to_json(F.struct(*Rule._fields)))
+    verdict = F.when(is_sound, F.col("verdict")).otherwise(F.raise_error(fault))
+    return rules.select(verdict, _lower_ascii(whole_text("host")), whole_text("path")).toDF(*Rule._fields)
+
+
+def _longest_fits(places: DataFrame, rules: Lookup) -> Lookup:
+    """The ``rule`` and ``verdict`` of each distinct ``host`` and ``path`` that any rule fits, by equality joins alone.
+
+    A path is cut at just the lengths that the rules of one of its domains have. It never meets those rules one by one,
+    so a domain may hold any share of both the pages and the rules.
+    """
+    lengths = F.collect_set(F.length("prefix")).alias("lengths")
+    of_domain = Lookup.of(rules.table.groupBy("domain").agg(lengths), ["domain"])
+    most_labels = of_domain.table.agg(F.max(_n_labels("domain"))).first()[0]
+    labels = F.sequence(F.lit(1), F.least(_n_labels("host"), F.lit(most_labels)))
+    domains = F.transform(labels, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
+    listed = of_domain.attach(stage(places.distinct()).withColumn("domain", F.explode(domains)))
+    length = F.explode(F.filter("lengths", lambda length: length <= F.length("path"))).alias("length")
+    cut = listed.select("host", "path", "domain", length).withColumn("prefix", F.left("path", "length"))
+    name = F.concat("domain", "prefix")
+    best = F.min(record(shortness=-F.length(name), place=F.col("place"), rule=name, verdict=F.col("winner")))
+    fits = rules.attach(stage(cut)).where(F.col("winner").isNotNull()).groupBy("host", "path").agg(best.alias("best"))
+    return Lookup.of(fits.select("host", "path", "best.rule", "best.verdict"), ["host", "path"])
+
+
+def _with_joined_rules(judged: DataFrame, fits: Lookup) -> DataFrame:
+    """The pages travel as one struct, so that none of their columns can clash with those of the join."""
+    wrapped = judged.drop("rule", "verdict").select(F.struct("*").alias("page"), *fits.keys)
+    return fits.attach(wrapped).select("page.*", "rule", "verdict")
+
+
+def _n_labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

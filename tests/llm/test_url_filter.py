@@ -1,25 +1,29 @@
 """URL rules and the vocabulary. All addresses are made up."""
 
+import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rxtide.llm import jobs
 from rxtide.llm.jobs import URL_RULES
 from rxtide.llm.url_filter import Rule, RuleIndex, UrlVocabulary, judge_urls
 from tests.helpers import values
-from tests.llm.helpers import with_clashing_columns
+from tests.llm.helpers import with_clashing_columns, write_source
 
 HOSTS, PATHS = st.text("a.", max_size=5), st.text("a/", max_size=2)
 
 
 def judged(spark, urls, *options):
     pages = spark.createDataFrame(enumerate(urls), "page_id bigint, url string").coalesce(2)
-    return judge_urls(with_clashing_columns(pages, "host", "rule", "verdict", "terms"), *options)
+    return judge_urls(with_clashing_columns(pages, "host", "rule", "verdict", "terms", "page", "_salt"), *options)
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_the_longest_fitting_rule_decides(any_spark):
     cases = {
         None: ("", "", None, "allow"),
         "example.org/es/": ("", "", None, "allow"),
@@ -34,7 +38,9 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://a.com/fr/xxx": ("a.com", "/fr/xxx", "com/fr/", "allow"),
         "http://a.com/en/xxx": ("a.com", "/en/xxx", None, "block"),
     }
-    assert values(judged(spark, cases, URL_RULES), "host", "path", "rule", "verdict", by="page_id") == [*cases.values()]
+    found = judged(any_spark, cases, URL_RULES)
+    assert values(found, "host", "path", "rule", "verdict", by="page_id") == [*cases.values()]
+    assert found.columns == judged(any_spark, cases).columns
 
 
 def test_one_strict_or_several_distinct_soft_terms_block(spark):
@@ -79,3 +85,41 @@ def test_counts_equal_a_search_for_each_term(url):
     terms = ["a", "ab", "aba", "a-a"]
     expected = Counter(term for term in terms for _ in re.finditer(f"(?<![ab])(?={term}(?![ab]))", url))
     assert UrlVocabulary(terms, {}).count(url) == expected
+
+
+def test_a_table_of_rules_equals_trying_every_rule_whether_or_not_it_is_broadcast(any_spark):
+    draw = random.Random(0)
+
+    def place(host_size, path_size):
+        path = "/" + "".join(draw.choices("é/", k=draw.randint(0, path_size)))
+        return "".join(draw.choices("ab.", k=draw.randint(0, host_size))), path[: draw.randint(0, 9)]
+
+    def longest_fit(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict), default=None)
+        return (best.name, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(draw.choice(["allow", "block"]), *place(3, 3)) for _ in range(150)]
+    places = [*(place(6, 5) for _ in range(600)), *[("a.b", "/é")] * 300, ("a." * 100_000 + "b", "/" * 100_000)]
+    table = any_spark.createDataFrame(rules + rules[:9]).coalesce(2)
+    found = judged(any_spark, [f"x://{host}{path}" for host, path in places], table)
+    assert values(found, "rule", "verdict", by="page_id") == [longest_fit(*place) for place in places]
+    assert judged(any_spark, [], table).collect() == []
+
+
+def test_the_job_takes_its_rules_and_terms_from_files(spark, spark_at_scale, tmp_path):
+    def listed(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines))
+        return str(tmp_path / name)
+
+    urls = ["x://a.com/de/xxx", "x://www.bad.test", "x://a.test/spam", "x://a.test/pills", "x://cheap.test/pills"]
+    source = write_source(tmp_path, pages=pa.table({"page_id": range(len(urls)), "url": urls}))
+    rules = listed("rules.csv", "host,verdict,path", "BAD.test,block,")
+    terms = listed("terms.csv", "term,weight", "Spam,", "cheap,1", "pills,2", ",5")
+    found = values(jobs.judge_urls(spark, source, rules, terms), "verdict", by="page_id")
+    assert found == ["allow", "block", "block", "allow", "block"]
+    assert set(values(jobs.judge_urls(spark, source, listed("none.csv", "verdict,host,path")), "rule")) == {None}
+    with pytest.raises(Exception, match="must allow or block"):
+        jobs.judge_urls(spark, source, listed("faulty.csv", "verdict,host,path", "deny,a.test,/"))
+    with pytest.raises(ValueError, match="maxBroadcastBytes"):
+        jobs.judge_urls(spark_at_scale, source, terms=terms)
