@@ -28,7 +28,6 @@ LEARNERS = {
     "forest": partial(trees.fit_forest, side_by_side=FOLDS + 1),
     "kernel": kernel.fit_kernel,
 }
-BASIC_FOREST_DEPTH = 6
 RIDGE_PENALTIES = (1, 100, 10_000)
 FOREST_DEPTHS = (5, 10)
 TUNING_TREES = 20
@@ -59,7 +58,7 @@ def train_demand_models(
 
 
 def train_basic_models(
-    spark: SparkSession, source: str, out_dir: str | None = None, forest_depth: int = BASIC_FOREST_DEPTH
+    spark: SparkSession, source: str, out_dir: str | None = None, forest_depth: int = trees.FOREST_DEPTH
 ) -> DataFrame:
     """Compare linear, forest and kernel regression on the numeric columns and table-wide lags alone.
 
