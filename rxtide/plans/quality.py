@@ -18,7 +18,9 @@ from rxtide.workspace import materialize, output_folder
 log = logging.getLogger(__name__)
 
 
-def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+def ingest_sales_files(
+    spark: SparkSession, source: str, out_dir: str | None = None, on_rewrite: str = inbox.HOLD
+) -> DataFrame:
     """Load the outlets' CSV files into a typed sales table, and return every loaded line with its status.
 
     ``source`` holds the table ``export_lines``, or else is an inbox of the files themselves, which is loaded as by
@@ -30,7 +32,7 @@ def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = N
     path = table_path(source, "export_lines")
     lines = read_if_present(spark, path, ddl(TABLE_TYPES["export_lines"])) if path.endswith(".parquet") else None
     if lines is None:
-        reconcile_sales_inbox(spark, source, folder)
+        reconcile_sales_inbox(spark, source, folder, on_rewrite=on_rewrite)
     else:
         files = exports.Exports.of(lines)
         lacking = files.headers.withColumn("missing_columns", exports.lacking_columns())
@@ -39,7 +41,7 @@ def ingest_sales_files(spark: SparkSession, source: str, out_dir: str | None = N
 
 
 def reconcile_sales_inbox(
-    spark: SparkSession, source: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, source: str, out_dir: str | None = None, strict: bool = False, on_rewrite: str = inbox.HOLD
 ) -> DataFrame:
     """Load the new files of the inbox ``source``, whatever their names, and account for every file in a manifest.
 
@@ -47,9 +49,13 @@ def reconcile_sales_inbox(
     has each file's first run, status, counts of lines, units and last day, or the ``reason`` why it cannot be read, and
     ``is_reconciled`` says that the tables hold just that. Unreadable and unreconciled files are logged. With ``strict``
     they also fail the job, after all else is loaded and published.
+
+    ``on_rewrite`` says what becomes of a file whose loaded lines have changed. With ``hold`` it is listed as
+    ``rewritten`` and not loaded. With ``replace`` its rows take the place of the earlier ones, and with ``add`` they
+    count beside them.
     """
     folder = output_folder(spark, out_dir)
-    manifest = inbox.load_inbox(spark, source, folder)
+    manifest = inbox.load_inbox(spark, source, folder, on_rewrite)
     _report_missing_columns(manifest, folder)
     if strict and (count := manifest.where((F.col("status") == inbox.UNREADABLE) | ~F.col("is_reconciled")).count()):
         raise ValueError(f"{count} files are unreadable or do not add up; the manifest in {folder} lists them.")

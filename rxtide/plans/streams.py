@@ -19,7 +19,7 @@ from rxtide.sources.exports import LINE_KEY_TYPES
 from rxtide.sources.payloads import json_session
 from rxtide.sources.tables import read_or_empty
 from rxtide.streaming.jobs import ANSWER_TYPES, start_answering, start_serving, start_upserting
-from rxtide.streaming.tables import read_arrivals
+from rxtide.streaming.tables import SalesArrivals, read_arrivals
 from rxtide.workspace import join_path, output_folder
 
 
@@ -79,9 +79,9 @@ def stream_daily_sales(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep units per drug and day current in ``daily_sales``. A sale counts for its own day, however late it comes."""
-    totals = daily_totals(read_arrivals(spark, source, "pharmacy_sales", files_per_batch), "drug_id")
-    path = join_path(output_folder(spark, out_dir), "daily_sales")
-    query, table = start_upserting(totals, path, ["drug_id", "sale_date"], interval)
+    arrivals = SalesArrivals(spark, source, join_path(output_folder(spark, out_dir), "daily_sales"))
+    totals = daily_totals(arrivals.read(files_per_batch), "drug_id")
+    query, table = start_upserting(totals, arrivals.sink, ["drug_id", "sale_date"], interval, arrivals.check)
     query.awaitTermination()
     return table.read()
 
@@ -100,10 +100,11 @@ def stream_restock_plan(
     files go by file and line, in whatever order those were loaded.
     """
     row_id = F.coalesce(ROW_ID, F.raise_error(f"Every streamed sale needs a {ROW_ID}."))
-    sales = read_arrivals(spark, source, "pharmacy_sales", files_per_batch, **LINE_KEY_TYPES)
+    arrivals = SalesArrivals(spark, source, join_path(output_folder(spark, out_dir), "restock_plan"))
+    sales = arrivals.read(files_per_batch)
     positions = stock_positions(sales, position=F.struct("sale_date", *LINE_KEY_TYPES, row_id.alias(ROW_ID)))
     columns = ("row_count", "avg_daily_units", "last_sale_date", "current_stock", "restock_needed", "priority")
     plan = positions.withColumns(history_policy()).select(*SERIES, *columns)
-    query, table = start_upserting(plan, join_path(output_folder(spark, out_dir), "restock_plan"), SERIES, interval)
+    query, table = start_upserting(plan, arrivals.sink, SERIES, interval, arrivals.check)
     query.awaitTermination()
     return table.read()

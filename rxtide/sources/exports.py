@@ -15,7 +15,7 @@ from rxtide.operators.joins import Lookup
 from rxtide.schema import LABEL, LINE_KEY, REQUIRED_COLUMNS, ROW_ID, SALES_TYPES, SOURCE_NAMES, ddl
 from rxtide.session import concurrently
 from rxtide.sources.order import can_pack, counted_after, counted_through, packed_id
-from rxtide.sources.tables import append_new, read_if_present, read_or_empty, table_path
+from rxtide.sources.tables import append_new, in_force, read_if_present, read_or_empty, table_path, withdraw_files
 from rxtide.workspace import join_path, materialize, stage
 
 OK = "ok"
@@ -36,6 +36,12 @@ class Exports:
         headers = file_headers(lines)
         return cls(lines, headers, data_lines(lines, headers))
 
+    def without(self, files: Lookup) -> "Exports":
+        """All but the files with these ids."""
+        marked = Lookup.of(files.table.withColumn("left_out", F.lit(True)), files.keys)
+        parts = (self.lines, self.headers, self.data)
+        return Exports(*(marked.attach(part).where(F.isnull("left_out")).drop("left_out") for part in parts))
+
     def typed(self, *columns: str) -> DataFrame:
         """Every data line with its ``status`` and, if it is usable, the values of the given sales columns.
 
@@ -80,12 +86,23 @@ class Exports:
         return append_new(identified.select(ROW_ID, *sales.columns), path, LINE_KEY, same_files)
 
 
+def withdraw_from(folder: str, files: DataFrame) -> None:
+    """Take the lines of every ``file_id`` out of force in both tables in ``folder``."""
+    if not files.isEmpty():
+        withdraw_files(files, _table_paths(folder)[0])
+
+
+def stored_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The sales and the rejected lines in ``folder``, withdrawn ones too."""
+    columns = (SALES_TYPES, {"status": "string"})
+    return [read_or_empty(spark, path, LINE_KEY_TYPES | types) for path, types in zip(_table_paths(folder), columns)]
+
+
 def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All data lines that were added to ``folder``, with their ``status`` and, if they were usable, their values."""
-    sales_path, rejected_path = _table_paths(folder)
-    sales = read_or_empty(spark, sales_path, LINE_KEY_TYPES | SALES_TYPES).withColumn("status", F.lit(OK))
-    rejected = read_or_empty(spark, rejected_path, LINE_KEY_TYPES | {"status": "string"})
-    return sales.unionByName(rejected, allowMissingColumns=True).select(*LINE_KEY, "status", *SALES_TYPES)
+    """All data lines in force in ``folder``, with their ``status`` and, if they were usable, their values."""
+    sales, rejected = stored_tables(spark, folder)
+    lines = sales.withColumn("status", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
+    return in_force(lines.select(*LINE_KEY, "status", *SALES_TYPES), _table_paths(folder)[0])
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

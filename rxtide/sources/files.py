@@ -73,6 +73,11 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", ".")) or name.endswith(UPLOAD_SUFFIX)
 
 
+def lacks_checksum_path(path: str) -> bool:
+    """Whether Hadoop fails to open this full path: on a local disk, it takes a colon in the name for a scheme's."""
+    return path.startswith("file:") and ":" in path.rpartition("/")[2]
+
+
 def literal(path: str) -> str:
     """A path for Spark's readers, which would take some of its characters for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -81,6 +86,8 @@ def literal(path: str) -> str:
 def copy_file(spark: SparkSession, source: str, target: str) -> str:
     """Copy a file to a new path, and return that in full."""
     (system, origin), (target_system, place) = locate(spark, source), locate(spark, target)
+    if lacks_checksum_path(origin.toString()):
+        system = system.getRawFileSystem()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(system, origin, target_system, place, False, False, system.getConf())
     return place.toString()
 

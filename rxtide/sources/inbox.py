@@ -3,6 +3,9 @@
 Each file is read as CSV, whatever it is called, so an upload should be moved in only once it is complete. A run reads
 just the files that are new, have changed or were unreadable. It registers them, adds their lines to the tables and
 publishes the manifest last. A run that fails at any point is therefore made good by the next.
+
+A file whose loaded lines have changed may be a correction, or other sales under a name that was used before. Its
+content cannot tell which, so the caller chooses among ``REWRITE_POLICIES``.
 """
 
 import logging
@@ -18,26 +21,29 @@ from pyspark.sql.types import StructType
 
 from rxtide.functions.core import first_match, named, or_default
 from rxtide.operators.joins import Lookup
-from rxtide.operators.ordering import numbered
 from rxtide.schema import LABEL, SOURCE_NAMES, TABLE_TYPES, ddl
 from rxtide.session import concurrently
 from rxtide.sources import files
-from rxtide.sources.exports import OK, Exports, lacking_columns
+from rxtide.sources.exports import OK, Exports, lacking_columns, stored_tables, withdraw_from
 from rxtide.sources.order import with_place_in_file
+from rxtide.sources.register import Register
 from rxtide.sources.reports import Report, find_report
-from rxtide.sources.tables import append_new, read_or_empty
 from rxtide.workspace import join_path, materialize, output_folder, small_table
 
 log = logging.getLogger(__name__)
 
 UNREADABLE = "unreadable"
+REWRITTEN = "rewritten"
 NOT_TEXT = "The file is not UTF-8 text."
+HELD_BACK = "Lines that were loaded before have changed, so nothing of this version is loaded."
+# Load nothing of a rewritten file, load it in place of its earlier rows, or load it beside them.
+REWRITE_POLICIES = HOLD, REPLACE, ADD = "hold", "replace", "add"
 # What Spark's errors say when a file is at fault, and not the cluster.
 FILE_FAULTS = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "URISyntaxException")
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
 LISTING_TYPES = {"file_name": "string", "file_path": "string", "file_bytes": "bigint", "modified_ms": "bigint"}
-REGISTER_TYPES = {"file_name": "string", "file_id": "bigint", "first_run": "int"}
+FILE_STATE = ("file_id", "file_bytes", "modified_ms")
 LINE_TYPES = {**TABLE_TYPES["export_lines"], "file_name": "string"}
 TOTAL_TYPES = {"loaded_rows": "bigint", "rejected_lines": "bigint", "total_units": "bigint", "last_sale_date": "date"}
 ENTRY_TYPES = {
@@ -54,34 +60,57 @@ ENTRY_TYPES = {
 }
 
 
-def load_inbox(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+def load_inbox(spark: SparkSession, inbox: str, folder: str, on_rewrite: str = HOLD) -> DataFrame:
     """Bring the tables and the manifest in ``folder`` up to date with the files in and below ``inbox``.
 
-    Returns the manifest: ``ENTRY_TYPES`` for every file that any run has seen, and whether its totals are those of the
-    tables, as ``is_reconciled``. Files are numbered by name, and those that arrive later follow. Lines that were added
-    to a known file are loaded, but those loaded before stay as they were.
+    Returns the manifest: ``ENTRY_TYPES`` for every file that any run has seen, as it was last read, and whether the
+    tables hold just that, as ``is_reconciled``. Files are numbered by name, and those that arrive later follow. Lines
+    that were added to a known file are loaded. A rewritten file that is not held back counts as a new arrival. A
+    later run that finds nothing to read leaves the tables untouched, so that those who follow them see no change.
     """
+    if on_rewrite not in REWRITE_POLICIES:
+        raise ValueError(f"A rewritten file takes one of the policies {REWRITE_POLICIES}, not {on_rewrite!r}.")
     last_run, earlier = (find_report(spark, folder, name) for name in ("last_run", "manifest"))
     run = 1 if last_run is None else last_run.first().run + 1
     earlier = small_table(spark, [], ENTRY_TYPES) if earlier is None else earlier.select(*ENTRY_TYPES)
-    settled = earlier.where(F.col("status") != UNREADABLE)
-    listed = _registered(_listing(spark, inbox, folder), join_path(folder, "files"), run)
-    pending = materialize(listed.join(settled, ["file_name", "file_bytes", "modified_ms"], "left_anti"))
-
-    lines, faults = _read_files(pending)
-    exports = Exports.of(lines)
-    (sales, rejected), entries = concurrently(
-        spark, [lambda: exports.append_to(folder), lambda: materialize(_entries(pending, exports, faults))]
-    )
-    manifest = _reconciled(earlier.join(pending, "file_name", "left_anti").unionByName(entries), sales, rejected)
+    settled = earlier.where(~F.col("status").isin([UNREADABLE] if on_rewrite == HOLD else [UNREADABLE, REWRITTEN]))
+    register, listed = Register(spark, folder, run), _listing(spark, inbox, folder)
+    register.admit(listed)
+    pending = materialize(register.identified(listed).join(settled, list(FILE_STATE), "left_anti"))
+
+    entries = earlier
+    if last_run is None or not pending.isEmpty():
+        fresh = _load_files(pending, register, on_rewrite)
+        entries = earlier.join(fresh, "file_name", "left_anti").unionByName(fresh)
+    manifest = _reconciled(entries, *stored_tables(spark, folder))
     with Report(spark, folder) as report:
         report.write({"manifest": manifest, "last_run": small_table(spark, [(run,)], {"run": "int"})}, "parquet")
     manifest = report.read("manifest")
-    _warn_of(manifest.where(F.col("status") == UNREADABLE), "cannot be read")
-    _warn_of(manifest.where(~F.col("is_reconciled")), "do not add up to their rows in the tables")
+    _warn_of_faults(manifest)
     return manifest
 
 
+def _load_files(pending: DataFrame, register: Register, on_rewrite: str) -> DataFrame:
+    """Add the files to the tables, and return their entries in the manifest."""
+    lines, faults = _read_files(pending)
+    held = register.rewritten(pending.join(faults, "file_id", "left_anti"), lines)
+    if held is not None and on_rewrite != HOLD:
+        register.renew(held.table, replacing=on_rewrite == REPLACE)
+        pending, held = materialize(register.identified(pending)), None
+        lines = Lookup.of(pending.select("file_name", "file_id"), ["file_name"]).attach(lines.drop("file_id"))
+    loadable = exports = Exports.of(lines)
+    if held is not None:
+        loadable, faults = exports.without(held), faults.union(held.table.withColumn("reason", F.lit(HELD_BACK)))
+
+    def load() -> None:
+        # In this order no reader sees both versions of a file, and no line is loaded that the register does not know.
+        withdraw_from(register.folder, register.replaced())
+        register.record(loadable.lines)
+        loadable.append_to(register.folder)
+
+    return concurrently(register.spark, [lambda: materialize(_entries(pending, exports, faults)), load])[0]
+
+
 def _listing(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     if not files.exists(spark, inbox):
         raise FileNotFoundError(f"There is no inbox at {inbox}.")
@@ -90,15 +119,6 @@ def _listing(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
     return _local_table(spark, files.list_files(spark, inbox, except_in=folder), LISTING_TYPES)
 
 
-def _registered(listed: DataFrame, register: str, run: int) -> DataFrame:
-    """Add each file's ``file_id`` and ``first_run``, which it keeps for good."""
-    known = read_or_empty(listed.sparkSession, register, REGISTER_TYPES)
-    last_id = known.agg(F.max("file_id")).first()[0] or 0
-    fresh = numbered(listed.select("file_name").join(known, "file_name", "left_anti"), ["file_name"], "file_id")
-    fresh = fresh.withColumns({"file_id": F.col("file_id") + last_id, "first_run": F.lit(run)})
-    return listed.join(append_new(fresh, register, ["file_name"]), "file_name")
-
-
 def _read_files(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of the files that are text from start to end, and the ``reason`` of each other ``file_id``."""
     spark, paths, faults = pending.sparkSession, {}, {}
@@ -123,9 +143,10 @@ def _read_files(pending: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _visible(spark: SparkSession, path: str) -> str:
     """A path under which Spark reads the file: its own, or that of a copy in the shared folder."""
     name = path.rpartition("/")[2]
-    if not files.is_hidden(name):
+    if not files.is_hidden(name) and not files.lacks_checksum_path(path):
         return path
-    return files.copy_file(spark, path, join_path(output_folder(spark), f"x{name.removesuffix(files.UPLOAD_SUFFIX)}"))
+    plain_name = f"x{name.removesuffix(files.UPLOAD_SUFFIX)}".replace(":", "-")
+    return files.copy_file(spark, path, join_path(output_folder(spark), plain_name))
 
 
 def _numbered_lines(pending: DataFrame, paths: Mapping[int, str]) -> DataFrame:
@@ -163,6 +184,7 @@ def _entries(pending: DataFrame, exports: Exports, faults: DataFrame) -> DataFra
 
     loaded, rejected = or_default("loaded_rows", 0), or_default("rejected_lines", 0)
     statuses = {
+        REWRITTEN: F.col("reason") == HELD_BACK,
         UNREADABLE: F.col("reason").isNotNull(),
         "empty": loaded + rejected == 0,
         "no_label": F.array_contains("missing_columns", SOURCE_NAMES[LABEL]),
@@ -180,7 +202,8 @@ def _reconciled(manifest: DataFrame, sales: DataFrame, rejected: DataFrame) -> D
     totals = {"loaded_rows": F.count("is_loaded"), "rejected_lines": F.count_if(F.isnull("is_loaded"))}
     written = stored.groupBy("file_id").agg(F.struct(*named(totals | _sales_totals())).alias("written"))
     agrees = F.coalesce(F.col("written") == F.struct(*TOTAL_TYPES), F.col("data_lines") == 0)
-    return manifest.join(written, "file_id", "left").select(*ENTRY_TYPES, agrees.alias("is_reconciled"))
+    is_reconciled = (agrees & (F.col("status") != REWRITTEN)).alias("is_reconciled")
+    return manifest.join(written, "file_id", "left").select(*ENTRY_TYPES, is_reconciled)
 
 
 def _sales_totals() -> dict[str, Column]:
@@ -188,9 +211,14 @@ def _sales_totals() -> dict[str, Column]:
     return {"total_units": units, "last_sale_date": F.max("sale_date")}
 
 
-def _warn_of(entries: DataFrame, fault: str) -> None:
-    count, first = entries.agg(F.count("*"), F.min("file_name")).first()
-    if count:
+def _warn_of_faults(manifest: DataFrame) -> None:
+    faults = {
+        "cannot be read": F.col("status") == UNREADABLE,
+        "were rewritten and are held back": F.col("status") == REWRITTEN,
+        "do not add up to their rows in the tables": ~F.col("is_reconciled"),
+    }
+    by_fault = manifest.groupBy(first_match(faults).alias("fault")).agg(F.count("*"), F.min("file_name"))
+    for fault, count, first in by_fault.dropna(subset="fault").collect():
         log.warning("%d files %s, such as %r; the manifest lists them", count, fault, first)
 
 

@@ -9,11 +9,15 @@ from pyspark.sql.types import StructType
 
 from rxtide.functions.core import finite
 from rxtide.functions.text import parse_as, unless_missing
+from rxtide.operators.joins import Lookup
 from rxtide.schema import ROW_ID, SALES_TYPES, SOURCE_NAMES, TABLE_TYPES, ddl
-from rxtide.sources.files import is_file
+from rxtide.sources.files import exists, is_file
 from rxtide.sources.order import in_load_order, with_place_in_table
 from rxtide.workspace import join_path, small_table
 
+# Where a sales table lists the files that no longer count. Spark's readers pass over a folder of this name.
+WITHDRAWN = "_withdrawn/files"
+
 
 def table_path(source: str, table: str) -> str:
     """``source`` itself if it names a Parquet or CSV table, else the table's place in the folder ``source``."""
@@ -36,12 +40,13 @@ def read_sales(spark: SparkSession, source: str) -> DataFrame:
 
     Columns that the table lacks stay absent, so that jobs can warn of them and skip what depends on them. A table
     without ``row_id`` is staged once and numbered by the names of its files and the order within them. One that
-    was loaded from the outlets' files comes in order of file and line, in whatever order those arrived.
+    was loaded from the outlets' files comes in order of file and line, in whatever order those arrived, and without
+    the files that were withdrawn.
     """
     path = sales_path(spark, source)
     is_csv = not path.lower().endswith(".parquet")
     stored = spark.read.csv(path, header=True, escape='"', enforceSchema=False) if is_csv else spark.read.parquet(path)
-    stored = in_load_order(stored) if ROW_ID in stored.columns else with_place_in_table(stored, ROW_ID)
+    stored = in_load_order(in_force(stored, path)) if ROW_ID in stored.columns else with_place_in_table(stored, ROW_ID)
     renames = {SOURCE_NAMES[name]: name for name in SALES_TYPES if SOURCE_NAMES[name] in stored.columns}
     sales = stored.withColumnsRenamed(renames)
     if is_csv:
@@ -61,6 +66,26 @@ def conform_sales(sales: DataFrame) -> DataFrame:
     return sales.withColumns(conformed)
 
 
+def withdraw_files(files: DataFrame, path: str) -> None:
+    """Have the rows of every ``file_id`` no longer count in the sales table at ``path``. They stay stored."""
+    append_new(files.select("file_id").distinct(), join_path(path, WITHDRAWN), ["file_id"])
+
+
+def withdrawn_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every ``file_id`` that was withdrawn from the sales table at ``path``, or None if none ever was."""
+    listing = join_path(path, WITHDRAWN)
+    if is_file(spark, path) or not exists(spark, listing):
+        return None
+    return spark.read.schema("file_id bigint").parquet(listing)
+
+
+def in_force(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, stored or streamed, whose file was not withdrawn from the sales table at ``path``."""
+    if "file_id" not in rows.columns or (withdrawn := withdrawn_files(rows.sparkSession, path)) is None:
+        return rows
+    return Lookup.of(withdrawn, ["file_id"]).match(rows, "left_anti").select(*[f"`{name}`" for name in rows.columns])
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there yet."""
     try:

@@ -55,11 +55,24 @@ def start_serving(
 
 
 def start_upserting(
-    rows: DataFrame, path: str, keys: Sequence[str], interval: str | None = None
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    interval: str | None = None,
+    check: Callable[[], None] | None = None,
 ) -> tuple[StreamingQuery, KeyedTable]:
-    """Keep a keyed table equal to a streaming aggregate, writing only the rows that each batch changes."""
+    """Keep a keyed table equal to a streaming aggregate, writing only the rows that each batch changes.
+
+    ``check`` is called before each batch, and stops the stream by raising.
+    """
     table = KeyedTable(rows.sparkSession, path, keys, rows.schema)
-    return _start(rows.writeStream.outputMode("update").foreachBatch(table.upsert), path, interval), table
+
+    def upsert(changed: DataFrame, version: int) -> None:
+        if check is not None:
+            check()
+        table.upsert(changed, version)
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(upsert), path, interval), table
 
 
 def _start_on_new_records(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rxtide.schema import TABLE_TYPES, ddl
+from rxtide.sources import files
+from rxtide.sources.exports import LINE_KEY_TYPES
 from rxtide.sources.reports import find_report, write_report
-from rxtide.sources.tables import read_if_present, table_path
+from rxtide.sources.tables import in_force, read_if_present, table_path, withdrawn_files
 from rxtide.workspace import join_path
 
 VERSION = "version"
@@ -32,6 +34,46 @@ def read_arrivals(
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 
 
+class WithdrawnSalesError(RuntimeError):
+    """Sales that a stream may have counted no longer count."""
+
+
+@dataclass(frozen=True)
+class SalesArrivals:
+    """The sales in ``source``, as they reach the stream that writes the table ``sink``.
+
+    Files that were withdrawn before the stream first started are left out. A running total cannot give back a sale, so
+    a later withdrawal stops the stream before it counts the rows that take the file's place.
+    """
+
+    spark: SparkSession
+    source: str
+    sink: str
+
+    def read(self, files_per_batch: int | None = None) -> DataFrame:
+        if not files.exists(self.spark, self._note):
+            files.write_note(self.spark, self._note, str(self._count_withdrawn()))
+        self.check()
+        sales = read_arrivals(self.spark, self.source, "pharmacy_sales", files_per_batch, **LINE_KEY_TYPES)
+        return in_force(sales, self._table)
+
+    def check(self) -> None:
+        if self._count_withdrawn() != int(files.read_note(self.spark, self._note)):
+            raise WithdrawnSalesError(f"Files were withdrawn from {self._table}. Start anew with another out_dir.")
+
+    @property
+    def _table(self) -> str:
+        return table_path(self.source, "pharmacy_sales")
+
+    @property
+    def _note(self) -> str:
+        return f"{join_path(self.sink)}_withdrawn"
+
+    def _count_withdrawn(self) -> int:
+        withdrawn = withdrawn_files(self.spark, self._table)
+        return 0 if withdrawn is None else withdrawn.count()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with one current row per key, which a stream upserts into.

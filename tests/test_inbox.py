@@ -7,6 +7,7 @@ import pytest
 
 from rxtide.plans import quality, workflow
 from rxtide.sources import inbox
+from rxtide.sources.files import extent
 from rxtide.sources.reports import read_report
 from rxtide.sources.tables import read_sales
 from tests.helpers import values
@@ -80,15 +81,18 @@ def test_later_runs_read_only_what_is_new_and_survive_a_failure(spark, tmp_path,
     with monkeypatch.context() as failing, pytest.raises(ZeroDivisionError):
         failing.setattr(inbox, "_reconciled", lambda *_: 1 / 0)
         quality.reconcile_sales_inbox(spark, folder, out)
+    extents = set()
     for _ in range(2):
         manifest = quality.reconcile_sales_inbox(spark, folder, out)
+        extents.add(extent(spark, f"{out}/pharmacy_sales.parquet"))
         assert by_name(manifest, "file_id", "first_run", "total_units", "is_reconciled") == {
             "grown": (1, 1, 15, True),
             "m": (2, 1, 10, True),
             "rewritten": (3, 1, 999, False),
             "a": (4, 2, 10, True),
         }
-    assert read == [["grown", "m", "rewritten"], sorted(changes), sorted(changes), []]
+    assert len(extents) == 1
+    assert read == [["grown", "m", "rewritten"], sorted(changes), sorted(changes)]
     assert values(read_sales(spark, out), "units_sold", by="row_id") == [10, 5, 10, 10, 10]
 
 
@@ -98,9 +102,10 @@ def test_an_urgent_report_counts_whatever_its_file_is_called(spark_at_scale, tmp
     assert values(orders, "current_stock", "priority", "restock_needed") == [(5, "URGENT", 295)]
 
 
-def test_a_name_that_the_file_system_cannot_open_sinks_no_other_file(spark, tmp_path):
-    manifest = quality.reconcile_sales_inbox(spark, deliver(tmp_path, {"a.csv": SOUND, "at 10:30.csv": SOUND}))
-    assert by_name(manifest, "status") == {"a.csv": ("loaded",), "at 10:30.csv": ("unreadable",)}
+def test_names_with_a_time_of_day_are_read(spark, tmp_path):
+    files = {"a.csv": SOUND, "at 10:30.csv": SOUND, "10:45.gz": gzip.compress(SOUND), "11:00/b.csv": SOUND}
+    manifest = quality.reconcile_sales_inbox(spark, deliver(tmp_path, files))
+    assert by_name(manifest, "status", "total_units") == dict.fromkeys(files, ("loaded", 10))
 
 
 def test_an_empty_inbox_is_fine_but_an_absent_one_is_not(spark, tmp_path):
