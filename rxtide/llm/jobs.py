@@ -20,6 +20,7 @@ from rxtide.llm import (
 )
 from rxtide.llm.corpus import collect_list, read_corpus_table, read_list, training_labels, vocabulary_file
 from rxtide.llm.manifest import FANOUT, Manifest
+from rxtide.llm.manifest_changes import changes_between
 from rxtide.llm.sampling import SampleBound, held_out
 from rxtide.llm.url_filter import ALLOW, BLOCK, Rule
 from rxtide.workspace import join_path, stage
@@ -35,6 +36,7 @@ URL_RULES = (
 )
 RULE_TYPES = {"verdict": "string", "host": "string", "path": "string"}
 TERM_TYPES = {"term": "string", "weight": "int"}
+NOTICE_TYPES = {"label": "string", "text": "string", "max_edits": "int", "intact": "string"}
 
 
 def tokenize_documents(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -121,14 +123,33 @@ def pack_documents(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return packing.layout(read_corpus_table(spark, source, "documents"), codec)
 
 
-def scan_licenses(spark: SparkSession, source: str) -> DataFrame:
+def assemble_sequences(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None, capacity: int = packing.SEQUENCE_TOKENS
+) -> DataFrame:
+    """Pack all documents into the training sequences themselves, of at most ``capacity`` tokens.
+
+    Per sequence: its ``ids`` as little-endian 32-bit numbers, and the ``doc_ids`` and ``lengths`` of its pieces.
+    """
+    codec = bpe.BytePairCodec.from_json(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
+    pieces = packing.cut_pieces(read_corpus_table(spark, source, "documents"), codec, capacity)
+    return packing.assemble(packing.pack(pieces, capacity))
+
+
+def scan_licenses(spark: SparkSession, source: str, notices: str | None = None) -> DataFrame:
     """Find license notices in every document.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places that name a license exactly.
-    ``labels`` and ``score`` also cover the wording of notices, misspelt or not.
+    ``labels`` and ``score`` also cover the wording of notices, misspelt or not. ``notices`` is a CSV or Parquet table
+    with ``label``, ``text``, ``max_edits`` and ``intact``, of which the last two may be empty. It replaces the built-in
+    wordings. The three names are always searched as they are, so a notice may not be just one of them.
     """
-    scanned = licenses.scan_licenses(read_corpus_table(spark, source, "documents"))
-    names = [notice.text for notice in licenses.NAMES]
+    names, wordings = [notice.text for notice in licenses.NAMES], licenses.WORDINGS
+    if notices is not None:
+        listed = (licenses.Notice.as_written(*row) for row in collect_list(spark, notices, NOTICE_TYPES))
+        wordings = tuple(dict.fromkeys(listed))
+    if repeated := [notice.text for notice in wordings if notice.text in names]:
+        raise ValueError(f"The names {repeated} are always searched for; leave them out of the notices.")
+    scanned = licenses.scan_licenses(read_corpus_table(spark, source, "documents"), licenses.NAMES + wordings)
     return scanned.withColumn("base", F.filter("matches", lambda match: match["notice"].isin(names))).select(
         "doc_id",
         "n_words",
@@ -201,6 +222,16 @@ def verify_documents(spark: SparkSession, source: str, manifest_dir: str | None
     return failed.union(manifest.unlisted(docs).withColumn("finding", F.lit("unlisted")))
 
 
+def compare_manifests(spark: SparkSession, source: str, earlier: str | None = None) -> DataFrame:
+    """List the documents that were added, removed or changed between two published manifests. No text is read.
+
+    ``source`` is the folder of the later manifest, and ``earlier`` that of the other.
+    """
+    if earlier is None:
+        raise ValueError("Name the folder of the earlier manifest.")
+    return changes_between(Manifest.read(spark, earlier), Manifest.read(spark, source))
+
+
 def fingerprint_documents(
     spark: SparkSession,
     source: str,

@@ -36,6 +36,16 @@ class Notice(NamedTuple):
     max_edits: int = 0
     intact: str | None = None
 
+    @classmethod
+    def as_written(cls, label: str | None, text: str | None, max_edits: int | None, intact: str | None) -> "Notice":
+        """A notice from its wording in any case and punctuation. Without ``max_edits`` it must match exactly."""
+        words, word = (_words_of((wording or "").encode()) for wording in (text, intact))
+        if not label or not words or (max_edits or 0) < 0:
+            raise ValueError(f"A notice needs a label, some words and no negative edits: {(label, text, max_edits)}")
+        if word and word not in words.split(" "):
+            raise ValueError(f"{intact!r} is no word of the notice {text!r}.")
+        return cls(label, words, max_edits or 0, word or None)
+
 
 # The names of licenses.
 NAMES = (Notice("mit", "mit license"), Notice("apache", "apache license"), Notice("gpl", "general public license"))

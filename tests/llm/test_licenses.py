@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rxtide.llm import licenses
+from rxtide.llm import jobs, licenses
 from rxtide.llm.licenses import Notice, NoticeFinder, scan_licenses
 from tests.helpers import values
-from tests.llm.helpers import ODD_TEXTS, documents, long_text, with_clashing_columns
+from tests.llm.helpers import ODD_TEXTS, documents, documents_table, long_text, with_clashing_columns, write_source
 
 NOTICE = Notice("apache", "under the apache license", 2)
 EDITS = st.tuples(st.integers(0, len(NOTICE.text)), st.integers(0, 1), st.sampled_from(["", "e", "x", " ", "é"]))
@@ -77,3 +77,23 @@ def test_odd_rows_and_near_misses(spark):
 def test_a_malformed_notice_is_refused(notice):
     with pytest.raises(ValueError):
         NoticeFinder([notice])
+
+
+def test_the_job_takes_notices_as_they_are_written(spark, tmp_path):
+    # The license and the texts are made up for this test.
+    texts = ["Under the OWL Pubic Licence 2.1", "Under the EEL Public Licence 2.1", "MIT License, all rights reserved"]
+    source = write_source(tmp_path, documents=documents_table([*texts, "do NOT copy", None]))
+    notices, header = tmp_path / "notices.csv", "label,text,max_edits,intact\n"
+    notices.write_text(header + 'owl,"OWL Public Licence, 2.1",3,OWL\nclosed,Do not copy!,,\nclosed,do not copy,0,\n')
+    found = values(jobs.scan_licenses(spark, source, str(notices)), "labels", "n_base", by="doc_id")
+    assert found == [("owl", 0), ("", 0), ("mit", 1), ("closed", 0), ("", 0)]
+
+    notices.write_text(header + "free,MIT License,1,\n")
+    with pytest.raises(ValueError, match="always searched"):
+        jobs.scan_licenses(spark, source, str(notices))
+
+
+@pytest.mark.parametrize("row", [(None, "a", 0, None), ("x", "?!", 0, None), ("x", "a", -1, None), ("x", "a", 0, "b")])
+def test_a_notice_that_could_never_match_is_refused(row):
+    with pytest.raises(ValueError):
+        Notice.as_written(*row)

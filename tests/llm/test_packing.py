@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rxtide.llm import jobs, packing, packing_plan
-from tests.llm.helpers import ODD_TEXTS, documents, long_text, with_clashing_columns
+from tests.llm.helpers import ODD_TEXTS, documents, documents_table, long_text, with_clashing_columns, write_source
 
 HISTOGRAMS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 40]), min_size=1, max_size=20).map(lambda n: np.array([0, *n]))
 
@@ -108,3 +108,16 @@ def test_the_job_packs_all_tokens_with_little_waste(spark, medium_source, plain_
     assert sum(row.length for row in rows) == n_tokens
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in rows)
     assert assert_gapless(rows, 1024) <= 1.005 * n_tokens / 1024
+
+
+def test_the_job_assembles_every_piece_of_every_document(spark, tmp_path, plain_tokenizer):
+    capacity, expected, found = 32, [], []
+    for doc_id, text in enumerate(ODD_TEXTS):
+        ids = [*plain_tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        expected += [(doc_id, ids[max(stop - capacity, 0) : stop]) for stop in range(len(ids), 0, -capacity)]
+    source = write_source(tmp_path, documents=documents_table(ODD_TEXTS))
+    for sequence in jobs.assemble_sequences(spark, source, capacity=capacity).collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= capacity
+        found += zip(sequence.doc_ids, (piece.tolist() for piece in np.split(ids, np.cumsum(sequence.lengths)[:-1])))
+    assert sorted(found) == sorted(expected)
