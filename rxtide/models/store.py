@@ -10,6 +10,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import fields, is_dataclass
 from datetime import date, datetime, timezone
 from functools import lru_cache
@@ -40,6 +41,22 @@ PREFERRED_NAME = "pharmacy"
 OPEN_MODELS = 16
 # What reading damaged files, or putting a model together from a damaged description, may raise.
 DAMAGE = (PySparkException, Py4JJavaError, AttributeError, ImportError, LookupError, TypeError, ValueError)
+# What those errors say when the cluster is at fault, or a job was stopped, and the files may well be sound.
+CLUSTER_FAULTS = (
+    "SPARK_JOB_CANCELLED",
+    "SparkContext was shut down",
+    "stopped SparkContext",
+    "InterruptedException",
+    "InterruptedIOException",
+    "ClosedByInterruptException",
+    "ExecutorLostFailure",
+    "FetchFailedException",
+    "OutOfMemoryError",
+    "ConnectException",
+    "TimeoutException",
+    "UnknownHostException",
+)
+COMMIT_MARKER = "_SUCCESS"
 CATALOG_TYPES = {
     "name": "string",
     "saved_at": "timestamp",
@@ -123,8 +140,7 @@ class ModelStore:
 
     def entries(self) -> list[Entry]:
         """All entries, damaged ones too, by falling ``precedence``."""
-        listed = files.list_files(self.spark, self._catalog)
-        listed = [file for file in listed if not any(map(files.is_hidden, file.name.split("/")))]
+        listed = _entry_files(files.list_files(self.spark, self._catalog))
         read = self.catalog().select("entry_file", F.unix_micros("saved_at"), "name", "folder", "description")
         contents = {name: content for name, *content in read.collect()} if listed else {}
 
@@ -179,13 +195,19 @@ class ModelStore:
         self.save(name, trial.model, trial.metrics.r2, trial.seconds, released_on)
 
     def open(self, entry: Entry) -> SavedModel:
-        """An entry's model, with every table checked against its checksum. Raises ``UnusableModelError`` if damaged."""
+        """An entry's model, with every table checked against its checksum. Raises ``UnusableModelError`` if damaged.
+
+        A failure of the cluster is raised as it is. The caller's job then fails and is run again, where falling back
+        would have written answers that the sound model does not give.
+        """
         if entry.folder is None:
             raise UnusableModelError(f"The catalog entry {entry.file} cannot be read.")
         folder = join_path(self.root, entry.folder)
         try:
             return SavedModel(entry.name, self._opened(entry.description, folder, files.extent(self.spark, folder)))
         except DAMAGE as error:
+            if any(sign in str(error) for sign in CLUSTER_FAULTS):
+                raise
             raise UnusableModelError(f"The model {entry.name} cannot be read: {files.root_cause(error)}") from error
 
     def find(self, name: str | None = None) -> SavedModel | None:
@@ -256,8 +278,18 @@ def _checksum(table: DataFrame) -> list[int | None]:
     return list(table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first())
 
 
+def _entry_files(listed: list[files.StoredFile]) -> list[files.StoredFile]:
+    """The Parquet files of a catalog. For a release that has lost its file, the marker of its commit stands in."""
+    tables = [file for file in listed if file.name.endswith(".parquet")]
+    tables = [file for file in tables if not any(map(files.is_hidden, file.name.split("/")))]
+    accounted = {join_path(file.name.rpartition("/")[0], COMMIT_MARKER) for file in tables}
+    markers = [file for file in listed if re.fullmatch(f"release=[^/]+/{COMMIT_MARKER}", file.name)]
+    return tables + [marker for marker in markers if marker.name not in accounted]
+
+
 def _release_day(entry_file: str, saved_micros: int) -> date:
     """The day that an entry's folder is named after, or if there is none, the day on which it was saved."""
     if named := re.match(r"release=(\d{4}-\d\d-\d\d)", entry_file):
-        return date.fromisoformat(named[1])
+        with suppress(ValueError):
+            return date.fromisoformat(named[1])
     return datetime.fromtimestamp(saved_micros / 1e6, timezone.utc).date()
