@@ -1,6 +1,7 @@
 """Answering every call with the model that was released when the call came in."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -54,9 +55,8 @@ class ReleaseDesk:
         schedule = self.store.releases()
         records = checked.where(F.col("error_code").isNull()).withColumn(RELEASE, release_in_force(list(schedule)))
         days = [day for (day,) in records.select(RELEASE).dropna().distinct().collect()]
-        opened = concurrently(self.store.spark, [partial(self._open, schedule[day]) for day in days])
-        models = {day: model for day, model in zip(days, opened) if isinstance(model, RequestModel)}
-        self._report({schedule[day]: reason for day, reason in zip(days, opened) if day not in models})
+        models, reasons = open_releases(self.store, {day: schedule[day] for day in days})
+        self._report({schedule[day]: reason for day, reason in reasons.items()})
 
         if any(needs_history(model.model) for model in models.values()):
             records = materialize(self._with_history(records))
@@ -64,13 +64,6 @@ class ReleaseDesk:
         by_models = [_answers(records.where(F.col(RELEASE) == day), model, day) for day, model in models.items()]
         return reduce(DataFrame.union, by_models, _answers(by_rule))
 
-    def _open(self, entry: Entry) -> RequestModel | str:
-        """The entry's model, or why it cannot be used."""
-        try:
-            return RequestModel(*self.store.open(entry))
-        except UnusableModelError as error:
-            return str(error)
-
     def _report(self, reasons: dict[Entry, str]) -> None:
         failed = [(entry.file, entry.released_on, entry.name, reason) for entry, reason in reasons.items()]
         if failed := [failure for failure in failed if failure[0] not in self._reported]:
@@ -85,9 +78,23 @@ class ReleaseDesk:
         return with_series_history(dated, self.sales.history_for(records), "known_before")
 
 
-def release_in_force(days: list[date]) -> Column:
-    """The latest of the release ``days`` that is not after the day of ``received_at``; null if there is none."""
-    return F.array_max(F.filter(constant(days, "array<date>"), lambda day: day <= F.col("received_at").cast("date")))
+def open_releases(store: ModelStore, entries: Mapping[date, Entry]) -> tuple[dict[date, RequestModel], dict[date, str]]:
+    """By day, the model of each entry that loads, and for each other one the reason why it does not."""
+
+    def attempt(entry: Entry) -> RequestModel | str:
+        try:
+            return RequestModel(*store.open(entry))
+        except UnusableModelError as error:
+            return str(error)
+
+    opened = dict(zip(entries, concurrently(store.spark, [partial(attempt, entry) for entry in entries.values()])))
+    models = {day: model for day, model in opened.items() if isinstance(model, RequestModel)}
+    return models, {day: reason for day, reason in opened.items() if day not in models}
+
+
+def release_in_force(days: list[date], moment: str = "received_at") -> Column:
+    """The latest of the release ``days`` that is not after the day of the column ``moment``; null if there is none."""
+    return F.array_max(F.filter(constant(days, "array<date>"), lambda day: day <= F.col(moment).cast("date")))
 
 
 def _answers(records: DataFrame, model: RequestModel | None = None, day: date | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from rxtide.models import datasets, evaluation, importance, kernel, linear, trai
 from rxtide.models.base import PREDICTION, Learner
 from rxtide.models.evaluation import FOLD_NUMBERS, FOLDS, with_contiguous_folds, with_random_folds, with_test_split
 from rxtide.models.moments import moments_of
+from rxtide.models.monitoring import release_errors
 from rxtide.models.serving import MAIN_MODEL
 from rxtide.models.store import ModelStore
 from rxtide.models.training import Experiment, LinearFolds
@@ -97,6 +98,20 @@ def release_model(
     return small_table(spark, [(MAIN_MODEL, released_on, count, trial.metrics.rmse, trial.metrics.r2)], types)
 
 
+def monitor_releases(
+    spark: SparkSession, source: str, out_dir: str | None = None, model_store: str | None = None
+) -> DataFrame:
+    """Measure every release on the sales made while it was in force, beside the demand rule and the release before it.
+
+    ``model_store`` is by default ``models`` in ``out_dir``. The ``status`` points out a release that fails to load or
+    did worse than either rival. The result is published as ``release_errors``.
+    """
+    folder = output_folder(spark, out_dir)
+    errors = release_errors(ModelStore(spark, model_store or join_path(folder, "models")), read_sales(spark, source))
+    write_report(spark, folder, {"release_errors": errors})
+    return errors
+
+
 def fit_linear(spark: SparkSession, source: str) -> DataFrame:
     """Fit least squares to 80% of the sales, with the label kept out of the features, and score every row."""
     return _scored(read_sales(spark, source), linear.fit_linear, scaled=False)
