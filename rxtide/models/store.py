@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rxtide import domain
 from rxtide.models.base import DemandModel, Encoder, FeatureSet, Inputs
+from rxtide.models.ensembles import BatchScorer
 from rxtide.models.kernel import KernelModel
 from rxtide.models.linear import LinearModel
 from rxtide.models.training import Trial
@@ -73,6 +74,7 @@ CATALOG_TYPES = {
 PARTS = {
     part.__name__: part
     for part in (
+        BatchScorer,
         DemandModel,
         Encoder,
         FeatureSet,

@@ -1,4 +1,8 @@
-"""Random forests and gradient-boosted trees, trained by MLlib.
+"""Random forests and gradient-boosted trees, as MLlib models.
+
+MLlib's trainer keeps a draw and a node per row and tree, and reads them once per group of nodes. Beyond
+``spark.rxtide.maxMllibRows`` the trees are therefore grown by ``rxtide.models.histograms``. It cuts by the same rule,
+but takes its bins and draws from the rows' ids, where MLlib's follow their partitioning.
 
 A category enters as one number, its level's mean units in training. Under squared error the best way to part a set of
 levels in two is a cut in the order of their means (Breiman et al., 1984), so one split can do what would take an
@@ -19,9 +23,12 @@ from pyspark.sql import functions as F
 from rxtide.functions.core import or_default
 from rxtide.functions.stats import SEED
 from rxtide.models.base import PREDICTION, Inputs, Stage
+from rxtide.models.ensembles import BatchScorer, fit_from_histograms
+from rxtide.models.histograms import MAX_DEPTH
 from rxtide.operators.features import group_means
 from rxtide.operators.joins import Lookup, attach_all
 from rxtide.schema import LABEL, ROW_ID
+from rxtide.session import max_mllib_rows
 from rxtide.workspace import materialize, stage
 
 FOREST_TREES = 100
@@ -40,19 +47,23 @@ HISTOGRAM_MEGABYTES = 64
 class TreeModel(Stage):
     """A pipeline that assembles the inputs and ends in one ensemble of trees.
 
-    ``level_means`` gives each category's column. A null or unseen level takes the ``overall_mean``.
+    ``level_means`` gives each category's column. A null or unseen level takes the ``overall_mean``. A ``scorer``
+    gives the pipeline's predictions faster.
     """
 
     inputs: Inputs
     pipeline: PipelineModel
     level_means: Mapping[str, Lookup] = field(default_factory=dict)
     overall_mean: float | None = None
+    scorer: BatchScorer | None = None
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         filled = {name: or_default(name, self.overall_mean) for name in self.level_means}
         return attach_all(rows.drop(*self.level_means), self.level_means.values()).withColumns(filled)
 
     def compute(self, rows: DataFrame) -> DataFrame:
+        if self.scorer is not None:
+            return rows.withColumn(PREDICTION, self.scorer.score(self.pipeline.stages[0].getInputCols()))
         return self.pipeline.transform(rows).select(*rows.columns, PREDICTION)
 
     def importances(self) -> list[float]:
@@ -86,18 +97,25 @@ def fit_boosted(
 def _fit(estimator: Estimator, design: DataFrame, inputs: Inputs, side_by_side: int = 1) -> TreeModel:
     categories = {f"{code}_mean": [code] for code in inputs.categorical}
     assembler = VectorAssembler(inputCols=[*inputs.numeric, *categories], outputCol="features")
-    rows, model = stage(design.select(ROW_ID, LABEL, *inputs.columns)), TreeModel(inputs, PipelineModel([assembler]))
+    rows, model = design.select(ROW_ID, LABEL, *inputs.columns), TreeModel(inputs, PipelineModel([assembler]))
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism / side_by_side
+    by_histograms = count > max_mllib_rows(rows.sparkSession) and 0 < estimator.getMaxDepth() <= MAX_DEPTH
+    if not by_histograms:
+        rows = stage(rows)
     if categories:
         level_means = dict(zip(categories, group_means(rows, categories)))
         model = replace(model, level_means=level_means, overall_mean=rows.agg(F.avg(LABEL)).first()[0])
 
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism / side_by_side
-    tasks = math.ceil(max(1, min(cores, count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
-    # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
-    ordered = model.look_up(rows).repartition(tasks, ROW_ID).sortWithinPartitions(_leading_input(rows, inputs), ROW_ID)
     estimator.setParams(labelCol=LABEL, predictionCol=PREDICTION, seed=SEED, maxMemoryInMB=HISTOGRAM_MEGABYTES)
-    ensemble = estimator.fit(materialize(assembler.transform(ordered).select(LABEL, "features")))
-    return replace(model, pipeline=PipelineModel([assembler, ensemble]))
+    looked_up, scorer = model.look_up(rows), None
+    if by_histograms:
+        ensemble, scorer = fit_from_histograms(estimator, looked_up, assembler.getInputCols(), count, math.ceil(cores))
+    else:
+        tasks = math.ceil(max(1, min(cores, count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
+        # Bootstrap draws follow the row order. A fixed one makes a run repeatable.
+        ordered = looked_up.repartition(tasks, ROW_ID).sortWithinPartitions(_leading_input(rows, inputs), ROW_ID)
+        ensemble = estimator.fit(materialize(assembler.transform(ordered).select(LABEL, "features")))
+    return replace(model, pipeline=PipelineModel([assembler, ensemble]), scorer=scorer)
 
 
 def _leading_input(rows: DataFrame, inputs: Inputs) -> str:
