@@ -76,3 +76,11 @@ def test_a_forest_does_not_depend_on_how_rows_and_trees_are_dealt(binning, monke
     apart = trees.fit_forest(design(binning, 3000, 5), INPUTS, trees=3, depth=4)
     rows = design(binning, 4000)
     assert scores(together, rows) == scores(apart, rows) == scores(together.pipeline, rows)
+
+
+def test_importances_of_a_large_forest_agree_with_those_of_mllib(spark, binning, monkeypatch):
+    expected = trees.fit_forest(design(spark, 10_000), INPUTS, trees=10, depth=4).importances()
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    found = trees.fit_forest(design(binning, 10_000), INPUTS, trees=10, depth=4).importances()
+    assert found == pytest.approx(expected, abs=0.02)
+    assert (sum(found), found[-1]) == (pytest.approx(1), 0)
