@@ -84,3 +84,13 @@ def test_importances_of_a_large_forest_agree_with_those_of_mllib(spark, binning,
     found = trees.fit_forest(design(binning, 10_000), INPUTS, trees=10, depth=4).importances()
     assert found == pytest.approx(expected, abs=0.02)
     assert (sum(found), found[-1]) == (pytest.approx(1), 0)
+
+
+def test_a_large_fit_leaves_no_copy_of_its_rows_behind(spark):
+    def stored():
+        return {file: file.stat().st_size for file in Path(shared_folder(spark)).glob("rxtide-*/**/part-*")}
+
+    before, cached = stored(), set(spark.sparkContext._jsc.getPersistentRDDs())
+    trees.fit_forest(design(spark, 100_000), INPUTS, trees=2, depth=2)
+    assert sum(size for file, size in stored().items() if file not in before) < 100_000
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
