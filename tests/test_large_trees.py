@@ -94,3 +94,12 @@ def test_a_large_fit_leaves_no_copy_of_its_rows_behind(spark):
     trees.fit_forest(design(spark, 100_000), INPUTS, trees=2, depth=2)
     assert sum(size for file, size in stored().items() if file not in before) < 100_000
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_saved_large_forest_forecasts_every_series(binning, tmp_path, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    sales = sales_frame(binning, *[{"drug_id": "A", "units_sold": 10}, {"drug_id": "B", "units_sold": 50}] * 20)
+    store, experiment = ModelStore(binning, tmp_path), Experiment.prepare(sales, FeatureSet("test", [], ["drug_id"]))
+    store.save("forest", experiment.fit(STUMPS), r2=1.0)
+    days = forecast_ahead(sales, store.load().model, 2)
+    assert values(days, "predicted_units", by="drug_id") == [10, 10, 50, 50]
