@@ -103,3 +103,10 @@ def test_a_saved_large_forest_forecasts_every_series(binning, tmp_path, monkeypa
     store.save("forest", experiment.fit(STUMPS), r2=1.0)
     days = forecast_ahead(sales, store.load().model, 2)
     assert values(days, "predicted_units", by="drug_id") == [10, 10, 50, 50]
+
+
+def test_large_forests_of_contiguous_folds_grow_side_by_side(binning, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    rows = with_contiguous_folds(design(binning, 2000, 1))
+    folds = Experiment.prepare(rows, FeatureSet("test", INPUTS.numeric)).fold_scores(STUMPS)
+    assert len(set(folds)) == 5 and all(0.3 < score < 0.7 for score in folds)
