@@ -110,3 +110,9 @@ def test_large_forests_of_contiguous_folds_grow_side_by_side(binning, monkeypatc
     rows = with_contiguous_folds(design(binning, 2000, 1))
     folds = Experiment.prepare(rows, FeatureSet("test", INPUTS.numeric)).fold_scores(STUMPS)
     assert len(set(folds)) == 5 and all(0.3 < score < 0.7 for score in folds)
+
+
+def test_a_large_forest_cuts_a_category_by_the_means_of_its_levels(binning, monkeypatch):
+    monkeypatch.setattr(RandomForestRegressor, "fit", None)
+    rows = design(binning, 2000, 1).withColumns({"code": F.col("row_id") % 50, "units_sold": F.col("row_id") % 2 * 9})
+    assert scores(STUMPS(rows, Inputs(["smooth"], {"code": 50})), rows) == [0, 9] * 1000
