@@ -5,12 +5,15 @@ Spark's readers pass over empty files and some names without a word, so listings
 
 import re
 import uuid
+from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 UPLOAD_SUFFIX = "._COPYING_"
+STATUS_GETTERS = ("getPath", "isDirectory", "getLen", "getModificationTime")
 
 
 class StoredFile(NamedTuple):
@@ -48,17 +51,23 @@ def list_files(spark: SparkSession, folder: str, except_in: str | None = None) -
     system, root = locate(spark, folder)
     start, passed_over = len(root.toString().rstrip("/")) + 1, except_in and full_path(spark, except_in)
     found, folders = [], [root] if system.exists(root) else []
+    describe = _describer(spark._jvm)
     while folders:
-        for status in system.listStatus(folders.pop()):
-            path = status.getPath().toString()
-            if not status.isDirectory():
-                name = path[start:] or root.getName()
-                found.append(StoredFile(name, path, status.getLen(), status.getModificationTime()))
+        statuses = system.listStatus(folders.pop())
+        for place, (path, is_folder, size, modified) in enumerate(describe(statuses)):
+            if is_folder == "false":
+                found.append(StoredFile(path[start:] or root.getName(), path, int(size), int(modified)))
             elif path != passed_over:
-                folders.append(status.getPath())
+                folders.append(statuses[place].getPath())
     return sorted(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that fit a pattern with wildcards, in order."""
+    system, place = locate(spark, pattern)
+    return sorted(path for path, *_ in _describer(spark._jvm)(system.globStatus(place) or []))
+
+
 def extent(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """The files, bytes and time of a path, which show a change without fetching a listing; None if it is absent."""
     system, place = locate(spark, path)
@@ -120,3 +129,34 @@ def root_cause(error: Exception) -> str:
     """One line that says why reading failed, without the errors that Spark has wrapped around it."""
     causes = re.findall(r"^Caused by: (.+)", str(error), re.MULTILINE)
     return causes[-1] if causes else f"{type(error).__name__}: {error}".splitlines()[0]
+
+
+@lru_cache(1)
+def _describer(jvm: JVMView) -> Callable[[JavaObject], list[tuple[str, ...]]]:
+    """A function from an array of file statuses to the texts of their ``STATUS_GETTERS``.
+
+    Every call into Java is a round trip, so each getter is applied to the whole array there.
+    """
+    handles, class_named = jvm.java.lang.invoke, jvm.java.lang.Class.forName
+    status, operator = class_named("org.apache.hadoop.fs.FileStatus"), class_named("java.util.function.UnaryOperator")
+    methods = [handles.MethodHandles.publicLookup().unreflect(status.getMethod(name, None)) for name in STATUS_GETTERS]
+    getters = [handles.MethodHandleProxies.asInterfaceInstance(operator, method) for method in methods]
+    any_class, new_array = class_named("java.lang.Object"), jvm.java.lang.reflect.Array.newInstance
+    copy, as_list = jvm.java.lang.System.arraycopy, jvm.java.util.Arrays.asList
+    new_list, join = jvm.java.util.ArrayList, jvm.org.apache.hadoop.util.StringUtils.join
+
+    def texts(statuses: JavaObject, getter: JavaObject) -> list[str]:
+        values = new_list(statuses)
+        values.replaceAll(getter)
+        return join("\0", values).split("\0")
+
+    def describe(statuses: JavaObject) -> list[tuple[str, ...]]:
+        if not (size := len(statuses)):
+            return []
+        # Py4J passes an array only where its exact type is asked for.
+        objects = new_array(any_class, size)
+        copy(statuses, 0, objects, 0, size)
+        listed = as_list(objects)
+        return list(zip(*(texts(listed, getter) for getter in getters), strict=True))
+
+    return describe

@@ -9,7 +9,7 @@ content cannot tell which, so the caller chooses among ``REWRITE_POLICIES``.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from rxtide.functions.core import first_match, named, or_default
 from rxtide.operators.joins import Lookup
 from rxtide.schema import LABEL, SOURCE_NAMES, TABLE_TYPES, ddl
-from rxtide.session import concurrently
+from rxtide.session import concurrently, with_setting
 from rxtide.sources import files
 from rxtide.sources.exports import OK, Exports, lacking_columns, stored_tables, withdraw_from
 from rxtide.sources.order import with_place_in_file
@@ -41,6 +41,9 @@ REWRITE_POLICIES = HOLD, REPLACE, ADD = "hold", "replace", "add"
 # What Spark's errors say when a file is at fault, and not the cluster.
 FILE_FAULTS = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "URISyntaxException")
 READ_ERRORS = (PySparkException, Py4JJavaError)
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+OPEN_COST = "spark.sql.files.openCostInBytes"
+OPEN_COST_BYTES = 16 * 1024
 
 LISTING_TYPES = {"file_name": "string", "file_path": "string", "file_bytes": "bigint", "modified_ms": "bigint"}
 FILE_STATE = ("file_id", "file_bytes", "modified_ms")
@@ -153,17 +156,23 @@ def _numbered_lines(pending: DataFrame, paths: Mapping[int, str]) -> DataFrame:
     spark = pending.sparkSession
     if not paths:
         return small_table(spark, [], LINE_TYPES)
-    lines = with_place_in_file(spark.read.text(list(map(files.literal, paths.values()))), "line_no", "path")
+    lines = with_place_in_file(_read_text(spark, paths.values()), "line_no", "path")
     owners = _local_table(spark, list(paths.items()), {"file_id": "bigint", "path": "string"})
     owners = Lookup.of(owners.join(pending.select("file_id", "file_name"), "file_id"), ["path"])
     file_id = F.coalesce("file_id", F.raise_error(F.concat(F.lit("Lines came from the unlisted file "), "path")))
     return owners.attach(lines).select(file_id, "line_no", "value", "file_name").toDF(*LINE_TYPES)
 
 
+def _read_text(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The lines of many small files. By default Spark takes a task to list each one, and reads only a few per task."""
+    reader = with_setting(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+    return with_setting(reader, OPEN_COST, str(OPEN_COST_BYTES)).read.text(list(map(files.literal, paths)))
+
+
 def _find_faults(spark: SparkSession, suspects: list[tuple[int, str]]) -> dict[int, str]:
     """Why each file fails that cannot be read to its end. A group that fails is halved; a sound one is read once."""
     try:
-        spark.read.text([files.literal(path) for _, path in suspects]).count()
+        _read_text(spark, [path for _, path in suspects]).count()
     except READ_ERRORS as error:
         if not any(sign in str(error) for sign in FILE_FAULTS):
             raise
