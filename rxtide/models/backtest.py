@@ -101,7 +101,8 @@ def _monthly_rows(sales: DataFrame) -> DataFrame:
     needed = select_or_null(sales, ROW_ID, *REQUIRED_COLUMNS, "expiration_date", "stock_entry_timestamp")
     rows = features.with_shelf_life(impute_defaults(series_sales(needed)), clip=True)
     fixed = {MONTH: F.unix_date(F.trunc("sale_date", "month")), "drug_category": drug_category("atc_code", TRAINING)}
-    return with_history(rows.drop("expiration_date", "stock_entry_timestamp"), ["available_stock"]).withColumns(fixed)
+    rows = rows.drop("expiration_date", "stock_entry_timestamp").withColumns(fixed)
+    return with_history(rows, ["available_stock"], period=MONTH)
 
 
 def _medians(known: DataFrame, n_replays: int) -> dict[str, np.ndarray]:
@@ -194,10 +195,14 @@ def _with_group_inputs(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 
 def _states(rows: DataFrame, last: int) -> DataFrame:
-    """Per replay, each series' last earlier row, with the ``actual`` sales that followed."""
-    latest = F.max_by(F.struct(*rows.drop(*SERIES, MONTH).columns), sale_position())
+    """Per replay, each series' last earlier row, with the ``actual`` sales that followed.
+
+    Picking whole rows takes a sort. Only those that may close a month enter it, and only after their shuffle.
+    """
+    keys, latest = [*SERIES, MONTH], F.max_by(F.struct(*rows.drop(*SERIES, MONTH).columns), sale_position())
     sold = F.struct(MONTH, F.count("*").alias("row_count"), F.avg(LABEL).alias("actual_units"))
-    monthly = rows.groupBy(*SERIES, MONTH).agg(latest.alias("last"), sold.alias("sold"))
+    closing = rows.where("may_close").repartition(*keys).groupBy(*keys).agg(latest.alias("last"))
+    monthly = closing.join(rows.groupBy(*keys).agg(sold.alias("sold")).hint("shuffle_hash"), keys)
     upcoming, next_month = F.lead("sold").over(Window.partitionBy(*SERIES).orderBy(MONTH)), F.col("next")[MONTH]
     states = monthly.select(*SERIES, MONTH, "last.*", upcoming.alias("next"))
     states = _for_replays(states, or_default(next_month, last))

@@ -67,16 +67,20 @@ def with_table_last_stock(latest: DataFrame, sales: DataFrame) -> DataFrame:
     return latest.withColumn("table_last_stock", F.when(on_last_day, F.col("series_last_stock")))
 
 
-def with_history(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def with_history(sales: DataFrame, carried: Sequence[str] = (), period: str | None = None) -> DataFrame:
     """Add ``HISTORY_COLUMNS``, and the previous row's value of each ``carried`` column as ``prior_<name>``.
 
     ``seventh_last_sales`` counts back from the row itself: it is the ``prev_week_sales`` of whatever comes next.
     Steps count rows, not days. Missing history is 0. Rows without pharmacy or drug belong to no series: each forms
     a group of its own, so that they do not pile up in one task, and gets 0 throughout.
+
+    With the column ``period``, ``may_close`` marks a series' last row in each period, and in an oversized series also
+    the last of each block.
     """
     in_series = all_filled(*SERIES)
 
     def history(series: WindowSpec) -> dict[str, Column]:
+        closing = {"may_close": ~F.lead(period).over(series).eqNullSafe(F.col(period))} if period else {}
         return {
             "prev_day_sales": F.lag(LABEL, 1, 0).over(series),
             "prev_week_sales": F.lag(LABEL, WEEK, 0).over(series),
@@ -84,6 +88,7 @@ def with_history(sales: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
             "rolling_7day_mean": F.when(in_series, F.avg(LABEL).over(series.rowsBetween(1 - WEEK, 0))).otherwise(0.0),
             "prior_7day_mean": or_default(F.avg(LABEL).over(series.rowsBetween(-WEEK, -1)), 0.0),
             **{f"prior_{name}": F.lag(name, 1, 0).over(series) for name in carried},
+            **closing,
         }
 
     keyed = sales.withColumn("_single", F.when(~in_series, F.col(ROW_ID)))

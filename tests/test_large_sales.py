@@ -45,3 +45,12 @@ def test_listing_a_folder_takes_no_call_into_java_per_file(spark, tmp_path, monk
     monkeypatch.setattr(client, "send_command", lambda *given, **named: calls.append(1) or send(*given, **named))
     assert {file.name: file.size for file in files.list_files(spark, str(tmp_path))} == sizes
     assert len(calls) < 2 * len(sizes)
+
+
+def test_a_backtest_sorts_only_the_rows_that_close_a_month(sales):
+    rows = stage(backtest._monthly_rows(sales)).withColumn(backtest.MONTH, F.month("sale_date") - 5)
+    states = backtest._states(rows, 2)
+    assert not sorts_what_it_scans(states)
+    assert rows.where("may_close").count() == 9
+    expected = [(91, 1, 30), (92, 1, 30), (93, 1, 30), (181, 2, 19), (182, 2, 19), (183, 2, 19)]
+    assert values(states, "row_id", backtest.REPLAY, "actual.row_count", by="row_id") == expected
