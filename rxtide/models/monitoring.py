@@ -20,10 +20,10 @@ from rxtide.models.base import PREDICTION, DemandModel
 from rxtide.models.evaluation import regression_metrics
 from rxtide.models.releases import RELEASE, open_releases, release_in_force
 from rxtide.models.store import ModelStore
-from rxtide.operators.cleaning import check_columns, complete, select_or_null
+from rxtide.operators.cleaning import check_columns, complete, present, select_or_null
 from rxtide.operators.features import focused_rows
 from rxtide.operators.series import series_sales
-from rxtide.schema import SALES_TYPES
+from rxtide.schema import LABEL, SALES_TYPES
 from rxtide.session import concurrently
 from rxtide.workspace import small_table, stage
 
@@ -90,7 +90,9 @@ def _model_errors(
     """By a model's own day and that of the release in force: its errors where it is that release, or the previous."""
     if not models:
         return {}
-    rows = stage(_under_releases(datasets.without_label(focused_rows(sales)), list(previous)), RELEASE)
+    rows = _under_releases(datasets.without_label(focused_rows(sales)), list(previous))
+    read = present(rows, [LABEL, "drug_id", *datasets.FOCUSED.numeric, *datasets.FOCUSED.text])
+    rows = stage(rows.select(RELEASE, *read), RELEASE)
     following = defaultdict(list)
     for day, scorer in previous.items():
         following[scorer].append(day)

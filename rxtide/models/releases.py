@@ -1,7 +1,7 @@
-"""Answering every call with the model that was released when the call came in."""
+"""Releasing models, and answering every call with the one that was released when the call came in."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.functions.core import constant, named
-from rxtide.models.serving import LiveSales, RequestModel, needs_history
+from rxtide.models import datasets
+from rxtide.models.serving import MAIN_MODEL, LiveSales, RequestModel, needs_history
 from rxtide.models.store import Entry, ModelStore, UnusableModelError
+from rxtide.models.training import Trial, linear_trial
 from rxtide.operators.calls import RECORD_KEY, daily_answers
+from rxtide.operators.features import filled_rows, unfilled_rows
 from rxtide.operators.request_features import with_series_history
 from rxtide.operators.scoring import BY_MODEL, RULE_NAME, name_of
 from rxtide.session import concurrently
 from rxtide.sources.tables import append_new
-from rxtide.workspace import materialize, small_table
+from rxtide.workspace import materialize, small_table, stage
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +81,26 @@ class ReleaseDesk:
         return with_series_history(dated, self.sales.history_for(records), "known_before")
 
 
+def release_models(store: ModelStore, sales: DataFrame, days: Sequence[date]) -> dict[date, Trial]:
+    """For each day, fit the main linear model to the sales dated before it, and release it for that day.
+
+    A day without a row to train on gets no release. Lags only look back, so the series are put in order once for all
+    days. Medians, group means, codes and scales are each release's own.
+    """
+    unfilled = stage(unfilled_rows(sales.where(F.col("sale_date") < max(days))))
+
+    def release(day: date) -> Trial | None:
+        known = unfilled.where(F.col("sale_date") < day)
+        if known.isEmpty():
+            return None
+        trial = linear_trial(datasets.without_label(filled_rows(known)), datasets.FOCUSED)
+        store.save_trial(MAIN_MODEL, trial, day)
+        return trial
+
+    trials = concurrently(store.spark, [partial(release, day) for day in days])
+    return {day: trial for day, trial in zip(days, trials) if trial}
+
+
 def open_releases(store: ModelStore, entries: Mapping[date, Entry]) -> tuple[dict[date, RequestModel], dict[date, str]]:
     """By day, the model of each entry that loads, and for each other one the reason why it does not."""
 

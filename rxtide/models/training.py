@@ -1,22 +1,25 @@
 """Training demand models, cross-validating them and comparing them."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean, pstdev
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxtide.models.base import PREDICTION, DemandModel, Encoder, FeatureSet, Learner
 from rxtide.models.evaluation import FOLD, FOLD_NUMBERS, IS_TEST, grade, regression_metrics
 from rxtide.models.folds import FoldSums
-from rxtide.models.linear import fit_linear, solve
-from rxtide.models.moments import Moments, all_but, moments_by
+from rxtide.models.linear import LinearModel, fit_linear, solve
+from rxtide.models.moments import Moments, all_but, moments_by, moments_of
 from rxtide.models.splits import PartTotals
-from rxtide.operators.cleaning import present
+from rxtide.operators.cleaning import present, require_rows
+from rxtide.operators.encoding import Scaler
 from rxtide.schema import LABEL, ROW_ID
 from rxtide.session import concurrently
 from rxtide.workspace import small_table, stage
@@ -155,6 +158,24 @@ class Splits:
         return sums.scores() if sums else self.cross_validate({"linear": fit_linear})["linear"]
 
 
+def linear_trial(rows: DataFrame, features: FeatureSet) -> Trial:
+    """Least squares on all rows, with their ``row_count``, ``rmse`` and ``r2``. Fails if there are none.
+
+    One pass of summed products gives the fit, the scale of every input and the errors.
+    """
+    experiment, started = Experiment.prepare(rows, features, scaled=False), time.perf_counter()
+    encoder = experiment.encoder
+    moments = moments_of(experiment.design, encoder.inputs)
+    count, weights = require_rows(moments.count), moments.least_squares()
+    scales, (*means, mean_units) = moments.scales[:-1] * math.sqrt(count), moments.means.tolist()
+    deviations = np.divide(1, scales, out=np.zeros_like(scales), where=scales > 0)
+    scaler = Scaler(dict(zip(encoder.numbers, means)), dict(zip(encoder.numbers, deviations.tolist())))
+    regressor = LinearModel.of(encoder.inputs, mean_units, weights * deviations)
+    error = max(moments.squared_error(moments.intercept(weights), weights), 0.0)
+    metrics = Row(row_count=count, rmse=math.sqrt(error / count), r2=moments.r2(error))
+    return Trial(DemandModel(replace(encoder, scaler=scaler), regressor), metrics, time.perf_counter() - started)
+
+
 def compare(
     rows: DataFrame,
     features: FeatureSet,

@@ -152,10 +152,12 @@ def impute_defaults(sales: DataFrame, defaults: Mapping[str, str] = TEXT_DEFAULT
 
 def impute_median(rows: DataFrame, columns: Sequence[str] = MEDIAN_FILLED) -> DataFrame:
     """Fill nulls with the column's exact median, or 0 if it has no value. The columns become doubles."""
-    medians = column_medians(rows, present(rows, columns))
-    return rows.withColumns(
-        {name: or_default(F.col(name).cast("double"), median or 0.0) for name, median in medians.items()}
-    )
+    return fill_numbers(rows, column_medians(rows, present(rows, columns)))
+
+
+def fill_numbers(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+    """Make the named columns doubles, with their fill, or else 0, in place of null."""
+    return rows.withColumns({name: or_default(F.col(name).cast("double"), fill or 0.0) for name, fill in fills.items()})
 
 
 def clean(sales: DataFrame) -> DataFrame:

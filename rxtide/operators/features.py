@@ -6,6 +6,7 @@ input columns are absent is skipped. Some features contain the label; ``rxtide.m
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtide.domain import SEASON_PERIODS, SEASON_RISKS, SERVING, TRAINING, Profile
-from rxtide.functions.core import ColumnLike, or_default, translate
+from rxtide.functions.core import ColumnLike, column, or_default, translate
 from rxtide.functions.dates import calendar_parts, sale_key, whole_days
 from rxtide.functions.demand import density_code, income_code
 from rxtide.functions.seasons import drug_category, season_code, season_of, seasonal_multiplier
 from rxtide.operators import cleaning
 from rxtide.operators.cleaning import complete, has_columns, present
 from rxtide.operators.joins import Lookup, attach_all, row_bytes
+from rxtide.operators.quantiles import column_medians
 from rxtide.operators.series import series_sales, with_history
 from rxtide.operators.slices import Slices
 from rxtide.schema import LABEL, NUMERIC_FACTORS, ROW_ID, SERIES
@@ -121,9 +123,9 @@ def with_calendar(rows: DataFrame, day: ColumnLike = "sale_date") -> DataFrame:
     return rows.withColumns(calendar_parts(day, "sale"))
 
 
-def stock_turnover() -> Column:
+def stock_turnover(units: str = LABEL, stock: ColumnLike = "available_stock") -> Column:
     """Units sold per unit in stock, counting one unit more so that an empty shelf has a ratio too."""
-    return or_default(F.try_divide(LABEL, F.col("available_stock") + 1), 0.0)
+    return or_default(F.try_divide(units, column(stock) + 1), 0.0)
 
 
 def with_turnover(rows: DataFrame) -> DataFrame:
@@ -178,6 +180,30 @@ def focused_rows(sales: DataFrame) -> DataFrame:
     return rows
 
 
+def unfilled_rows(sales: DataFrame) -> DataFrame:
+    """The part of ``focused_rows`` that no median enters, and which later sales therefore never change."""
+    rows = with_shelf_life(with_market_features(cleaning.impute_defaults(complete(sales, LABEL)), TRAINING), clip=True)
+    kept = present(rows, ["sale_date", "drug_id", *FOCUSED_NUMERIC, *FOCUSED_TEXT])
+    rows = rows.select(ROW_ID, LABEL, *kept).drop("price_effectiveness_ratio", "promo_demo_impact")
+    if has_columns(rows, *SERIES, "sale_date"):
+        rows = with_history(rows, carried=present(rows, ["available_stock"]))
+    return rows.drop("rolling_7day_mean", "seventh_last_sales")
+
+
+def filled_rows(unfilled: DataFrame) -> DataFrame:
+    """Complete some ``unfilled_rows`` with their own medians. Features that hold a row's own units stay absent."""
+    medians = column_medians(unfilled, present(unfilled, cleaning.MEDIAN_FILLED))
+    prior_stock = or_default(F.col("prior_available_stock").cast("double"), medians.get("available_stock") or 0.0)
+    reach = ["promotion", "density_numeric", "income_numeric"]
+    return derive(
+        with_market_features(cleaning.fill_numbers(unfilled, medians), TRAINING),
+        {
+            "promo_demo_impact": (reach, math.prod(map(F.col, reach))),
+            "prior_stock_turnover_ratio": (["prior_available_stock"], stock_turnover("prev_day_sales", prior_stock)),
+        },
+    )
+
+
 def focused_features(sales: DataFrame) -> DataFrame:
     """The main model's feature table, one row per labelled sale. No numeric feature is null."""
     rows = with_group_means(focused_rows(sales), FOCUSED_MEANS, fit_on=sales)

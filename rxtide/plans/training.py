@@ -12,6 +12,7 @@ from rxtide.models.base import PREDICTION, Learner
 from rxtide.models.evaluation import FOLD_NUMBERS, FOLDS, with_contiguous_folds, with_random_folds, with_test_split
 from rxtide.models.moments import moments_of
 from rxtide.models.monitoring import release_errors
+from rxtide.models.releases import release_models
 from rxtide.models.serving import MAIN_MODEL
 from rxtide.models.store import ModelStore
 from rxtide.models.training import Experiment, LinearFolds
@@ -90,12 +91,11 @@ def release_model(
     """
     sales = check_columns(read_sales(spark, source))
     released_on = released_on or latest_series_day(sales) + timedelta(days=1)
-    rows = datasets.focused_rows(sales.where(F.col("sale_date") < released_on))
-    count = require_rows(rows.count())
-    trial = Experiment.prepare(rows, datasets.FOCUSED).trial(linear.fit_linear, in_sample=True)
-    ModelStore(spark, output_folder(spark, model_store)).save_trial(MAIN_MODEL, trial, released_on)
+    trials = release_models(ModelStore(spark, output_folder(spark, model_store)), sales, [released_on])
+    require_rows(len(trials))
+    metrics = trials[released_on].metrics
     types = {"name": "string", "released_on": "date", "training_rows": "bigint", "rmse": "double", "r2": "double"}
-    return small_table(spark, [(MAIN_MODEL, released_on, count, trial.metrics.rmse, trial.metrics.r2)], types)
+    return small_table(spark, [(MAIN_MODEL, released_on, metrics.row_count, metrics.rmse, metrics.r2)], types)
 
 
 def monitor_releases(

@@ -54,3 +54,11 @@ def test_a_backtest_sorts_only_the_rows_that_close_a_month(sales):
     assert rows.where("may_close").count() == 9
     expected = [(91, 1, 30), (92, 1, 30), (93, 1, 30), (181, 2, 19), (182, 2, 19), (183, 2, 19)]
     assert values(states, "row_id", backtest.REPLAY, "actual.row_count", by="row_id") == expected
+
+
+def test_monitoring_stores_only_what_the_models_read(spark, sales, monkeypatch):
+    stored, day = [], date(2024, 6, 1)
+    monkeypatch.setattr(monitoring, "stage", lambda rows, *keys: stored.extend(rows.columns) or stage(rows, *keys))
+    model = Experiment.prepare(sales, datasets.NOTHING).fit(linear.fit_linear)
+    assert monitoring._model_errors(sales, {day: model}, {day: None})[day, day].row_count == 147
+    assert not {"row_id", "sale_date", "atc_code", "seventh_last_sales"} & set(stored)
