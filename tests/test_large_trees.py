@@ -116,3 +116,10 @@ def test_a_large_forest_cuts_a_category_by_the_means_of_its_levels(binning, monk
     monkeypatch.setattr(RandomForestRegressor, "fit", None)
     rows = design(binning, 2000, 1).withColumns({"code": F.col("row_id") % 50, "units_sold": F.col("row_id") % 2 * 9})
     assert scores(STUMPS(rows, Inputs(["smooth"], {"code": 50})), rows) == [0, 9] * 1000
+
+
+def test_boosted_trees_equal_those_of_mllib(spark, binning, monkeypatch):
+    assert_equals_mllib(spark, binning, partial(trees.fit_boosted, trees=4, depth=3))
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    large = trees.fit_boosted(design(spark, 60_000), INPUTS, trees=2, depth=1)
+    assert large.pipeline.stages[-1].treeWeights == [1.0, trees.LEARNING_RATE]
