@@ -56,6 +56,24 @@ def test_a_backtest_sorts_only_the_rows_that_close_a_month(sales):
     assert values(states, "row_id", backtest.REPLAY, "actual.row_count", by="row_id") == expected
 
 
+def test_releases_share_their_lags_and_equal_training_from_scratch(spark, sales, tmp_path, monkeypatch):
+    days, windows = [date(2024, 5, 1), date(2024, 6, 10), date(2024, 7, 15)], []
+
+    def counting(*given, **named):
+        windows.append(1)
+        return series.with_history(*given, **named)
+
+    monkeypatch.setattr(features, "with_history", counting)
+    trials = releases.release_models(ModelStore(spark, tmp_path), sales, days)
+    assert (list(trials), len(windows)) == (days[1:], 1)
+    rows, found = datasets.focused_rows(sales.where(F.col("sale_date") < days[1])), trials[days[1]]
+    expected = Experiment.prepare(rows, datasets.FOCUSED).trial(linear.fit_linear, in_sample=True)
+    assert list(found.metrics) == pytest.approx([expected.metrics[name] for name in ("row_count", "rmse", "r2")])
+    assert found.model.regressor.weights == pytest.approx(expected.model.regressor.weights, abs=1e-6)
+    own, wanted = (values(trial.model.transform(rows), "prediction", by="row_id") for trial in (found, expected))
+    assert own == pytest.approx(wanted, abs=1e-7)
+
+
 def test_monitoring_stores_only_what_the_models_read(spark, sales, monkeypatch):
     stored, day = [], date(2024, 6, 1)
     monkeypatch.setattr(monitoring, "stage", lambda rows, *keys: stored.extend(rows.columns) or stage(rows, *keys))
