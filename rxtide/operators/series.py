@@ -44,11 +44,24 @@ def opening_stock() -> Column:
 
 
 def latest_values(sales: DataFrame) -> DataFrame:
-    """Per series, the last known value of every column. The values may come from different rows."""
+    """Per series, the last known value of every column. The values may come from different rows.
+
+    Spark sorts all the input of an aggregate that holds text. The text columns are therefore grouped by instead, which
+    leaves a row per series and wording to choose from.
+    """
     columns = [name for name in sales.columns if name != ROW_ID]
+    texts = [name for name, kind in sales.dtypes if kind == "string" and name not in (ROW_ID, *SERIES)]
+    others = [name for name in columns if name not in (*SERIES, *texts)]
     dated = complete(sales, *SERIES, "sale_date").withColumn("_position", sale_position())
-    values = [last_known(name, F.col("_position")).alias(name) for name in columns if name not in SERIES]
-    return dated.groupBy(*SERIES).agg(*values).select(*columns)
+
+    def latest_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*SERIES).agg(*[last_known(name, F.col("_position")).alias(name) for name in names])
+
+    latest = latest_of(dated, others)
+    if texts:
+        wordings = dated.groupBy(*SERIES, *texts).agg(F.max("_position").alias("_position"))
+        latest = latest.join(latest_of(wordings, texts), list(SERIES))
+    return latest.select(*columns)
 
 
 def latest_row(sales: DataFrame) -> DataFrame:

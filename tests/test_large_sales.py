@@ -80,3 +80,10 @@ def test_monitoring_stores_only_what_the_models_read(spark, sales, monkeypatch):
     model = Experiment.prepare(sales, datasets.NOTHING).fit(linear.fit_linear)
     assert monitoring._model_errors(sales, {day: model}, {day: None})[day, day].row_count == 147
     assert not {"row_id", "sale_date", "atc_code", "seventh_last_sales"} & set(stored)
+
+
+def test_a_range_forecast_does_not_sort_the_history(sales):
+    model, day = Experiment.prepare(sales, datasets.NOTHING).fit(linear.fit_linear), date(2024, 9, 1)
+    days = forecast.forecast_range(sales, model, day, day)
+    assert not sorts_what_it_scans(model.look_up(series.latest_values(datasets.focused_history(sales))))
+    assert values(days, "predicted_units") == [15] * 3
