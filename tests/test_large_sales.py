@@ -87,3 +87,10 @@ def test_a_range_forecast_does_not_sort_the_history(sales):
     days = forecast.forecast_range(sales, model, day, day)
     assert not sorts_what_it_scans(model.look_up(series.latest_values(datasets.focused_history(sales))))
     assert values(days, "predicted_units") == [15] * 3
+
+
+def test_latest_values_do_not_sort_the_sales(sales):
+    latest = series.latest_values(sales)
+    assert not sorts_what_it_scans(latest)
+    expected = [("", 16.0, None), ("Itumba", 14.0, None), ("Icyi", 18.0, None)]
+    assert values(latest, "season", "price_per_unit", "center_type", by="drug_id") == expected
