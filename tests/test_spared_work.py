@@ -28,3 +28,11 @@ def test_sums_stay_exact_when_a_late_label_does_not_fit_an_integer(late):
     blocks = [(bins.data, np.array(labels).data, keys.data) for labels in ([3.0, -4.0], [late, 1.0], [2.0, 2.0])]
     ((_, packed),) = histograms._sum_blocks(histograms.Grids([2], 1), {0: []}, False, (), 0, blocks)
     assert histograms._unpacked(packed)[:3].tolist() == [complex(3, 5 + late), 3 - 1j, 0]
+
+
+def test_the_trees_of_one_pass_each_sum_their_own_draws_of_all_blocks():
+    bins, keys = np.zeros((1, 100), np.uint8), np.random.default_rng(1).integers(2**32, size=100, dtype=np.uint32)
+    blocks = [(bins.data, np.array(labels).data, keys.data) for labels in ([3.0] * 100, [-7.0] * 100)]
+    found = dict(histograms._sum_blocks(histograms.Grids([1], 1), {0: [], 1: []}, True, (), 0, blocks))
+    draws = [int(histograms._bootstrap([tree])(tree, keys, np.ones(100, bool))[1].sum()) for tree in (0, 1)]
+    assert [histograms._unpacked(found[tree, 0])[0] for tree in (0, 1)] == [own * (2 - 4j) for own in draws]
