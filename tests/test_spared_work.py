@@ -3,7 +3,17 @@
 import numpy as np
 import pytest
 
-from rxtide.models import histograms
+from rxtide.models import histograms, trees
+from rxtide.session import MLLIB_ROWS_SETTING
+from tests.helpers import counted
+from tests.test_large_trees import INPUTS, design
+
+
+@pytest.fixture(scope="module")
+def binning(spark):
+    session = spark.newSession()
+    session.conf.set(MLLIB_ROWS_SETTING, "0")
+    return session
 
 
 @pytest.mark.parametrize(("width", "n_grids"), [(1, 2), (16, 3), (256, 5), (1024, 6)])
@@ -36,3 +46,9 @@ def test_the_trees_of_one_pass_each_sum_their_own_draws_of_all_blocks():
     found = dict(histograms._sum_blocks(histograms.Grids([1], 1), {0: [], 1: []}, True, (), 0, blocks))
     draws = [int(histograms._bootstrap([tree])(tree, keys, np.ones(100, bool))[1].sum()) for tree in (0, 1)]
     assert [histograms._unpacked(found[tree, 0])[0] for tree in (0, 1)] == [own * (2 - 4j) for own in draws]
+
+
+def test_a_large_forest_counts_its_rows_only_once(binning):
+    watched, scanned = counted(design(binning, 1000, 1))
+    trees.fit_forest(watched, INPUTS, trees=2, depth=1)
+    assert scanned.value == 3 * 1000
