@@ -4,6 +4,7 @@ Turnover and the rolling means contain the very units that a model is to predict
 previous row instead, since otherwise any model scores nearly perfectly and forecasts nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from rxtide.schema import LABEL, NUMERIC_FACTORS, REQUEST_LEVELS, REQUEST_NAMES,
 from rxtide.workspace import stage
 
 PRIOR_VALUES = {"stock_turnover_ratio": "prior_stock_turnover_ratio", "rolling_7day_mean": "prior_7day_mean"}
+# Forecasts and requests need these columns of the history. Training does not.
+FORECAST_COLUMNS = ("sale_date", "atc_code", "seventh_last_sales")
 
 FOCUSED = FeatureSet("focused", features.FOCUSED_NUMERIC, features.FOCUSED_TEXT, features.FOCUSED_MEANS)
 LABEL_FREE = FeatureSet(
@@ -45,9 +48,9 @@ STOCK_PROXY = FeatureSet("stock_proxy", PROXY_FEATURES, (*REQUEST_NAMES, *REQUES
 STOCK_PROXIES = {variant: replace(STOCK_PROXY, name=f"stock_proxy_{variant}") for variant in PROXY_VARIANTS}
 
 
-def focused_history(sales: DataFrame) -> DataFrame:
+def focused_history(sales: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """The focused features as they stand after each sale, stored for the many passes that training makes."""
-    return stage(features.focused_rows(check_columns(sales)))
+    return stage(features.focused_rows(check_columns(sales)).drop(*without))
 
 
 def without_label(history: DataFrame) -> DataFrame:
@@ -55,9 +58,9 @@ def without_label(history: DataFrame) -> DataFrame:
     return history.drop(*PRIOR_VALUES).withColumnsRenamed({prior: name for name, prior in PRIOR_VALUES.items()})
 
 
-def focused_rows(sales: DataFrame, leaky: bool = False) -> DataFrame:
+def focused_rows(sales: DataFrame, leaky: bool = False, without: Sequence[str] = ()) -> DataFrame:
     """Rows for ``FOCUSED``. ``leaky`` keeps the label in the features, for comparison only."""
-    history = focused_history(sales)
+    history = focused_history(sales, without if leaky else [*without, *PRIOR_VALUES])
     return history if leaky else without_label(history)
 
 

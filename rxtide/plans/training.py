@@ -46,7 +46,7 @@ def train_demand_models(
     """
     sales, folder = read_sales(spark, source), output_folder(spark, out_dir)
     store = ModelStore(spark, join_path(folder, "models"))
-    rows = with_random_folds(with_test_split(datasets.focused_rows(sales, leaky)))
+    rows = with_random_folds(with_test_split(datasets.focused_rows(sales, leaky, datasets.FORECAST_COLUMNS)))
     leaderboard, trials = training.compare(
         rows, datasets.FOCUSED, LEARNERS, encoding, lambda name, trial: store.save_trial(f"pharmacy_{name}", trial)
     )
@@ -211,7 +211,8 @@ def model_confidence(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _split(sales: DataFrame, scaled: bool = True) -> Experiment:
-    return Experiment.prepare(with_test_split(datasets.focused_rows(sales)), datasets.FOCUSED, scaled=scaled)
+    rows = datasets.focused_rows(sales, without=datasets.FORECAST_COLUMNS)
+    return Experiment.prepare(with_test_split(rows), datasets.FOCUSED, scaled=scaled)
 
 
 def _folded(sales: DataFrame, scaled: bool = False) -> Experiment:

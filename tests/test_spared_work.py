@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from rxtide.models import histograms, trees
+from rxtide.models import datasets, histograms, trees
+from rxtide.plans import training
 from rxtide.session import MLLIB_ROWS_SETTING
-from tests.helpers import counted
+from rxtide.workspace import stage
+from tests.helpers import counted, sales_rows, write_tables
 from tests.test_large_trees import INPUTS, design
 
 
@@ -52,3 +54,12 @@ def test_a_large_forest_counts_its_rows_only_once(binning):
     watched, scanned = counted(design(binning, 1000, 1))
     trees.fit_forest(watched, INPUTS, trees=2, depth=1)
     assert scanned.value == 3 * 1000
+
+
+def test_ranking_features_stores_only_what_the_forest_reads(spark, tmp_path, monkeypatch):
+    source = write_tables(tmp_path, pharmacy_sales=sales_rows(*[{"units_sold": units} for units in range(20)]))
+    stored = []
+    monkeypatch.setattr(datasets, "stage", lambda rows: stored.extend(rows.columns) or stage(rows))
+    assert training.tree_importance(spark, source).count() == 20
+    assert "prior_7day_mean" in stored
+    assert not {"sale_date", "atc_code", "seventh_last_sales", *datasets.PRIOR_VALUES} & set(stored)
