@@ -54,6 +54,7 @@ IN_EVERY_LANE = np.uint64(0x0001_0001_0001_0001)
 GRID_CELLS = (1 << 16) // LANES
 PARENT = -1
 
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 Packed = tuple[np.ndarray, np.ndarray]
 
 
@@ -197,19 +198,27 @@ class BinnedRows:
 
 @contextmanager
 def binned(rows: DataFrame, columns: Sequence[str], count: int, cores: int) -> Iterator[BinnedRows]:
-    """Bin ``count`` labelled rows and deal them evenly to tasks for so many ``cores``. Leaving frees their storage."""
+    """Bin ``count`` labelled rows and share them among tasks for so many ``cores``. Leaving frees their storage.
+
+    Dealing them evenly takes a shuffle, and so a copy on disk. With several partitions per core, as when fits run side
+    by side, joining partitions is even enough and writes nothing.
+    """
     numbers = [F.col(name).cast("double") for name in columns]
     sample = sample_rows(rows, EDGE_SAMPLE_ROWS, count=count).select(*numbers).toArrow()
     edges = np.array([_edges(column.to_numpy()) for column in sample.columns])
     tasks = min(math.ceil(count / BLOCK_ROWS), cores * math.ceil(count / (cores * MAX_TASK_ROWS)))
 
-    def deal(source: int, blocks: Iterable[Sequence[bytes]]) -> Iterator[tuple[tuple[int, int], tuple[bytes, ...]]]:
-        return (((source + place, source), tuple(block)) for place, block in enumerate(blocks))
+    def deal(source: int, blocks: Iterable[Block]) -> Iterator[tuple[tuple[int, int], Block]]:
+        return (((source + place, source), block) for place, block in enumerate(blocks))
 
     keyed = rows.select(*numbers, F.col(LABEL).cast("double"), random_key("bootstrap"))
     packed = keyed.mapInArrow(partial(_bin_batches, edges), "bins binary, labels binary, keys binary")
-    dealt = packed.rdd.mapPartitionsWithIndex(deal).repartitionAndSortWithinPartitions(tasks, itemgetter(0))
-    blocks = dealt.values().persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.map(_as_block)
+    if blocks.getNumPartitions() >= 2 * cores:
+        dealt = blocks.coalesce(tasks)
+    else:
+        dealt = blocks.mapPartitionsWithIndex(deal).repartitionAndSortWithinPartitions(tasks, itemgetter(0)).values()
+    blocks = dealt.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield BinnedRows(blocks, edges)
     finally:
@@ -271,13 +280,20 @@ def _bin_batches(edges: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield block(gathered)
 
 
+def _as_block(parts: Sequence[bytes]) -> Block:
+    """Bins by input and row, labels and keys. The labels take two bytes where that loses nothing."""
+    bins, labels, keys = map(np.frombuffer, parts, (np.uint8, np.float64, np.uint32))
+    narrow = labels.clip(-(2**15), 2**15 - 1).astype(np.int16)
+    return bins.reshape(-1, len(labels)), narrow if np.array_equal(narrow, labels) else labels, keys
+
+
 def _sum_blocks(
     grids: Grids,
     trees: Mapping[int, Tree],
     bootstrap: bool,
     earlier: Sequence[tuple[float, Tree]],
     task: int,
-    blocks: Iterable[tuple[bytes, bytes, bytes]],
+    blocks: Iterable[Block],
 ) -> Iterator[tuple[tuple[int, int], Packed]]:
     """Per tree, the task's histograms of the root, or else of the smaller child of every node of its last level.
 
@@ -287,9 +303,7 @@ def _sum_blocks(
     made = np.unique(_all_cuts([*trees.values(), *(tree for _, tree in earlier)]))
     is_whole, count, reach, so_far = True, 0, 0.0, {}
     for bins, labels, keys in blocks:
-        labels, keys = np.frombuffer(labels), np.frombuffer(keys, np.uint32)
-        bins = np.frombuffer(bins, np.uint8).reshape(-1, len(labels))
-        above, words = _rows_above(bins, [made]), grids.words(bins)
+        labels, above, words = np.asarray(labels, float), _rows_above(bins, [made]), grids.words(bins)
         if earlier:
             labels = 2 * (labels - _weighted_output(earlier, above, len(keys)))
         count, reach = count + len(labels), reach + np.abs(labels).sum()

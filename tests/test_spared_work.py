@@ -37,14 +37,14 @@ def test_inputs_share_grids_and_still_get_their_own_histograms(width, n_grids):
 @pytest.mark.parametrize("late", [0.5, -1e12])
 def test_sums_stay_exact_when_a_late_label_does_not_fit_an_integer(late):
     bins, keys = np.array([[0, 1]], np.uint8), np.zeros(2, np.uint32)
-    blocks = [(bins.data, np.array(labels).data, keys.data) for labels in ([3.0, -4.0], [late, 1.0], [2.0, 2.0])]
+    blocks = [(bins, np.array(labels), keys) for labels in ([3.0, -4.0], [late, 1.0], [2.0, 2.0])]
     ((_, packed),) = histograms._sum_blocks(histograms.Grids([2], 1), {0: []}, False, (), 0, blocks)
     assert histograms._unpacked(packed)[:3].tolist() == [complex(3, 5 + late), 3 - 1j, 0]
 
 
 def test_the_trees_of_one_pass_each_sum_their_own_draws_of_all_blocks():
     bins, keys = np.zeros((1, 100), np.uint8), np.random.default_rng(1).integers(2**32, size=100, dtype=np.uint32)
-    blocks = [(bins.data, np.array(labels).data, keys.data) for labels in ([3.0] * 100, [-7.0] * 100)]
+    blocks = [(bins, np.array(labels), keys) for labels in ([3.0] * 100, [-7.0] * 100)]
     found = dict(histograms._sum_blocks(histograms.Grids([1], 1), {0: [], 1: []}, True, (), 0, blocks))
     draws = [int(histograms._bootstrap([tree])(tree, keys, np.ones(100, bool))[1].sum()) for tree in (0, 1)]
     assert [histograms._unpacked(found[tree, 0])[0] for tree in (0, 1)] == [own * (2 - 4j) for own in draws]
@@ -63,3 +63,12 @@ def test_ranking_features_stores_only_what_the_forest_reads(spark, tmp_path, mon
     assert training.tree_importance(spark, source).count() == 20
     assert "prior_7day_mean" in stored
     assert not {"sale_date", "atc_code", "seventh_last_sales", *datasets.PRIOR_VALUES} & set(stored)
+
+
+def test_fits_side_by_side_do_not_shuffle_a_copy_of_their_rows(spark):
+    def grown(partitions):
+        with histograms.binned(design(spark, 2000, partitions), INPUTS.numeric, 2000, cores=2) as table:
+            leaves = [histograms.leaf_means(tree).tolist() for tree in table.forest(2, 2)]
+            return b"Shuffled" in table.blocks.toDebugString(), leaves
+
+    assert grown(4) == (False, grown(1)[1])
