@@ -1,5 +1,7 @@
 """Calendar parts, elapsed days and the order of sales. None of these depend on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,17 @@ def calendar_days(start: ColumnLike, end: ColumnLike) -> Column:
     return F.datediff(column(end).cast("date"), column(start).cast("date"))
 
 
+def whole_days_by_type(start: ColumnLike, end: ColumnLike, kinds: Sequence[str | None]) -> Column:
+    """``whole_days`` of columns of known types. Between a date and a local time, it needs no slow interval."""
+    match kinds:
+        case "date", "timestamp_ntz":
+            return calendar_days(start, end).cast("bigint")
+        case "timestamp_ntz", "date":
+            is_past_midnight = column(start) > column(start).cast("date").cast("timestamp_ntz")
+            return calendar_days(start, end) - is_past_midnight.cast("bigint")
+    return whole_days(start, end)
+
+
 def each_day(start: ColumnLike, end: ColumnLike) -> Column:
     """The days from ``start`` to ``end``, both included; null for a reversed period."""
     return F.when(column(start) <= column(end), F.sequence(start, end))

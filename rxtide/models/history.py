@@ -56,7 +56,9 @@ class SalesHistory:
         if not self._scans_left:
             return asked.match(self.index.buckets_of(asked.table), "left_semi")
         self._scans_left -= 1
-        return _history_of(stage(asked.match(self._sales, "left_semi")))
+        sales = asked.match(self._sales, "left_semi")
+        # Many series are matched by a shuffle, which the lags can use as long as the rows are not stored in between.
+        return _history_of(stage(sales) if asked.is_small else sales)
 
     @cached_property
     def index(self) -> HistoryIndex:
@@ -64,4 +66,4 @@ class SalesHistory:
 
 
 def _history_of(sales: DataFrame) -> DataFrame:
-    return daily_history(with_history(with_turnover(sales)))
+    return daily_history(with_history(with_turnover(complete(sales, *SERIES)), all_in_series=True))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxtide.domain import SEASON_PERIODS, SEASON_RISKS, SERVING, TRAINING, Profile
 from rxtide.functions.core import ColumnLike, column, or_default, translate
-from rxtide.functions.dates import calendar_parts, sale_key, whole_days
+from rxtide.functions.dates import calendar_parts, sale_key, whole_days_by_type
 from rxtide.functions.demand import density_code, income_code
 from rxtide.functions.seasons import drug_category, season_code, season_of, seasonal_multiplier
 from rxtide.operators import cleaning
@@ -110,13 +110,9 @@ def with_market_features(rows: DataFrame, profile: Profile) -> DataFrame:
 def with_shelf_life(rows: DataFrame, day: str = "sale_date", clip: bool = False) -> DataFrame:
     """Add the whole days from ``day`` to expiry and since the stock came in. ``clip`` makes negative and null 0."""
     spans = {"days_until_expiry": (day, "expiration_date"), "days_since_stock_entry": ("stock_entry_timestamp", day)}
-    return derive(
-        rows,
-        {
-            name: (span, F.greatest(whole_days(*span), F.lit(0)) if clip else whole_days(*span))
-            for name, span in spans.items()
-        },
-    )
+    kinds = dict(rows.dtypes)
+    days = {name: whole_days_by_type(*span, [kinds.get(end) for end in span]) for name, span in spans.items()}
+    return derive(rows, {name: (spans[name], F.greatest(own, F.lit(0)) if clip else own) for name, own in days.items()})
 
 
 def with_calendar(rows: DataFrame, day: ColumnLike = "sale_date") -> DataFrame:

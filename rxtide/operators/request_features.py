@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from rxtide.domain import DEFAULT_PRICE, DEFAULT_RATING, DEFAULT_SEASON, SERVING
 from rxtide.functions.core import at_least_zero, or_default, record
-from rxtide.functions.dates import calendar_parts, sale_position, whole_days
+from rxtide.functions.dates import calendar_parts, whole_days
 from rxtide.operators.cleaning import complete
 from rxtide.operators.features import CORE_FEATURES, DERIVED_FEATURES, with_market_features, with_shelf_life
 from rxtide.operators.joins import Lookup
 from rxtide.operators.series import series_sales
-from rxtide.schema import LABEL, REQUEST_NUMBERS, SERIES
+from rxtide.schema import LABEL, REQUEST_NUMBERS, ROW_ID, SERIES
 from rxtide.workspace import stage
 
 REQUEST_FEATURES = (*CORE_FEATURES, *DERIVED_FEATURES, "drug_category")
@@ -92,7 +92,7 @@ def daily_history(focused_history: DataFrame) -> DataFrame:
         stock_turnover_ratio=F.col("stock_turnover_ratio") if has_stock else 0.0,
     )
     by_day = series_sales(focused_history).groupBy(*SERIES, F.col("sale_date").alias("history_day"))
-    return stage(by_day.agg(F.max_by(state, sale_position()).alias("state")))
+    return stage(by_day.agg(F.max_by(state, ROW_ID).alias("state")))
 
 
 def with_series_history(requests: DataFrame, history: DataFrame, day: str) -> DataFrame:

@@ -80,7 +80,9 @@ def with_table_last_stock(latest: DataFrame, sales: DataFrame) -> DataFrame:
     return latest.withColumn("table_last_stock", F.when(on_last_day, F.col("series_last_stock")))
 
 
-def with_history(sales: DataFrame, carried: Sequence[str] = (), period: str | None = None) -> DataFrame:
+def with_history(
+    sales: DataFrame, carried: Sequence[str] = (), period: str | None = None, all_in_series: bool = False
+) -> DataFrame:
     """Add ``HISTORY_COLUMNS``, and the previous row's value of each ``carried`` column as ``prior_<name>``.
 
     ``seventh_last_sales`` counts back from the row itself: it is the ``prev_week_sales`` of whatever comes next.
@@ -88,7 +90,7 @@ def with_history(sales: DataFrame, carried: Sequence[str] = (), period: str | No
     a group of its own, so that they do not pile up in one task, and gets 0 throughout.
 
     With the column ``period``, ``may_close`` marks a series' last row in each period, and in an oversized series also
-    the last of each block.
+    the last of each block. Sales that are known to be ``all_in_series`` stay partitioned by series for the next step.
     """
     in_series = all_filled(*SERIES)
 
@@ -104,6 +106,8 @@ def with_history(sales: DataFrame, carried: Sequence[str] = (), period: str | No
             **closing,
         }
 
+    if all_in_series:
+        return look_back(sales, SERIES, sale_order(), WEEK, history)
     keyed = sales.withColumn("_single", F.when(~in_series, F.col(ROW_ID)))
     return look_back(keyed, [*SERIES, "_single"], sale_order(), WEEK, history).drop("_single")
 

@@ -1,13 +1,18 @@
 """Passes, shuffles and copies that large tables must be spared. All input is made up for these tests."""
 
+from datetime import date
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rxtide.models import datasets, histograms, trees
+from rxtide.models.history import SalesHistory
+from rxtide.operators import features, request_features
 from rxtide.plans import training
 from rxtide.session import MLLIB_ROWS_SETTING
 from rxtide.workspace import stage
-from tests.helpers import counted, sales_rows, write_tables
+from tests.helpers import counted, sales_frame, sales_rows, values, write_tables
 from tests.test_large_trees import INPUTS, design
 
 
@@ -18,6 +23,10 @@ def binning(spark):
     return session
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(("width", "n_grids"), [(1, 2), (16, 3), (256, 5), (1024, 6)])
 def test_inputs_share_grids_and_still_get_their_own_histograms(width, n_grids):
     random, sizes = np.random.default_rng(1), [32, 2, 32, 7, 1, 32, 3, 4, 9]
@@ -72,3 +81,22 @@ def test_fits_side_by_side_do_not_shuffle_a_copy_of_their_rows(spark):
             return b"Shuffled" in table.blocks.toDebugString(), leaves
 
     assert grown(4) == (False, grown(1)[1])
+
+
+def test_the_history_of_asked_series_is_shuffled_once(spark, monkeypatch):
+    plans, days = [], [date(2024, 5, 2), date(2024, 5, 1), date(2024, 5, 2)]
+    sales = stage(sales_frame(spark, *[{"sale_date": day, "units_sold": units} for units, day in enumerate(days)]))
+    monkeypatch.setattr(request_features, "stage", lambda rows: plans.append(plan_of(rows)) or rows)
+    history = SalesHistory(sales).asked_by(sales)
+    assert values(history, "state.prev_day_sales", "state.rolling_7day_mean", by="history_day") == [(1, 1), (2, 1)]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+def test_shelf_life_needs_no_intervals_to_floor_its_days(any_spark):
+    moments = ["2024-09-08 00:00:00", "2024-09-08 00:00:00.000001", "2024-09-07 23:59:59", "1969-12-31 06:00:00", None]
+    moment, day = F.explode(F.lit(moments).cast("array<timestamp_ntz>")), F.lit(date(2024, 9, 8))
+    rows = any_spark.range(1).select(moment.alias("expiration_date"), day.alias("sale_date"))
+    found = features.with_shelf_life(rows.withColumn("stock_entry_timestamp", F.col("expiration_date")))
+    expected = [(0, 0), (0, -1), (-1, 0), (-19975, 19974), (None, None)]
+    assert list(map(tuple, found.select(*features.SHELF_LIFE_FEATURES).collect())) == expected
+    assert "interval" not in plan_of(found).lower()
