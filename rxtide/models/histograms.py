@@ -45,7 +45,9 @@ BLOCK_ROWS = 60_000
 CACHED_NODES = 16
 MAX_TASK_ROWS = 4_000_000
 TASK_HISTOGRAM_CELLS = 1 << 24
+COLLECTED_HISTOGRAM_CELLS = 1 << 22
 TREES_PER_REDUCER = 25
+RECENT_TREES = 4
 MAX_DRAWS = 8
 SUM_BITS = 37
 # A row's cells in this many grids are the 16-bit lanes of one word, so that they are fetched and moved together.
@@ -162,12 +164,38 @@ class BinnedRows:
         return [tree for numbers in groups for tree in self._grow(numbers, depth, bootstrap=True)]
 
     def boosted(self, weights: Sequence[float], depth: int) -> list[Tree]:
-        """A tree per weight. The first fits the labels, and each other the gradient of the squared error so far."""
-        trees = []
-        for _ in weights:
-            trees += self._grow([0], depth, earlier=list(zip(weights, trees)))
+        """A tree per weight. The first fits the labels, and each other the gradient of the squared error so far.
+
+        Every few rounds the outputs of finished trees are taken off the cached labels, so that a pass does not walk
+        through all of them again. The passes are many and short, so those blocks are kept uncompressed.
+        """
+        trees, recent, tables = [], [], [self]
+        try:
+            for weight in weights:
+                if len(recent) > RECENT_TREES:
+                    blocks = tables[-1].blocks.map(partial(_less_output, recent[:-1]))
+                    tables.append(BinnedRows(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), self.edges))
+                    recent = recent[-1:]
+                trees.append(tables[-1]._grow_one(depth, recent))
+                recent = [*recent, (weight, trees[-1])]
+                if len(tables) > 1:
+                    tables.pop(0).blocks.unpersist()
+        finally:
+            for table in tables:
+                table.blocks.unpersist()
         return trees
 
+    def _grow_one(self, depth: int, earlier: Sequence[tuple[float, Tree]]) -> Tree:
+        """Where the tasks' histograms are few and small, collecting them saves a shuffle per level."""
+        if self.blocks.getNumPartitions() * (self.edges.size << depth) > COLLECTED_HISTOGRAM_CELLS:
+            return self._grow([0], depth, earlier=earlier)[0]
+        tree, histograms = [], None
+        for _ in range(depth):
+            smaller = sum(_unpacked(packed) for _, packed in self._sums({0: tree}, False, earlier).collect())
+            histograms = _of_all_nodes(tree, smaller, histograms)
+            tree = [*tree, _best_cuts(histograms)]
+        return tree
+
     def _sums(self, trees: Mapping[int, Tree], bootstrap: bool, earlier: Sequence[tuple[float, Tree]]) -> RDD:
         levels = max(map(len, trees.values()))
         grids = Grids((np.isfinite(self.edges).sum(axis=1) + 1).tolist(), 1 << max(levels - 1, 0))
@@ -305,7 +333,7 @@ def _sum_blocks(
     for bins, labels, keys in blocks:
         labels, above, words = np.asarray(labels, float), _rows_above(bins, [made]), grids.words(bins)
         if earlier:
-            labels = 2 * (labels - _weighted_output(earlier, above, len(keys)))
+            labels = 2 * (labels - _weighted_output(earlier, above, len(labels)))
         count, reach = count + len(labels), reach + np.abs(labels).sum()
         if is_whole and not (_fit_one_integer(count, reach) and np.array_equal(labels, np.rint(labels))):
             is_whole = False
@@ -313,7 +341,7 @@ def _sum_blocks(
                 so_far[number], sums[number] = _packed(grids.histograms(sums[number])), grids.empty(complex)
         totals = labels.astype(np.int64) + (1 << SUM_BITS) if is_whole else 1 + 1j * labels
         for number, tree in trees.items():
-            parents, wanted = _smaller_children(tree, above, len(keys))
+            parents, wanted = _smaller_children(tree, above, len(labels))
             rows, draws = drawn(number, keys, wanted) if bootstrap else (np.flatnonzero(wanted), 1)
             nodes, own = (values.take(rows, mode="clip") for values in (parents, totals))
             grids.add(sums[number], words, rows, nodes, own * draws)
@@ -392,6 +420,13 @@ def _weighted_output(trees: Sequence[tuple[float, Tree]], above: np.ndarray, siz
     return total
 
 
+def _less_output(trees: Sequence[tuple[float, Tree]], block: Block) -> Block:
+    """A block with what the trees leave of its labels, and without the keys, which only forests draw by."""
+    bins, labels, keys = block
+    above = _rows_above(bins, [_all_cuts(tree for _, tree in trees)])
+    return bins, labels - _weighted_output(trees, above, len(labels)), keys[:0]
+
+
 def _packed(histograms: np.ndarray) -> Packed:
     """Which cells have rows, and their totals; in single precision where that loses nothing."""
     filled = histograms.real > 0

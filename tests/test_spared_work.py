@@ -1,6 +1,7 @@
 """Passes, shuffles and copies that large tables must be spared. All input is made up for these tests."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from rxtide.plans import training
 from rxtide.session import MLLIB_ROWS_SETTING
 from rxtide.workspace import stage
 from tests.helpers import counted, sales_frame, sales_rows, values, write_tables
-from tests.test_large_trees import INPUTS, design
+from tests.test_large_trees import INPUTS, assert_equals_mllib, design
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +101,20 @@ def test_shelf_life_needs_no_intervals_to_floor_its_days(any_spark):
     expected = [(0, 0), (0, -1), (-1, 0), (-19975, 19974), (None, None)]
     assert list(map(tuple, found.select(*features.SHELF_LIFE_FEATURES).collect())) == expected
     assert "interval" not in plan_of(found).lower()
+
+
+def test_boosting_walks_only_its_recent_trees_and_still_equals_mllib(spark, binning, monkeypatch):
+    walked, sums = [], histograms.BinnedRows._sums
+    monkeypatch.setattr(histograms.BinnedRows, "_sums", lambda *given: walked.append(len(given[-1])) or sums(*given))
+    assert_equals_mllib(spark, binning, partial(trees.fit_boosted, trees=11, depth=2))
+    assert (len(walked), max(walked)) == (22, 4)
+
+
+def test_boosted_trees_are_the_same_from_collected_and_from_shuffled_histograms(spark, monkeypatch):
+    def leaves():
+        with histograms.binned(design(spark, 1000, 1), INPUTS.numeric, 1000, cores=1) as table:
+            return np.concatenate([histograms.leaf_means(tree) for tree in table.boosted([1.0, 0.3], 2)])
+
+    collected = leaves()
+    monkeypatch.setattr(histograms, "COLLECTED_HISTOGRAM_CELLS", 0)
+    assert leaves() == pytest.approx(collected)
