@@ -6,14 +6,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from rxtide.functions.core import ColumnLike, all_filled, or_default
+from rxtide.functions.core import ColumnLike, all_filled, clamp, or_default
 from rxtide.functions.dates import each_day, sale_order, sale_position
 from rxtide.operators.cleaning import complete, latest_date
 from rxtide.operators.joins import Lookup
 from rxtide.operators.ordering import look_back
 from rxtide.schema import LABEL, ROW_ID, SERIES
+from rxtide.session import shuffle_partitions
 
 WEEK = 7
+FILTER_WORDS = 1 << 19
 EPOCH = date(1970, 1, 1)
 HISTORY_COLUMNS = ("prev_day_sales", "prev_week_sales", "rolling_7day_mean", "prior_7day_mean")
 
@@ -46,21 +48,13 @@ def opening_stock() -> Column:
 def latest_values(sales: DataFrame) -> DataFrame:
     """Per series, the last known value of every column. The values may come from different rows.
 
-    Spark sorts all the input of an aggregate that holds text. The text columns are therefore grouped by instead, which
-    leaves a row per series and wording to choose from.
+    Spark sorts all the input of an aggregate that holds text, so it gets only the few rows that may have a last value.
     """
     columns = [name for name in sales.columns if name != ROW_ID]
-    texts = [name for name, kind in sales.dtypes if kind == "string" and name not in (ROW_ID, *SERIES)]
-    others = [name for name in columns if name not in (*SERIES, *texts)]
-    dated = complete(sales, *SERIES, "sale_date").withColumn("_position", sale_position())
-
-    def latest_of(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*SERIES).agg(*[last_known(name, F.col("_position")).alias(name) for name in names])
-
-    latest = latest_of(dated, others)
-    if texts:
-        wordings = dated.groupBy(*SERIES, *texts).agg(F.max("_position").alias("_position"))
-        latest = latest.join(latest_of(wordings, texts), list(SERIES))
+    others = [name for name in columns if name not in SERIES]
+    rows = _last_reports(complete(sales, *SERIES, "sale_date"), others)
+    rows = rows.repartition(shuffle_partitions(sales.sparkSession), *SERIES).withColumn("_position", sale_position())
+    latest = rows.groupBy(*SERIES).agg(*[last_known(name, F.col("_position")).alias(name) for name in others])
     return latest.select(*columns)
 
 
@@ -115,3 +109,20 @@ def with_history(
 def expand_dates(rows: DataFrame, start: ColumnLike, end: ColumnLike, day: str = "forecast_date") -> DataFrame:
     """One copy of each row per day from ``start`` to ``end``, both included. A reversed period gives none."""
     return rows.withColumn(day, F.explode(each_day(start, end)))
+
+
+def _last_reports(dated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows that are the last of their series to fill one of ``columns``, and a few others.
+
+    A hash aggregate finds them with one integer per column, which never falls as ``sale_position`` rises. They are then
+    marked in a Bloom filter of bounded size. Rows that share an integer or a bit pass together, so none is lost.
+    """
+    rank = F.shiftleft(F.unix_date("sale_date").cast("bigint"), 32) + clamp(F.col(ROW_ID), 0, 2**32 - 1)
+    ranked = dated.withColumn("_rank", F.when(F.col(ROW_ID).isNotNull(), rank).otherwise(-(2**63)))
+    lasts = F.array(*[F.max(F.when(all_filled(name), F.col("_rank"))) for name in columns])
+    wanted = ranked.groupBy(*SERIES).agg(F.array_distinct(lasts).alias("_rank")).withColumn("_rank", F.explode("_rank"))
+    key = F.xxhash64(*SERIES, "_rank")
+    word = F.pmod(F.shiftright(key, 6), FILTER_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    marks = Lookup.of(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")), ["_word"])
+    return marks.match(ranked.select("*", word)).where(F.col("_bits").bitwiseAND(bit) != 0).select(*dated.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxtide.models import datasets, histograms, trees
 from rxtide.models.history import SalesHistory
-from rxtide.operators import features, request_features
+from rxtide.operators import features, request_features, series
 from rxtide.plans import training
 from rxtide.session import MLLIB_ROWS_SETTING
 from rxtide.workspace import stage
@@ -118,3 +118,25 @@ def test_boosted_trees_are_the_same_from_collected_and_from_shuffled_histograms(
     collected = leaves()
     monkeypatch.setattr(histograms, "COLLECTED_HISTOGRAM_CELLS", 0)
     assert leaves() == pytest.approx(collected)
+
+
+@pytest.mark.parametrize(("first_id", "most_sorted"), [(0, 2), (-5000, 20), (2**50, 20)])
+def test_latest_values_sort_few_rows_however_often_the_text_changes(spark, first_id, most_sorted):
+    number = F.col("id")
+    columns = {
+        "row_id": number + first_id,
+        "pharmacy_name": F.lit("Hillside"),
+        "drug_id": F.lit("DRUG A"),
+        "sale_date": F.date_from_unix_date(F.floor(number / 10).cast("int") - 50),
+        "season": number.cast("string"),
+        "units_sold": F.when(number <= 123, number),
+    }
+    sales = spark.range(1000).withColumns(columns).drop("id")
+    assert values(series.latest_values(sales), "season", "units_sold") == [("999", 123)]
+    assert series._last_reports(sales, ["sale_date", "season", "units_sold"]).count() <= most_sorted
+
+
+def test_latest_values_are_exact_when_their_filter_lets_all_rows_pass(any_spark, monkeypatch):
+    monkeypatch.setattr(series, "FILTER_WORDS", 1)
+    sales = sales_frame(any_spark, *[{"drug_id": f"{units % 300}", "units_sold": units} for units in range(900)])
+    assert values(series.latest_values(sales), "units_sold", by="units_sold") == list(range(600, 900))
