@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxtide.models import datasets, histograms, trees
+from rxtide.models import datasets, histograms, moments, splits, trees
+from rxtide.models.base import FeatureSet, Inputs
 from rxtide.models.history import SalesHistory
 from rxtide.operators import features, request_features, series
+from rxtide.operators.encoding import Scaler
 from rxtide.plans import training
 from rxtide.session import MLLIB_ROWS_SETTING
-from rxtide.workspace import stage
+from rxtide.workspace import materialize, stage
 from tests.helpers import counted, sales_frame, sales_rows, values, write_tables
 from tests.test_large_trees import INPUTS, assert_equals_mllib, design
 
@@ -140,3 +142,25 @@ def test_latest_values_are_exact_when_their_filter_lets_all_rows_pass(any_spark,
     monkeypatch.setattr(series, "FILTER_WORDS", 1)
     sales = sales_frame(any_spark, *[{"drug_id": f"{units % 300}", "units_sold": units} for units in range(900)])
     assert values(series.latest_values(sales), "units_sold", by="units_sold") == list(range(600, 900))
+
+
+def test_numbers_that_ride_with_the_groups_get_the_scales_of_all_rows(spark, monkeypatch):
+    plans, number = [], F.col("id")
+    numbers = {f"x{step}": F.when(number % step > 0, number * step + 1e6) for step in range(1, 9)}
+    columns = {"fold": number % 3, "units_sold": number, "text": F.when(number > 9, number % 7).cast("string")}
+    rows, own = spark.range(200).withColumns(columns | numbers), FeatureSet("test", [*numbers], ["text"], missing=None)
+    monkeypatch.setattr(splits, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    found = splits.PartTotals.of(rows, own, ["fold"]).encoder(F.col("fold") > 0, "onehot").scaler
+    expected = Scaler.fit(rows.where("fold > 0"), [*numbers])
+    assert (found.means, found.deviations) == (pytest.approx(expected.means), pytest.approx(expected.deviations))
+    assert "explode([0,1])" in plans[0]
+
+
+def test_marks_of_absence_are_summed_without_being_read(spark, monkeypatch):
+    monkeypatch.setattr(moments, "BATCH_ROWS", 15_000)
+    number, inputs = F.col("id"), Inputs(["x", "absent_x"], {"code": 4})
+    columns = {"x": F.when(number % 3 > 0, number % 11), "code": number % 4, "units_sold": number % 5}
+    rows = spark.range(25_000, numPartitions=1).withColumns(columns)
+    marked = rows.withColumn("absent_x", F.isnull("x").cast("double")).fillna(0)
+    found = moments.moments_by(rows, inputs, F.lit(0), with_absence=True)[0]
+    assert found.count == 25_000 and np.array_equal(found.products, moments.moments_of(marked, inputs).products)
